@@ -8,9 +8,12 @@ from deedflow.schemas import SALE_FIELDS
 # Field values that stand for null, whether quoted or not.
 NULL_TOKENS = ("", "NULL")
 
-# Possessive quantifiers keep matching linear and off the stack, however long a line is.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-_RECORD = rf"^{_FIELD}(?:,{_FIELD}){{{len(SALE_FIELDS) - 1}}}\z"
+# Atomic groups keep matching linear and off the stack, however long a line is.
+_FIELD = r'(?>"[^"]*"(?:"[^"]*")*+|[^",]*)'
+_ANY_RECORD = rf"{_FIELD}(?:,{_FIELD}){{{len(SALE_FIELDS) - 1}}}"
+# Nearly all lines quote every field and have no inner quotes, which is far quicker to match.
+_USUAL_RECORD = ",".join('"[^"]*"' for _ in SALE_FIELDS)
+_RECORD = rf"^(?:{_USUAL_RECORD}|{_ANY_RECORD})\z"
 
 
 def is_well_formed(line: Column) -> Column:

@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
+from operator import or_
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
@@ -128,14 +129,11 @@ def offending_values(models: Models, checks: Sequence[Check]) -> DataFrame:
     row_checks, parts = defaultdict(list), []
     for check in checks:
         if isinstance(check, RowCheck):
-            value = F.col(check.column).cast("string").alias("value")
-            row_checks[check.model].append(F.when(check.fails(), F.struct(*_labels(check), value)))
+            row_checks[check.model].append(check)
         else:
             values = check.offending_values(models)
             parts.append(values.select(*_labels(check), F.col("value").cast("string"), "row_count"))
-    for model, findings in row_checks.items():
-        failures = models[model].select(F.inline(F.array(*findings))).where("test IS NOT NULL")
-        parts.append(failures.groupBy(*failures.columns).agg(F.count("*").alias("row_count")))
+    parts += [_row_failures(models[model], its_checks) for model, its_checks in row_checks.items()]
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -159,6 +157,17 @@ def run_checks(models: Models, checks: Sequence[Check]) -> CheckReport:
     return CheckReport(control_table(offending.sparkSession, results, schema), failed)
 
 
+def _row_failures(rows: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
+    def finding(check: RowCheck) -> Column:
+        value = F.col(check.column).cast("string").alias("value")
+        return F.when(check.fails(), F.struct(*_labels(check), value))
+
+    fails_any = reduce(or_, (check.fails() for check in checks))
+    findings = rows.select(F.inline(F.when(fails_any, F.array(*map(finding, checks)))))
+    failures = findings.where("test IS NOT NULL")
+    return failures.groupBy(*failures.columns).agg(F.count("*").alias("row_count"))
+
+
 def _labels(check: Check) -> list[Column]:
     labels = {"model": check.model, "test": check.name, "column_name": check.column}
     return [F.lit(text).alias(name) for name, text in labels.items()]

@@ -30,7 +30,8 @@ def latest_before(
     """
     values = [name for name in history.columns if name not in keys]
     questions = rows.select(*keys, day).where(F.col(day).isNotNull()).distinct()
-    entries = history.where(F.col(day).isNotNull()).select(
+    relevant = lookup(history, rows.select(*keys).distinct(), keys, "left_semi")
+    entries = relevant.where(F.col(day).isNotNull()).select(
         *keys, day, F.struct(*values).alias("_entry")
     )
     is_entry = F.col("_entry").isNotNull()

@@ -1,7 +1,7 @@
 """Merging ordered batches of rows into a table, without row-level writes.
 
 Keys compare exactly, need not be unique, and a null key matches nothing. However many batches
-there are, the table's keys are shuffled once and its rows are rewritten at most once.
+there are, the table's keys are looked through once and its rows are rewritten at most once.
 """
 
 from collections.abc import Sequence
@@ -26,7 +26,7 @@ def unseen_rows(table: DataFrame, incoming: DataFrame, key: str, batch: str) ->
         incoming.where(has_key)
         .groupBy(key)
         .agg(F.min(batch).alias("_first_batch"))
-        .join(table.select(key).distinct(), key, "left_anti")
+        .join(_stored_counts(table, incoming, key), key, "left_anti")
     )
     return (
         lookup(incoming, first_batches, [key])
@@ -57,7 +57,8 @@ class ChangeBacklog:
     A timeline is never longer than the list of batches, however hot its key is. Only keys that are
     stored or occur in several batches need one; for all others, only additions take effect.
 
-    `changes` has the table's columns. `batch` and `action` may name two of them or further columns.
+    `batch` and `action` name columns of `changes`, which the table may or may not have. A table
+    column that `changes` lacks is null in inserted rows and keeps its value in overwritten ones.
     """
 
     def __init__(
@@ -72,8 +73,9 @@ class ChangeBacklog:
     ):
         self._table = table
         self._key = key
+        self._written = [name for name in table.columns if name in changes.columns]
         self._changes = changes.select(
-            *table.columns, F.col(batch).alias("_batch"), F.col(action).alias("_action")
+            *self._written, F.col(batch).alias("_batch"), F.col(action).alias("_action")
         )
         self._ledger = (scratch or Scratch(table.sparkSession)).store(self._timelines())
         self.rejected: list[Any] = self._find_rejected()
@@ -150,7 +152,7 @@ class ChangeBacklog:
 
     def _timelines(self) -> DataFrame:
         key, action = self._key, F.col("_action")
-        correction = F.when(action == CHANGE, F.struct(*self._table.columns))
+        correction = F.when(action == CHANGE, F.struct(*self._written))
         steps = (
             self._changes.where(F.col(key).isNotNull())
             .groupBy(key, F.col("_batch").alias("batch"))
@@ -168,9 +170,8 @@ class ChangeBacklog:
             F.sort_array(F.collect_list(step)).alias("_timeline"),
             F.max("ambiguous").alias("_ambiguous"),
         )
-        stored = self._table.groupBy(key).agg(F.count("*").alias("_stored"))
         return (
-            timelines.join(stored, key, "left")
+            timelines.join(_stored_counts(self._table, self._changes, key), key, "left")
             .where("_stored > 0 OR size(_timeline) > 1")
             .fillna({"_stored": 0})
         )
@@ -237,10 +238,19 @@ class ChangeBacklog:
         """The table's columns, taken from `_correction`, nulls included, where there is one."""
         return [
             f"if(_correction IS NULL, `{name}`, _correction.`{name}`) AS `{name}`"
+            if name in self._written
+            else f"`{name}`"
             for name in self._table.columns
         ]
 
 
+def _stored_counts(table: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+    """The `_stored` rows of each incoming key. If those keys are few, the table is not shuffled."""
+    named = incoming.select(key).where(F.col(key).isNotNull()).distinct()
+    stored = lookup(table.select(key), named, [key], "left_semi")
+    return stored.groupBy(key).agg(F.count("*").alias("_stored"))
+
+
 def _with_copies(rejected: list[Any]) -> Column:
     """A timeline in which each step also has `copies`, the key's stored rows just before it."""
 

@@ -21,13 +21,14 @@ from deedflow.sources.scratch import store
 
 _OUTCOMES = ("same", "similar", "missing", "different")
 
-# Where learning starts: the fields that are expected to differ in each class of pairs.
+# The classes of pairs, each defined by the fields in which its pairs are never the same.
 _DIFFERING_FIELDS = {
     "one property": (),
     "neighbours": ("paon",),
     "flats of one building": ("saon",),
     "flats of neighbouring buildings": ("paon", "saon"),
     "namesake streets in two towns": ("postcode", "town_city"),
+    "like-named streets in one town": ("postcode", "street"),
 }
 # The starting assumptions weigh as much as this many pairs, and so fade as the data grows.
 _PRIOR_PAIRS = 20
@@ -49,7 +50,7 @@ def link_spellings(staging: DataFrame, threshold: float = 0.9) -> DataFrame:
     `match_probability` is the chance that both name one property, and `linked` whether it reaches
     `threshold`. `fixed_rule` tells whether the rules of `cluster_spellings` link them directly too.
     """
-    pairs = store(_compare(_candidate_pairs(_keyed_spellings(staging))))
+    pairs = store(_compare(_candidate_pairs(_folded_spellings(staging))))
     # There are at most 4 outcomes to the power of 5 fields patterns, however many pairs there are.
     patterns = sorted(pairs.groupBy("pattern").count().collect())
     chances = _match_probabilities([row.pattern for row in patterns], [row[1] for row in patterns])
@@ -67,25 +68,28 @@ def link_spellings(staging: DataFrame, threshold: float = 0.9) -> DataFrame:
     )
 
 
-def _keyed_spellings(staging: DataFrame) -> DataFrame:
-    """Each distinct `spelling` with its `count` and, as plain columns, its folded fields."""
-    folded = store(
-        staging.groupBy(*SPELLING)
-        .count()
-        .select(
+def _folded_spellings(staging: DataFrame) -> DataFrame:
+    """Each distinct `spelling` with an `id`, its `count` and, as plain columns, its folded fields."""
+    counted = staging.groupBy(*SPELLING).count()
+    return store(
+        counted.select(
+            F.monotonically_increasing_id().alias("id"),
             "count",
             F.struct(*SPELLING).alias("spelling"),
             *[fold(name).alias(name) for name in SPELLING],
         )
     )
+
+
+def _with_blocking_keys(spellings: DataFrame) -> DataFrame:
+    keys = ["town_city", "street"]
     streets = (
-        folded.where("street != '' AND town_city != ''")
-        .groupBy("town_city", "street")
+        spellings.where("street != '' AND town_city != ''")
+        .groupBy(*keys)
         .agg(F.sum("count").alias("street_rows"))
     )
-    keys = ["town_city", "street"]
     suggestions = suggest_streets(streets, "town_city").select(*keys, "suggested_street")
-    return lookup(folded, store(suggestions), keys).withColumns(
+    return lookup(spellings, store(suggestions), keys).withColumns(
         {
             "usual_street": F.coalesce("suggested_street", "street"),
             "house_number": _number(F.col("paon")),
@@ -95,21 +99,30 @@ def _keyed_spellings(staging: DataFrame) -> DataFrame:
 
 
 def _candidate_pairs(spellings: DataFrame) -> DataFrame:
+    """Pairs of structs `one` and `other`. Until the last step, only numbers are shuffled."""
+
     def block(rule: int, required: tuple[str, ...], optional: tuple[str, ...]) -> Column:
         present = F.expr(" AND ".join(f"{name} != ''" for name in required))
-        return F.when(present, F.concat_ws("|", F.lit(str(rule)), *required, *optional))
+        return F.when(present, F.xxhash64(F.lit(rule), *required, *optional))
 
     blocks = F.array(*[block(rule, *keys) for rule, keys in enumerate(_BLOCKING_RULES)])
-    members = spellings.select(
-        F.struct("count", "spelling", *SPELLING).alias("one"), F.explode(blocks).alias("block")
-    ).where("block IS NOT NULL")
+    # A fraction drawn from the text breaks ties in the same way in every run.
+    standing = F.col("count") + F.xxhash64("spelling") / 2.0**64
+    members = (
+        _with_blocking_keys(spellings)
+        .select("id", standing.alias("standing"), F.explode(blocks).alias("block"))
+        .where("block IS NOT NULL")
+    )
     commonest = (
         members.groupBy("block")
-        .agg(F.max("one").alias("other"), F.count("*").alias("members"))
+        .agg(F.max_by("id", "standing").alias("other_id"), F.count("*").alias("members"))
         .where("members > 1")
     )
-    paired = lookup(members, commonest, ["block"], "inner")
-    return paired.where("one != other").select("one", "other").distinct()
+    paired = lookup(members, store(commonest), ["block"], "inner")
+    pairs = paired.where("id != other_id").select("id", "other_id").distinct()
+    details = spellings.select("id", F.struct("spelling", *SPELLING))
+    pairs = lookup(pairs, details.toDF("id", "one"), ["id"], "inner")
+    return lookup(pairs, details.toDF("other_id", "other"), ["other_id"], "inner")
 
 
 def _compare(pairs: DataFrame) -> DataFrame:
@@ -118,6 +131,9 @@ def _compare(pairs: DataFrame) -> DataFrame:
     def outcome(name: str) -> Column:
         one, other = F.col(f"one.{name}"), F.col(f"other.{name}")
         close = F.levenshtein(one, other, MAX_EDITS) >= 0
+        if name == "postcode":
+            # Some postcodes are recorded without their second half.
+            close = close | one.startswith(other) | other.startswith(one)
         if name in ("paon", "saon"):
             # 12, 12A and 13 are different homes, whereas FLAT 2 and APARTMENT 2 are probably one.
             close = (_number(one) == _number(other)) & (close | (_number(one) != ""))
@@ -150,7 +166,7 @@ def _match_probabilities(patterns: list[list[int]], counts: list[int]) -> list[f
     """Fit the latent classes to the patterns, and give each pattern's chance of the first class."""
     if not patterns:
         return []
-    agreeing, differing = (0.85, 0.05, 0.05, 0.05), (0.001, 0.009, 0.09, 0.9)
+    agreeing, differing = (0.85, 0.05, 0.05, 0.05), (0.0, 0.1, 0.1, 0.8)
     prior = np.array(
         [
             [differing if name in fields else agreeing for name in SPELLING]
@@ -160,7 +176,7 @@ def _match_probabilities(patterns: list[list[int]], counts: list[int]) -> list[f
     observed = np.eye(len(_OUTCOMES))[patterns]
     rates, sizes = prior, np.ones(len(prior))
     for _ in range(_MAX_STEPS):
-        likelihood = sizes * np.exp(np.einsum("pfo,cfo->pc", observed, np.log(rates)))
+        likelihood = sizes * np.einsum("pfo,cfo->pcf", observed, rates).prod(axis=2)
         chances = likelihood / likelihood.sum(axis=1, keepdims=True)
         pairs = chances * np.array(counts)[:, None]
         sizes = pairs.sum(axis=0) + _PRIOR_PAIRS

@@ -1,5 +1,7 @@
 """A dry run of change files, reconciled by counts taken before and after each merge."""
 
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,20 @@ from deedflow.schemas import SALE_ID, SOURCE_FILE
 from deedflow.sources.scratch import Scratch, store
 from deedflow.sources.versioned import VersionedTable
 
+# What one id adds to each count of its file. Pairs of file rows and stored rows are counted as
+# products and never listed.
+_MEASURES = {
+    "additions": "additions",
+    "additions_new": "if(before = 0, additions, 0)",
+    "additions_existing": "additions * before",
+    "changes_before": "changes * before",
+    "deletes_before": "deletes * before",
+    "rows_after": "after - before",
+    "additions_missing": f"if({SALE_ID} IS NULL OR after = 0, additions, 0)",
+    "changes_after": "changes * changed_after",
+    "deletes_after": f"if({SALE_ID} IS NULL, 0, deletes * after)",
+}
+
 
 def rehearse(raw: VersionedTable, backup: VersionedTable, changes: DataFrame) -> DataFrame:
     """Back up the raw table, merge each file alone into the backup's rows, and restore the table.
@@ -26,64 +42,58 @@ def rehearse(raw: VersionedTable, backup: VersionedTable, changes: DataFrame) ->
 
 
 def _reconcile(raw: DataFrame, changes: DataFrame, scratch: Scratch) -> DataFrame:
-    """Run all trials as one merge, in which each file has its own copy of the rows it names."""
-    trial = F.when(F.col(SALE_ID).isNotNull(), F.struct(SALE_ID, SOURCE_FILE)).alias("trial")
-    file_rows = changes.select(trial, SOURCE_FILE, "record_status")
-    files_of_id = (
-        changes.where(F.col(SALE_ID).isNotNull())
-        .groupBy(SALE_ID)
-        .agg(F.collect_set(SOURCE_FILE).alias("files"))
-    )
-    before = scratch.store(
-        lookup(raw.select(SALE_ID, "record_status"), files_of_id, [SALE_ID], "inner")
-        .withColumn(SOURCE_FILE, F.explode("files"))
-        .select(trial, SOURCE_FILE, "record_status")
-    )
+    """Run all trials as one merge, whose key is the id together with the file."""
+    file_rows = changes.select(_trial(), SOURCE_FILE, "record_status")
+    before = scratch.store(_rows_named_by_files(raw, changes))
     merge = ChangeBacklog(
         before, file_rows, key="trial", batch=SOURCE_FILE, action="record_status", scratch=scratch
     )
+    after = merge.merged().fillna({"copies": 1})
 
-    def tagged(rows: DataFrame, side: str) -> DataFrame:
-        return rows.withColumn("side", F.lit(side))
-
-    def on(side: str) -> Column:
-        return F.col("side") == side
-
-    # Pairs of file rows and stored rows are counted as products, never listed.
-    per_id = (
-        tagged(file_rows, "file")
-        .unionByName(tagged(before, "before"))
-        .unionByName(tagged(merge.merged(), "after"))
-        .withColumn("changed", on("after") & (F.col("record_status") == CHANGE))
-        .withColumn("record_status", F.when(on("file"), F.col("record_status")))
-        .groupBy(SOURCE_FILE, F.col(f"trial.{SALE_ID}"))
-        .agg(
-            *action_counts(),
-            F.count_if(on("before")).alias("before"),
-            F.count_if(on("after")).alias("after"),
-            F.count_if(on("after") & F.col("trial").isNotNull()).alias("matches_after"),
-            F.count_if("changed").alias("changed_after"),
-        )
+    is_change = F.col("record_status") == CHANGE
+    keys = [SOURCE_FILE, F.col("trial")[SALE_ID].alias(SALE_ID)]
+    sides = (
+        file_rows.groupBy(*keys).agg(*action_counts()),
+        before.select(*keys, F.col("copies").alias("before")),
+        after.select(
+            *keys,
+            F.col("copies").alias("after"),
+            F.when(is_change, F.col("copies")).alias("changed_after"),
+        ),
+    )
+    counts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sides).fillna(0)
+    per_id = counts.groupBy(SOURCE_FILE, SALE_ID).agg(
+        *[F.sum(name).alias(name) for name in counts.columns[len(keys) :]]
     )
-    measures = {
-        "additions": "additions",
-        "additions_new": "if(before = 0, additions, 0)",
-        "additions_existing": "additions * before",
-        "changes_before": "changes * before",
-        "deletes_before": "deletes * before",
-        "rows_after": "after - before",
-        "additions_missing": "if(matches_after = 0, additions, 0)",
-        "changes_after": "changes * changed_after",
-        "deletes_after": "deletes * matches_after",
-    }
     return (
         per_id.groupBy(SOURCE_FILE)
-        .agg(*[F.sum(F.expr(term)).alias(name) for name, term in measures.items()])
+        .agg(*[F.sum(F.expr(term)).alias(name) for name, term in _MEASURES.items()])
         .select(
             SOURCE_FILE,
             F.col(SOURCE_FILE).isin(merge.rejected).alias("rejected"),
             raw.agg(F.count("*")).scalar().alias("rows_before"),
-            *measures,
+            *_MEASURES,
         )
         .withColumn("rows_after", F.col("rows_before") + F.col("rows_after"))
     )
+
+
+def _rows_named_by_files(raw: DataFrame, changes: DataFrame) -> DataFrame:
+    """For each file, the stored rows of its ids. Rows alike in id and status are one row of `copies`."""
+    files_of_id = (
+        changes.where(F.col(SALE_ID).isNotNull())
+        .groupBy(SALE_ID)
+        .agg(F.collect_set(SOURCE_FILE).alias("files"))
+    )
+    return (
+        lookup(raw, files_of_id, [SALE_ID], "left_semi")
+        .groupBy(SALE_ID, "record_status")
+        .agg(F.count("*").alias("copies"))
+        .join(files_of_id, SALE_ID)
+        .withColumn(SOURCE_FILE, F.explode("files"))
+        .select(_trial(), SOURCE_FILE, "record_status", "copies")
+    )
+
+
+def _trial() -> Column:
+    return F.when(F.col(SALE_ID).isNotNull(), F.struct(SALE_ID, SOURCE_FILE)).alias("trial")

@@ -25,7 +25,7 @@ def save_deliveries(
 ) -> None:
     """Save the listed deliveries as files, or without a list all deliveries that have lines."""
     with Scratch(landing.spark) as scratch:
-        downloads = Downloads(lines, scratch)
+        downloads = Downloads.from_lines(lines, scratch)
         if deliveries is None:
             ids = downloads.delivery_ids()
         else:

@@ -40,9 +40,8 @@ def segment_towns(profiles: DataFrame, segments: int, starts: int = 4) -> DataFr
     assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="profile").transform(towns)
     scaler = StandardScaler(inputCol="profile", outputCol="features", withMean=True)
     scaled = scaler.fit(assembled).transform(assembled)
-    runs = [
-        partial(KMeans(k=segments, seed=seed, maxIter=50, predictionCol="segment").fit, scaled)
-        for seed in range(starts)
-    ]
+    # The block solver fails when there are fewer distinct towns than segments.
+    k_means = partial(KMeans, k=segments, maxIter=50, solver="row", predictionCol="segment")
+    runs = [partial(k_means(seed=seed).fit, scaled) for seed in range(starts)]
     best = min(run_together(towns.sparkSession, *runs), key=lambda run: run.summary.trainingCost)
     return best.transform(scaled).select(*towns.columns, "segment")

@@ -14,6 +14,7 @@ from deedflow.operators.joins import lookup
 from deedflow.operators.medians import exact_medians
 from deedflow.operators.sequences import magnitude_block, with_running_totals
 from deedflow.schemas import ADDRESS, PROPERTY_TYPES, SALE_ID
+from deedflow.sources.scratch import store
 
 
 def dearest_sales(sales: DataFrame, top: int) -> DataFrame:
@@ -34,7 +35,7 @@ def price_ranks(sales: DataFrame) -> DataFrame:
     """For each sale, the share of its town's sales at or below its price, ever and in its year."""
     in_towns = sales.where(F.col("town_city").isNotNull())
     town_year = ["town_city", "transaction_year"]
-    yearly = in_towns.groupBy(*town_year, "price").count()
+    yearly = store(in_towns.groupBy(*town_year, "price").count())
     shares = _with_share(_with_share(yearly, town_year, "year_share"), ["town_city"], "town_share")
     return lookup(in_towns, shares, [*town_year, "price"]).select(
         SALE_ID, "town_city", "date_of_transfer", "price", "town_share", "year_share"
@@ -69,13 +70,13 @@ def comparables(sales: DataFrame, days: int = 365) -> DataFrame:
     kept = sales.where(F.col("town_city").isNotNull() & F.col("property_type").isin(*PROPERTY_TYPES))
     by_day = Window.partitionBy(*market).orderBy(F.unix_date("date_of_transfer"))
 
+    def total_until(measure: str, days_ago: int) -> Column:
+        frame = by_day.rangeBetween(Window.unboundedPreceding, -days_ago)
+        return F.coalesce(F.sum(measure).over(frame), F.lit(0))
+
     def recent(measure: str) -> Column:
-        """The difference of two running totals, since a sliding frame is summed anew for each row."""
-        until_yesterday, too_old = (
-            F.coalesce(F.sum(measure).over(by_day.rangeBetween(Window.unboundedPreceding, end)), F.lit(0))
-            for end in (-1, -1 - days)
-        )
-        return until_yesterday - too_old
+        # Spark would add up a sliding frame anew for every row.
+        return total_until(measure, 1) - total_until(measure, days + 1)
 
     per_day = (
         kept.groupBy(*market, "date_of_transfer")

@@ -46,16 +46,14 @@ def geography_rollup(sales: DataFrame) -> DataFrame:
     Prices and addresses are reduced per town before they are repeated for the three levels above.
     """
     group = ["geo_level", *_PLACE]
-    town_prices = sales.groupBy(*_PLACE, "price").count()
-    histogram = _at_all_levels(town_prices).groupBy(*group, "price").agg(F.sum("count").alias("count"))
-    value = {"total_value": (F.sum, F.col("price") * F.col("count"))}
-    properties = (
-        _at_all_levels(sales.select(*_PLACE, *ADDRESS).distinct())
-        .distinct()
-        .groupBy(*group)
-        .agg(F.count("*").alias("property_count"))
+    histogram = (
+        _at_all_levels(sales.groupBy(*_PLACE, "price").count())
+        .groupBy(*group, "price")
+        .agg(F.sum("count").alias("count"))
     )
-    return lookup(histogram_medians(histogram, group, "price", value), properties, group).selectExpr(
+    value = {"total_value": (F.sum, F.col("price") * F.col("count"))}
+    summaries = histogram_medians(histogram, group, "price", value)
+    return lookup(summaries, _property_counts(sales), group).selectExpr(
         *group, "count AS sale_count", "total_value", "property_count", "median AS median_price"
     )
 
@@ -125,8 +123,27 @@ def daily_series(facts: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
+def _property_counts(sales: DataFrame) -> DataFrame:
+    """The distinct addresses at every level, without shuffling them once per level.
+
+    With the towns of an address in order, it is new to a level wherever it shares too few leading
+    place names with the town before.
+    """
+    towns_in_order = Window.partitionBy(*ADDRESS).orderBy(*_PLACE)
+    new_from = F.when(F.row_number().over(towns_in_order) == 1, 0)
+    for depth, name in enumerate(_PLACE, start=1):
+        new_from = new_from.when(~F.col(name).eqNullSafe(F.lag(name).over(towns_in_order)), depth)
+    addresses = sales.select(*_PLACE, *ADDRESS).distinct().withColumn("new_from", new_from)
+    return (
+        _at_all_levels(addresses.groupBy(*_PLACE, "new_from").count())
+        .where("depth >= new_from")
+        .groupBy("geo_level", *_PLACE)
+        .agg(F.sum("count").alias("property_count"))
+    )
+
+
 def _at_all_levels(rows: DataFrame) -> DataFrame:
-    """Each row once per `geo_level`, with the place names below that level set to null."""
+    """Each row once per `geo_level` and its `depth`, with the place names below it set to null."""
     depth, level = F.col("depth"), F.posexplode(F.lit(list(_GEO_LEVELS)))
     names = {name: F.when(depth > index, F.col(name)) for index, name in enumerate(_PLACE)}
-    return rows.select("*", level.alias("depth", "geo_level")).withColumns(names).drop("depth")
+    return rows.select("*", level.alias("depth", "geo_level")).withColumns(names)

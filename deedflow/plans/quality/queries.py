@@ -41,6 +41,11 @@ def raw_key_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.key_summary(_raw(spark, data_dir))
 
 
+def duplicate_keys(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
+    """The most repeated ids with their number of rows."""
+    return duplicates.most_repeated_ids(_raw(spark, data_dir), top)
+
+
 def duplicate_id_conflicts(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
     """The most repeated ids, and whether their rows agree with each other."""
     return duplicates.id_conflicts(_raw(spark, data_dir), top)

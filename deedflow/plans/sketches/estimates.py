@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedflow.operators.bloom import blocks_for, build_filter, probe_filter
-from deedflow.schemas import ADDRESS, SALE_ID
+from deedflow.operators.joins import lookup
+from deedflow.operators.sequences import magnitude_block, with_running_totals
+from deedflow.schemas import ADDRESS, MONEY, SALE_ID
+from deedflow.sources.scratch import store
 from deedflow.sources.versioned import VersionedTable
 
+_DISTRICT_YEAR = ["district", "transaction_year"]
 # 2 ** 14 registers give a standard error of 0.8% in at most 8 KB.
 _HLL_BITS = 14
 # Per-task summaries are merged in this many groups first, so that no task has to merge them all.
@@ -18,21 +22,50 @@ _MERGE_GROUPS = 256
 def price_percentiles(
     sales: DataFrame, percentiles: Sequence[int], rank_error: float = 0.002
 ) -> DataFrame:
-    """Price percentiles per district and year, and per district with a null year, in one pass."""
-    prices = F.percentile_approx("price", [p / 100 for p in percentiles], round(1 / rank_error))
-    keys = ["district", "transaction_year"]
+    """Price percentiles per district and year, and per district with a null year, in one pass.
+
+    The sketch holds doubles, which cannot name every price of more than 15 digits. The rare groups
+    in which it arrives at one are worked out exactly instead.
+    """
+    shares = [percentile / 100 for percentile in percentiles]
+    prices = F.percentile_approx(F.col("price").cast("double"), shares, int(1 / rank_error))
+    sketched = store(
+        sales.groupingSets([_DISTRICT_YEAR, ["district"]], *_DISTRICT_YEAR).agg(
+            F.count("*").alias("sale_count"), prices.alias("price")
+        )
+    ).withColumn("percentile", F.lit(list(percentiles)))
+    too_large = F.array_max("price") >= 1e15
+    found = sketched.where(~too_large).select(
+        *_DISTRICT_YEAR, "sale_count", F.inline(F.arrays_zip("percentile", "price"))
+    )
+    approx_price = F.col("price").cast(MONEY).alias("approx_price")
+    columns = [*_DISTRICT_YEAR, "percentile", "sale_count", approx_price]
+    if sketched.where(too_large).isEmpty():
+        return found.select(*columns)
+    exact = _exact_percentiles(sales, sketched.where(too_large).drop("price"))
+    return found.select(*columns).union(exact.select(*columns))
+
+
+def _exact_percentiles(sales: DataFrame, groups: DataFrame) -> DataFrame:
+    own_and_all_years = F.explode(F.array("transaction_year", F.lit(None)))
+    histogram = (
+        lookup(sales.withColumn("transaction_year", own_and_all_years), groups, _DISTRICT_YEAR, "inner")
+        .groupBy(F.struct(*groups.columns).alias("group"), "price")
+        .count()
+    )
+    ranked = with_running_totals(
+        histogram, ["group"], "price", magnitude_block("price"), {"rank": F.col("count")}
+    )
     return (
-        sales.groupingSets([keys, ["district"]], *keys)
-        .agg(F.count("*").alias("sale_count"), prices.alias("approx_price"))
-        .withColumn("percentile", F.lit(list(percentiles)))
-        .select(*keys, "sale_count", F.inline(F.arrays_zip("percentile", "approx_price")))
-        .select(*keys, "percentile", "sale_count", "approx_price")
+        ranked.select("*", "group.*")
+        .withColumn("percentile", F.explode("percentile"))
+        .where("greatest(1, ceil(sale_count * percentile / 100)) BETWEEN rank - count + 1 AND rank")
     )
 
 
 def property_sketches(sales: DataFrame) -> DataFrame:
     """Per district and year, the number of sales and a HyperLogLog `sketch` of their addresses."""
-    return sales.groupBy("district", "transaction_year").agg(
+    return sales.groupBy(*_DISTRICT_YEAR).agg(
         F.count("*").alias("sale_count"),
         F.hll_sketch_agg(F.to_json(F.struct(*ADDRESS)), _HLL_BITS).alias("sketch"),
     )
@@ -68,7 +101,8 @@ def frequent_addresses(staging: DataFrame, one_in: int) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(address, {counters})").alias("summary"),
         )
     )
-    merged = summaries.agg(
+    # Summaries cannot be combined from no rows, which is what an aggregate without a group tries.
+    merged = summaries.groupBy(F.lit("all")).agg(
         F.sum("row_count").alias("row_count"),
         F.expr(f"approx_top_k_combine(summary, {counters})").alias("summary"),
     )

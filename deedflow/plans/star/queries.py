@@ -4,12 +4,13 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deedflow.operators.checks import offending_values
+from deedflow.operators.checks import NotFuture, Positive, offending_values
 from deedflow.plans import AS_OF, RUN_TIME
 from deedflow.plans.workspace import empty_warehouse, table_of
+from deedflow.schemas import SALE_ID
 from deedflow.sources.inputs import input_path, read_input
 from deedflow.warehouse import models
-from deedflow.warehouse.catalog import AUDIT_TABLE, FACT_PARTITIONS, LAYER_OF, RAW_TABLE
+from deedflow.warehouse.catalog import AUDIT_TABLE, FACT_PARTITIONS, RAW_TABLE
 from deedflow.warehouse.data_tests import declared_tests, run_data_tests
 from deedflow.warehouse.marts import rebuild_marts
 
@@ -68,6 +69,19 @@ def data_test_suite(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
     return run_data_tests(models.star_models(read_input(spark, data_dir, RAW_TABLE)), as_of).results
 
 
+def check_positive_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales recorded at a price of zero or less."""
+    star = models.star_models(read_input(spark, data_dir, RAW_TABLE))
+    return Positive(models.TRANSACTIONS, "price").failing_rows(star).select(SALE_ID, "price")
+
+
+def check_no_future(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """The sales dated after `as_of`."""
+    star = models.star_models(read_input(spark, data_dir, RAW_TABLE))
+    check = NotFuture(models.TRANSACTIONS, "date_of_transfer", as_of)
+    return check.failing_rows(star).select(SALE_ID, "date_of_transfer")
+
+
 def data_test_failures(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Every value that fails a declared data test, with its number of rows."""
     star = models.star_models(read_input(spark, data_dir, RAW_TABLE))

@@ -10,29 +10,44 @@ from deedflow.functions.dates import as_instant
 from deedflow.plans import AS_OF, RUN_TIME
 from deedflow.plans.ingest.files import DELIVERY_FOLDER, delivery_paths
 from deedflow.plans.workspace import empty_landing, empty_table, table_from_input
-from deedflow.schemas import LOADED_AT, RAW_SCHEMA, SALE_FIELDS, SOURCE_FILE
+from deedflow.schemas import LOADED_AT, MONTHLY, RAW_SCHEMA, SALE_FIELDS, SOURCE_FILE
 from deedflow.sources.csv_files import stream_lines
 from deedflow.sources.inputs import read_input
 from deedflow.sources.landing import Downloads
 from deedflow.sources.scratch import Scratch
 from deedflow.streaming import changes, loads
-from deedflow.streaming.replay import INSTALMENTS, Replay
+from deedflow.streaming.replay import INSTALMENTS, Replay, by_file, in_order_of
 from deedflow.streaming.sinks import append_batches, drain, to_parquet, upsert_into
+from deedflow.warehouse.arrivals import land_deliveries
 
 
 def stream_change_merge(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
     """The stored raw table after a stream has applied every change file."""
     raw = table_from_input(spark, data_dir, "price_paid_raw")
-    replay = Replay.by_file(read_input(spark, data_dir, "monthly_changes"))
+    replay = _replay_files(read_input(spark, data_dir, "monthly_changes"))
     replay.run(loads.merge_change_files(replay.stream, raw, now))
     return raw.read()
 
 
+def stream_archive_merge(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
+    """The stored raw table after a stream has followed the archive of the monthly downloads."""
+    raw = table_from_input(spark, data_dir, "price_paid_raw")
+    audit = table_from_input(spark, data_dir, "file_audit")
+    landing, checkpoint = empty_landing(spark), Scratch(spark).location
+    lines = read_input(spark, data_dir, "delivery_lines")
+    monthly = read_input(spark, data_dir, "file_deliveries").where(F.col("file_type") == MONTHLY)
+    instalment = in_order_of(F.unix_date(F.col("fetched_at").cast("date")), monthly)
+    for number in range(INSTALMENTS):
+        land_deliveries(audit, landing, monthly.where(instalment == number), lines, now)
+        drain(checkpoint, loads.merge_archive(landing, raw, now))
+    return raw.read()
+
+
 def stream_annual_merge(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
     """The rows that a stream of the annual files adds to the stored raw table."""
     raw = table_from_input(spark, data_dir, "price_paid_raw")
     start = raw.current()
-    replay = Replay.by_file(read_input(spark, data_dir, "annual_rows"))
+    replay = _replay_files(read_input(spark, data_dir, "annual_rows"))
     replay.run(loads.merge_annual_files(replay.stream, raw, now))
     return raw.read_appended_since(start)
 
@@ -40,7 +55,8 @@ def stream_annual_merge(spark: SparkSession, data_dir: str, now: datetime = RUN_
 def stream_audit_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored audit table after a stream of its status updates, in order of arrival."""
     audit = table_from_input(spark, data_dir, "file_audit")
-    replay = Replay.in_order(read_input(spark, data_dir, "audit_updates"), F.col("update_id"))
+    updates = read_input(spark, data_dir, "audit_updates")
+    replay = Replay(updates, in_order_of(F.col("update_id"), updates), Scratch(spark).location)
     replay.run(loads.track_audit(replay.stream, audit))
     return audit.read()
 
@@ -51,7 +67,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = stream_lines(landing, DELIVERY_FOLDER)
     jobs = loads.ingest_lines(lines, tables / "rows", tables / "quarantine")
     with Scratch(spark) as scratch:
-        downloads = Downloads(read_input(spark, data_dir, "delivery_lines"), scratch)
+        downloads = Downloads.from_lines(read_input(spark, data_dir, "delivery_lines"), scratch)
         for first in range(INSTALMENTS):
             downloads.land(landing, delivery_paths(downloads.delivery_ids()[first::INSTALMENTS]))
             drain(scratch / "checkpoint", *jobs)
@@ -106,9 +122,14 @@ def stream_prior_sale(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def _replay_files(rows: DataFrame) -> Replay:
+    return Replay(rows, by_file(rows), Scratch(rows.sparkSession).location)
+
+
 def _replay_changes(spark: SparkSession, data_dir: str) -> Replay:
+    rows = read_input(spark, data_dir, "monthly_changes")
     load_time = F.unix_seconds(as_instant(F.col(LOADED_AT)))
-    return Replay.in_order(read_input(spark, data_dir, "monthly_changes"), load_time)
+    return Replay(rows, in_order_of(load_time, rows), Scratch(spark).location)
 
 
 def _upserted(replay: Replay, aggregates: DataFrame, *keys: str) -> DataFrame:

@@ -1,0 +1,4 @@
+-- uses: gated = gated_deliveries file_audit
+-- One delivery per archive path; content that returns on the same day has the same path.
+SELECT * FROM gated WHERE landed
+QUALIFY row_number() OVER (PARTITION BY s3_path ORDER BY delivery_id) = 1

@@ -48,26 +48,29 @@ def scan_csv(
     refused whole, and logged, so that half a file never reaches a merge.
     """
     paths = landing.paths() if paths is None else list(dict.fromkeys(paths))
-    refused = {path: "file not found" for path in paths if not landing.holds(path)}
-    present = [path for path in paths if path not in refused]
-    lines = _read_lines(landing, present, skip_header)
+    missing = {path: "file not found" for path in paths if not landing.holds(path)}
+    for path, reason in missing.items():
+        log.warning("Refused %s: %s", path, reason)
+    present = [path for path in paths if path not in missing]
+    scan = scan_lines(_read_lines(landing, present, skip_header))
+    accepted = {path: scan.row_counts.get(path, 0) for path in present if path not in scan.refused}
+    return CsvScan(scan.rows, accepted, missing | scan.refused)
+
 
-    counts = dict.fromkeys(present, 0)
+def scan_lines(lines: DataFrame) -> CsvScan:
+    """Like `scan_csv`, given all `line_text` of some files, each with its `_source_file`."""
+    row_counts, refused = {}, {}
     per_file = lines.groupBy(SOURCE_FILE).agg(
         F.count("*"), F.count_if(~is_well_formed(F.col("line_text")))
     )
     for path, total, malformed in per_file.collect():
-        counts[path] = total
         if malformed:
             refused[path] = f"{malformed} of {total} lines are malformed"
-    for path, reason in refused.items():
-        log.warning("Refused %s: %s", path, reason)
-
-    return CsvScan(
-        rows=parse_lines(lines.where(~F.col(SOURCE_FILE).isin(list(refused)))),
-        row_counts={path: count for path, count in counts.items() if path not in refused},
-        refused=refused,
-    )
+            log.warning("Refused %s: %s", path, refused[path])
+        else:
+            row_counts[path] = total
+    accepted = lines.where(~F.col(SOURCE_FILE).isin(list(refused)))
+    return CsvScan(parse_lines(accepted), row_counts, refused)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

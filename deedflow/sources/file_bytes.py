@@ -25,12 +25,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def measure_files(files: DataFrame) -> DataFrame:
-    """Return `size_bytes`, `line_count` and the hex SHA-256 `file_checksum` of each `location`.
+    """Add `size_bytes`, `line_count` and the hex SHA-256 `file_checksum` of each `location`.
 
     A location is a file, or a folder of numbered parts that form one file.
     """
-    schema = "location STRING, size_bytes BIGINT, line_count BIGINT, file_checksum STRING"
-    return files.select("location").mapInArrow(_measure, schema)
+    added = "size_bytes BIGINT, line_count BIGINT, file_checksum STRING"
+    return files.mapInArrow(_measure, f"{files.schema.toDDL()}, {added}")
 
 
 def copy_files(copies: DataFrame) -> None:
@@ -53,21 +53,20 @@ def write_file(destination: str, chunks: Iterable[bytes]) -> None:
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for location in batch["location"].to_pylist():
-            digest, size, line_feeds, open_line = hashlib.sha256(), 0, 0, False
-            for chunk in _chunks(location):
-                digest.update(chunk)
-                size += len(chunk)
-                line_feeds += chunk.count(b"\n")
-                open_line = not chunk.endswith(b"\n")
-            yield pa.record_batch(
-                {
-                    "location": [location],
-                    "size_bytes": [size],
-                    "line_count": [line_feeds + open_line],
-                    "file_checksum": [digest.hexdigest()],
-                }
-            )
+        measures = zip(*map(_size_lines_and_checksum, batch["location"].to_pylist()))
+        for name, values in zip(("size_bytes", "line_count", "file_checksum"), measures):
+            batch = batch.append_column(name, pa.array(values))
+        yield batch
+
+
+def _size_lines_and_checksum(location: str) -> tuple[int, int, str]:
+    digest, size, line_feeds, open_line = hashlib.sha256(), 0, 0, False
+    for chunk in _chunks(location):
+        digest.update(chunk)
+        size += len(chunk)
+        line_feeds += chunk.count(b"\n")
+        open_line = not chunk.endswith(b"\n")
+    return size, line_feeds + open_line, digest.hexdigest()
 
 
 def _copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,12 +5,16 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A file's or folder's location made absolute, with the scheme of its file system."""
+    return Folder(spark, location).location
+
+
 class Folder:
     """A folder, reached through the session's Hadoop settings. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._jvm = spark.sparkContext._jvm
-        self._new_path = self._jvm.org.apache.hadoop.fs.Path
+        self._new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         path = self._new_path(str(location))
         self._fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._root = self._fs.makeQualified(path)

@@ -31,13 +31,9 @@ class LandingFolder(Folder):
 
     def manifest(self) -> DataFrame:
         """One row per file with its relative `path`, size, number of lines and checksum."""
-        files = [(self / path,) for path in self.paths()]
-        return measure_files(control_table(self.spark, files, "location STRING")).select(
-            F.substr("location", F.lit(len(self / "") + 1)).alias("path"),
-            "size_bytes",
-            "line_count",
-            "file_checksum",
-        )
+        files = [(path, self / path) for path in self.paths()]
+        listing = control_table(self.spark, files, "path STRING, location STRING")
+        return measure_files(listing).drop("location")
 
     def relative_path(self) -> Column:
         """In a scan of this folder's files, the relative path of each row's file."""
@@ -47,14 +43,19 @@ class LandingFolder(Folder):
 
 
 class Downloads:
-    """Downloaded lines put back into file order, ready to be checksummed and landed.
+    """The bytes of some deliveries, by delivery id, ready to be checksummed and landed."""
+
+    def __init__(self, spark: SparkSession, locations: Mapping[int, str]):
+        self._spark = spark
+        self._locations = dict(locations)
 
-    The sort is spread over ranges of lines, so one very long download keeps many tasks busy.
-    """
+    @classmethod
+    def from_lines(cls, lines: DataFrame, scratch: Scratch) -> "Downloads":
+        """Put downloaded lines back into file order.
 
-    def __init__(self, lines: DataFrame, scratch: Scratch):
-        self._spark = lines.sparkSession
-        parts = Folder(self._spark, scratch.new_location())
+        The sort is spread over ranges of lines, so one very long download keeps many tasks busy.
+        """
+        parts = Folder(lines.sparkSession, scratch.new_location())
         (
             lines.repartitionByRange("delivery_id", "line_id")
             .sortWithinPartitions("delivery_id", "line_id")
@@ -62,21 +63,18 @@ class Downloads:
             .write.partitionBy("delivery_id")
             .text(parts.location, compression="none", lineSep="\n")
         )
-        self._locations = {int(name.partition("=")[2]): parts / name for name in parts.names()}
+        locations = {int(name.partition("=")[2]): parts / name for name in parts.names()}
+        return cls(lines.sparkSession, locations)
 
     def delivery_ids(self) -> list[int]:
-        """The deliveries that have lines."""
         return sorted(self._locations)
 
     def with_checksums(self, deliveries: DataFrame) -> DataFrame:
-        """Add each delivery's `file_checksum`. A delivery without lines is an empty file."""
+        """Add each delivery's `file_checksum`. A delivery without bytes is an empty file."""
         files = control_table(
             self._spark, self._locations.items(), "delivery_id BIGINT, location STRING"
         )
-        checksums = measure_files(files).select(
-            F.substring_index("location", "=", -1).cast("bigint").alias("delivery_id"),
-            "file_checksum",
-        )
+        checksums = measure_files(files).select("delivery_id", "file_checksum")
         return deliveries.join(checksums, "delivery_id", "left").fillna(
             {"file_checksum": EMPTY_FILE_CHECKSUM}
         )

@@ -19,7 +19,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from deedflow.sources.folders import Folder
+from deedflow.sources.folders import Folder, qualified
 from deedflow.sources.inputs import control_table
 
 
@@ -66,7 +66,7 @@ class VersionedTable:
     def publish(self, folder: str, **notes: Any) -> None:
         """Make staged or already existing Parquet data the table's contents, without copying it."""
         last = self.current()
-        self._commit(last, [Folder(self.spark, folder).location], last.notes | notes)
+        self._commit(last, [qualified(self.spark, folder)], last.notes | notes)
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Replace all rows. The new rows may be computed from the current ones."""

@@ -9,9 +9,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from deedflow.functions.csv_records import is_well_formed
 from deedflow.functions.dates import utc_now
 from deedflow.schemas import LOADED_AT
-from deedflow.sources.csv_files import parse_lines
+from deedflow.sources.csv_files import parse_lines, scan_lines, stream_lines
+from deedflow.sources.landing import LandingFolder
 from deedflow.sources.versioned import VersionedTable
 from deedflow.streaming.sinks import fold_into, to_parquet
+from deedflow.warehouse.arrivals import ARCHIVE_FOLDER
 from deedflow.warehouse.audit import apply_folded, fold_updates
 from deedflow.warehouse.raw import apply_change_files, load_annual_files
 
@@ -29,6 +31,18 @@ def merge_change_files(
     )
 
 
+def merge_archive(
+    landing: LandingFolder, raw: VersionedTable, now: datetime | None = None
+) -> DataStreamWriter:
+    """Like `merge_change_files`, straight from the CSV files that appear in the monthly archive.
+
+    Files that arrive together apply in order of their names. Malformed files are refused whole.
+    """
+    return stream_lines(landing, ARCHIVE_FOLDER).writeStream.foreachBatch(
+        lambda batch, _: apply_change_files(raw, scan_lines(batch).rows, now or utc_now())
+    )
+
+
 def merge_annual_files(
     rows: DataFrame, raw: VersionedTable, now: datetime | None = None
 ) -> DataStreamWriter:

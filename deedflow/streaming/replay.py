@@ -1,4 +1,4 @@
-"""Backfilling a streaming job from a stored table."""
+"""Backfilling streaming jobs from a stored table."""
 
 from collections.abc import Sequence
 from typing import Any
@@ -9,47 +9,51 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from deedflow.schemas import SOURCE_FILE
 from deedflow.sources.folders import Folder
-from deedflow.sources.scratch import Scratch
 from deedflow.streaming.sinks import drain
 
 INSTALMENTS = 3
 
 
 class Replay:
-    """A table as a file `stream` whose rows arrive in numbered instalments."""
+    """A table as a file `stream` whose rows arrive in numbered instalments.
 
-    def __init__(self, rows: DataFrame, instalment: Column):
+    All progress is kept in `folder`. A replay that is opened on it again goes on where it stopped.
+    """
+
+    def __init__(self, rows: DataFrame, instalment: Column, folder: str):
         spark = rows.sparkSession
-        self._scratch = Scratch(spark)
-        self._waiting = Folder(spark, self._scratch / "waiting")
-        self._inbox = Folder(spark, self._scratch / "inbox")
+        self._waiting = Folder(spark, f"{folder}/waiting")
+        self._inbox = Folder(spark, f"{folder}/inbox")
+        self._checkpoint = f"{folder}/checkpoint"
         self._inbox.create()
-        numbered = rows.withColumn("instalment", instalment)
-        numbered.write.parquet(self._waiting.location, partitionBy="instalment")
+        if not self._waiting.holds("_SUCCESS"):
+            numbered = rows.withColumn("instalment", instalment)
+            numbered.write.parquet(self._waiting.location, partitionBy="instalment")
         reader = spark.readStream.schema(rows.schema)
         self.stream: DataFrame = reader.parquet(self._inbox.location, recursiveFileLookup=True)
 
-    @classmethod
-    def by_file(cls, rows: DataFrame, instalments: int = INSTALMENTS) -> "Replay":
-        """Whole source files arrive in ascending order, about equally many at a time."""
-        names = sorted(name for (name,) in rows.select(SOURCE_FILE).distinct().collect())
-        ends = {len(names) * part // instalments for part in range(1, instalments)}
-        return cls(rows, _count_below(F.col(SOURCE_FILE), [names[end - 1] for end in ends if end]))
-
-    @classmethod
-    def in_order(cls, rows: DataFrame, order: Column, instalments: int = INSTALMENTS) -> "Replay":
-        """Rows arrive in ascending order of a number, about equally many at a time."""
-        shares = [part / instalments for part in range(1, instalments)]
-        cuts = rows.agg(F.percentile_approx(order, shares, 100)).first()[0] if shares else None
-        return cls(rows, _count_below(order, cuts or []))
-
     def run(self, *jobs: DataStreamWriter) -> None:
         """Deliver each instalment, start the jobs from their checkpoints and let them catch up."""
-        with self._scratch:
-            for name in sorted(self._waiting.names(), key=lambda name: int(name.partition("=")[2])):
-                self._waiting.move(name, self._inbox / name.replace("=", "-"))
-                drain(self._scratch / "checkpoint", *jobs)
+        if self._inbox.names():
+            drain(self._checkpoint, *jobs)
+        for number in sorted(int(name.partition("=")[2]) for name in self._waiting.names()):
+            self._waiting.move(f"instalment={number}", self._inbox / str(number))
+            drain(self._checkpoint, *jobs)
+
+
+def by_file(rows: DataFrame, instalments: int = INSTALMENTS) -> Column:
+    """Instalments of about equally many whole source files, in ascending order."""
+    names = sorted(name for (name,) in rows.select(SOURCE_FILE).distinct().collect())
+    ends = {len(names) * part // instalments for part in range(1, instalments)}
+    return _cuts_below(F.col(SOURCE_FILE), [names[end - 1] for end in ends if end])
+
+
+def in_order_of(number: Column, rows: DataFrame, instalments: int = INSTALMENTS) -> Column:
+    """Instalments of about equally many rows, in ascending order of a number."""
+    shares = [part / instalments for part in range(1, instalments + 1)]
+    (ends,) = rows.agg(F.percentile_approx(number, shares, 100)).first()
+    return _cuts_below(number, ends or [])
 
 
-def _count_below(value: Column, cuts: Sequence[Any]) -> Column:
+def _cuts_below(value: Column, cuts: Sequence[Any]) -> Column:
     return sum(((value > cut).cast("int") for cut in cuts), F.lit(0))

@@ -3,13 +3,14 @@
 The windows here run over the list of downloads, which has one row per file and not per sale.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from deedflow.schemas import ANNUAL, MONTHLY
+from deedflow.schemas import ANNUAL, DELIVERY_SCHEMA, MONTHLY
 from deedflow.sources.file_bytes import write_file
+from deedflow.sources.folders import qualified
 from deedflow.sources.inputs import control_table
 from deedflow.sources.landing import Downloads, LandingFolder
 from deedflow.sources.scratch import Scratch
@@ -26,6 +27,16 @@ CURRENT_CHECKSUM_PATH = CURRENT_PATH + ".sha256"
 _ARRIVAL_ORDER = ("fetched_at", "delivery_id")
 
 
+def delivery_of_file(
+    spark: SparkSession, location: str, fetched_at: datetime, year: int | None = None
+) -> DataFrame:
+    """A downloaded CSV file as a delivery: the annual file of `year`, or else a change file."""
+    delivery_id = (fetched_at - datetime(1970, 1, 1)) // timedelta(microseconds=1)
+    file_type = MONTHLY if year is None else ANNUAL
+    row = (delivery_id, file_type, year, fetched_at, qualified(spark, location))
+    return control_table(spark, [row], f"{DELIVERY_SCHEMA.toDDL()}, location STRING")
+
+
 def gate_annual(deliveries: DataFrame, audit: DataFrame) -> DataFrame:
     """The annual deliveries with their `s3_path`, `landed` if they are the first to bring it.
 
@@ -75,11 +86,13 @@ def land_deliveries(
     audit: VersionedTable,
     landing: LandingFolder,
     deliveries: DataFrame,
-    lines: DataFrame,
+    lines: DataFrame | None,
     now: datetime,
 ) -> DataFrame:
     """Land the deliveries that pass their gate, and append a LANDED audit row for each.
 
+    A delivery's content is its rows in `lines` or, without that table, the file at its `location`.
+
     Returns the deliveries with `landed`, `s3_path`, `file_checksum` and `audit_id`, leaving out the
     monthly ones that an earlier run has dealt with. The audit rows are stored last, so a run that
     stops halfway is simply repeated.
@@ -93,10 +106,9 @@ def land_deliveries(
         deliveries.where(is_monthly & ~F.col("delivery_id").isin(settled)), allowMissingColumns=True
     )
     candidates = _pinned(candidates)
-    wanted = _ids(candidates, is_monthly | F.col("landed"))
 
     with Scratch(audit.spark) as scratch:
-        downloads = Downloads(lines.where(F.col("delivery_id").isin(wanted)), scratch)
+        downloads = _contents(candidates.where(is_monthly | F.col("landed")), lines, scratch)
         measured = _pinned(downloads.with_checksums(candidates))
         annual = measured.where(~is_monthly).withColumn(
             "file_checksum", F.when(F.col("landed"), F.col("file_checksum"))
@@ -113,7 +125,7 @@ def land_deliveries(
         if current:
             copies[CURRENT_PATH] = current.delivery_id
             progress["current_monthly_checksum"] = current.file_checksum
-            progress["settled_monthly_deliveries"] = settled + _ids(candidates, is_monthly)
+            progress["settled_monthly_deliveries"] = settled + _ids(candidates.where(is_monthly))
         downloads.land(landing, copies)
 
     if current:
@@ -122,10 +134,17 @@ def land_deliveries(
     return decisions
 
 
+def _contents(deliveries: DataFrame, lines: DataFrame | None, scratch: Scratch) -> Downloads:
+    if lines is None:
+        locations = deliveries.select("delivery_id", "location").collect()
+        return Downloads(deliveries.sparkSession, dict(locations))
+    return Downloads.from_lines(lines.where(F.col("delivery_id").isin(_ids(deliveries))), scratch)
+
+
 def _pinned(deliveries: DataFrame) -> DataFrame:
     """Evaluate a list of downloads once, so that later steps neither repeat nor alter it."""
     return control_table(deliveries.sparkSession, deliveries.collect(), deliveries.schema)
 
 
-def _ids(deliveries: DataFrame, condition: Column) -> list[int]:
-    return [row.delivery_id for row in deliveries.where(condition).collect()]
+def _ids(deliveries: DataFrame) -> list[int]:
+    return [row.delivery_id for row in deliveries.collect()]

@@ -185,13 +185,11 @@ class Warehouse:
 
     def describe(self, names: Sequence[str] = tuple(LAYER_OF)) -> DataFrame:
         """The data dictionary: one row per column, as the catalog's definitions have it."""
-        rows = [
-            (LAYER_OF[name], name, position, column.name, column.dataType, column.description)
-            for name in names
-            for position, column in enumerate(
-                self.spark.catalog.listColumns(self.qualified(name)), start=1
-            )
-        ]
+        rows = []
+        for name in names:
+            for position, column in enumerate(self.spark.table(self.qualified(name)).schema, 1):
+                details = column.name, column.dataType.simpleString(), column.metadata.get("comment")
+                rows.append((LAYER_OF[name], name, position, *details))
         schema = (
             "layer STRING, table_name STRING, ordinal_position INT,"
             " column_name STRING, data_type STRING, comment STRING"

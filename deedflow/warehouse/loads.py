@@ -11,6 +11,7 @@ resume it. Because rows and outcomes are stored together, no file is ever merged
 """
 
 import logging
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -28,7 +29,7 @@ from deedflow.schemas import (
     SOURCE_FILE,
     STAGED,
 )
-from deedflow.sources.csv_files import scan_csv
+from deedflow.sources.csv_files import CsvScan, scan_csv
 from deedflow.sources.inputs import control_table
 from deedflow.sources.landing import LandingFolder
 from deedflow.sources.scratch import Scratch
@@ -36,12 +37,10 @@ from deedflow.warehouse.arrivals import land_deliveries
 from deedflow.warehouse.audit import StatusChange, record_failure, record_statuses
 from deedflow.warehouse.catalog import Warehouse
 from deedflow.warehouse.marts import marts_are_current, rebuild_marts
-from deedflow.warehouse.raw import stamped
+from deedflow.warehouse.raw import CONFLICT, stamped
 
 log = logging.getLogger(__name__)
 
-_CONFLICT = "the file holds conflicting actions for a stored transaction id"
-
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -54,6 +53,7 @@ class LoadReport:
 class Load:
     """One run of the load at the time `now`.
 
+    A delivery's content is its rows in `lines` or, without that table, the file at its `location`.
     A malformed or conflicting file fails on its own and is reported; later files still load. Any
     other error marks the files in hand FAILED and is raised.
     """
@@ -64,17 +64,17 @@ class Load:
         self.now = now
 
     def refresh_annual(
-        self, deliveries: DataFrame, lines: DataFrame, year: int | None = None
+        self, deliveries: DataFrame, lines: DataFrame | None = None, year: int | None = None
     ) -> LoadReport:
         """Load the annual files among the deliveries, or only the one for `year`."""
         annual = deliveries.where(F.col("file_type") == ANNUAL)
         return self.run(annual if year is None else annual.where(F.col("file_year") == year), lines)
 
-    def refresh_monthly(self, deliveries: DataFrame, lines: DataFrame) -> LoadReport:
+    def refresh_monthly(self, deliveries: DataFrame, lines: DataFrame | None = None) -> LoadReport:
         """Load the change files among the deliveries."""
         return self.run(deliveries.where(F.col("file_type") == MONTHLY), lines)
 
-    def run(self, deliveries: DataFrame, lines: DataFrame) -> LoadReport:
+    def run(self, deliveries: DataFrame, lines: DataFrame | None = None) -> LoadReport:
         """Load deliveries of both types in order of arrival, after whatever a stop left behind."""
         self.land(deliveries, lines)
         return self.resume()
@@ -85,7 +85,21 @@ class Load:
         failed = self.audit_merge()
         return LoadReport(self.publish(), failed)
 
-    def land(self, deliveries: DataFrame, lines: DataFrame) -> None:
+    def retry(self, audit_ids: Collection[int]) -> LoadReport:
+        """Try FAILED files again. Those that failed after their merge only need the marts."""
+        failed = [file for file in self._files(FAILED) if file.audit_id in audit_ids]
+        unmerged = {file.audit_id for file in failed if file.row_count is None}
+        if unmerged:
+            kept = [known for known in self._outcomes().values() if known.audit_id not in unmerged]
+            self.warehouse.raw.annotate(outcomes=kept)
+        queued = [
+            StatusChange(file.audit_id, LANDED if file.audit_id in unmerged else STAGED)
+            for file in failed
+        ]
+        record_statuses(self.warehouse.audit, queued, self.now)
+        return self.resume()
+
+    def land(self, deliveries: DataFrame, lines: DataFrame | None = None) -> None:
         land_deliveries(self.warehouse.audit, self.landing, deliveries, lines, self.now)
 
     def merge(self) -> None:
@@ -127,7 +141,7 @@ class Load:
 
     def _files(self, status: str) -> list[Row]:
         files = self.registered_files().where(F.col("status") == status)
-        return sorted(files.select("audit_id", "file_type", "s3_path").collect())
+        return sorted(files.select("audit_id", "file_type", "s3_path", "row_count").collect())
 
     def _outcomes(self) -> dict[int, StatusChange]:
         outcomes = self.warehouse.raw.current().notes.get("outcomes", [])
@@ -136,38 +150,41 @@ class Load:
     def _merge(self, files: list[Row], unaudited: list[StatusChange]) -> None:
         raw = self.warehouse.raw
         scan = scan_csv(self.landing, [file.s3_path for file in files])
+        with_rows = [file for file in files if scan.row_counts.get(file.s3_path)]
 
-        def outcomes(rejected: list[int]) -> list[StatusChange]:
-            changes = list(unaudited)
-            for audit_id, _, path in files:
-                error = _CONFLICT if audit_id in rejected else scan.refused.get(path)
-                changes.append(
-                    StatusChange(audit_id, FAILED, error_message=error)
-                    if error
-                    else StatusChange(audit_id, STAGED, scan.row_counts[path])
-                )
-            return changes
+        def outcomes(rejected: Collection[int] = ()) -> list[StatusChange]:
+            return unaudited + [_outcome(file, scan, file.audit_id in rejected) for file in files]
 
-        with_rows = [file for file in files if scan.row_counts.get(file.s3_path)]
         if not with_rows:
-            raw.annotate(outcomes=outcomes([]))
+            raw.annotate(outcomes=outcomes())
             return
-
-        schema = f"audit_id BIGINT, file_type STRING, {SOURCE_FILE} STRING"
-        rows = scan.rows.join(control_table(raw.spark, with_rows, schema), SOURCE_FILE)
         with Scratch(raw.spark) as scratch:
-            staged = stamped(scratch.store(rows), self.now)
+            staged = stamped(scratch.store(_with_actions(scan.rows, with_rows)), self.now)
             if all(file.file_type == ANNUAL for file in with_rows):
                 unseen = unseen_rows(raw.read(), staged, SALE_ID, "audit_id")
-                raw.append(unseen, outcomes=outcomes([]))
+                raw.append(unseen, outcomes=outcomes())
                 return
-            # Among change files, an annual file is one whose rows are all additions.
-            action = F.when(F.col("file_type") == ANNUAL, ADD).otherwise(F.col("record_status"))
-            changes = staged.withColumn("action", action)
             backlog = ChangeBacklog(
-                raw.read(), changes, key=SALE_ID, batch="audit_id", action="action", scratch=scratch
+                raw.read(), staged, key=SALE_ID, batch="audit_id", action="action", scratch=scratch
             )
             raw.replace(backlog.merged(), outcomes=outcomes(backlog.rejected))
-        for file in files:
-            if file.audit_id in backlog.rejected:
-                log.warning("Rejected %s: %s", file.s3_path, _CONFLICT)
+
+
+def _with_actions(rows: DataFrame, files: list[Row]) -> DataFrame:
+    """Add each row's `audit_id` and `action`. All rows of an annual file are additions."""
+    listed = control_table(
+        rows.sparkSession,
+        [(file.s3_path, file.audit_id, file.file_type) for file in files],
+        f"{SOURCE_FILE} STRING, audit_id BIGINT, file_type STRING",
+    )
+    action = F.when(F.col("file_type") == ANNUAL, ADD).otherwise(F.col("record_status"))
+    return rows.join(listed, SOURCE_FILE).withColumn("action", action)
+
+
+def _outcome(file: Row, scan: CsvScan, rejected: bool) -> StatusChange:
+    if rejected:
+        log.warning("Rejected %s: %s", file.s3_path, CONFLICT)
+        return StatusChange(file.audit_id, FAILED, error_message=CONFLICT)
+    if file.s3_path in scan.refused:
+        return StatusChange(file.audit_id, FAILED, error_message=scan.refused[file.s3_path])
+    return StatusChange(file.audit_id, STAGED, scan.row_counts[file.s3_path])

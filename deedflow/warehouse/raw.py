@@ -16,6 +16,8 @@ from deedflow.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
+CONFLICT = "the file holds conflicting actions for a stored transaction id"
+
 
 @dataclass(frozen=True)
 class MergeOutcome:
@@ -72,7 +74,7 @@ def apply_change_files(
         rejected = table.current().notes.get("rejected_files", []) + backlog.rejected
         table.replace(backlog.merged(), seen_files=seen + files, rejected_files=rejected)
     for name in backlog.rejected:
-        log.warning("Rejected %s: it holds conflicting actions for a stored id", name)
+        log.warning("Rejected %s: %s", name, CONFLICT)
     return MergeOutcome([name for name in files if name not in backlog.rejected], backlog.rejected)
 
 
