@@ -28,7 +28,8 @@ def is_well_formed(line: Column) -> Column:
 def split_record(line: Column) -> Column:
     """The fields of a well-formed line as a struct of strings, without their quoting."""
     schema = ", ".join(f"{name} STRING" for name in SALE_FIELDS)
-    return F.from_csv(line, schema, {"quote": '"', "escape": '"'})
+    # By default a backslash escapes quotes, and a NUL that follows an escaped quote is dropped.
+    return F.from_csv(line, schema, dict.fromkeys(("quote", "escape", "charToEscapeQuoteEscaping"), '"'))
 
 
 def null_if_token(field: Column) -> Column:

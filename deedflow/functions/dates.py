@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 
 def utc_now() -> datetime:
     """The current UTC time without a zone. A run reads it once and stamps all its rows with it."""
-    return datetime.now(UTC).replace(tzinfo=None)
+    return in_utc(datetime.now(UTC))
+
+
+def in_utc(moment: datetime) -> datetime:
+    """A moment as UTC without a zone. One that has no zone is taken to be in UTC already."""
+    return moment if moment.tzinfo is None else moment.astimezone(UTC).replace(tzinfo=None)
 
 
 def timestamp_literal(moment: datetime) -> Column:
-    """A UTC `timestamp_ntz` constant; a moment without a zone is taken to be in UTC already."""
-    if moment.tzinfo is not None:
-        moment = moment.astimezone(UTC).replace(tzinfo=None)
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    """A moment as a UTC `timestamp_ntz` constant."""
+    return F.lit(in_utc(moment).isoformat()).cast("timestamp_ntz")
 
 
 def seconds_between(start: Column, end: Column) -> Column:

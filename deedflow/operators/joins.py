@@ -16,8 +16,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
     same_key = " AND ".join(f"`{key}` <=> `{alias}`" for key, alias in renamed.items())
-    joined = rows.join(table.withColumnsRenamed(renamed), F.expr(same_key), how)
-    return joined.drop(*renamed.values())
+    table = table.withColumnsRenamed(renamed)
+    if how != "inner":
+        return rows.join(table, F.expr(same_key), how).drop(*renamed.values())
+
+    # Spark sizes an aggregate by its input, so a real inner join would often broadcast `rows` for
+    # being the narrower side. A test that spans both sides is not turned back into such a join.
+    found = f"(true, `{keys[0]}`) <=> (_found, `{renamed[keys[0]]}`)"
+    joined = rows.join(table.withColumn("_found", F.lit(True)), F.expr(same_key), "left")
+    return joined.where(found).drop("_found", *renamed.values())
 
 
 def latest_before(

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedflow.operators.joins import lookup
@@ -23,22 +23,20 @@ class NestedMeans:
         self._values = list(values)
         self._levels = dict(levels)
         keys = dict.fromkeys(key for level in levels for key in level)
-        self._totals = store(rows.groupBy(*keys).agg(F.count("*").alias("_rows"), *self._sums()))
+        sums = [F.sum(name).alias(f"_sum_{name}") for name in values]
+        self._totals = store(rows.groupBy(*keys).agg(F.count("*").alias("_rows"), *sums))
 
     def refine(self, rows: DataFrame) -> DataFrame:
         """Move the rows' value columns, which hold a first guess, towards their groups' means."""
+        measures = ["_rows", *[f"_sum_{name}" for name in self._values]]
         for keys, weight in self._levels.items():
-            groups = (
-                self._totals.dropna(subset=list(keys))
-                .groupBy(*keys)
-                .agg(F.sum("_rows").alias("_rows"), *self._sums("_sum_"))
-            )
-            means = {
-                name: F.expr(f"coalesce((_sum_{name} + {weight}D * {name}) / (_rows + {weight}D), {name})")
-                for name in self._values
-            }
-            rows = lookup(rows, groups, keys).withColumns(means).select(*rows.columns)
+            known = self._totals.dropna(subset=list(keys))
+            groups = known.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in measures])
+            means = {name: _shrunken_mean(name, weight) for name in self._values}
+            rows = lookup(rows, groups, keys).withColumns(means).drop(*measures)
         return rows
 
-    def _sums(self, prefix: str = "") -> list:
-        return [F.sum(name).alias(prefix + name) for name in self._values]
+
+def _shrunken_mean(name: str, weight: float) -> Column:
+    total, rows = (F.coalesce(column, F.lit(0)) for column in (f"_sum_{name}", "_rows"))
+    return (total + weight * F.col(name)) / (rows + weight)

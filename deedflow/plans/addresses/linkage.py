@@ -21,26 +21,33 @@ from deedflow.sources.scratch import store
 
 _OUTCOMES = ("same", "similar", "missing", "different")
 
-# The classes of pairs, each defined by the fields in which its pairs are never the same.
-_DIFFERING_FIELDS = {
-    "one property": (),
-    "neighbours": ("paon",),
-    "flats of one building": ("saon",),
-    "flats of neighbouring buildings": ("paon", "saon"),
-    "namesake streets in two towns": ("postcode", "town_city"),
-    "like-named streets in one town": ("postcode", "street"),
+# How often each outcome is expected for a field that two spellings share, that differs between
+# them, and that differs but looks alike.
+_SHARED = (0.85, 0.05, 0.05, 0.05)
+_UNLIKE = (0.0, 0.01, 0.09, 0.9)
+_ALIKE = (0.0, 0.9, 0.01, 0.09)
+
+# The classes of pairs and the fields that define them. The rates of those fields stay as they are,
+# or a class would drift into explaining true matches. All other rates and the sizes are learnt.
+_CLASSES = {
+    "one property": {},
+    "neighbours": {"paon": _UNLIKE},
+    "flats of one building": {"saon": _UNLIKE},
+    "flats of neighbouring buildings": {"paon": _UNLIKE, "saon": _UNLIKE},
+    "namesake streets in two towns": {"postcode": _UNLIKE, "town_city": _UNLIKE},
+    "like-named streets in one town": {"postcode": _UNLIKE, "street": _ALIKE},
 }
-# The starting assumptions weigh as much as this many pairs, and so fade as the data grows.
+# The expected rates weigh as much as this many pairs, and so fade as the data grows.
 _PRIOR_PAIRS = 20
 _MAX_STEPS = 200
 
 # For each blocking rule, the keys that must be present, and those that may be empty.
 _BLOCKING_RULES = (
-    (("postcode", "paon"), ("saon",)),
-    (("postcode", "paon"), ()),
-    (("postcode",), ("house_number", "flat_number")),
-    (("usual_street", "town_city", "paon"), ("saon",)),
-    (("street", "paon"), ("saon",)),
+    (("postcode", "house"), ("flat",)),
+    (("postcode", "house"), ()),
+    (("postcode",), ("house_number", "flat")),
+    (("usual_street", "town_city", "house"), ("flat",)),
+    (("street", "house"), ("flat",)),
 )
 
 
@@ -93,7 +100,8 @@ def _with_blocking_keys(spellings: DataFrame) -> DataFrame:
         {
             "usual_street": F.coalesce("suggested_street", "street"),
             "house_number": _number(F.col("paon")),
-            "flat_number": _number(F.col("saon")),
+            "house": F.coalesce(F.nullif(_number(F.col("paon")), F.lit("")), "paon"),
+            "flat": F.coalesce(F.nullif(_number(F.col("saon")), F.lit("")), "saon"),
         }
     )
 
@@ -158,21 +166,20 @@ def _compare(pairs: DataFrame) -> DataFrame:
 
 
 def _number(folded: Column) -> Column:
-    """A folded house or flat from its first digit on: `75` of `MILLPOINT75`, `12A` of `12A`."""
-    return F.regexp_extract(folded, "[0-9].*", 0)
+    """A folded house or flat from its first digit on: `75` of `MILLPOINT75`, `12A` of `12A`.
+
+    A builder's plot number is not the number that the house gets, so it keeps its prefix.
+    """
+    return F.regexp_extract(folded, "(PLOT)?[0-9].*", 0)
 
 
 def _match_probabilities(patterns: list[list[int]], counts: list[int]) -> list[float]:
     """Fit the latent classes to the patterns, and give each pattern's chance of the first class."""
     if not patterns:
         return []
-    agreeing, differing = (0.85, 0.05, 0.05, 0.05), (0.0, 0.1, 0.1, 0.8)
-    prior = np.array(
-        [
-            [differing if name in fields else agreeing for name in SPELLING]
-            for fields in _DIFFERING_FIELDS.values()
-        ]
-    )
+    classes = _CLASSES.values()
+    prior = np.array([[fields.get(name, _SHARED) for name in SPELLING] for fields in classes])
+    defining = np.array([[[name in fields] for name in SPELLING] for fields in classes])
     observed = np.eye(len(_OUTCOMES))[patterns]
     rates, sizes = prior, np.ones(len(prior))
     for _ in range(_MAX_STEPS):
@@ -181,7 +188,7 @@ def _match_probabilities(patterns: list[list[int]], counts: list[int]) -> list[f
         pairs = chances * np.array(counts)[:, None]
         sizes = pairs.sum(axis=0) + _PRIOR_PAIRS
         seen = np.einsum("pc,pfo->cfo", pairs, observed) + _PRIOR_PAIRS * prior
-        rates, before = seen / sizes[:, None, None], rates
+        rates, before = np.where(defining, prior, seen / sizes[:, None, None]), rates
         if np.abs(rates - before).max() < 1e-7:
             break
     return chances[:, 0].tolist()
