@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deedflow.plans.addresses import dimension, linkage, spellings
+from deedflow.plans.addresses import dimension, linkage, spellings, successions
 from deedflow.plans.workspace import table_of
 from deedflow.schemas import ADDRESS, SALE_ID, SOURCE_FILE
 from deedflow.sources.inputs import read_input
@@ -41,6 +41,16 @@ def dim_property_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_of(dimension.property_history(_staging(spark, data_dir))).read()
 
 
+def postcode_successions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The postcodes that homes have moved between, as when a street is recoded."""
+    return successions.postcode_moves(_staging(spark, data_dir))
+
+
+def district_successions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The districts that homes have moved between, as when two councils merge."""
+    return successions.district_moves(_staging(spark, data_dir))
+
+
 def street_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggested corrections for street names that look misspelt."""
     return spellings.street_variants(_staging(spark, data_dir))

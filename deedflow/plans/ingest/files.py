@@ -10,6 +10,7 @@ from deedflow.operators.joins import lookup
 from deedflow.operators.sequences import id_block, with_running_totals
 from deedflow.sources.landing import Downloads, LandingFolder
 from deedflow.sources.scratch import Scratch, store
+from deedflow.warehouse.arrivals import gate_annual
 
 DELIVERY_FOLDER = "deliveries"
 DELIVERY_PATH = DELIVERY_FOLDER + "/%d.csv"
@@ -41,6 +42,30 @@ def with_first_paths(manifest: DataFrame, deliveries: DataFrame) -> DataFrame:
     return manifest.join(downloads, "path").select(*manifest.columns, first_path)
 
 
+def skipped_annual_versions(deliveries: DataFrame, lines: DataFrame, audit: DataFrame) -> DataFrame:
+    """The annual downloads that the gate skips, and whether they differ from the file it kept.
+
+    The gate goes by path alone, so a corrected edition of a year would otherwise go unnoticed.
+    `content_differs` is null if the audit has no checksum for the kept file.
+    """
+    gated = gate_annual(deliveries, audit)
+    annual_lines = lines.join(gated, "delivery_id", "left_semi")
+    with Scratch(lines.sparkSession) as scratch:
+        measured = store(Downloads.from_lines(annual_lines, scratch).with_checksums(gated))
+    registered = (
+        audit.join(measured, "s3_path", "left_semi")
+        .groupBy("s3_path")
+        .agg(F.max_by("file_checksum", "audit_id"))
+    )
+    kept = measured.where("landed").select("s3_path", "file_checksum").union(registered)
+    return (
+        measured.where("NOT landed")
+        .join(kept.toDF("s3_path", "kept_checksum"), "s3_path")
+        .select("delivery_id", "s3_path", "file_checksum", "kept_checksum")
+        .withColumn("content_differs", F.col("file_checksum") != F.col("kept_checksum"))
+    )
+
+
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """Every line that would get its file refused, with its line number and its file's counts.
 

@@ -52,6 +52,12 @@ def annual_landing(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME)
     return decisions.select("delivery_id", "s3_path", "landed", "file_checksum", "audit_id")
 
 
+def skipped_annual_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The annual downloads that would not be landed, and which of them bring different content."""
+    audit = read_input(spark, data_dir, "file_audit")
+    return files.skipped_annual_versions(*_downloads(spark, data_dir), audit)
+
+
 def monthly_landing(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
     """Archive and register each change file with new content; one row per monthly download."""
     newest = F.max("audit_id").over(Window.partitionBy("file_type"))

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedflow.operators.checks import NotFuture, Positive, offending_values
 from deedflow.plans import AS_OF, RUN_TIME
+from deedflow.plans.star.reports import quarterly_sales
 from deedflow.plans.workspace import empty_warehouse, table_of
 from deedflow.schemas import SALE_ID
 from deedflow.sources.inputs import input_path, read_input
 from deedflow.warehouse import models
-from deedflow.warehouse.catalog import AUDIT_TABLE, FACT_PARTITIONS, RAW_TABLE
+from deedflow.warehouse.catalog import AUDIT_TABLE, FACT_PARTITION, RAW_TABLE
 from deedflow.warehouse.data_tests import declared_tests, run_data_tests
 from deedflow.warehouse.marts import rebuild_marts
 
@@ -43,7 +44,7 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_property_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact table, partitioned by year, and read it back."""
     facts = models.sale_facts(int_property_transactions(spark, data_dir))
-    return table_of(facts, FACT_PARTITIONS).read()
+    return table_of(facts, FACT_PARTITION).read()
 
 
 def build_marts(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
@@ -54,6 +55,11 @@ def build_marts(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) ->
     return warehouse.summarise(list(warehouse.published_models()))
 
 
+def quarterly_star_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales by quarter, county and type of property, from the facts and both their dimensions."""
+    return quarterly_sales(models.star_models(read_input(spark, data_dir, RAW_TABLE)))
+
+
 def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up a warehouse with the raw and audit rows, and list those two tables' columns."""
     warehouse = empty_warehouse(spark)

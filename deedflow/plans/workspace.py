@@ -1,6 +1,5 @@
 """What the queries start from: inputs, and new tables, warehouses and folders to work in."""
 
-from collections.abc import Sequence
 from datetime import date
 from uuid import uuid4
 
@@ -20,12 +19,12 @@ def read_sales(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
 
 
 def empty_table(
-    spark: SparkSession, schema: StructType, partition_by: Sequence[str] = ()
+    spark: SparkSession, schema: StructType, partition_by: str | None = None
 ) -> VersionedTable:
     return VersionedTable(spark, Scratch(spark).location, schema, partition_by)
 
 
-def table_of(rows: DataFrame, partition_by: Sequence[str] = ()) -> VersionedTable:
+def table_of(rows: DataFrame, partition_by: str | None = None) -> VersionedTable:
     """Store rows as a new table."""
     table = empty_table(rows.sparkSession, rows.schema, partition_by)
     table.replace(rows)

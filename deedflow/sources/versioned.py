@@ -11,17 +11,23 @@ truncation copy no stored rows, and nothing is ever deleted. A table has one wri
 """
 
 import json
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
+from functools import reduce
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deedflow.sources.folders import Folder, qualified
 from deedflow.sources.inputs import control_table
 
+# What Spark puts in the name of a partition whose value is null.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Version:
@@ -33,14 +39,17 @@ class Version:
 
 
 class VersionedTable:
-    """A stored table. Every write takes notes as keywords and keeps the other earlier notes."""
+    """A stored table, optionally partitioned by one integer column.
+
+    Every write takes notes as keywords and keeps the other earlier notes.
+    """
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: StructType, partition_by: Sequence[str] = ()
+        self, spark: SparkSession, root: str, schema: StructType, partition_by: str | None = None
     ):
         self.spark = spark
         self.schema = schema
-        self.partition_by = list(partition_by)
+        self.partition_by = partition_by
         self._data = Folder(spark, f"{root}/data")
         self._versions = Folder(spark, f"{root}/versions")
 
@@ -57,10 +66,14 @@ class VersionedTable:
         """The rows appended after `version`, provided the table was not replaced meanwhile."""
         return self._read([name for name in self.current().folders if name not in version.folders])
 
+    def partitions(self) -> dict[int | None, str]:
+        """The folder of each current partition, by its value."""
+        return self._partitions_in(self.current().folders)
+
     def stage(self, rows: DataFrame) -> str:
         """Write rows to a new folder that no reader sees until it is published."""
         folder = self._data / uuid4().hex
-        rows.select(*self.schema.names).write.parquet(folder, partitionBy=self.partition_by or None)
+        rows.select(*self.schema.names).write.parquet(folder, partitionBy=self.partition_by)
         return folder
 
     def publish(self, folder: str, **notes: Any) -> None:
@@ -73,9 +86,19 @@ class VersionedTable:
         last = self.current()
         self._commit(last, [self.stage(rows)], last.notes | notes)
 
+    def replace_partitions(
+        self, rows: DataFrame, values: Collection[int | None], **notes: Any
+    ) -> None:
+        """Replace the partitions with the given values by those of `rows`, and keep the others."""
+        last, column = self.current(), F.col(self.partition_by)
+        kept = [folder for value, folder in self.partitions().items() if value not in values]
+        chosen = column.isin([value for value in values if value is not None])
+        staged = self.stage(rows.where(chosen | column.isNull() if None in values else chosen))
+        self._commit(last, [*kept, *self._partitions_in([staged]).values()], last.notes | notes)
+
     def append(self, rows: DataFrame, **notes: Any) -> None:
         if self.partition_by:
-            raise ValueError("a partitioned table can only be replaced")
+            raise ValueError("a partitioned table grows by replacing partitions")
         last = self.current()
         self._commit(last, [*last.folders, self.stage(rows)], last.notes | notes)
 
@@ -97,7 +120,31 @@ class VersionedTable:
         version = Version(last.number + 1, folders, notes)
         self._versions.create_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
 
+    def _partitions_in(self, folders: list[str]) -> dict[int | None, str]:
+        leaves = []
+        for location in folders:
+            folder = Folder(self.spark, location)
+            is_partition = self._written_with(location) != location
+            leaves += [location] if is_partition else [folder / name for name in folder.names()]
+        values = (leaf.rpartition("=")[2] for leaf in leaves)
+        return {None if text == NULL_PARTITION else int(text): leaf for text, leaf in zip(values, leaves)}
+
+    def _written_with(self, folder: str) -> str:
+        """The folder of the write that a partition's folder belongs to; any other folder itself."""
+        parent, _, name = folder.rpartition("/")
+        return parent if self.partition_by and name.startswith(f"{self.partition_by}=") else folder
+
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
             return control_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders).select(*self.schema.names)
+        if not self.partition_by:
+            return self.spark.read.schema(self.schema).parquet(*folders)
+        # One scan can only discover partitions below one base folder.
+        writes = defaultdict(list)
+        for folder in folders:
+            writes[self._written_with(folder)].append(folder)
+        scans = (
+            self.spark.read.schema(self.schema).option("basePath", base).parquet(*its_folders)
+            for base, its_folders in writes.items()
+        )
+        return reduce(DataFrame.unionByName, scans).select(*self.schema.names)

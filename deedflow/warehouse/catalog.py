@@ -27,7 +27,7 @@ LAYER_OF = {
     models.DIM_DATE: "MART",
     models.FACT: "MART",
 }
-FACT_PARTITIONS = ("transaction_year",)
+FACT_PARTITION = "transaction_year"
 
 COLUMN_COMMENTS = {
     "transaction_id": "Id that the publisher gave the sale. Not enforced to be unique.",
@@ -75,7 +75,7 @@ class CatalogTable(VersionedTable):
         root: str,
         name: str,
         schema: StructType,
-        partition_by: Sequence[str] = (),
+        partition_by: str | None = None,
     ):
         super().__init__(spark, root, schema, partition_by)
         self.name = name
@@ -108,15 +108,23 @@ class CatalogTable(VersionedTable):
             f" COMMENT {_quoted(COLUMN_COMMENTS.get(column.name, ''))}"
             for column in self.schema
         )
-        layout = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
+        layout = f"PARTITIONED BY ({self.partition_by})" if self.partition_by else ""
         self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION {location}")
-        if self.partition_by:
-            self.spark.catalog.recoverPartitions(name)
+        if self.partition_by and (partitions := self.partitions()):
+            listed = " ".join(
+                f"PARTITION ({self.partition_by} = {'NULL' if value is None else value})"
+                f" LOCATION {_quoted(folder)}"
+                for value, folder in partitions.items()
+            )
+            self.spark.sql(f"ALTER TABLE {name} ADD {listed}")
 
     def _location(self) -> str:
-        """The current version's folder, or a pattern that matches exactly its folders."""
+        """The current folder, or a pattern for exactly the current folders.
+
+        Partitions have locations of their own, so their table points at an empty folder.
+        """
         folders = self.current().folders
-        if not folders:
+        if self.partition_by or not folders:
             self._no_rows.create()
             return self._no_rows.location
         if len(folders) == 1:
@@ -146,7 +154,7 @@ class Warehouse:
         self.marts = {
             models.DIM_PROPERTY: self._table(models.DIM_PROPERTY, schemas.DIM_PROPERTY_SCHEMA),
             models.DIM_DATE: self._table(models.DIM_DATE, schemas.DIM_DATE_SCHEMA),
-            models.FACT: self._table(models.FACT, schemas.FACT_SCHEMA, FACT_PARTITIONS),
+            models.FACT: self._table(models.FACT, schemas.FACT_SCHEMA, FACT_PARTITION),
         }
         columns = schemas.RAW_SCHEMA.names
         self._view(models.STAGING, models.cleaned_columns(columns), RAW_TABLE)
@@ -221,7 +229,7 @@ class Warehouse:
         schema = self._tables()[name].schema
         return VersionedTable(self.spark, self.root / f"backups/{label}/{name}", schema)
 
-    def _table(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> CatalogTable:
+    def _table(self, name: str, schema: StructType, partition_by: str | None = None) -> CatalogTable:
         root = self.root / f"{LAYER_OF[name].lower()}/{name}"
         table = CatalogTable(self.spark, root, self.qualified(name), schema, partition_by)
         table.register()

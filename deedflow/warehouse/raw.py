@@ -64,6 +64,7 @@ def apply_change_files(
 
     The version also records which files it has seen, and which of them were rejected. A file is
     therefore never applied twice, which would repeat its additions that lack an id.
+    Of a partitioned table, only the partitions that gain or lose a row are rewritten.
     """
     seen, files = _new_files(table, changes)
     if not files:
@@ -72,7 +73,12 @@ def apply_change_files(
     with Scratch(table.spark) as scratch:
         backlog = change_backlog(table.read(), incoming, action, scratch)
         rejected = table.current().notes.get("rejected_files", []) + backlog.rejected
-        table.replace(backlog.merged(), seen_files=seen + files, rejected_files=rejected)
+        notes = {"seen_files": seen + files, "rejected_files": rejected}
+        if table.partition_by:
+            touched = backlog.versions(touched_only=True).select(table.partition_by).distinct()
+            table.replace_partitions(backlog.merged(), [row[0] for row in touched.collect()], **notes)
+        else:
+            table.replace(backlog.merged(), **notes)
     for name in backlog.rejected:
         log.warning("Rejected %s: %s", name, CONFLICT)
     return MergeOutcome([name for name in files if name not in backlog.rejected], backlog.rejected)

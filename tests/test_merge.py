@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from deedflow.operators.merge import ChangeBacklog, replace_keys, unseen_rows
-from deedflow.schemas import DIM_PROPERTY_SCHEMA, FACT_SCHEMA, RAW_SCHEMA
+from deedflow.plans.workspace import empty_warehouse
+from deedflow.schemas import DIM_PROPERTY_SCHEMA, RAW_SCHEMA
 from deedflow.sources.inputs import control_table, read_input
 from deedflow.sources.versioned import VersionedTable
 from deedflow.warehouse import models
@@ -124,13 +125,27 @@ def test_upserting_twice_changes_nothing(spark, tmp_path, awkward_data):
     assert_same_rows(table.read(), once)
 
 
-def test_refreshing_the_facts_again_applies_no_file_twice(spark, tmp_path):
-    facts = VersionedTable(spark, str(tmp_path), FACT_SCHEMA, ["transaction_year"])
-    first = [sale(None, _source_file="a"), sale("1", _source_file="a")]
-    moved = sale("1", date_of_transfer="2019-05-01", record_status="C", _source_file="b")
+def test_facts_take_each_file_once_and_rewrite_only_the_years_it_touches(spark):
+    warehouse = empty_warehouse(spark)
+    facts = warehouse.marts[models.FACT]
+    first = [
+        sale(None, _source_file="a"),
+        sale("1", date_of_transfer="2018-05-01", _source_file="a"),
+        sale("2", date_of_transfer="2018-05-01", _source_file="a"),
+    ]
+    second = [
+        sale("1", date_of_transfer="2019-05-01", record_status="C", _source_file="b"),
+        sale("2", date_of_transfer="unknown", record_status="C", _source_file="b"),
+    ]
     refresh_facts(facts, raw_rows(spark, *first), NOW)
-    assert refresh_facts(facts, raw_rows(spark, *first, moved), NOW).applied == ["b"]
-    assert_same_rows(facts.read().select("transaction_id", "transaction_year"), [(None, 2025), ("1", 2019)])
+    before = facts.partitions()
+    assert refresh_facts(facts, raw_rows(spark, *first, *second), NOW).applied == ["b"]
+
+    assert set(facts.partitions()) == {2019, 2025, None}
+    assert facts.partitions()[2025] == before[2025]
+    for rows in (facts.read(), warehouse.published_models()[models.FACT]):
+        years = rows.select("transaction_id", "transaction_year")
+        assert_same_rows(years, [(None, 2025), ("1", 2019), ("2", None)])
 
 
 def test_refreshed_properties_equal_a_rebuilt_dimension(spark, tmp_path, awkward_data):
