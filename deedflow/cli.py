@@ -34,7 +34,8 @@ def setup(spark: SparkSession, options: Namespace) -> None:
     """Create the layers, tables and views that are missing, and list them."""
     warehouse = _warehouse(spark, options)
     if options.seed:
-        warehouse.seed(*[read_input(spark, options.seed, name) for name in (RAW_TABLE, AUDIT_TABLE)])
+        raw, audit = (read_input(spark, options.seed, name) for name in (RAW_TABLE, AUDIT_TABLE))
+        warehouse.seed(raw, audit)
     warehouse.summarise().show(truncate=False)
 
 
@@ -115,12 +116,12 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("--landing", required=True, help="folder that keeps the landed files")
 
     def command(run: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        name = run.__name__.replace("_", "-")
-        added = commands.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__)
+        name, summary = run.__name__.replace("_", "-"), run.__doc__
+        added = commands.add_parser(name, parents=parents, help=summary, description=summary)
         added.set_defaults(command=run)
         return added
 
-    command(setup, stored).add_argument("--seed", help="data folder with the first raw and audit rows")
+    command(setup, stored).add_argument("--seed", help="data folder with the first rows")
     command(describe, stored)
 
     one_file = command(load_file, loading)

@@ -8,6 +8,9 @@ from deedflow.schemas import SALE_FIELDS
 # Field values that stand for null, whether quoted or not.
 NULL_TOKENS = ("", "NULL")
 
+# By default a backslash escapes quotes, and a NUL that follows an escaped quote is dropped.
+_QUOTING = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 # Atomic groups keep matching linear and off the stack, however long a line is.
 _FIELD = r'(?>"[^"]*"(?:"[^"]*")*+|[^",]*)'
 _ANY_RECORD = rf"{_FIELD}(?:,{_FIELD}){{{len(SALE_FIELDS) - 1}}}"
@@ -28,8 +31,7 @@ def is_well_formed(line: Column) -> Column:
 def split_record(line: Column) -> Column:
     """The fields of a well-formed line as a struct of strings, without their quoting."""
     schema = ", ".join(f"{name} STRING" for name in SALE_FIELDS)
-    # By default a backslash escapes quotes, and a NUL that follows an escaped quote is dropped.
-    return F.from_csv(line, schema, dict.fromkeys(("quote", "escape", "charToEscapeQuoteEscaping"), '"'))
+    return F.from_csv(line, schema, _QUOTING)
 
 
 def null_if_token(field: Column) -> Column:

@@ -76,7 +76,7 @@ def link_spellings(staging: DataFrame, threshold: float = 0.9) -> DataFrame:
 
 
 def _folded_spellings(staging: DataFrame) -> DataFrame:
-    """Each distinct `spelling` with an `id`, its `count` and, as plain columns, its folded fields."""
+    """Each distinct `spelling` with an `id`, its `count`, and a column per folded field."""
     counted = staging.groupBy(*SPELLING).count()
     return store(
         counted.select(

@@ -28,8 +28,9 @@ def district_moves(staging: DataFrame) -> DataFrame:
 
 
 def _moves(staging: DataFrame, home: Sequence[str], attribute: str) -> DataFrame:
-    """One row per old and new value with its `moves`, their share of the old value's resales, and
-    the day on which the first of them showed. A home has one value per day, its greatest.
+    """Per old and new value: the `moves`, their share of the old value's resales, and the first.
+
+    A home has one value per day, its greatest, so the calendar bounds its window.
     """
     old, new = f"old_{attribute}", f"new_{attribute}"
     by_date = Window.partitionBy(*home).orderBy("date_of_transfer")
@@ -43,6 +44,6 @@ def _moves(staging: DataFrame, home: Sequence[str], attribute: str) -> DataFrame
         .agg(F.count("*").alias("moves"), F.min("date_of_transfer").alias("first_seen_on"))
     )
     totals = resales.groupBy(old).agg(F.sum("moves").alias("resales"))
-    return lookup(resales.where(F.col(old) != F.col(new)), totals, [old]).select(
-        old, new, "moves", (F.col("moves") / F.col("resales")).alias("resale_share"), "first_seen_on"
-    )
+    share = (F.col("moves") / F.col("resales")).alias("resale_share")
+    moved = lookup(resales.where(F.col(old) != F.col(new)), totals, [old])
+    return moved.select(old, new, "moves", share, "first_seen_on")

@@ -79,7 +79,7 @@ def _reconcile(raw: DataFrame, changes: DataFrame, scratch: Scratch) -> DataFram
 
 
 def _rows_named_by_files(raw: DataFrame, changes: DataFrame) -> DataFrame:
-    """For each file, the stored rows of its ids. Rows alike in id and status are one row of `copies`."""
+    """For each file, the stored rows of its ids, as one row of `copies` per id and status."""
     files_of_id = (
         changes.where(F.col(SALE_ID).isNotNull())
         .groupBy(SALE_ID)

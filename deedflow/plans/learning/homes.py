@@ -51,8 +51,9 @@ class PriceModel:
         if len(years):
             weights = np.sqrt(years.sales)
             growth = np.polyfit(years.index, levels, 1, w=weights)[0] if len(years) > 1 else 0.0
-            ahead = _clipped(F.col("transaction_year") - int(years.index[-1]), self._MAX_YEARS_AHEAD)
-            self._outlook = float(levels.iloc[-1]) + float(growth) * ahead
+            ahead = F.col("transaction_year") - int(years.index[-1])
+            rise = float(growth) * _clipped(ahead, self._MAX_YEARS_AHEAD)
+            self._outlook = float(levels.iloc[-1]) + rise
 
         premium = _clipped(F.col("log_price") - F.col("typical"), self._MAX_LOG_PREMIUM)
         premiums = self._with_typical(sales).withColumn("premium", premium)
@@ -98,9 +99,10 @@ class PropertyTypeModel:
         smoothed = np.array([row.counts for row in by_traits]).reshape(-1, len(is_type)) + 0.5
         per_type = smoothed.sum(axis=0) + 0.5
         self._shares = dict(zip(is_type, (per_type / per_type.sum()).tolist()))
+        chances = (smoothed / per_type).tolist()
         self._chances = control_table(
             sales.sparkSession,
-            [(*row[:-1], chances) for row, chances in zip(by_traits, (smoothed / per_type).tolist())],
+            [(*row[:-1], per_code) for row, per_code in zip(by_traits, chances)],
             sales.select(*self._TRAITS, F.array(F.lit(0.0)).alias("chances")).schema,
         )
 

@@ -16,7 +16,7 @@ from deedflow.schemas import PROPERTY_TYPES, SALE_ID
 def price_model(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, held_out_from: int = 2025
 ) -> DataFrame:
-    """The sales from the year `held_out_from` on, each with the price that earlier sales suggest."""
+    """The sales from the year `held_out_from` on, with the prices that earlier sales suggest."""
     sales = read_sales(spark, data_dir, as_of)
     known = F.col("transaction_year") < held_out_from
     predicted = PriceModel(sales.where(known)).predict(sales.where(~known))

@@ -27,7 +27,7 @@ def forecast_year(sales: DataFrame, year: int) -> DataFrame:
 
     years_ago = F.least(year - F.year("date_of_transfer"), F.lit(100))
     weighted = F.sum(F.col("count") * F.pow(0.5, years_ago / _HALF_LIFE_YEARS))
-    counties = past.where(F.col("county").isNotNull()).groupBy("county").agg(weighted.alias("weight"))
+    counties = past.dropna(subset=["county"]).groupBy("county").agg(weighted.alias("weight"))
     forecast = counties.select(
         "county",
         (F.col("weight") / past.agg(weighted).scalar()).alias("share"),

@@ -43,7 +43,7 @@ def price_ranks(sales: DataFrame) -> DataFrame:
 
 
 def outliers(sales: DataFrame, factor: float = 5, min_peers: int = 5) -> DataFrame:
-    """Sales priced over `factor` times above or below the median of their district, type and year."""
+    """Sales priced more than `factor` times off the median of their district, type and year."""
     peers = ["district", "property_type", "transaction_year"]
     medians = exact_medians(sales, peers, "price").where(F.col("count") >= min_peers)
     price, median = F.col("price").cast("double"), F.col("median")
@@ -65,9 +65,9 @@ def outliers(sales: DataFrame, factor: float = 5, min_peers: int = 5) -> DataFra
 
 
 def comparables(sales: DataFrame, days: int = 365) -> DataFrame:
-    """For each sale, the number and mean price of its town's sales of its type in the days before."""
+    """For each sale, the count and mean price of its town and type over the `days` before it."""
     market = ["town_city", "property_type"]
-    kept = sales.where(F.col("town_city").isNotNull() & F.col("property_type").isin(*PROPERTY_TYPES))
+    kept = sales.dropna(subset=market).where(F.col("property_type").isin(*PROPERTY_TYPES))
     by_day = Window.partitionBy(*market).orderBy(F.unix_date("date_of_transfer"))
 
     def total_until(measure: str, days_ago: int) -> Column:

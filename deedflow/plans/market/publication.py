@@ -1,6 +1,6 @@
 """How long sales take to be published, and how many are still to come."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedflow.functions.dates import month_number, month_start
@@ -38,16 +38,19 @@ def nowcast(changes: DataFrame) -> DataFrame:
         .where("month >= span[0]")
         .withColumn("age_months", F.expr("span[1] - month"))
     )
+    age = F.col("age")
+
+    def reported_by(lag: Column) -> Column:
+        """The sales published within `lag`, of the months that are past `age`."""
+        counts = (F.col("age_months") > age) & (F.col("lag_months") <= lag)
+        return F.sum(F.when(counts, F.col("count")))
+
     growth = (
         triangle.withColumn("age", F.explode(F.sequence(F.lit(0), "age_months")))
         .groupBy("age")
-        .agg(
-            F.expr("sum(count) FILTER (WHERE age < age_months AND lag_months <= age)").alias("now"),
-            F.expr("sum(count) FILTER (WHERE age < age_months AND lag_months <= age + 1)").alias("next"),
-        )
-        .withColumn("factor", F.coalesce(F.col("next") / F.col("now"), F.lit(1.0)))
+        .agg(F.coalesce(reported_by(age + 1) / reported_by(age), F.lit(1.0)).alias("factor"))
         .select(
-            F.col("age").alias("age_months"),
+            age.alias("age_months"),
             F.product("factor").over(Window.orderBy(F.desc("age"))).alias("growth_to_come"),
         )
     )

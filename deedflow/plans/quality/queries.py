@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
 
 from deedflow.plans import AS_OF
 from deedflow.plans.quality import duplicates, profile, rules
@@ -16,7 +15,7 @@ def quarantine_failing_rows(spark: SparkSession, data_dir: str, as_of: date = AS
     """Split the raw rows into two stored tables, and return the one of those that break a rule."""
     raw = _raw(spark, data_dir)
     passing = empty_table(spark, clean(raw).schema)
-    failing = empty_table(spark, StructType([*raw.schema, StructField("failed_rules", StringType())]))
+    failing = empty_table(spark, rules.QUARANTINE_SCHEMA)
     rules.quarantine(raw, passing, failing, as_of)
     return failing.read()
 

@@ -6,15 +6,18 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from deedflow.functions.cleaning import outside_domain
 from deedflow.operators.joins import lookup
-from deedflow.schemas import CODE_DOMAINS, LOADED_AT, RAW_COLUMNS, SALE_ID, SOURCE_FILE
+from deedflow.schemas import CODE_DOMAINS, LOADED_AT, RAW_COLUMNS, RAW_SCHEMA, SALE_ID, SOURCE_FILE
 from deedflow.session import run_together
 from deedflow.sources.scratch import Scratch
 from deedflow.sources.versioned import VersionedTable
 from deedflow.warehouse.models import clean
 
+QUARANTINE_SCHEMA = StructType([*RAW_SCHEMA, StructField("failed_rules", StringType())])
+
 _CODE_RULES = {
     "bad_property_type": "property_type",
     "bad_old_new": "old_new",
@@ -33,7 +36,7 @@ _RULE_FAMILIES = {
 def quarantine(
     raw: DataFrame, passing: VersionedTable, failing: VersionedTable, as_of: date
 ) -> None:
-    """Store the rows that break no rule, cleaned, and the others as they are with `failed_rules`."""
+    """Store the rows that break no rule, cleaned, and the others raw, with `failed_rules`."""
     broken = [F.when(breaks, name) for name, breaks in _rules(as_of).items()]
     with Scratch(raw.sparkSession) as scratch:
         cleaned = clean(raw.withColumn("original", F.struct(*RAW_COLUMNS)))

@@ -48,8 +48,9 @@ def price_percentiles(
 
 def _exact_percentiles(sales: DataFrame, groups: DataFrame) -> DataFrame:
     own_and_all_years = F.explode(F.array("transaction_year", F.lit(None)))
+    in_both_groups = sales.withColumn("transaction_year", own_and_all_years)
     histogram = (
-        lookup(sales.withColumn("transaction_year", own_and_all_years), groups, _DISTRICT_YEAR, "inner")
+        lookup(in_both_groups, groups, _DISTRICT_YEAR, "inner")
         .groupBy(F.struct(*groups.columns).alias("group"), "price")
         .count()
     )

@@ -24,7 +24,7 @@ def described_facts(star: Models, *attributes: str) -> DataFrame:
 
 
 def quarterly_sales(star: Models) -> DataFrame:
-    """The number and value of the facts by quarter and by their property's present county and type."""
+    """The number and value of the facts by quarter, and by their property's county and type."""
     attributes = ("county", "property_type_description")
     return (
         described_facts(star, *attributes)

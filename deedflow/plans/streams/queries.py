@@ -90,7 +90,8 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_monthly_totals(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The stored totals of newly published sales per month and district."""
     replay = _replay_changes(spark, data_dir)
-    return _upserted(replay, changes.monthly_totals(replay.stream, as_of), "month_start", "district")
+    totals = changes.monthly_totals(replay.stream, as_of)
+    return _upserted(replay, totals, "month_start", "district")
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

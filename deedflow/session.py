@@ -18,7 +18,14 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash instead of sorting wide rows when every partition of the other side measures small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Recording the Python call site of every Column triples the time it takes to build a plan.
+    # Streaming state grows with the files, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # No job's output waits for a watermark, so old state can be expired with the next input.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # Recording the Python call site of every Column makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

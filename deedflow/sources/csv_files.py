@@ -42,16 +42,17 @@ class CsvScan:
 def scan_csv(
     landing: LandingFolder, paths: Sequence[str] | None = None, *, skip_header: bool = False
 ) -> CsvScan:
-    """Read the given files, or all files, into the 16 fields and `_source_file`.
+    """Read the given files, or all CSV files, into the 16 fields and `_source_file`.
 
     Every line is checked before any is parsed. A file that is missing or has a malformed line is
     refused whole, and logged, so that half a file never reaches a merge.
     """
-    paths = landing.paths() if paths is None else list(dict.fromkeys(paths))
+    if paths is None:
+        paths = [path for path in landing.paths() if path.endswith(".csv")]
     missing = {path: "file not found" for path in paths if not landing.holds(path)}
     for path, reason in missing.items():
         log.warning("Refused %s: %s", path, reason)
-    present = [path for path in paths if path not in missing]
+    present = sorted(set(paths) - set(missing))
     scan = scan_lines(_read_lines(landing, present, skip_header))
     accepted = {path: scan.row_counts.get(path, 0) for path in present if path not in scan.refused}
     return CsvScan(scan.rows, accepted, missing | scan.refused)

@@ -26,7 +26,7 @@ from deedflow.sources.folders import Folder, qualified
 from deedflow.sources.inputs import control_table
 
 # What Spark puts in the name of a partition whose value is null.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -126,8 +126,7 @@ class VersionedTable:
             folder = Folder(self.spark, location)
             is_partition = self._written_with(location) != location
             leaves += [location] if is_partition else [folder / name for name in folder.names()]
-        values = (leaf.rpartition("=")[2] for leaf in leaves)
-        return {None if text == NULL_PARTITION else int(text): leaf for text, leaf in zip(values, leaves)}
+        return {_partition_value(leaf): leaf for leaf in leaves}
 
     def _written_with(self, folder: str) -> str:
         """The folder of the write that a partition's folder belongs to; any other folder itself."""
@@ -148,3 +147,8 @@ class VersionedTable:
             for base, its_folders in writes.items()
         )
         return reduce(DataFrame.unionByName, scans).select(*self.schema.names)
+
+
+def _partition_value(folder: str) -> int | None:
+    text = folder.rpartition("=")[2]
+    return None if text == _NULL_PARTITION else int(text)

@@ -11,6 +11,7 @@ from deedflow.functions.dates import utc_now
 from deedflow.schemas import LOADED_AT
 from deedflow.sources.csv_files import parse_lines, scan_lines, stream_lines
 from deedflow.sources.landing import LandingFolder
+from deedflow.sources.scratch import Scratch
 from deedflow.sources.versioned import VersionedTable
 from deedflow.streaming.sinks import fold_into, to_parquet
 from deedflow.warehouse.arrivals import ARCHIVE_FOLDER
@@ -38,9 +39,12 @@ def merge_archive(
 
     Files that arrive together apply in order of their names. Malformed files are refused whole.
     """
-    return stream_lines(landing, ARCHIVE_FOLDER).writeStream.foreachBatch(
-        lambda batch, _: apply_change_files(raw, scan_lines(batch).rows, now or utc_now())
-    )
+
+    def merge(lines: DataFrame, batch_id: int) -> None:
+        with Scratch(raw.spark) as scratch:
+            apply_change_files(raw, scratch.store(scan_lines(lines).rows), now or utc_now())
+
+    return stream_lines(landing, ARCHIVE_FOLDER).writeStream.foreachBatch(merge)
 
 
 def merge_annual_files(

@@ -61,6 +61,19 @@ COLUMN_COMMENTS = {
     "completed_ts": "UTC time of the last move to LOADED or FAILED.",
     "updated_ts": "UTC time of the last change.",
     "property_key": "Hex MD5 of postcode, paon and saon.",
+    "property_type_description": "The type in words, or Unknown.",
+    "property_age_category": "New Build, Established or Unknown.",
+    "tenure_description": "Freehold, Leasehold or Unknown.",
+    "transaction_year": "Year of the sale.",
+    "transaction_month": "Month of the sale, 1 to 12.",
+    "transaction_month_start": "First day of the month of the sale.",
+    "date_day": "A day between the first sale and the last.",
+    "year": "Calendar year.",
+    "quarter": "Quarter of the year, 1 to 4.",
+    "month": "Month of the year, 1 to 12.",
+    "month_name": "Jan to Dec.",
+    "day": "Day of the month.",
+    "day_name": "Sun to Sat.",
     "week": "ISO 8601 week, which may belong to the year before or after.",
     "day_of_week": "0 for Sunday to 6 for Saturday.",
 }
@@ -109,7 +122,9 @@ class CatalogTable(VersionedTable):
             for column in self.schema
         )
         layout = f"PARTITIONED BY ({self.partition_by})" if self.partition_by else ""
-        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION {location}")
+        self.spark.sql(
+            f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION {location}"
+        )
         if self.partition_by and (partitions := self.partitions()):
             listed = " ".join(
                 f"PARTITION ({self.partition_by} = {'NULL' if value is None else value})"
@@ -196,8 +211,8 @@ class Warehouse:
         rows = []
         for name in names:
             for position, column in enumerate(self.spark.table(self.qualified(name)).schema, 1):
-                details = column.name, column.dataType.simpleString(), column.metadata.get("comment")
-                rows.append((LAYER_OF[name], name, position, *details))
+                kind, comment = column.dataType.simpleString(), column.metadata.get("comment")
+                rows.append((LAYER_OF[name], name, position, column.name, kind, comment))
         schema = (
             "layer STRING, table_name STRING, ordinal_position INT,"
             " column_name STRING, data_type STRING, comment STRING"
@@ -229,7 +244,9 @@ class Warehouse:
         schema = self._tables()[name].schema
         return VersionedTable(self.spark, self.root / f"backups/{label}/{name}", schema)
 
-    def _table(self, name: str, schema: StructType, partition_by: str | None = None) -> CatalogTable:
+    def _table(
+        self, name: str, schema: StructType, partition_by: str | None = None
+    ) -> CatalogTable:
         root = self.root / f"{LAYER_OF[name].lower()}/{name}"
         table = CatalogTable(self.spark, root, self.qualified(name), schema, partition_by)
         table.register()

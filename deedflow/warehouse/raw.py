@@ -76,7 +76,8 @@ def apply_change_files(
         notes = {"seen_files": seen + files, "rejected_files": rejected}
         if table.partition_by:
             touched = backlog.versions(touched_only=True).select(table.partition_by).distinct()
-            table.replace_partitions(backlog.merged(), [row[0] for row in touched.collect()], **notes)
+            values = [value for (value,) in touched.collect()]
+            table.replace_partitions(backlog.merged(), values, **notes)
         else:
             table.replace(backlog.merged(), **notes)
     for name in backlog.rejected:

@@ -20,7 +20,8 @@ def edit_distance(one: str, other: str) -> int:
     for row, letter in enumerate(one, start=1):
         above, costs = costs, [row]
         for column, wanted in enumerate(other):
-            costs.append(min(above[column] + (letter != wanted), above[column + 1] + 1, costs[-1] + 1))
+            replaced = above[column] + (letter != wanted)
+            costs.append(min(replaced, above[column + 1] + 1, costs[-1] + 1))
     return costs[-1]
 
 

@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from deedflow.session import build_session
-from tests import made_up
+from tests.awkward import awkward_tables
+from tests.made_up import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -35,12 +36,12 @@ def medium_data() -> str:
 
 @pytest.fixture(scope="session")
 def awkward_data(tmp_path_factory: pytest.TempPathFactory) -> str:
-    return made_up.write_tables(tmp_path_factory.mktemp("awkward"), **made_up.awkward_tables(seed=1))
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
 
 
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory: pytest.TempPathFactory) -> str:
-    return made_up.write_tables(tmp_path_factory.mktemp("empty"))
+    return write_tables(tmp_path_factory.mktemp("empty"))
 
 
 @pytest.fixture

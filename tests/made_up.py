@@ -1,7 +1,6 @@
 """Input for the tests. Every sale, address, file and fault in here is made up."""
 
-import random
-from datetime import datetime, timedelta
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -52,7 +51,8 @@ def downloads(spark: SparkSession, *files: tuple[int | None, list]) -> tuple[Dat
     """Deliveries a day apart, each given as its year (None if monthly) and its sales or lines."""
     deliveries, lines = [], []
     for number, (year, content) in enumerate(files, start=1):
-        deliveries.append((number, "ANNUAL" if year else "MONTHLY", year, datetime(2026, 1, number)))
+        file_type = "ANNUAL" if year else "MONTHLY"
+        deliveries.append((number, file_type, year, datetime(2026, 1, number)))
         for line in content:
             lines.append((len(lines), number, line if isinstance(line, str) else csv_line(line)))
     return (
@@ -67,158 +67,3 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
         table = pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(schema))
         pq.write_table(table, input_path(str(folder), name))
     return str(folder)
-
-
-# For each field, some sound values and some deliberately corrupted ones.
-_VALUES = {
-    "price": (
-        ["100", "500", "20", "2501", "100000", "100001", "250000"],
-        [" 12 ", "12.5", "-12.5", "0.4", "0", "1e3", "+7", "1,000", "£5", "\t9", "9" * 41, "9" * 15],
-    ),
-    "date_of_transfer": (
-        [
-            "2023-12-31 00:00",
-            "2024-02-29 00:00",
-            "2024-12-30",
-            "2025-02-28 00:00",
-            "2025-03-01T23:59:59.5",
-            "2026-01-15 00:00",
-            "2026-03-08 02:30",
-        ],
-        ["2025", "2025-02-30", "30/01/2025", "2025-01-31 junk", "2025-01-31 24:00", "2027-01-01"]
-        + [" 2027-01-02 ", "2225-06-01", "1995-01-01"],
-    ),
-    "postcode": (["AB1 2CD", "AB1 2CD", "EF3 4GH", "X"], [" ab1 2cd ", "AB12CD", "X-1", "é1"]),
-    "property_type": (list("DDSTFO"), [" d", "X", " "]),
-    "old_new": (list("YN"), ["y ", "U"]),
-    "duration": (list("FL"), ["l", "U"]),
-    "paon": (["1", "1-2", "2", "MILL"], ["Mill", "1.", 'THE "OLD", 2\\', "TŶ", "\U0001f3e0", "Ａ"]),
-    "saon": ([None, None, "3", "2-3"], ["FLAT 1", "Flat1", "null"]),
-    "street": (
-        ["HIGH STREET", "HIGH STREET", "MILL LANE"],
-        ["HIHG STREET", "high street", "HIGH STREÉT", "HIGH STRE\U0001f3e0T", "MIL LAN", "A", "AB"],
-    ),
-    "locality": ([None, "WEIR"], ["weir"]),
-    "town_city": (["ALTON", "ALTON", "BRAY"], ["Alton", " ALTON "]),
-    "district": (["EAST", "WEST"], ["East", "NORTH"]),
-    "county": (["SHIRE", "VALE"], ["Shire"]),
-    "ppd_category_type": (list("AAB"), ["b", "Z"]),
-    "record_status": (list("AAAC"), ["D", "c", " A", "X"]),
-}
-
-
-def awkward_tables(seed: int) -> dict[str, list[dict]]:
-    """Small tables, in no order, that are dense in nulls, repeats, ties, conflicts and gaps."""
-    pick = random.Random(seed)
-    ids = [f"{{ID-{number}}}" for number in range(150)] + [None] * 6 + ["{id-1}", " {ID-1}", ""]
-
-    def any_sale(transaction_id: str | None, **values: object) -> dict:
-        fields = {
-            name: pick.choice(sound if pick.random() < 0.8 else [*faulty, None, " ", ""])
-            for name, (sound, faulty) in _VALUES.items()
-        }
-        return sale(transaction_id, **(fields | values))
-
-    stored_paths = ["annual/2020/pp-2020.csv", "annual/2021/pp-2021.csv", "a b/100%.csv"]
-    raw = [
-        any_sale(
-            pick.choice(ids[:60] + ids[150:] + ids[:1] * 30),
-            _source_file=pick.choice(stored_paths),
-            _loaded_at=datetime(2025, 1, pick.randint(1, 2)),
-        )
-        for _ in range(500)
-    ]
-    raw += pick.choices(raw, k=20) + [any_sale(name) for name in ids[60:80]]
-
-    def change_file(conflicts: int) -> list[dict]:
-        rows = [
-            any_sale(name, record_status=pick.choice([*"AAAACCDD", "c", " D", None]))
-            for name in pick.sample(ids, 60)
-        ]
-        rows += [row for row in pick.sample(rows, 15) if row["record_status"] != "C"]
-        rows += [any_sale(row["transaction_id"], record_status="A") for row in pick.sample(rows, 8)]
-        named = {row["transaction_id"] for row in rows}
-        rows += [row | {"record_status": "C"} for row in raw[-6:] if row["transaction_id"] not in named]
-        for name in pick.sample(ids[70:], conflicts):
-            rows += [any_sale(name, record_status=status) for status in ("C", pick.choice("CD"))]
-        return rows
-
-    changes = []
-    for number, days in enumerate((0, 0, 30, 66, 90, 91, 120, 156, 300)):
-        lineage = {
-            "_source_file": f"monthly/archive/2026/2026{number + 1:02d}28_changes.csv",
-            "_loaded_at": datetime(2026, 1, 1, 2, 30) + timedelta(days),
-        }
-        changes += [row | lineage for row in change_file(conflicts=pick.randint(0, 1))]
-
-    annual = [
-        row | {"_source_file": path}
-        for path in ("annual/2024/pp-2024.csv", "annual/2025/pp-2025.csv", "annual/2026/pp-2023.csv")
-        for row in pick.sample(raw[-40:], 25) + [any_sale(pick.choice(ids)) for _ in range(60)]
-    ]
-
-    x, y, z = (list(map(csv_line, change_file(conflicts))) for conflicts in (0, 0, 25))
-    unquoted = ",".join(["#1", "NULL", '"NULL"', "null", " a ", '""""', "\\", *[""] * 9])
-    files = [
-        ("ANNUAL", 2020, x),
-        ("ANNUAL", 2019, [",".join(SALE_FIELDS), *y, unquoted, ",".join(SALE_FIELDS)]),
-        ("MONTHLY", None, x),
-        ("MONTHLY", None, x),
-        ("MONTHLY", None, y),
-        ("MONTHLY", None, x),
-        ("ANNUAL", 2018, ["", *x]),
-        ("ANNUAL", 2018, x),
-        ("MONTHLY", None, z),
-        ("MONTHLY", None, []),
-        ("MONTHLY", 2019, [*y[:5], y[5][:-1], "", y[6] + ",", 'a"b' + "," * 15, *y[7:]]),
-        ("ANNUAL", 2017, z),
-        ("ANNUAL", 2016, []),
-        ("ANNUAL", None, y[:1]),
-        ("WEEKLY", None, y[:2]),
-    ]
-    deliveries, lines, line_id = [], [], -100_000
-    for number, (file_type, year, content) in enumerate([*files, (None, None, x[:3])]):
-        delivery_id = number if number < 8 else 5_000_000_100 - number
-        fetched_at = datetime(2026, 3, 1 + number // 7, 23, number // 2)
-        if file_type:
-            deliveries.append(dict(zip(DELIVERY_SCHEMA.names, (delivery_id, file_type, year, fetched_at))))
-        for text in content:
-            line_id += pick.choice([1, 1, 2, 40_000])
-            lines.append({"line_id": line_id, "delivery_id": delivery_id, "line_text": text})
-
-    def moment() -> datetime:
-        return datetime(2025, 3, 9) + timedelta(minutes=30 * pick.randint(0, 9), microseconds=pick.choice([0, 0, 250]))
-
-    audit_ids = pick.sample(range(-70_000, 400_000), 130)
-    audit = [
-        {
-            "audit_id": audit_id,
-            "source_name": pick.choice(["LAND_REGISTRY", "LAND_REGISTRY", "land_registry", f"OFFICE_{audit_id % 9}"]),
-            "file_name": "made-up.csv",
-            "file_type": pick.choice(["MONTHLY", "MONTHLY", "ANNUAL", "monthly"]),
-            "file_checksum": pick.choice(["aa", "aa", "AA", "bb", None, f"{audit_id:x}"]),
-            "s3_path": pick.choice([*stored_paths[:2], f"other/{audit_id}.csv"]),
-            "status": pick.choice(["LOADED", "LOADED", "LANDED", "STAGED", "FAILED", "loaded"]),
-            "row_count": pick.choice([None, 0, 7]),
-            "error_message": pick.choice([None, None, "", "two\nlines"]),
-            "started_ts": moment(),
-            "completed_ts": pick.choice([None, moment()]),
-            "updated_ts": moment(),
-        }
-        for audit_id in audit_ids[:120]
-    ]
-    updates = [
-        {
-            "update_id": update_id,
-            "audit_id": pick.choice(audit_ids[40:] + audit_ids[40:41] * 45),
-            "status": pick.choice(["STAGED", "LOADED", "FAILED", "failed"]),
-            "row_count": pick.choice([None, None, update_id]),
-            "error_message": pick.choice([None, None, f"error {update_id}"]),
-            "updated_ts": moment(),
-        }
-        for update_id in range(-5, 250)
-    ]
-    updates += pick.choices(updates, k=30)
-
-    tables = dict(zip(INPUT_SCHEMAS, (raw, annual, changes, deliveries, lines, audit, updates)))
-    return {name: pick.sample(rows, len(rows)) for name, rows in tables.items()}

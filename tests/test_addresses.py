@@ -29,21 +29,24 @@ def test_clusters_equal_the_components_of_all_linked_pairs(spark, request, data)
     select = f"SELECT ({', '.join(SPELLING)}), count(*) FROM result GROUP BY ALL"
     spellings, counts = zip(*expected_rows(data, "stg_price_paid", select))
     forms = list(map(folded, spellings))
-    links = [(a, b) for a, b in combinations(range(len(forms)), 2) if linked_by_rule(forms[a], forms[b])]
+    pairs = combinations(range(len(forms)), 2)
+    links = [(a, b) for a, b in pairs if linked_by_rule(forms[a], forms[b])]
     roots = components(range(len(forms)), links)
     members = defaultdict(list)
     for at, root in roots.items():
         members[root].append(counts[at])
 
     rows = address_clusters(spark, data).collect()
-    expected = [(*spellings[at], len(members[root]), sum(members[root])) for at, root in roots.items()]
+    expected = [
+        (*spellings[at], len(members[root]), sum(members[root])) for at, root in roots.items()
+    ]
     assert_same_rows([(*row[:5], *row[6:]) for row in rows], expected)
     labels = {(roots[spellings.index(row[:5])], row.cluster_id) for row in rows}
     assert len(labels) == len(members) == len({label for _, label in labels} - {None})
 
 
 def made_up_homes(pick):
-    """Spellings of invented homes, some deliberately corrupted, each with the home it stands for."""
+    """Spellings of made-up homes, some deliberately corrupted, and the homes they stand for."""
 
     def word(letters):
         return "".join(pick.choices(ascii_uppercase, k=letters))
@@ -81,7 +84,11 @@ def test_linkage_finds_true_variants_that_fixed_rules_miss(spark):
 
     right = [link for link in links if owners[link[:5]] & owners[link[5:10]]]
     variants = {spelling for spelling, homes in owners.items() if spelling not in homes}
-    beyond_rules = {v for v in variants if not any(linked_by_rule(folded(v), folded(h)) for h in owners[v])}
+    beyond_rules = {
+        variant
+        for variant in variants
+        if not any(linked_by_rule(folded(variant), folded(home)) for home in owners[variant])
+    }
     found = {link[:5] for link in right}
     assert len(right) >= 0.98 * len(links)
     assert len(found) >= 0.9 * len(variants)

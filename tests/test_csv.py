@@ -14,7 +14,7 @@ from tests.compare import assert_same_rows
 from tests.made_up import csv_line, sale
 
 # Pieces of deliberately troublesome field values, made up for these tests.
-PIECES = ['"', '"', ",", " ", "\t", "\r", "\\", "#", "\0", "a", "É", "\U0001f3e0", "NULL", "﻿"]
+PIECES = [*'"", \t\r\\#\0aÉ\U0001f3e0\ufeff', "NULL"]
 
 
 @pytest.fixture
@@ -27,7 +27,8 @@ def folder(tmp_path):
 def test_any_values_survive_writing_and_reading(spark, folder):
     pick = random.Random(0)
     records = [
-        ["".join(pick.choices(PIECES, k=pick.randint(0, 4))) for _ in range(16)] for _ in range(3000)
+        ["".join(pick.choices(PIECES, k=pick.randint(0, 4))) for _ in range(16)]
+        for _ in range(3000)
     ]
     records = [["first"] * 16, ['"' * 50_000] * 16, *records]
 
@@ -90,7 +91,8 @@ def test_only_the_first_line_is_skipped_when_a_file_is_split(spark, folder, sett
         lines = ["not a record", *[csv_line(sale(f"{name}{at}")) for at in range(60)]]
         (folder / f"{name}.csv").write_text("\n".join(lines) + "\n")
     rows = scan_csv(LandingFolder(spark, str(folder)), skip_header=True).rows_or_raise()
-    assert_same_rows(rows.select("transaction_id"), [(f"{n}{at}",) for n in "ab" for at in range(60)])
+    expected = [(f"{name}{at}",) for name in "ab" for at in range(60)]
+    assert_same_rows(rows.select("transaction_id"), expected)
 
 
 def test_a_download_sorted_by_many_tasks_lands_byte_for_byte(spark, folder, settings):
@@ -100,8 +102,8 @@ def test_a_download_sorted_by_many_tasks_lands_byte_for_byte(spark, folder, sett
             "spark.sql.files.maxRecordsPerFile": "100",
         }
     )
-    lines = [(at * 7 - 900, 1 if at % 10 else 2, f"é{at}" if at % 13 else "") for at in range(2000)]
-    shuffled = control_table(spark, random.Random(0).sample(lines, len(lines)), DELIVERY_LINE_SCHEMA)
+    lines = [(n * 7 - 900, 1 if n % 10 else 2, f"é{n}" if n % 13 else "") for n in range(2000)]
+    shuffled = control_table(spark, random.Random(0).sample(lines, 2000), DELIVERY_LINE_SCHEMA)
     landing = LandingFolder(spark, str(folder))
     save_deliveries(landing, shuffled)
 
@@ -110,5 +112,6 @@ def test_a_download_sorted_by_many_tasks_lands_byte_for_byte(spark, folder, sett
         content = "".join(text + "\n" for _, owner, text in lines if owner == delivery).encode()
         path = f"deliveries/{delivery}.csv"
         assert (folder / path).read_bytes() == content
-        manifest.append((path, len(content), content.count(b"\n"), hashlib.sha256(content).hexdigest()))
+        checksum = hashlib.sha256(content).hexdigest()
+        manifest.append((path, len(content), content.count(b"\n"), checksum))
     assert_same_rows(landing.manifest(), manifest)

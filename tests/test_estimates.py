@@ -43,7 +43,7 @@ def by_district_and_year(rows):
 
 def assert_within_one_point(result, groups, percentiles):
     rows = result.collect()
-    assert Counter(row[:3] for row in rows) == Counter((*key, p) for key in groups for p in percentiles)
+    assert_same_rows([row[:3] for row in rows], [(*key, p) for key in groups for p in percentiles])
     for district, year, percentile, count, price in rows:
         prices = sorted(groups[district, year])
         below, up_to = bisect_left(prices, price), bisect_right(prices, price)
@@ -53,7 +53,8 @@ def assert_within_one_point(result, groups, percentiles):
 
 def test_repeat_sales_index_is_the_least_squares_fit(spark, little_data):
     quarters = "date_trunc('quarter', bought_on)::DATE, date_trunc('quarter', sold_on)::DATE"
-    pairs = expected_rows(little_data, "repeat_sale_pairs", f"SELECT {quarters}, price_ratio FROM result")
+    select = f"SELECT {quarters}, price_ratio FROM result"
+    pairs = expected_rows(little_data, "repeat_sale_pairs", select)
     ends = [
         end
         for pair, (bought, sold, ratio) in enumerate(pairs)
@@ -73,13 +74,15 @@ def test_mix_adjusted_index_is_the_least_squares_fit(spark, little_data):
 
 
 def test_percentiles_are_prices_of_their_group_within_one_point(spark, data):
-    sales = expected_rows(data, "valid_sales", "SELECT district, transaction_year, price FROM result")
+    select = "SELECT district, transaction_year, price FROM result"
+    sales = expected_rows(data, "valid_sales", select)
     result = queries.approx_price_quantiles(spark, data)
     assert_within_one_point(result, by_district_and_year(sales), (10, 25, 50, 75, 90, 99))
 
 
 def test_percentiles_of_prices_too_long_for_a_double(spark):
-    prices = [(None, 10**37 + at) for at in range(9)] + [(None, 5), ("EAST", 7), ("WEST", 10**38 - 1)]
+    prices = [(None, 10**37 + at) for at in range(9)]
+    prices += [(None, 5), ("EAST", 7), ("WEST", 10**38 - 1)]
     raw = raw_rows(spark, *[sale("1", district=name, price=str(price)) for name, price in prices])
     result = estimates.price_percentiles(valid_sales(raw, AS_OF), (0, 10, 50, 99))
     groups = by_district_and_year((name, 2025, price) for name, price in prices)
@@ -112,17 +115,21 @@ def test_frequent_addresses_keep_their_bounds_in_any_order(spark, order):
 
 
 def test_frequent_addresses_of_a_data_folder(spark, data):
-    exact = Counter(expected_rows(data, "stg_price_paid", "SELECT postcode, paon, saon FROM result"))
-    found = {row[:3]: row.approx_rows for row in queries.approx_frequent_addresses(spark, data).collect()}
+    select = "SELECT postcode, paon, saon FROM result"
+    exact = Counter(expected_rows(data, "stg_price_paid", select))
+    rows = queries.approx_frequent_addresses(spark, data).collect()
+    found = {row[:3]: row.approx_rows for row in rows}
     slack = exact.total() / 4000
     assert {address for address, count in exact.items() if count >= 2 * slack} <= set(found)
-    assert all(abs(count - exact[address]) <= slack <= exact[address] for address, count in found.items())
+    for address, count in found.items():
+        assert abs(count - exact[address]) <= slack <= exact[address]
 
 
 def test_id_screen_never_calls_a_stored_id_new(spark, data):
     _, ids = run_sql(
         data,
-        """SELECT transaction_id, count(*), transaction_id IN (SELECT transaction_id FROM price_paid_raw)
+        """SELECT transaction_id, count(*),
+            transaction_id IN (SELECT transaction_id FROM price_paid_raw)
         FROM monthly_changes WHERE transaction_id IS NOT NULL GROUP BY transaction_id""",
     )
     rows = queries.approx_id_screen(spark, data).collect()

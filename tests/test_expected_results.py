@@ -6,7 +6,7 @@ import pytest
 
 from deedflow.plans.directory import all_queries
 from deedflow.plans.expected import sql_files
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, expected_rows
 
 QUERIES = all_queries()
 STATED = sorted(set(QUERIES) & set(sql_files()))
@@ -36,6 +36,18 @@ def test_query_matches_its_statement(comparisons, name, data):
     comparisons[name, data].result()
 
 
+@pytest.mark.parametrize("name", STATED)
+def test_awkward_tables_give_every_query_something_to_find(awkward_data, name):
+    assert expected_rows(awkward_data, name)
+
+
+def test_awkward_tables_have_both_accepted_and_rejected_files(awkward_data):
+    fates = expected_rows(awkward_data, "merge_metrics", "SELECT DISTINCT rejected FROM result")
+    errors = "SELECT DISTINCT error_message LIKE '%malformed' FROM result"
+    assert len(fates) == 2
+    assert len(expected_rows(awkward_data, "resume_stopped_loads", errors)) == 3
+
+
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - {*STATED, "warehouse_setup"}))
 def test_other_queries_find_nothing_in_empty_tables(spark, empty_data, name):
     assert QUERIES[name](spark, empty_data).collect() == []

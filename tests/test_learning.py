@@ -19,7 +19,8 @@ TYPES = list("DSTFO")
 
 def sales_of(data_dir):
     columns = ["transaction_year", "transaction_month", "county", "district", "property_type"]
-    rows = expected_rows(data_dir, "valid_sales", f"SELECT {', '.join(columns)}, price::DOUBLE FROM result")
+    select = f"SELECT {', '.join(columns)}, price::DOUBLE FROM result"
+    rows = expected_rows(data_dir, "valid_sales", select)
     return pd.DataFrame(rows, columns=["year", "month", *columns[2:], "price"])
 
 
@@ -35,9 +36,11 @@ def test_prices_are_far_closer_than_the_district_median(spark, medium_data):
     known = sales[sales.year < 2025]
     result = queries.price_model(spark, medium_data).toPandas()
     price = result.price.astype(float)
-    guess = result.district.map(known.groupby("district").price.median()).fillna(known.price.median())
+    medians = known.groupby("district").price.median()
+    guess = result.district.map(medians).fillna(known.price.median())
     assert len(result) == len(sales) - len(known)
-    assert np.log(result.predicted_price / price).abs().median() < 0.5 * np.log(guess / price).abs().median()
+    error = np.log(result.predicted_price / price).abs().median()
+    assert error < 0.5 * np.log(guess / price).abs().median()
 
 
 def test_types_are_far_better_than_the_commonest_type(spark, medium_data):
@@ -52,16 +55,21 @@ def test_types_are_far_better_than_the_commonest_type(spark, medium_data):
 
 def test_predictions_ignore_the_held_out_prices_and_types(spark, awkward_data, tmp_path_factory):
     def check(query, hidden, alter):
-        altered = with_later_sales_altered(awkward_data, tmp_path_factory.mktemp("later"), 2025, alter)
-        assert_same_rows(query(spark, altered).drop(hidden), query(spark, awkward_data).drop(hidden))
+        folder = tmp_path_factory.mktemp("later")
+        altered = query(spark, with_later_sales_altered(awkward_data, folder, 2025, alter))
+        assert_same_rows(altered.drop(hidden), query(spark, awkward_data).drop(hidden))
 
     check(queries.price_model, "price", lambda row: {"price": "7"} if row["price"] == "500" else {})
     check(queries.property_type_model, "property_type", lambda row: {"property_type": "O"})
 
 
-@pytest.mark.parametrize("earlier", [[], [sale("0", date_of_transfer="0001-01-01", price="9" * 38)]])
+@pytest.mark.parametrize(
+    "earlier", [[], [sale("0", date_of_transfer="0001-01-01", price="9" * 38)]]
+)
 def test_a_sale_about_which_nothing_is_known_still_gets_predictions(spark, tmp_path, earlier):
-    unknown = dict.fromkeys(["postcode", "paon", "town_city", "district", "property_type", "duration"])
+    unknown = dict.fromkeys(
+        ["postcode", "paon", "town_city", "district", "property_type", "duration"]
+    )
     data = write_tables(tmp_path, price_paid_raw=[sale("1", **unknown), *earlier])
     assert 0 < queries.price_model(spark, data).first().predicted_price < np.inf
     assert queries.property_type_model(spark, data).first().predicted_type in TYPES

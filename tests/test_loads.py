@@ -72,9 +72,10 @@ def test_annual_then_monthly_load_and_a_second_run_that_does_nothing(spark, star
     assert report.failed == {"annual/2024/pp-2024.csv": "1 of 2 lines are malformed"}
     assert_same_rows(facts(load), [("1", 250000), ("2", 2), ("4", 4)])
     assert statuses(load) == ["LOADED", "LOADED", "FAILED"]
+    registered = (2, "LAND_REGISTRY", name, "MONTHLY", checksum, archived)
     assert_same_rows(
         load.warehouse.audit.read().where("audit_id = 2"),
-        [(2, "LAND_REGISTRY", name, "MONTHLY", checksum, archived, "LOADED", 4, None, NOW, NOW, NOW)],
+        [(*registered, "LOADED", 4, None, NOW, NOW, NOW)],
     )
     for path in (archived, CURRENT_PATH):
         assert (tmp_path / "landing" / path).read_bytes() == content
@@ -120,7 +121,9 @@ def test_a_failed_build_keeps_the_old_marts_and_can_be_retried(spark, start, mon
     sale_facts = models.sale_facts
     with monkeypatch.context() as patch:
         broken = F.raise_error("no space left").cast("string")
-        patch.setattr(models, "sale_facts", lambda rows: sale_facts(rows).withColumn("property_key", broken))
+        patch.setattr(
+            models, "sale_facts", lambda rows: sale_facts(rows).withColumn("property_key", broken)
+        )
         with pytest.raises(Exception, match="no space left"):
             load.refresh_annual(*files)
     assert statuses(load) == ["LOADED", "FAILED"]
@@ -128,7 +131,8 @@ def test_a_failed_build_keeps_the_old_marts_and_can_be_retried(spark, start, mon
 
     assert load.retry([2]) == LoadReport([ANNUAL_2025], {})
     assert_same_rows(facts(load), [("1", 250000), (None, 250000)])
-    assert "no space left" in load.warehouse.audit.read().where("audit_id = 2").first().error_message
+    recovered = load.warehouse.audit.read().where("audit_id = 2").first()
+    assert "no space left" in recovered.error_message
 
 
 def test_a_failed_merge_is_recorded_raised_and_can_be_retried(spark, start, monkeypatch):
@@ -150,7 +154,7 @@ def test_views_follow_the_raw_table_through_backup_truncation_and_restore(spark,
 
     def years():
         view = warehouse.qualified(models.TRANSACTIONS)
-        return sorted(year for (year,) in spark.sql(f"SELECT transaction_year FROM {view}").collect())
+        return sorted(row.transaction_year for row in spark.table(view).collect())
 
     assert years() == []
     warehouse.raw.append(raw_rows(spark, sale("1")))
@@ -167,7 +171,8 @@ def test_views_follow_the_raw_table_through_backup_truncation_and_restore(spark,
 
 
 def test_setup_describes_every_column_and_seeds_only_once(spark, start, awkward_data):
-    raw, audit = (read_input(spark, awkward_data, name) for name in ("price_paid_raw", "file_audit"))
+    raw = read_input(spark, awkward_data, "price_paid_raw")
+    audit = read_input(spark, awkward_data, "file_audit")
     tables = [
         ("RAW", "price_paid_raw", RAW_SCHEMA, raw.count()),
         ("CONTROL", "file_audit", AUDIT_SCHEMA, audit.count()),

@@ -33,13 +33,14 @@ def merge_one_by_one(table, changes):
     for number in sorted({batch for batch, *_ in changes}):
         rows = [row for batch, *row in changes if batch == number]
         stored = {key for key, _ in table} - {None}
-        edits = {key: [(a, v) for a, k, v in rows if k == key and a in ("C", "D")] for key in stored}
+        matched = [row for row in rows if row[0] in ("C", "D")]
+        edits = {key: [(a, v) for a, k, v in matched if k == key] for key in stored}
         if any(len(edit) > 1 and "C" in dict(edit) for edit in edits.values()):
             rejected.append(number)
             continue
         edits = {key: dict(edit) for key, edit in edits.items()} | {None: {}}
         table = [(key, edits[key].get("C", value)) for key, value in table if "D" not in edits[key]]
-        table += [(key, value) for action, key, value in rows if action == "A" and key not in stored]
+        table += [(key, value) for a, key, value in rows if a == "A" and key not in stored]
     return table, rejected
 
 
@@ -52,7 +53,8 @@ def test_every_action_on_a_stored_and_on_a_new_key(spark):
     assert_same_rows(backlog_of(spark, table, changes).merged(), expected)
 
     tables = control_table(spark, table, TABLE), control_table(spark, changes, CHANGES)
-    assert_same_rows(unseen_rows(*tables, "key", "batch"), [(f"absent {a}", "new") for a in actions])
+    inserted = [(f"absent {action}", "new") for action in actions]
+    assert_same_rows(unseen_rows(*tables, "key", "batch"), inserted)
 
 
 def test_a_change_writes_nulls_to_every_copy(spark):
@@ -65,7 +67,7 @@ def test_each_rejection_decides_whether_the_next_batch_is_ambiguous(spark):
     changes = [
         row
         for n in range(1, 7)
-        for row in [(n, "C", f"k{n - 1}", "x"), (n, "D", f"k{n - 1}", "x"), (n, "A", f"k{n}", "new")]
+        for row in [(n, "A", f"k{n}", "new"), *[(n, action, f"k{n - 1}", "x") for action in "CD"]]
     ]
     backlog = backlog_of(spark, [("k0", "old")], changes)
     assert backlog.rejected == [1, 3, 5]
@@ -87,7 +89,7 @@ def test_one_pass_equals_merging_batch_by_batch(spark, seed):
     keys = [None, *map(str, range(25))]
     table = [(pick.choice(keys[:15]), f"stored {at}") for at in range(20)]
     changes = [
-        (pick.randint(1, 25), pick.choice("AAACDDx"), pick.choice(keys), pick.choice([None, str(at)]))
+        (pick.randint(1, 25), *map(pick.choice, ("AAACDDx", keys, [None, str(at)])))
         for at in range(400)
     ]
     expected, rejected = merge_one_by_one(table, changes)
@@ -107,7 +109,8 @@ def test_replace_keys_treats_null_as_a_key(spark):
 def test_a_stored_table_takes_each_file_once_and_reports_rejections(spark, tmp_path, caplog):
     table = VersionedTable(spark, str(tmp_path), RAW_SCHEMA)
     conflict = sale("1", record_status="C", _source_file="b")
-    changes = raw_rows(spark, sale("1", _source_file="a"), sale(None, _source_file="a"), *[conflict] * 2)
+    added = [sale("1", _source_file="a"), sale(None, _source_file="a")]
+    changes = raw_rows(spark, *added, conflict, conflict)
 
     assert apply_change_files(table, changes, NOW) == MergeOutcome(applied=["a"], rejected=["b"])
     assert "Rejected b" in caplog.text

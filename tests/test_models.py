@@ -4,7 +4,9 @@ from datetime import date
 
 import pytest
 
+from deedflow.plans.quality.rules import QUARANTINE_SCHEMA, quarantine
 from deedflow.plans.star.queries import preview_staging
+from deedflow.plans.workspace import empty_table
 from deedflow.warehouse import models
 from deedflow.warehouse.data_tests import declared_tests, run_data_tests
 from tests.compare import expected_rows
@@ -42,12 +44,14 @@ def test_prices_are_whole_numbers_with_halves_away_from_zero(spark):
 
 
 def test_unreadable_prices_are_null(spark):
-    texts = ["", " ", None, "1,000", "£5", "abc", "\t5", "5\n", "5 ", "٥", "5d", "NaN", "1e"]
+    # Deliberately corrupted prices, made up for this test.
+    texts = ["", " ", None, "1,000", "£5", "abc", "\t5", "5\n", "5\xa0", "٥", "5d", "NaN", "1e"]
     texts += ["Infinity", "0x10", ".", "9" * 39, "9" * 38 + ".5", "1e38", "1e2147483647"]
     assert cleaned(spark, "price", texts) == dict.fromkeys(texts)
 
 
 def test_dates_need_the_iso_form_and_a_valid_time(spark):
+    # The bad dates are deliberately corrupted and made up for this test.
     good = ["2025-01-31", " 2025-01-31 00:00 ", "2025-01-31T23:59:59", "2025-01-31 10:00:00.123"]
     bad = ["2025", "2025-01", "2025-1-31", "2025-02-30", "31/01/2025", "2025-01-31 junk", None]
     bad += ["2025-01-31 24:00", "2025-01-31 10:60", "2025-01-31T", "2025-01-31\n", "0000-01-01"]
@@ -56,8 +60,9 @@ def test_dates_need_the_iso_form_and_a_valid_time(spark):
 
 
 def test_blank_codes_stay_empty_but_blank_names_become_null(spark):
-    assert cleaned(spark, "postcode", [" ab1 ", " ", "\ta"]) == {" ab1 ": "AB1", " ": "", "\ta": "\tA"}
-    assert cleaned(spark, "paon", [" Mill ", " ", "\t"]) == {" Mill ": "Mill", " ": None, "\t": "\t"}
+    texts = [" Ab1 ", " ", "\ta"]
+    assert list(cleaned(spark, "postcode", texts).values()) == ["AB1", "", "\tA"]
+    assert list(cleaned(spark, "paon", [*texts, "\t"]).values()) == ["Ab1", None, "\ta", "\t"]
 
 
 def test_property_takes_the_attributes_of_its_latest_sale(spark):
@@ -86,6 +91,17 @@ def test_preview_shows_ten_of_the_cleaned_rows(spark, awkward_data):
     assert shown <= Counter(expected_rows(awkward_data, "stg_price_paid"))
 
 
+def test_quarantine_stores_the_passing_rows_cleaned_and_the_others_raw(spark):
+    raw = raw_rows(spark, sale("1", price=" 5 ", old_new=None), sale(None, price="0", duration=" "))
+    passing = empty_table(spark, models.clean(raw).schema)
+    failing = empty_table(spark, QUARANTINE_SCHEMA)
+    quarantine(raw, passing, failing, as_of=date(2025, 1, 30))
+    assert [row[:2] for row in passing.read().collect()] == [("1", 5)]
+    assert [(row.price, row.failed_rules) for row in failing.read().collect()] == [
+        ("0", "id_null,price_not_positive,bad_duration")
+    ]
+
+
 def test_all_data_tests_pass_on_sound_rows(spark):
     star = models.star_models(raw_rows(spark, sale("1"), sale("2", property_type=None)))
     report = run_data_tests(star, as_of=date(2025, 1, 30))

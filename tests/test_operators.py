@@ -36,7 +36,8 @@ from tests.compare import assert_same_rows
     ],
 )
 def test_lookup_matches_null_with_null_only(spark, how, expected):
-    rows = control_table(spark, [(None, None), ("a", None), ("", None), ("a", "b")], "x STRING, y STRING")
+    keys = [(None, None), ("a", None), ("", None), ("a", "b")]
+    rows = control_table(spark, keys, "x STRING, y STRING")
     table = control_table(spark, [(None, None, 1), ("a", None, None)], "x STRING, y STRING, z INT")
     assert_same_rows(lookup(rows, table, ["x", "y"], how), expected)
 
@@ -70,7 +71,7 @@ def test_running_totals_cross_blocks_and_include_ties(spark):
     table = control_table(spark, rows, "g STRING, v INT, w INT")
     totals = with_running_totals(table, ["g"], "v", magnitude_block("v"), {"n": F.col("w")})
     expected = [
-        (g, v, w, sum(c for a, b, c in rows if a == g and b <= v), sum(c for a, _, c in rows if a == g))
+        (g, v, w, *[sum(c for a, b, c in rows if a == g and b <= end) for end in (v, 300)])
         for g, v, w in rows
     ]
     assert_same_rows(totals.select("g", "v", "w", "n", "n_total"), expected)
@@ -82,7 +83,8 @@ def test_previous_rows_cross_blocks(spark, settings):
     blocked = with_range_blocks(rows, ["g", "id"], "block")
     assert blocked.where("g").select("block").distinct().count() > 4
     linked = with_previous(blocked, ["g"], ["id"], F.col("block"), ["id", "v"])
-    expected = [(n, None, None) if n in (0, 900) else (n, n - 1, (n - 1) % 3 or None) for n in range(1000)]
+    expected = [(n + 1, n, n % 3 or None) for n in range(999) if n != 899]
+    expected += [(0, None, None), (900, None, None)]
     assert_same_rows(linked.select("id", "previous.id", "previous.v"), expected)
 
 
@@ -124,7 +126,8 @@ def test_near_matches_are_exactly_the_pairs_within_two_edits(spark):
 def test_bloom_filter_misses_no_key_and_invents_few(spark):
     keys = spark.range(100_000).selectExpr("id < 50000 AS present", "string(id) AS key")
     blocks = blocks_for(50_000)
-    probed = probe_filter(keys, "key", build_filter(keys.where("present"), "key", blocks), blocks, "hit")
+    bloom = build_filter(keys.where("present"), "key", blocks)
+    probed = probe_filter(keys, "key", bloom, blocks, "hit")
     hits = dict(probed.groupBy("present").agg(F.count_if("hit")).collect())
     assert hits[True] == 50_000
     assert hits[False] < 50_000 * 0.002
@@ -152,4 +155,5 @@ def test_nested_means_lean_on_the_level_above(spark):
     known = control_table(spark, [("t", "a", 9.0), ("t", "b", 3.0), (None, None, 99.0)], schema)
     means = NestedMeans(known, ["v"], {("town",): 1.0, ("street",): 2.0})
     asked = control_table(spark, [("t", "a", 0.0), ("t", "new", 0.0), (None, None, 1.0)], schema)
-    assert_same_rows(means.refine(asked), [("t", "a", 17 / 3), ("t", "new", 4.0), (None, None, 1.0)])
+    expected = [("t", "a", 17 / 3), ("t", "new", 4.0), (None, None, 1.0)]
+    assert_same_rows(means.refine(asked), expected)

@@ -34,11 +34,13 @@ def hot_rows(spark, settings):
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_lookup_in_an_aggregate_splits_the_hot_key(hot_rows, how):
-    assert "skew=true" in final_plan(lookup(hot_rows, hot_rows.groupBy("key").count(), ["key"], how))
+    joined = lookup(hot_rows, hot_rows.groupBy("key").count(), ["key"], how)
+    assert "skew=true" in final_plan(joined)
 
 
 def test_merge_overwrites_a_hot_key_in_many_tasks_and_one_join(spark, hot_rows):
-    changes = spark.range(12).selectExpr("id AS batch", "0L AS key", "'C' AS action", "'new' AS value")
+    batches = spark.range(12).toDF("batch")
+    changes = batches.selectExpr("batch", "0L AS key", "'C' AS action", "'new' AS value")
     merged = ChangeBacklog(hot_rows, changes, key="key", batch="batch", action="action").merged()
     plan = final_plan(merged)
     assert "skew=true" in plan and plan.count("Join") == 1

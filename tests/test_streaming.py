@@ -89,7 +89,9 @@ def test_enriched_rows_are_appended_once(spark, awkward_data, redelivering):
         (changes.early_corrections, "stream_early_corrections"),
     ],
 )
-def test_state_outlasts_a_stop_inside_a_file(spark, awkward_data, redelivering, tmp_path, transform, expected):
+def test_state_outlasts_a_stop_inside_a_file(
+    spark, awkward_data, redelivering, tmp_path, transform, expected
+):
     feed, output = redelivering("monthly_changes", THROUGH_A_FILE), str(tmp_path / "output")
     feed.run(to_parquet(transform(feed.stream), output))
     assert_matches_sql(spark.read.parquet(output), awkward_data, expected)
