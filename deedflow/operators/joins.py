@@ -5,9 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from deedflow.operators.bloom import blocks_for, build_filter, probe_filter
+
+# Smaller tables are usually broadcast whole. Larger ones would let too many rows through a filter
+# that is capped at 64 MB of bits.
+SCREENED_SIZES = range(100_000, 100_000_000)
+_MAX_SCREEN_BLOCKS = 2**20
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows to a table that has at most one row per key. Nulls match nulls.
+    """Join rows to a table that has one row, or a bounded few, per key. Nulls match nulls.
 
     Spark broadcasts the table if it is under the session's size threshold. Otherwise adaptive
     execution splits the hot keys of `rows` over many tasks. It can only do so when both sides come
@@ -27,6 +34,28 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return joined.where(found).drop("_found", *renamed.values())
 
 
+def sparse_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """`lookup` for a table that is cheap to read again and that matches few of the rows.
+
+    When the table is too large to broadcast, a Bloom filter of its keys is broadcast instead, and
+    only the rows that pass it are shuffled. Key columns must have the same types on both sides.
+    """
+    size = table.count()
+    if size not in SCREENED_SIZES:
+        return lookup(rows, table, keys, how)
+
+    blocks, hashed = min(blocks_for(size), _MAX_SCREEN_BLOCKS), F.xxhash64(*keys).alias("_hash")
+    bloom = F.broadcast(build_filter(table.select(hashed), "_hash", blocks))
+    screened = probe_filter(rows.select("*", hashed), "_hash", bloom, blocks, "_passes")
+    joined = lookup(screened.where("_passes").select(*rows.columns), table, keys, how)
+    if how in ("inner", "left_semi"):
+        return joined
+    unmatched = screened.where("NOT _passes").select(*rows.columns)
+    return joined.unionByName(unmatched, allowMissingColumns=True)
+
+
 def latest_before(
     rows: DataFrame, history: DataFrame, keys: Sequence[str], day: str, output: str
 ) -> DataFrame:

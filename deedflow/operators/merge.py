@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deedflow.operators.joins import lookup
+from deedflow.operators.joins import lookup, sparse_lookup
 from deedflow.sources.scratch import Scratch
 
 ADD, CHANGE, DELETE = "A", "C", "D"
@@ -38,7 +38,10 @@ def unseen_rows(table: DataFrame, incoming: DataFrame, key: str, batch: str) ->
 def replace_keys(
     table: DataFrame, rows: DataFrame, keys: Sequence[str], deleted: Column | None = None
 ) -> DataFrame:
-    """Upsert one row per key: it replaces all stored rows of its key, or only removes them."""
+    """Upsert one row per key: it replaces all stored rows of its key, or only removes them.
+
+    `rows` is read more than once, so it should be stored.
+    """
     written = rows if deleted is None else rows.where(~deleted)
     untouched = lookup(table, rows.select(*keys), keys, "left_anti")
     return untouched.unionByName(written.select(*table.columns))
@@ -92,7 +95,7 @@ class ChangeBacklog:
         )
         survives = "_deleted IS NULL OR (NOT _deleted AND _added_by <=> _last_added_by)"
         return (
-            lookup(self._candidate_rows(), outcomes, [self._key])
+            sparse_lookup(self._candidate_rows(), outcomes, [self._key])
             .where(survives)
             .selectExpr(*self._corrected_columns())
         )
@@ -105,42 +108,18 @@ class ChangeBacklog:
         its `ending_action` and the row that replaces it as the struct `successor`.
         With `touched_only`, original rows that no batch changes are left out.
         """
-        rows = lookup(self._candidate_rows(), self._applied(), [self._key]).where(
-            "_added_by IS NULL OR _applied IS NULL"
-            f" OR exists(_applied, step -> step.batch = _added_by AND step.action = '{ADD}')"
-        )
-        if touched_only:
-            rows = rows.where("_added_by IS NOT NULL OR array_size(_applied) > 0")
-
-        added_by = F.col("_added_by")
-        earlier_writes = F.filter(
-            "_applied", lambda step: (step.batch < added_by) & (step.action != DELETE)
-        )
-        follows_original = added_by.isNotNull() & (F.col("_stored") > 0)
-        # A row's life is the run of changes after its arrival, up to the first delete.
-        changes = f"nullif(array_position(_later.action, '{DELETE}'), 0) - 1"
-        lives = rows.withColumns(
-            {
-                "_later": F.filter(
-                    "_applied", lambda step: added_by.isNull() | (step.batch > added_by)
-                ),
-                "_earlier_versions": F.array_size(earlier_writes) + follows_original.cast("int"),
-            }
-        ).selectExpr(
-            "*", f"explode(sequence(0, int(coalesce({changes}, array_size(_later), 0)))) AS _age"
-        )
-        return lives.selectExpr(
-            "*",
-            "get(_later, _age - 1).correction AS _correction",
-            "get(_later, _age) AS _ending",
-        ).selectExpr(
+        rows = sparse_lookup(self._candidate_rows(), self._lives(), [self._key, "_added_by"])
+        versions = rows.where("_arrived IS NOT FALSE").selectExpr(
             *self._corrected_columns(),
-            "coalesce(_earlier_versions, 0) + _age + 1 AS version_no",
-            "coalesce(get(_later, _age - 1).batch, _added_by) AS began_by",
+            "coalesce(version_no, 1) AS version_no",
+            "coalesce(_corrected_by, _added_by) AS began_by",
             "_ending.batch AS ended_by",
             "_ending.action AS ending_action",
             "_ending.correction AS successor",
         )
+        if touched_only:
+            return versions.where("began_by IS NOT NULL OR ended_by IS NOT NULL")
+        return versions
 
     def matches(self) -> DataFrame:
         """One row per key and `batch` that names it while it is stored.
@@ -218,7 +197,36 @@ class ChangeBacklog:
 
         effects = F.transform(_with_copies(self.rejected), effect)
         applied = F.filter(effects, lambda step: step.action.isNotNull())
-        return self._ledger.select(self._key, "_stored", applied.alias("_applied"))
+        return self._ledger.withColumn("_applied", applied)
+
+    def _lives(self) -> DataFrame:
+        """One row per version of the rows that a key started with, or that a batch tried to add.
+
+        A row's life is the run of changes after its arrival, up to the first delete.
+        """
+        adding_batches = "filter(_timeline, step -> step.additions > 0).batch"
+        arrivals = self._applied().selectExpr(
+            "*", f"explode(array_prepend({adding_batches}, NULL)) AS _added_by"
+        )
+        inserted = f"exists(_applied, step -> step.batch = _added_by AND step.action = '{ADD}')"
+        writes = f"filter(_applied, step -> step.batch <= _added_by AND step.action != '{DELETE}')"
+        lives = arrivals.selectExpr(
+            self._key,
+            "_added_by",
+            f"_added_by IS NULL OR {inserted} AS _arrived",
+            f"int(_stored > 0) + size({writes}) AS _first_version",
+            "filter(_applied, step -> _added_by IS NULL OR step.batch > _added_by) AS _later",
+        )
+        changes = f"int(array_position(array_append(_later.action, '{DELETE}'), '{DELETE}')) - 1"
+        return lives.selectExpr("*", f"explode(sequence(0, {changes})) AS _age").selectExpr(
+            self._key,
+            "_added_by",
+            "_arrived",
+            "_first_version + _age AS version_no",
+            "get(_later, _age - 1).batch AS _corrected_by",
+            "get(_later, _age - 1).correction AS _correction",
+            "get(_later, _age) AS _ending",
+        )
 
     def _candidate_rows(self) -> DataFrame:
         """The stored rows, and the additions of accepted batches with their batch as `_added_by`.

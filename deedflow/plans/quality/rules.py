@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from deedflow.functions.cleaning import outside_domain
-from deedflow.operators.joins import lookup
+from deedflow.operators.joins import lookup, sparse_lookup
 from deedflow.schemas import CODE_DOMAINS, LOADED_AT, RAW_COLUMNS, RAW_SCHEMA, SALE_ID, SOURCE_FILE
 from deedflow.session import run_together
 from deedflow.sources.scratch import Scratch
@@ -40,7 +40,7 @@ def quarantine(
     broken = [F.when(breaks, name) for name, breaks in _rules(as_of).items()]
     with Scratch(raw.sparkSession) as scratch:
         cleaned = clean(raw.withColumn("original", F.struct(*RAW_COLUMNS)))
-        judged = lookup(cleaned, scratch.store(_repeated_ids(raw)), [SALE_ID]).withColumn(
+        judged = sparse_lookup(cleaned, scratch.store(_repeated_ids(raw)), [SALE_ID]).withColumn(
             "failed_rules", F.concat_ws(",", *broken)
         )
         bad_rows = judged.where("failed_rules != ''").select("original.*", "failed_rules")

@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from deedflow.operators import joins
 from deedflow.session import build_session
 from tests.awkward import awkward_tables
 from tests.made_up import write_tables
@@ -44,6 +45,12 @@ def empty_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def screen_all_sizes(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Sends even small tables the way of those that are too large to broadcast."""
+    monkeypatch.setattr(joins, "SCREENED_SIZES", range(joins.SCREENED_SIZES.stop))
+
+
 @pytest.fixture
 def settings(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
     """Changes session settings for the length of one test."""
