@@ -95,6 +95,12 @@ def truncate(spark: SparkSession, options: Namespace) -> None:
     _warehouse(spark, options).truncate()
 
 
+def unused_folders(spark: SparkSession, options: Namespace) -> None:
+    """List the data folders that no table or backup needs any more."""
+    for folder in _warehouse(spark, options).unused_folders():
+        print(folder)
+
+
 def query(spark: SparkSession, options: Namespace) -> None:
     """Run a query over a data folder; show its first rows, or store all of them as Parquet."""
     result = all_queries()[options.name](spark, options.data)
@@ -141,6 +147,7 @@ def _parser() -> argparse.ArgumentParser:
     command(back_up, stored).add_argument("label")
     command(restore, stored).add_argument("label")
     command(truncate, stored)
+    command(unused_folders, stored)
 
     report = command(query)
     report.add_argument("name", choices=sorted(all_queries()), metavar="NAME")

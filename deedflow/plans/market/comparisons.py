@@ -102,7 +102,7 @@ def indexed_values(sales: DataFrame, year: int) -> DataFrame:
     in_year = F.when(F.col("transaction_year") == year, F.col("median"))
     levels = levels.withColumn("target", F.max(in_year).over(Window.partitionBy("district")))
 
-    preference = F.struct(
+    latest_first = F.struct(
         (-F.unix_date("date_of_transfer")).alias("age"),
         (-F.col("price")).alias("cheapness"),
         F.col("district").isNull().alias("unplaced"),
@@ -111,7 +111,7 @@ def indexed_values(sales: DataFrame, year: int) -> DataFrame:
     last_sales = (
         sales.where(identifies_property() & (F.col("transaction_year") <= year))
         .groupBy(*ADDRESS)
-        .agg(F.min(preference).alias("sale"))
+        .agg(F.min(latest_first).alias("sale"))
         .selectExpr(
             *ADDRESS,
             "sale.district",

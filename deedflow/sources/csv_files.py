@@ -47,8 +47,7 @@ def scan_csv(
     Every line is checked before any is parsed. A file that is missing or has a malformed line is
     refused whole, and logged, so that half a file never reaches a merge.
     """
-    if paths is None:
-        paths = [path for path in landing.paths() if path.endswith(".csv")]
+    paths = landing.paths(r".*\.csv") if paths is None else paths
     missing = {path: "file not found" for path in paths if not landing.holds(path)}
     for path, reason in missing.items():
         log.warning("Refused %s: %s", path, reason)

@@ -1,6 +1,7 @@
 """The landing folder: turning downloaded lines into files, and listing what it holds."""
 
 import hashlib
+import re
 from collections.abc import Mapping
 from urllib.parse import unquote
 
@@ -23,11 +24,12 @@ class LandingFolder(Folder):
         self.spark = spark
         self.create()
 
-    def paths(self) -> list[str]:
-        """The relative path of every file, at any depth, empty files included."""
+    def paths(self, pattern: str = ".*") -> list[str]:
+        """The relative paths that match a regular expression, empty files included."""
         listing = self.spark.read.format("binaryFile").load(self.location, recursiveFileLookup=True)
         prefix = self.encoded_prefix()
-        return sorted(unquote(uri.split(prefix, 1)[1]) for uri in listing.inputFiles())
+        paths = (unquote(uri.split(prefix, 1)[1]) for uri in listing.inputFiles())
+        return sorted(path for path in paths if re.fullmatch(pattern, path))
 
     def manifest(self) -> DataFrame:
         """One row per file with its relative `path`, size, number of lines and checksum."""

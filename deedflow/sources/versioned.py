@@ -70,6 +70,12 @@ class VersionedTable:
         """The folder of each current partition, by its value."""
         return self._partitions_in(self.current().folders)
 
+    def unused_folders(self, backups: Collection["VersionedTable"] = ()) -> list[str]:
+        """The folders written for this table that neither it nor its backups read any more."""
+        folders = (folder for table in (self, *backups) for folder in table.current().folders)
+        written = {self._data / name for name in self._data.names()}
+        return sorted(written - set(map(self._written_with, folders)))
+
     def stage(self, rows: DataFrame) -> str:
         """Write rows to a new folder that no reader sees until it is published."""
         folder = self._data / uuid4().hex

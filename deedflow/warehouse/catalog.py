@@ -96,42 +96,49 @@ class CatalogTable(VersionedTable):
 
     def register(self) -> None:
         """Define the table if it is absent, and point it at the current version."""
-        location = _quoted(self._location())
         if not self.spark.catalog.tableExists(self.name):
-            self._define(self.name, location)
-        elif self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
-            # Moving or dropping a managed table would put its files at the catalog's mercy.
+            self._define(self.name)
+            return
+        defined = self.spark.catalog.getTable(self.name)
+        if defined.tableType != "EXTERNAL":
+            # Dropping a managed table would delete its files.
             raise ValueError(f"{self.name} already exists and is not an external table")
-        elif self.partition_by:
+        if not self.partition_by:
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_quoted(self._location())}")
+        elif defined.description != self._version_label():
             # The catalog holds the partitions' locations, so the definition is swapped as a whole.
             successor = f"{self.name}_{uuid4().hex}"
-            self._define(successor, location)
+            self._define(successor)
             self.spark.sql(f"DROP TABLE {self.name}")
             self.spark.sql(f"ALTER TABLE {successor} RENAME TO {self.name}")
-        else:
-            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {location}")
 
     def _commit(self, last: Version, folders: list[str], notes: dict[str, Any]) -> None:
         super()._commit(last, folders, notes)
         self.register()
 
-    def _define(self, name: str, location: str) -> None:
+    def _define(self, name: str) -> None:
         columns = ", ".join(
             f"{column.name} {column.dataType.simpleString()}"
-            f" COMMENT {_quoted(COLUMN_COMMENTS.get(column.name, ''))}"
+            f" COMMENT {_quoted(COLUMN_COMMENTS[column.name])}"
             for column in self.schema
         )
-        layout = f"PARTITIONED BY ({self.partition_by})" if self.partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION {location}"
+        location = _quoted(self._location())
+        table = f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {location}"
+        if not self.partition_by:
+            self.spark.sql(table)
+            return
+        label = _quoted(self._version_label())
+        self.spark.sql(f"{table} PARTITIONED BY ({self.partition_by}) COMMENT {label}")
+        partitions = " ".join(
+            f"PARTITION ({self.partition_by} = {'NULL' if value is None else value})"
+            f" LOCATION {_quoted(folder)}"
+            for value, folder in self.partitions().items()
         )
-        if self.partition_by and (partitions := self.partitions()):
-            listed = " ".join(
-                f"PARTITION ({self.partition_by} = {'NULL' if value is None else value})"
-                f" LOCATION {_quoted(folder)}"
-                for value, folder in partitions.items()
-            )
-            self.spark.sql(f"ALTER TABLE {name} ADD {listed}")
+        if partitions:
+            self.spark.sql(f"ALTER TABLE {name} ADD {partitions}")
+
+    def _version_label(self) -> str:
+        return f"Version {self.current().number} in {self._versions.location}"
 
     def _location(self) -> str:
         """The current folder, or a pattern for exactly the current folders.
@@ -237,6 +244,15 @@ class Warehouse:
         for table in self._tables().values():
             table.truncate()
 
+    def unused_folders(self) -> list[str]:
+        """The data folders that no table or backup needs, and that may be deleted between loads."""
+        labels = Folder(self.spark, self.root / "backups").names()
+        return [
+            folder
+            for name, table in self._tables().items()
+            for folder in table.unused_folders([self._backup(label, name) for label in labels])
+        ]
+
     def _tables(self) -> dict[str, CatalogTable]:
         return {**self.marts, RAW_TABLE: self.raw, AUDIT_TABLE: self.audit}
 

@@ -1,4 +1,5 @@
 import hashlib
+import shutil
 from datetime import datetime
 from uuid import uuid4
 
@@ -14,6 +15,7 @@ from deedflow.warehouse import loads, models
 from deedflow.warehouse.arrivals import CURRENT_CHECKSUM_PATH, CURRENT_PATH
 from deedflow.warehouse.catalog import Warehouse
 from deedflow.warehouse.loads import Load, LoadReport
+from deedflow.warehouse.marts import rebuild_marts, refresh_facts
 from tests.compare import assert_same_rows
 from tests.made_up import NOW, csv_line, downloads, raw_rows, sale
 
@@ -170,6 +172,25 @@ def test_views_follow_the_raw_table_through_backup_truncation_and_restore(spark,
     assert years() == [2019, 2025]
 
 
+def test_tables_and_backups_survive_the_removal_of_unused_folders(spark, start):
+    warehouse = start().warehouse
+    for key in ("dropped", "backed up", "current"):
+        warehouse.raw.replace(raw_rows(spark, sale(key)))
+        rebuild_marts(warehouse, NOW)
+        if key == "backed up":
+            warehouse.back_up("kept")
+    later = sale("later", date_of_transfer="2026-01-01")
+    refresh_facts(warehouse.marts[models.FACT], raw_rows(spark, later), NOW)
+
+    unused = warehouse.unused_folders()
+    assert len(unused) == 4
+    for folder in unused:
+        shutil.rmtree(folder.removeprefix("file:"))
+    assert_same_rows(facts(start()), [("current", 250000), ("later", 250000)])
+    warehouse.restore("kept")
+    assert_same_rows(facts(start()), [("backed up", 250000)])
+
+
 def test_setup_describes_every_column_and_seeds_only_once(spark, start, awkward_data):
     raw = read_input(spark, awkward_data, "price_paid_raw")
     audit = read_input(spark, awkward_data, "file_audit")

@@ -40,11 +40,6 @@ def redelivering(spark, awkward_data, tmp_path, monkeypatch):
     return open_replay
 
 
-@pytest.fixture(autouse=True)
-def last_batch_has_data(settings):
-    settings({"spark.sql.streaming.noDataMicroBatches.enabled": "false"})
-
-
 @pytest.mark.parametrize(
     "job, source, expected",
     [
