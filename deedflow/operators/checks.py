@@ -12,7 +12,7 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deedflow.operators.joins import lookup
+from deedflow.operators.joins import salted_lookup
 from deedflow.sources.inputs import control_table
 
 Models = Mapping[str, DataFrame]
@@ -34,7 +34,7 @@ class Check(ABC):
     def failing_rows(self, models: Models) -> DataFrame:
         """The model's rows that fail the test."""
         values = self.offending_values(models).select(F.col("value").alias(self.column))
-        return lookup(models[self.model], values, [self.column], "left_semi")
+        return salted_lookup(models[self.model], values, [self.column], "left_semi")
 
     def _count_values(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(F.col(self.column).alias("value")).agg(F.count("*").alias("row_count"))

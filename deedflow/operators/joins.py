@@ -1,20 +1,30 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+In all of them nulls match nulls, `table` has one row or a bounded few per key, and key columns have
+the same names and types on both sides. `how` is `left`, `inner`, `left_semi` or `left_anti`.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedflow.operators.bloom import blocks_for, build_filter, probe_filter
 
-# Smaller tables are usually broadcast whole. Larger ones would let too many rows through a filter
-# that is capped at 64 MB of bits.
-SCREENED_SIZES = range(100_000, 100_000_000)
+MAX_BROADCAST_BYTES = 64 << 20
+_BYTES_PER_ENTRY = 64
+
+# More keys would let too many rows through a Bloom filter that is capped at 64 MB of bits.
+_MAX_SCREENED_KEYS = 100_000_000
 _MAX_SCREEN_BLOCKS = 2**20
 
+HOT_KEY_ROWS = 20_000
+_MAX_HOT_KEYS = 1000
+_SAMPLED_SHARE = 0.01
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows to a table that has one row, or a bounded few, per key. Nulls match nulls.
+    """Join rows that are distinct, such as those of an aggregate, to a table.
 
     Spark broadcasts the table if it is under the session's size threshold. Otherwise adaptive
     execution splits the hot keys of `rows` over many tasks. It can only do so when both sides come
@@ -34,28 +44,66 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return joined.where(found).drop("_found", *renamed.values())
 
 
-def sparse_lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    """`lookup` for a table that is cheap to read again and that matches few of the rows.
+    """`lookup` for rows that may hold very many exact copies.
 
-    When the table is too large to broadcast, a Bloom filter of its keys is broadcast instead, and
-    only the rows that pass it are shuffled. Key columns must have the same types on both sides.
+    Adaptive execution judges skew by compressed bytes, and copies compress to almost nothing. So
+    hot keys are looked for in a sample of `rows`, or of `keys_like` if that is cheaper to read.
+    Their rows are spread by input split, and their table rows are repeated for every salt. The
+    sample only affects the balance, never the result.
     """
-    size = table.count()
-    if size not in SCREENED_SIZES:
+    sampled = rows if keys_like is None else keys_like
+    hot = [] if _is_small(table) or _is_small(sampled) else _hot_hashes(sampled, keys)
+    if not hot:
         return lookup(rows, table, keys, how)
 
-    blocks, hashed = min(blocks_for(size), _MAX_SCREEN_BLOCKS), F.xxhash64(*keys).alias("_hash")
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(_shared_hash(rows, table, keys).isin(hot), 4 * partitions).otherwise(1)
+    spread = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(spread, repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def sparse_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left `salted_lookup` in a table that is cheap to read again and matches few of the rows.
+
+    When the table is too large to broadcast, a Bloom filter of its keys is broadcast instead, and
+    only the rows that pass it are shuffled.
+    """
+    if _is_small(table):
+        return lookup(rows, table, keys)
+    if _is_small(rows) or (size := table.count()) > _MAX_SCREENED_KEYS:
+        return salted_lookup(rows, table, keys)
+
+    blocks = min(blocks_for(size), _MAX_SCREEN_BLOCKS)
+    hashed = _shared_hash(rows, table, keys).alias("_hash")
     bloom = F.broadcast(build_filter(table.select(hashed), "_hash", blocks))
     screened = probe_filter(rows.select("*", hashed), "_hash", bloom, blocks, "_passes")
-    joined = lookup(screened.where("_passes").select(*rows.columns), table, keys, how)
-    if how in ("inner", "left_semi"):
-        return joined
+    passed = screened.where("_passes").select(*rows.columns)
     unmatched = screened.where("NOT _passes").select(*rows.columns)
+    joined = salted_lookup(passed, table, keys, keys_like=rows)
     return joined.unionByName(unmatched, allowMissingColumns=True)
 
 
+def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """At least the rows whose non-null key is among `wanted`, found without a shuffle.
+
+    If the wanted keys are measured to fit a broadcast, all other rows are dropped. If not, none
+    are, and the caller goes on to aggregate them all, which no hot key can unbalance.
+    """
+    keys = wanted.select(key)
+    (size,) = keys.agg(F.sum(F.octet_length(F.col(key).cast("string")) + _BYTES_PER_ENTRY)).first()
+    if (size or 0) > MAX_BROADCAST_BYTES:
+        return rows
+    return rows.join(F.broadcast(keys), key, "left_semi")
+
+
 def latest_before(
     rows: DataFrame, history: DataFrame, keys: Sequence[str], day: str, output: str
 ) -> DataFrame:
@@ -82,4 +130,23 @@ def latest_before(
         .where(~is_entry & F.col(output).isNotNull())
         .drop("_entry")
     )
-    return lookup(rows, answers, [*keys, day])
+    return salted_lookup(rows, answers, [*keys, day])
+
+
+def _is_small(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the rows' size is within the session's broadcast threshold."""
+    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
+def _shared_hash(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Column:
+    if rows.select(*keys).dtypes != table.select(*keys).dtypes:
+        raise TypeError(f"the keys {keys} must have the same types on both sides to hash alike")
+    return F.xxhash64(*keys)
+
+
+def _hot_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    sample = rows.select(*keys).sample(_SAMPLED_SHARE, seed=0)
+    counts = sample.groupBy(F.xxhash64(*keys)).count()
+    hot = counts.where(F.col("count") >= HOT_KEY_ROWS * _SAMPLED_SHARE)
+    return [key for key, _ in hot.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]

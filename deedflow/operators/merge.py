@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deedflow.operators.joins import lookup, sparse_lookup
+from deedflow.operators.joins import narrowed_to, salted_lookup, sparse_lookup
 from deedflow.sources.scratch import Scratch
 
 ADD, CHANGE, DELETE = "A", "C", "D"
@@ -29,7 +29,7 @@ def unseen_rows(table: DataFrame, incoming: DataFrame, key: str, batch: str) ->
         .join(_stored_counts(table, incoming, key), key, "left_anti")
     )
     return (
-        lookup(incoming, first_batches, [key])
+        salted_lookup(incoming, first_batches, [key])
         .where(~has_key | (F.col(batch) == F.col("_first_batch")))
         .select(*table.columns)
     )
@@ -43,7 +43,7 @@ def replace_keys(
     `rows` is read more than once, so it should be stored.
     """
     written = rows if deleted is None else rows.where(~deleted)
-    untouched = lookup(table, rows.select(*keys), keys, "left_anti")
+    untouched = salted_lookup(table, rows.select(*keys), keys, "left_anti")
     return untouched.unionByName(written.select(*table.columns))
 
 
@@ -253,10 +253,8 @@ class ChangeBacklog:
 
 
 def _stored_counts(table: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
-    """The `_stored` rows of each incoming key. If those keys are few, the table is not shuffled."""
-    named = incoming.select(key).where(F.col(key).isNotNull()).distinct()
-    stored = lookup(table.select(key), named, [key], "left_semi")
-    return stored.groupBy(key).agg(F.count("*").alias("_stored"))
+    """The `_stored` rows per key, for at least the incoming keys."""
+    return narrowed_to(table, incoming, key).groupBy(key).agg(F.count("*").alias("_stored"))
 
 
 def _with_copies(rejected: list[Any]) -> Column:

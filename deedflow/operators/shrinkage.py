@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deedflow.operators.joins import lookup
+from deedflow.operators.joins import salted_lookup
 from deedflow.sources.scratch import store
 
 
@@ -29,12 +29,14 @@ class NestedMeans:
     def refine(self, rows: DataFrame) -> DataFrame:
         """Move the rows' value columns, which hold a first guess, towards their groups' means."""
         measures = ["_rows", *[f"_sum_{name}" for name in self._values]]
+        refined = rows
         for keys, weight in self._levels.items():
             known = self._totals.dropna(subset=list(keys))
             groups = known.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in measures])
             means = {name: _shrunken_mean(name, weight) for name in self._values}
-            rows = lookup(rows, groups, keys).withColumns(means).drop(*measures)
-        return rows
+            joined = salted_lookup(refined, groups, keys, keys_like=rows)
+            refined = joined.withColumns(means).drop(*measures)
+        return refined
 
 
 def _shrunken_mean(name: str, weight: float) -> Column:

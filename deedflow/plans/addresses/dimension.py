@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedflow.functions.addresses import property_key
-from deedflow.operators.joins import lookup
+from deedflow.operators.joins import lookup, salted_lookup
 from deedflow.schemas import ADDRESS
 from deedflow.warehouse.models import PROPERTY_ATTRIBUTES
 
@@ -13,7 +13,7 @@ _STATE = ("property_type", "duration", "street", "town_city", "district", "count
 
 def unmatched_rows(staging: DataFrame, dimension: DataFrame) -> DataFrame:
     """The rows whose address, nulls matching nulls, has no row in the dimension."""
-    return lookup(staging, dimension.select(*ADDRESS), ADDRESS, "left_anti")
+    return salted_lookup(staging, dimension.select(*ADDRESS), ADDRESS, "left_anti")
 
 
 def unmatched_profile(staging: DataFrame, dimension: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def unmatched_profile(staging: DataFrame, dimension: DataFrame) -> DataFrame:
     known = dimension.select(*ADDRESS, F.lit(True).alias("known"))
     unmatched = F.col("known").isNull()
     names = ("null_postcodes", "null_paon", "null_saon")
-    return lookup(staging, known, ADDRESS).agg(
+    return salted_lookup(staging, known, ADDRESS).agg(
         F.count("*").alias("total_rows"),
         F.count_if(unmatched).alias("unmatched_rows"),
         *[
@@ -35,7 +35,7 @@ def top_unmatched(staging: DataFrame, dimension: DataFrame, top: int) -> DataFra
     """The `top` unmatched addresses by number of rows."""
     addresses = staging.groupBy(*ADDRESS).agg(F.count("*").alias("transaction_count"))
     return (
-        unmatched_rows(addresses, dimension)
+        lookup(addresses, dimension.select(*ADDRESS), ADDRESS, "left_anti")
         .orderBy(F.desc("transaction_count"), *map(F.asc_nulls_last, ADDRESS))
         .limit(top)
     )

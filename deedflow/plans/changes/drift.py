@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedflow.functions.cleaning import iso_date
-from deedflow.operators.joins import lookup
+from deedflow.operators.joins import lookup, narrowed_to
 from deedflow.schemas import CONTENT_FIELDS, SALE_ID, SOURCE_FILE
 
 _YEAR_OF_PATH = r"^annual/([1-9][0-9]{0,3})/pp-\1\.csv\z"
@@ -23,7 +23,7 @@ def _unlike_stored(stored: DataFrame, annual: DataFrame) -> DataFrame:
     """Two sets of contents are equal when each is as large as their intersection."""
     content = [SALE_ID, *CONTENT_FIELDS]
     published = annual.where(F.col(SALE_ID).isNotNull())
-    named = lookup(stored, published.select(SALE_ID).distinct(), [SALE_ID], "left_semi")
+    named = narrowed_to(stored, published, SALE_ID)
     stored_contents = named.groupBy(*content).agg(F.count("*").alias("raw_rows"))
     stored_ids = stored_contents.groupBy(SALE_ID).agg(
         F.sum("raw_rows").alias("raw_rows"), F.count("*").alias("raw_contents")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deedflow.operators.joins import lookup
+from deedflow.operators.joins import salted_lookup
 from deedflow.operators.merge import ADD, CHANGE, DELETE, ChangeBacklog
 from deedflow.schemas import SALE_FIELDS, SALE_ID, SOURCE_FILE
 from deedflow.warehouse.raw import change_backlog
@@ -75,7 +75,7 @@ def ignored_rows(raw: DataFrame, changes: DataFrame) -> DataFrame:
         .when((status != ADD) & ~stored, "not_stored")
     )
     return (
-        lookup(changes, _matches(backlog).select(*keys, "copies"), keys)
+        salted_lookup(changes, _matches(backlog).select(*keys, "copies"), keys)
         .select(*SALE_FIELDS, SOURCE_FILE, reason.alias("reason"))
         .where("reason IS NOT NULL")
     )

@@ -5,7 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deedflow.operators.joins import lookup
+from deedflow.operators.joins import narrowed_to
 from deedflow.operators.merge import CHANGE, ChangeBacklog
 from deedflow.plans.changes.outcomes import action_counts
 from deedflow.schemas import SALE_ID, SOURCE_FILE
@@ -86,7 +86,7 @@ def _rows_named_by_files(raw: DataFrame, changes: DataFrame) -> DataFrame:
         .agg(F.collect_set(SOURCE_FILE).alias("files"))
     )
     return (
-        lookup(raw, files_of_id, [SALE_ID], "left_semi")
+        narrowed_to(raw, changes, SALE_ID)
         .groupBy(SALE_ID, "record_status")
         .agg(F.count("*").alias("copies"))
         .join(files_of_id, SALE_ID)

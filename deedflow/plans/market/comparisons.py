@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedflow.functions.addresses import identifies_property
-from deedflow.operators.joins import lookup
+from deedflow.operators.joins import lookup, salted_lookup
 from deedflow.operators.medians import exact_medians
 from deedflow.operators.sequences import magnitude_block, with_running_totals
 from deedflow.schemas import ADDRESS, PROPERTY_TYPES, SALE_ID
@@ -37,7 +37,7 @@ def price_ranks(sales: DataFrame) -> DataFrame:
     town_year = ["town_city", "transaction_year"]
     yearly = store(in_towns.groupBy(*town_year, "price").count())
     shares = _with_share(_with_share(yearly, town_year, "year_share"), ["town_city"], "town_share")
-    return lookup(in_towns, shares, [*town_year, "price"]).select(
+    return salted_lookup(in_towns, shares, [*town_year, "price"]).select(
         SALE_ID, "town_city", "date_of_transfer", "price", "town_share", "year_share"
     )
 
@@ -49,7 +49,7 @@ def outliers(sales: DataFrame, factor: float = 5, min_peers: int = 5) -> DataFra
     price, median = F.col("price").cast("double"), F.col("median")
     direction = F.when(price > median * factor, "high").when(price * factor < median, "low")
     return (
-        lookup(sales, medians, peers, "inner")
+        salted_lookup(sales, medians, peers, "inner")
         .select(
             SALE_ID,
             "district",
@@ -89,7 +89,7 @@ def comparables(sales: DataFrame, days: int = 365) -> DataFrame:
         )
     )
     own = kept.select(SALE_ID, *market, "date_of_transfer", "price")
-    return lookup(own, per_day, [*market, "date_of_transfer"]).withColumn(
+    return salted_lookup(own, per_day, [*market, "date_of_transfer"]).withColumn(
         "price_ratio", F.col("price").cast("double") / F.col("comparable_mean")
     )
 

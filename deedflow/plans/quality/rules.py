@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from deedflow.functions.cleaning import outside_domain
-from deedflow.operators.joins import lookup, sparse_lookup
+from deedflow.operators.joins import salted_lookup, sparse_lookup
 from deedflow.schemas import CODE_DOMAINS, LOADED_AT, RAW_COLUMNS, RAW_SCHEMA, SALE_ID, SOURCE_FILE
 from deedflow.session import run_together
 from deedflow.sources.scratch import Scratch
@@ -56,7 +56,7 @@ def quarantine(
 def score_files(raw: DataFrame, as_of: date) -> DataFrame:
     """Per source file, how many rows break each family of rules, and the share that break any."""
     rules = _rules(as_of)
-    judged = lookup(clean(raw), _repeated_ids(raw), [SALE_ID]).withColumns(
+    judged = salted_lookup(clean(raw), _repeated_ids(raw), [SALE_ID]).withColumns(
         {
             family: reduce(or_, (rules[name] for name in names))
             for family, names in _RULE_FAMILIES.items()

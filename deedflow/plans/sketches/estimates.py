@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedflow.operators.bloom import blocks_for, build_filter, probe_filter
-from deedflow.operators.joins import lookup
+from deedflow.operators.joins import salted_lookup
 from deedflow.operators.sequences import magnitude_block, with_running_totals
 from deedflow.schemas import ADDRESS, MONEY, SALE_ID
 from deedflow.sources.scratch import store
@@ -50,7 +50,7 @@ def _exact_percentiles(sales: DataFrame, groups: DataFrame) -> DataFrame:
     own_and_all_years = F.explode(F.array("transaction_year", F.lit(None)))
     in_both_groups = sales.withColumn("transaction_year", own_and_all_years)
     histogram = (
-        lookup(in_both_groups, groups, _DISTRICT_YEAR, "inner")
+        salted_lookup(in_both_groups, groups, _DISTRICT_YEAR, "inner")
         .groupBy(F.struct(*groups.columns).alias("group"), "price")
         .count()
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedflow.operators.checks import Models
-from deedflow.operators.joins import lookup
+from deedflow.operators.joins import salted_lookup
 from deedflow.schemas import ADDRESS
 from deedflow.warehouse.models import DIM_DATE, DIM_PROPERTY, FACT
 
@@ -20,7 +20,7 @@ def described_facts(star: Models, *attributes: str) -> DataFrame:
     # The calendar's length is capped, which bounds the broadcast.
     days = F.broadcast(star[DIM_DATE].withColumnRenamed("date_day", "date_of_transfer"))
     dated = star[FACT].join(days, "date_of_transfer", "left")
-    return lookup(dated, properties.select("property_key", "first.*"), ["property_key"])
+    return salted_lookup(dated, properties.select("property_key", "first.*"), ["property_key"])
 
 
 def quarterly_sales(star: Models) -> DataFrame:

@@ -39,7 +39,7 @@ def stream_archive_merge(spark: SparkSession, data_dir: str, now: datetime = RUN
     instalment = in_order_of(F.unix_date(F.col("fetched_at").cast("date")), monthly)
     for number in range(INSTALMENTS):
         land_deliveries(audit, landing, monthly.where(instalment == number), lines, now)
-        drain(checkpoint, loads.merge_archive(landing, raw, now))
+        drain(spark, checkpoint, loads.merge_archive(landing, raw, now))
     return raw.read()
 
 
@@ -70,7 +70,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         downloads = Downloads.from_lines(read_input(spark, data_dir, "delivery_lines"), scratch)
         for first in range(INSTALMENTS):
             downloads.land(landing, delivery_paths(downloads.delivery_ids()[first::INSTALMENTS]))
-            drain(scratch / "checkpoint", *jobs)
+            drain(spark, scratch / "checkpoint", *jobs)
 
     nulls = " + ".join(f"int({name} IS NULL)" for name in SALE_FIELDS)
     loaded = spark.read.schema(RAW_SCHEMA).parquet(tables / "rows")

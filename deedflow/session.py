@@ -1,13 +1,16 @@
 """Session settings, and running independent Spark jobs side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import RLock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
+_OVERRIDE_LOCK = RLock()
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -23,8 +26,6 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # No job's output waits for a watermark, so old state can be expired with the next input.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     # Recording the Python call site of every Column makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -38,6 +39,20 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a short block. Blocks of different threads take turns."""
+    with _OVERRIDE_LOCK:
+        before = {name: spark.conf.get(name) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                spark.conf.set(name, value)
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
     """Run independent jobs at once. All of them end before the first error, if any, is raised."""
     with ThreadPoolExecutor(len(jobs)) as pool:

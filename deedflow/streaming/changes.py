@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedflow.functions.addresses import identifies_property, property_key
@@ -15,7 +15,7 @@ from deedflow.warehouse.models import clean, valid_sales
 
 # How far a row's load time may lie behind the newest one seen. Older rows would be dropped.
 LATENESS = "1 day"
-# Into how many parts the state of one hot key is split. Changing it needs a new checkpoint.
+# Into how many parts the join state of one id is split. Changing it needs a new checkpoint.
 SALTS = 8
 
 
@@ -56,15 +56,15 @@ def daily_faults(changes: DataFrame) -> DataFrame:
     )
 
 
-def distinct_rows(changes: DataFrame, lateness: str = LATENESS, salts: int = SALTS) -> DataFrame:
+def distinct_rows(changes: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Each distinct row once. Copies share their load time, so the watermark can expire them.
 
     Streaming deduplication has no partial step before its shuffle. A first, salted pass stands in
-    for it, and leaves at most `salts` copies of even the most repeated row.
+    for it, and leaves one copy per input split of even the most repeated row.
     """
     timed = _with_watermark(changes, lateness)
     return (
-        timed.withColumn("salt", _salt(salts))
+        timed.withColumn("salt", F.spark_partition_id())
         .dropDuplicates()
         .drop("salt")
         .dropDuplicates()
@@ -86,7 +86,7 @@ def early_corrections(
         F.col(LOADED_AT).alias("added_at"),
         F.col("price").alias("added_price"),
         F.col("event_time").alias("added_time"),
-        _salt(salts).alias("salt"),
+        (F.spark_partition_id() % salts).alias("salt"),
     )
     follow_ups = clean(_with_status(timed, CHANGE, DELETE)).select(
         F.col(SALE_ID).alias("followed_id"),
@@ -134,8 +134,3 @@ def _with_status(changes: DataFrame, *statuses: str) -> DataFrame:
 def _with_watermark(changes: DataFrame, lateness: str) -> DataFrame:
     timed = changes.withColumn("event_time", as_instant(F.col(LOADED_AT)))
     return timed.withWatermark("event_time", lateness)
-
-
-def _salt(salts: int) -> Column:
-    """Differs between input splits even for equal rows, and is the same when a task is retried."""
-    return F.pmod(F.spark_partition_id(), F.lit(salts))

@@ -18,10 +18,12 @@ class Replay:
     """A table as a file `stream` whose rows arrive in numbered instalments.
 
     All progress is kept in `folder`. A replay that is opened on it again goes on where it stopped.
+    Nothing runs after the last instalment, so a job must not hold output back for a watermark.
     """
 
     def __init__(self, rows: DataFrame, instalment: Column, folder: str):
-        spark = rows.sparkSession
+        spark = self._spark = rows.sparkSession
+        self._settings = _stream_settings(rows)
         self._waiting = Folder(spark, f"{folder}/waiting")
         self._inbox = Folder(spark, f"{folder}/inbox")
         self._checkpoint = f"{folder}/checkpoint"
@@ -35,10 +37,10 @@ class Replay:
     def run(self, *jobs: DataStreamWriter) -> None:
         """Deliver each instalment, start the jobs from their checkpoints and let them catch up."""
         if self._inbox.names():
-            drain(self._checkpoint, *jobs)
+            drain(self._spark, self._checkpoint, *jobs, settings=self._settings)
         for number in sorted(int(name.partition("=")[2]) for name in self._waiting.names()):
             self._waiting.move(f"instalment={number}", self._inbox / str(number))
-            drain(self._checkpoint, *jobs)
+            drain(self._spark, self._checkpoint, *jobs, settings=self._settings)
 
 
 def by_file(rows: DataFrame, instalments: int = INSTALMENTS) -> Column:
@@ -55,5 +57,20 @@ def in_order_of(number: Column, rows: DataFrame, instalments: int = INSTALMENTS)
     return _cuts_below(number, ends or [])
 
 
+def _stream_settings(rows: DataFrame) -> dict[str, str]:
+    """Every batch commits every state partition, and adaptive execution cannot merge them.
+
+    So there are no more of them than the cores or the table's splits can fill, and old state is
+    expired with the next instalment rather than in a batch of its own.
+    """
+    spark = rows.sparkSession
+    useful = max(spark.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
+    allowed = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return {
+        "spark.sql.shuffle.partitions": str(min(useful, allowed)),
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
+
+
 def _cuts_below(value: Column, cuts: Sequence[Any]) -> Column:
     return sum(((value > cut).cast("int") for cut in cuts), F.lit(0))

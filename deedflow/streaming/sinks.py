@@ -1,22 +1,32 @@
 """Exactly-once sinks, and running a job until it has caught up."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from deedflow.operators.merge import replace_keys
+from deedflow.session import overridden
 from deedflow.sources.scratch import Scratch
 from deedflow.sources.versioned import VersionedTable
 
 
-def drain(checkpoint: str, *jobs: DataStreamWriter) -> None:
-    """Run jobs side by side from their checkpoints over all input that has arrived, then stop."""
+def drain(
+    spark: SparkSession,
+    checkpoint: str,
+    *jobs: DataStreamWriter,
+    settings: Mapping[str, str] | None = None,
+) -> None:
+    """Run jobs side by side from their checkpoints over all input that has arrived, then stop.
+
+    A stream copies the session's settings as it starts, so `settings` apply to these jobs alone.
+    """
     running = []
     try:
-        for index, job in enumerate(jobs):
-            job = job.option("checkpointLocation", f"{checkpoint}/{index}")
-            running.append(job.trigger(availableNow=True).start())
+        with overridden(spark, settings or {}):
+            for index, job in enumerate(jobs):
+                job = job.option("checkpointLocation", f"{checkpoint}/{index}")
+                running.append(job.trigger(availableNow=True).start())
         for query in running:
             query.awaitTermination()
     finally:

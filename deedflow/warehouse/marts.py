@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedflow.functions.addresses import property_key
-from deedflow.operators.joins import lookup
+from deedflow.operators.joins import lookup, salted_lookup
 from deedflow.operators.merge import ChangeBacklog, replace_keys
 from deedflow.schemas import ADDRESS, LOADED
 from deedflow.session import run_together
@@ -69,7 +69,7 @@ def refresh_properties(dimension: VersionedTable, backlog: ChangeBacklog) -> Dat
     versions = backlog.versions(touched_only=True).select(*ADDRESS, "began_by", "ended_by")
     touched = scratch.store(models.clean(versions).groupBy(*ADDRESS).agg(gain.alias("gain")))
 
-    their_sales = lookup(models.clean(backlog.merged()), touched, ADDRESS, "left_semi")
+    their_sales = salted_lookup(models.clean(backlog.merged()), touched, ADDRESS, "left_semi")
     refreshed = scratch.store(
         lookup(touched, models.describe_properties(their_sales), ADDRESS).fillna({"row_count": 0})
     )

@@ -46,9 +46,12 @@ def empty_data(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture
-def screen_all_sizes(monkeypatch: pytest.MonkeyPatch) -> None:
-    """Sends even small tables the way of those that are too large to broadcast."""
-    monkeypatch.setattr(joins, "SCREENED_SIZES", range(joins.SCREENED_SIZES.stop))
+def as_if_large(monkeypatch: pytest.MonkeyPatch, settings: Callable) -> None:
+    """Makes joins treat every table as too large to broadcast, and half of the keys as hot."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1)
+    monkeypatch.setattr(joins, "_SAMPLED_SHARE", 0.5)
 
 
 @pytest.fixture

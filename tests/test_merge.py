@@ -83,11 +83,11 @@ def test_versions_follow_a_key_through_delete_and_return(spark):
     )
 
 
-@pytest.mark.parametrize("screened", [False, True])
+@pytest.mark.parametrize("large", [False, True])
 @pytest.mark.parametrize("seed", range(6))
-def test_one_pass_equals_merging_batch_by_batch(spark, request, seed, screened):
-    if screened:
-        request.getfixturevalue("screen_all_sizes")
+def test_one_pass_equals_merging_batch_by_batch(spark, request, seed, large):
+    if large:
+        request.getfixturevalue("as_if_large")
     pick = random.Random(seed)
     keys = [None, *map(str, range(25))]
     table = [(pick.choice(keys[:15]), f"stored {at}") for at in range(20)]

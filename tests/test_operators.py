@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from deedflow.operators.bloom import blocks_for, build_filter, probe_filter
 from deedflow.operators.components import with_components
-from deedflow.operators.joins import latest_before, lookup, sparse_lookup
+from deedflow.operators.joins import latest_before, lookup, salted_lookup
 from deedflow.operators.medians import exact_medians
 from deedflow.operators.near_matches import near_matches
 from deedflow.operators.period_effects import period_effects
@@ -35,8 +35,8 @@ from tests.compare import assert_same_rows
         ("left_anti", [("", None), ("a", "b")]),
     ],
 )
-@pytest.mark.parametrize("join", [lookup, sparse_lookup])
-def test_lookups_match_null_with_null_only(spark, screen_all_sizes, join, how, expected):
+@pytest.mark.parametrize("join", [lookup, salted_lookup])
+def test_lookups_match_null_with_null_only(spark, as_if_large, join, how, expected):
     keys = [(None, None), ("a", None), ("", None), ("a", "b")]
     rows = control_table(spark, keys, "x STRING, y STRING")
     table = control_table(spark, [(None, None, 1), ("a", None, None)], "x STRING, y STRING, z INT")

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from deedflow.operators.joins import lookup
 from deedflow.operators.merge import ChangeBacklog
 from deedflow.plans.audit.queries import current_file_versions
+from deedflow.plans.directory import all_queries
 from deedflow.plans.market.queries import district_price_growth, top_sales_per_town
 from deedflow.plans.star.queries import fact_property_transactions, int_property_transactions
 from deedflow.warehouse.models import sale_facts
+from tests.compare import assert_matches_sql
 
 
 def final_plan(rows):
@@ -38,13 +40,52 @@ def test_lookup_in_an_aggregate_splits_the_hot_key(hot_rows, how):
     assert "skew=true" in final_plan(joined)
 
 
-def test_merge_overwrites_a_hot_key_in_many_tasks_and_one_join(spark, hot_rows):
+def test_merge_spreads_exact_copies_and_shuffles_only_the_rows_it_touches(spark, settings):
+    settings(
+        {
+            "spark.sql.shuffle.partitions": "32",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.enabled": "false",
+        }
+    )
+    rows = spark.range(300_000, numPartitions=16)
+    table = rows.selectExpr("if(id % 3 = 0, 0, id) AS key", "'old' AS value")
     batches = spark.range(12).toDF("batch")
     changes = batches.selectExpr("batch", "0L AS key", "'C' AS action", "'new' AS value")
-    merged = ChangeBacklog(hot_rows, changes, key="key", batch="batch", action="action").merged()
-    plan = final_plan(merged)
-    assert "skew=true" in plan and plan.count("Join") == 1
-    assert merged.where(F.col("value") == "new").count() == 10_000
+    merged = ChangeBacklog(table, changes, key="key", batch="batch", action="action").merged()
+
+    tasks = merged.select("value", F.spark_partition_id().alias("task"))
+    counts = tasks.groupBy("value", "task").count().collect()
+    overwritten = [count for value, _, count in counts if value == "new"]
+    assert sum(overwritten) == 100_000 and max(overwritten) < 25_000
+    # The join's 32 tasks come first; the rows that bypass it follow in tasks of their own.
+    assert sum(count for value, task, count in counts if value == "old" and task < 32) < 1000
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "annual_merge",
+        "monthly_upsert",
+        "merge_rehearsal",
+        "ignored_changes",
+        "sale_version_history",
+        "annual_drift",
+        "incremental_fact_refresh",
+        "incremental_dim_property",
+        "quarantine_failing_rows",
+        "quality_by_source_file",
+        "quarterly_star_report",
+        "unmatched_sales",
+        "unmatched_null_profile",
+        "price_rank_in_town",
+        "price_outliers",
+        "comparable_sales",
+        "stream_prior_sale",
+    ],
+)
+def test_salted_and_screened_plans_give_the_same_results(spark, awkward_data, as_if_large, name):
+    assert_matches_sql(all_queries()[name](spark, awkward_data), awkward_data, name)
 
 
 def test_facts_are_built_without_a_shuffle_and_pruned_by_year(spark, small_data):

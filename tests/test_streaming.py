@@ -24,13 +24,13 @@ THROUGH_A_FILE = f"if(date(_loaded_at) = '2026-03-08', {AT_RANDOM}, int(_loaded_
 def redelivering(spark, awkward_data, tmp_path, monkeypatch):
     """Replays whose every batch runs twice, as after a crash between the sink and the commit."""
 
-    def drain_and_repeat(checkpoint, *jobs):
-        drain(checkpoint, *jobs)
+    def drain_and_repeat(spark, checkpoint, *jobs, settings):
+        drain(spark, checkpoint, *jobs, settings=settings)
         commits = Path(checkpoint, "0", "commits")
         last = max(int(path.name) for path in commits.glob("[0-9]*"))
         (commits / str(last)).unlink()
         (commits / f".{last}.crc").unlink()
-        drain(checkpoint, *jobs)
+        drain(spark, checkpoint, *jobs, settings=settings)
 
     def open_replay(table, instalment=None):
         rows = read_input(spark, awkward_data, table)
@@ -92,6 +92,15 @@ def test_state_outlasts_a_stop_inside_a_file(
     assert_matches_sql(spark.read.parquet(output), awkward_data, expected)
 
 
+def test_a_small_replay_has_few_state_partitions(spark, tmp_path, settings):
+    settings({"spark.sql.shuffle.partitions": "2000"})
+    feed = Replay(spark.range(6), F.lit(0), str(tmp_path))
+    feed.run(to_parquet(feed.stream.distinct(), str(tmp_path / "output")))
+    partitions = list(tmp_path.glob("checkpoint/0/state/0/[0-9]*"))
+    assert len(partitions) == spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
+
+
 def test_a_replay_goes_on_where_its_job_failed(spark, tmp_path):
     seen = []
 
