@@ -120,6 +120,7 @@ def _parser() -> argparse.ArgumentParser:
     stored.add_argument("--now", type=_moment, default=utc_now(), help="time of the run, in UTC")
     loading = argparse.ArgumentParser(add_help=False, parents=[stored])
     loading.add_argument("--landing", required=True, help="folder that keeps the landed files")
+    loading.add_argument("--crlf", action="store_true", help="the files have Windows line ends")
 
     def command(run: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         name, summary = run.__name__.replace("_", "-"), run.__doc__
@@ -165,7 +166,8 @@ def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
 
 
 def _load(spark: SparkSession, options: Namespace) -> Load:
-    return Load(_warehouse(spark, options), LandingFolder(spark, options.landing), options.now)
+    landing = LandingFolder(spark, options.landing, "\r\n" if options.crlf else "\n")
+    return Load(_warehouse(spark, options), landing, options.now)
 
 
 def _report(report: LoadReport) -> int:

@@ -4,6 +4,9 @@ Cut a text into five segments. Two edits leave all but two of them intact, and c
 each of those two by at most one. So the right side is indexed by what remains of a text when each
 pair of segments is cut out, and the left side asks for every remainder it could stem from. Only
 texts that share a remainder, three fifths of their characters, are ever compared.
+
+Many texts can share a remainder, as the numbered streets of one estate do. Those go through a finer
+and costlier index instead: what remains when any two single characters are deleted.
 """
 
 from collections.abc import Sequence
@@ -12,7 +15,11 @@ from itertools import combinations, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deedflow.operators.joins import lookup
+from deedflow.sources.scratch import store
+
 MAX_EDITS = 2
+MAX_BUCKET_TEXTS = 100
 _SEGMENTS = 5
 
 
@@ -22,31 +29,39 @@ def near_matches(
     """Pairs of rows of one group whose texts are at most two edits apart, with their `edits`.
 
     An edit inserts, deletes or replaces one code point. The rows of each side are distinct, and
-    the sides share no column names but `group`. The smaller side is best put on the left.
+    the sides share no column names but `group`. `right` is read more than once.
     """
+    bucket = [*group, "_remainder"]
     asked = _with_remainders(left, left_text, growth=(-1, 0, 1))
     indexed = _with_remainders(right, right_text, growth=(0,))
-    return (
-        asked.join(indexed.hint("merge"), [*group, "_remainder"])
-        .drop("_remainder")
-        .withColumn("edits", F.levenshtein(left_text, right_text, MAX_EDITS))
-        .where("edits >= 0")
-        .distinct()
-    )
+    crowded = store(indexed.groupBy(*bucket).count().where(F.col("count") > MAX_BUCKET_TEXTS))
 
+    def candidates(some: DataFrame, others: DataFrame) -> DataFrame:
+        # Remainders multiply the rows behind the back of Spark's estimate, so never broadcast.
+        return some.join(others.hint("merge"), bucket).drop("_remainder")
 
-def _with_remainders(rows: DataFrame, text: str, growth: Sequence[int]) -> DataFrame:
-    """One row per way to cut out two segments, each of which may have grown by any of `growth`.
+    def refined(rows: DataFrame, text: str) -> DataFrame:
+        in_crowds = lookup(rows, crowded, bucket, "left_semi").drop("_remainder").distinct()
+        return _with_deletions(in_crowds, text)
 
-    This multiplies the rows behind the back of Spark's size estimate, which is why the join above
-    rules out a broadcast.
-    """
+    if crowded.isEmpty():
+        pairs = candidates(asked, indexed)
+    else:
+        pairs = candidates(asked, lookup(indexed, crowded, bucket, "left_anti")).unionByName(
+            candidates(refined(asked, left_text), refined(indexed, right_text))
+        )
+    edits = F.levenshtein(left_text, right_text, MAX_EDITS)
+    return pairs.withColumn("edits", edits).where("edits >= 0").distinct()
+
+
+def _with_remainders(rows: DataFrame, text: str, growth: Sequence[int]) -> DataFrame:
+    """One row per way to cut out two segments, each of which may have grown by any of `growth`."""
     ways = ", ".join(
         f"({first}, {second}, {first_grew}, {second_grew})"
         for first, second in combinations(range(_SEGMENTS), 2)
         for first_grew, second_grew in product(growth, repeat=2)
     )
-    cuts = rows.selectExpr(
+    cuts = _on_all_cores(rows).selectExpr(
         "*",
         f"char_length(`{text}`) AS _length",
         f"inline(array({ways})) AS (_first, _second, _first_grew, _second_grew)",
@@ -64,3 +79,18 @@ def _with_remainders(rows: DataFrame, text: str, growth: Sequence[int]) -> DataF
         right(`{text}`, {original_length} - {second_end})
     )"""
     return cuts.select(*rows.columns, F.expr(remainder).alias("_remainder"))
+
+
+def _with_deletions(rows: DataFrame, text: str) -> DataFrame:
+    """One row per way to delete up to two characters. A position past the end deletes nothing."""
+    variants = _on_all_cores(rows).withColumns({"_rest": F.col(text), "_from": F.lit(1)})
+    for _ in range(MAX_EDITS):
+        variants = variants.withColumn(
+            "_from", F.explode(F.sequence("_from", F.char_length("_rest") + 1))
+        ).withColumn("_rest", F.overlay("_rest", F.lit(""), "_from", 1))
+    return variants.select(*rows.columns, F.xxhash64("_rest").alias("_remainder"))
+
+
+def _on_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread rows that look small enough for a few tasks, but are about to be multiplied."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns)

@@ -34,7 +34,7 @@ def suggest_streets(streets: DataFrame, place: str) -> DataFrame:
         .agg(F.min("street_rows").alias("fewest"), F.max("street_rows").alias("most"))
         .where("fewest < most")
     )
-    mixed = lookup(streets, extremes, [place], "inner")
+    mixed = store(lookup(streets, extremes, [place], "inner"))
     doubtful = mixed.where("street_rows < most").select(place, "street", "street_rows")
     trusted = mixed.where("street_rows > fewest").selectExpr(
         place, "street AS suggested_street", "street_rows AS suggested_rows"

@@ -84,7 +84,7 @@ def stream_lines(landing: LandingFolder, subfolder: str) -> DataFrame:
     """The `line_text` and `_source_file` of each CSV file that appears under a subfolder."""
     watched = LandingFolder(landing.spark, landing / subfolder)
     text = landing.spark.readStream.text(
-        watched.location, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True
+        watched.location, lineSep=landing.line_end, pathGlobFilter="*.csv", recursiveFileLookup=True
     )
     return text.select(*_line_columns(landing))
 
@@ -96,7 +96,7 @@ def _line_columns(landing: LandingFolder) -> list[Column]:
 def _read_lines(landing: LandingFolder, paths: Sequence[str], skip_header: bool) -> DataFrame:
     if not paths:
         return control_table(landing.spark, [], f"line_text STRING, {SOURCE_FILE} STRING")
-    text = landing.spark.read.text([landing / path for path in paths], lineSep="\n")
+    text = landing.spark.read.text([landing / path for path in paths], lineSep=landing.line_end)
     columns = _line_columns(landing)
     if not skip_header:
         return text.select(*columns)

@@ -17,11 +17,12 @@ EMPTY_FILE_CHECKSUM = hashlib.sha256().hexdigest()
 
 
 class LandingFolder(Folder):
-    """The folder in which published files are kept as they were received."""
+    """The folder in which published files are kept as received, and how their lines end."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, line_end: str = "\n"):
         super().__init__(spark, location)
         self.spark = spark
+        self.line_end = line_end
         self.create()
 
     def paths(self, pattern: str = ".*") -> list[str]:

@@ -99,7 +99,9 @@ def test_components_of_a_long_chain_a_hub_and_stray_edges(spark):
     assert_same_rows(labelled, components(range(710), edges).items())
 
 
-def test_near_matches_are_exactly_the_pairs_within_two_edits(spark):
+@pytest.mark.parametrize("crowd", [0, 5, 1000])
+def test_near_matches_are_exactly_the_pairs_within_two_edits(spark, monkeypatch, crowd):
+    monkeypatch.setattr("deedflow.operators.near_matches.MAX_BUCKET_TEXTS", crowd)
     pick = random.Random(0)
     letters = "ABÉ\U0001f3e0"
 
