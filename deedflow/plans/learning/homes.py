@@ -6,13 +6,14 @@ They are fitted by aggregation alone, so they learn from all sales in a fixed nu
 import math
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from deedflow.functions.addresses import identifies_property
 from deedflow.operators.shrinkage import NestedMeans
 from deedflow.schemas import ADDRESS, PROPERTY_TYPES
 from deedflow.sources.inputs import control_table
+from deedflow.sources.scratch import store
 
 
 class PriceModel:
@@ -23,6 +24,8 @@ class PriceModel:
     """
 
     _KIND = ["property_type_description", "property_age_category", "tenure_description", "standard"]
+    # A premium's first guess counts for this many sales beside those of its kind or place.
+    _KIND_WEIGHT = 5.0
     _PLACES = {("district",): 3.0, ("town_city",): 10.0, ("postcode",): 4.0, ("home",): 1.0}
     # A price that is off by a digit should not drag its neighbours along.
     _MAX_LOG_PREMIUM = 1.2
@@ -31,29 +34,22 @@ class PriceModel:
 
     def __init__(self, sales: DataFrame):
         sales = _with_features(sales).withColumn("log_price", F.log("price"))
-        # The labels have a few values each, so this is a small table for every year.
-        cells = sales.groupBy("transaction_year", *self._KIND)
-        cells = cells.agg(F.count("*").alias("sales"), F.sum("log_price").alias("total")).toPandas()
-
-        years = cells.groupby("transaction_year")[["sales", "total"]].sum()
-        levels = years.total / years.sales
-        cells["excess"] = cells.total - cells.sales * cells.transaction_year.map(levels)
-        kinds = cells.groupby(self._KIND)[["sales", "excess"]].sum()
-
-        spark = sales.sparkSession
-        self._levels = control_table(spark, levels.items(), "transaction_year INT, level DOUBLE")
-        self._kinds = control_table(
-            spark,
-            [(*kind, premium) for kind, premium in (kinds.excess / (kinds.sales + 5)).items()],
-            sales.select(*self._KIND, F.lit(0.0).alias("kind_premium")).schema,
+        # The labels have a few values each, so there are few cells in a year.
+        cells = store(
+            sales.groupBy("transaction_year", *self._KIND).agg(
+                F.count("*").alias("sales"), F.sum("log_price").alias("total")
+            )
         )
-        self._outlook = F.lit(math.log(self._PRICE_WITHOUT_SALES))
-        if len(years):
-            weights = np.sqrt(years.sales)
-            growth = np.polyfit(years.index, levels, 1, w=weights)[0] if len(years) > 1 else 0.0
-            ahead = F.col("transaction_year") - int(years.index[-1])
-            rise = float(growth) * _clipped(ahead, self._MAX_YEARS_AHEAD)
-            self._outlook = float(levels.iloc[-1]) + rise
+        self._levels = cells.groupBy("transaction_year").agg(
+            (F.sum("total") / F.sum("sales")).alias("level"), F.sum("sales").alias("year_sales")
+        )
+        excess = F.sum(F.col("total") - F.col("sales") * F.col("level"))
+        self._kinds = (
+            cells.join(self._levels, "transaction_year")
+            .groupBy(*self._KIND)
+            .agg((excess / (F.sum("sales") + self._KIND_WEIGHT)).alias("kind_premium"))
+        )
+        self._outlook = self._extend(sorted(self._levels.collect()))
 
         premium = _clipped(F.col("log_price") - F.col("typical"), self._MAX_LOG_PREMIUM)
         premiums = self._with_typical(sales).withColumn("premium", premium)
@@ -61,16 +57,25 @@ class PriceModel:
 
     def predict(self, sales: DataFrame) -> DataFrame:
         """Add `predicted_price`. The sales' own prices are not looked at."""
-        guesses = self._with_typical(_with_features(sales)).withColumn("premium", F.lit(0.0))
+        placed = self._places.refine(_with_features(sales).withColumn("premium", F.lit(0.0)))
         price = F.exp(F.col("typical") + F.col("premium")).alias("predicted_price")
-        return self._places.refine(guesses).select(*sales.columns, price)
+        return self._with_typical(placed).select(*sales.columns, price)
+
+    def _extend(self, known: list[Row]) -> Column:
+        """The level of any year without sales, given the year, level and sales of the others."""
+        if not known:
+            return F.lit(math.log(self._PRICE_WITHOUT_SALES))
+        years, levels, sales = zip(*known)
+        growth = float(np.polyfit(years, levels, 1, w=np.sqrt(sales))[0]) if len(years) > 1 else 0.0
+        ahead = _clipped(F.col("transaction_year") - years[-1], self._MAX_YEARS_AHEAD)
+        return levels[-1] + growth * ahead
 
     def _with_typical(self, sales: DataFrame) -> DataFrame:
         """Add the `typical` log price of each sale's year and kind of home, wherever it stands."""
         typical = F.coalesce("level", self._outlook) + F.coalesce("kind_premium", F.lit(0.0))
         return (
-            sales.join(self._levels, "transaction_year", "left")
-            .join(self._kinds, self._KIND, "left")
+            sales.join(F.broadcast(self._levels), "transaction_year", "left")
+            .join(F.broadcast(self._kinds), self._KIND, "left")
             .withColumn("typical", typical)
         )
 

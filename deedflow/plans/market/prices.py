@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from deedflow.operators.joins import lookup
 from deedflow.operators.medians import exact_medians, histogram_medians
+from deedflow.operators.sequences import magnitude_block, with_running_totals
 from deedflow.schemas import ADDRESS, HOME_TYPES, MONEY
+from deedflow.sources.scratch import store
 
 _PLACE = ("county", "district", "town_city")
 _GEO_LEVELS = ("all", "county", "district", "town")
@@ -64,17 +66,25 @@ def district_growth(sales: DataFrame) -> DataFrame:
         sales.where(F.col("district").isNotNull()), ["district", "transaction_year"], "price"
     )
     year_before = Window.partitionBy("district").orderBy("transaction_year").rangeBetween(-1, -1)
-    years = medians.select(
-        "district",
-        "transaction_year",
-        F.col("count").alias("sale_count"),
-        F.col("median").alias("median_price"),
-        (F.col("median") / F.max("median").over(year_before)).alias("growth_factor"),
+    years = store(
+        medians.select(
+            "district",
+            "transaction_year",
+            F.col("count").alias("sale_count"),
+            F.col("median").alias("median_price"),
+            (F.col("median") / F.max("median").over(year_before)).alias("growth_factor"),
+        )
+    )
+    has_growth = F.col("growth_factor").isNotNull()
+    ranked = with_running_totals(
+        years,
+        ["transaction_year"],
+        "growth_factor",
+        F.coalesce(magnitude_block("growth_factor", width=0.001), F.lit(-1)),
+        {"no_faster": has_growth.cast("int")},
     )
-    # One row per district is left in each year.
-    fastest_first = Window.partitionBy("transaction_year").orderBy(F.desc("growth_factor"))
-    rank = F.when(F.col("growth_factor").isNotNull(), F.rank().over(fastest_first))
-    return years.withColumn("growth_rank", rank)
+    rank = F.when(has_growth, F.col("no_faster_total") - F.col("no_faster") + 1)
+    return ranked.select(*years.columns, rank.cast("int").alias("growth_rank"))
 
 
 def new_build_premium(sales: DataFrame) -> DataFrame:

@@ -4,8 +4,9 @@ The windows here run over the list of downloads, which has one row per file and
 """
 
 from datetime import datetime, timedelta
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deedflow.schemas import ANNUAL, DELIVERY_SCHEMA, MONTHLY
@@ -97,43 +98,52 @@ def land_deliveries(
     monthly ones that an earlier run has dealt with. The audit rows are stored last, so a run that
     stops halfway is simply repeated.
     """
-    notes = audit.current().notes
+    notes, stored = audit.current().notes, audit.read()
     settled = notes.get("settled_monthly_deliveries", [])
-    stored = audit.read()
     is_monthly = F.col("file_type") == MONTHLY
-
-    candidates = gate_annual(deliveries, stored).unionByName(
-        deliveries.where(is_monthly & ~F.col("delivery_id").isin(settled)), allowMissingColumns=True
+    unsettled = deliveries.where(is_monthly & ~F.col("delivery_id").isin(settled))
+    candidates = _pinned(
+        gate_annual(deliveries, stored).unionByName(unsettled, allowMissingColumns=True)
     )
-    candidates = _pinned(candidates)
 
     with Scratch(audit.spark) as scratch:
         downloads = _contents(candidates.where(is_monthly | F.col("landed")), lines, scratch)
         measured = _pinned(downloads.with_checksums(candidates))
-        annual = measured.where(~is_monthly).withColumn(
-            "file_checksum", F.when(F.col("landed"), F.col("file_checksum"))
-        )
-        monthly = gate_monthly(measured, notes.get("current_monthly_checksum"))
-        decisions = _pinned(with_audit_ids(annual.unionByName(monthly), stored))
-
+        decisions = _pinned(_decide(measured, stored, notes.get("current_monthly_checksum")))
         new_files = sorted(decisions.where("landed").collect(), key=lambda file: file.audit_id)
-        if not new_files:
-            return decisions
-        copies = {file.s3_path: file.delivery_id for file in new_files}
-        progress = {"first_own_id": notes.get("first_own_id", new_files[0].audit_id)}
-        current = next((file for file in reversed(new_files) if file.file_type == MONTHLY), None)
-        if current:
-            copies[CURRENT_PATH] = current.delivery_id
-            progress["current_monthly_checksum"] = current.file_checksum
-            progress["settled_monthly_deliveries"] = settled + _ids(candidates.where(is_monthly))
-        downloads.land(landing, copies)
-
-    if current:
-        write_file(landing / CURRENT_CHECKSUM_PATH, [current.file_checksum.encode()])
-    audit.append(landed_rows(decisions.where("landed"), now).coalesce(1), **progress)
+        progress = _write_files(downloads, landing, new_files) if new_files else {}
+
+    # A skipped download must not be judged again once the current version has moved on.
+    if judged := _ids(candidates.where(is_monthly)):
+        progress["settled_monthly_deliveries"] = settled + judged
+    if new_files:
+        progress["first_own_id"] = notes.get("first_own_id", new_files[0].audit_id)
+        audit.append(landed_rows(decisions.where("landed"), now).coalesce(1), **progress)
+    elif progress:
+        audit.annotate(**progress)
     return decisions
 
 
+def _decide(measured: DataFrame, audit: DataFrame, current_checksum: str | None) -> DataFrame:
+    """Complete the gating now that checksums are known. Skipped annual files were never read."""
+    annual = measured.where(F.col("file_type") == ANNUAL).withColumn(
+        "file_checksum", F.when(F.col("landed"), F.col("file_checksum"))
+    )
+    return with_audit_ids(annual.unionByName(gate_monthly(measured, current_checksum)), audit)
+
+
+def _write_files(downloads: Downloads, landing: LandingFolder, files: list[Row]) -> dict[str, Any]:
+    """Land the files, and the last monthly one as the current copy too. Returns notes on that."""
+    copies = {file.s3_path: file.delivery_id for file in files}
+    current = next((file for file in reversed(files) if file.file_type == MONTHLY), None)
+    if current is None:
+        downloads.land(landing, copies)
+        return {}
+    downloads.land(landing, copies | {CURRENT_PATH: current.delivery_id})
+    write_file(landing / CURRENT_CHECKSUM_PATH, [current.file_checksum.encode()])
+    return {"current_monthly_checksum": current.file_checksum}
+
+
 def _contents(deliveries: DataFrame, lines: DataFrame | None, scratch: Scratch) -> Downloads:
     if lines is None:
         locations = deliveries.select("delivery_id", "location").collect()

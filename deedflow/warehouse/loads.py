@@ -100,9 +100,11 @@ class Load:
         return self.resume()
 
     def land(self, deliveries: DataFrame, lines: DataFrame | None = None) -> None:
+        """Land and register the deliveries that are new."""
         land_deliveries(self.warehouse.audit, self.landing, deliveries, lines, self.now)
 
     def merge(self) -> None:
+        """Merge the LANDED files whose outcome the raw table does not hold yet."""
         landed, known = self._files(LANDED), self._outcomes()
         waiting = [file for file in landed if file.audit_id not in known]
         if not waiting:
@@ -117,7 +119,7 @@ class Load:
             raise
 
     def audit_merge(self) -> dict[str, str]:
-        """Returns the reason for each file that failed."""
+        """Move merged files on to STAGED or FAILED, and return the reason for each failure."""
         known = self._outcomes()
         merged = [file for file in self._files(LANDED) if file.audit_id in known]
         record_statuses(self.warehouse.audit, [known[file.audit_id] for file in merged], self.now)
@@ -125,7 +127,7 @@ class Load:
         return {path: reason for path, reason in reasons.items() if reason}
 
     def publish(self) -> list[str]:
-        """Returns the paths of the files that became LOADED."""
+        """Rebuild the marts if they are behind, and return the paths that became LOADED."""
         staged = self._files(STAGED)
         if staged or not marts_are_current(self.warehouse):
             rebuild_marts(self.warehouse, self.now, [file.audit_id for file in staged])

@@ -105,4 +105,6 @@ def _new_files(table: VersionedTable, rows: DataFrame) -> tuple[list[str], list[
     """The names of the files that the table has seen, and of the other files among the rows."""
     seen = table.current().notes.get("seen_files", [])
     names = {name for (name,) in rows.select(SOURCE_FILE).distinct().collect()}
+    for name in sorted(names.intersection(seen)):
+        log.warning("Skipped %s: the table has seen it before", name)
     return seen, sorted(names - set(seen))

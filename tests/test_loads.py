@@ -88,6 +88,15 @@ def test_annual_then_monthly_load_and_a_second_run_that_does_nothing(spark, star
     assert files_under(tmp_path) == stored
 
 
+def test_a_skipped_download_stays_skipped_after_the_content_has_moved_on(spark, start):
+    deliveries, lines = downloads(spark, *[(None, [sale(key)]) for key in "xxy"])
+    load = start()
+    for number in (1, 2, 3):
+        load.land(deliveries.where(F.col("delivery_id") == number), lines)
+    load.land(deliveries, lines)
+    assert statuses(load) == ["LANDED", "LANDED"]
+
+
 @pytest.mark.parametrize(
     "owner, step",
     [

@@ -4,11 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from deedflow.operators.joins import lookup
+from deedflow.operators.medians import exact_medians
 from deedflow.operators.merge import ChangeBacklog
+from deedflow.plans import AS_OF
 from deedflow.plans.audit.queries import current_file_versions
 from deedflow.plans.directory import all_queries
-from deedflow.plans.market.queries import district_price_growth, top_sales_per_town
+from deedflow.plans.market.queries import top_sales_per_town
 from deedflow.plans.star.queries import fact_property_transactions, int_property_transactions
+from deedflow.plans.workspace import read_sales
 from deedflow.warehouse.models import sale_facts
 from tests.compare import assert_matches_sql
 
@@ -95,7 +98,8 @@ def test_facts_are_built_without_a_shuffle_and_pruned_by_year(spark, small_data)
 
 
 def test_medians_scan_the_sales_once_and_only_the_columns_in_use(spark, small_data):
-    plan = final_plan(district_price_growth(spark, small_data))
+    sales = read_sales(spark, small_data, AS_OF)
+    plan = final_plan(exact_medians(sales, ["district", "transaction_year"], "price"))
     assert plan.count("FileScan") == 1
     assert "ReadSchema: struct<price:string,date_of_transfer:string,district:string>" in plan
 
