@@ -6,14 +6,17 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from deedflow.functions.dates import in_utc, utc_now
 from deedflow.plans.directory import all_queries
-from deedflow.schemas import ANNUAL, MONTHLY
+from deedflow.schemas import ANNUAL, AUDIT_UPDATE_SCHEMA, MONTHLY, RAW_SCHEMA
 from deedflow.session import build_session
 from deedflow.sources.inputs import read_input
 from deedflow.sources.landing import LandingFolder
+from deedflow.streaming import loads
+from deedflow.streaming.sinks import drain
 from deedflow.warehouse.arrivals import delivery_of_file
 from deedflow.warehouse.catalog import AUDIT_TABLE, RAW_TABLE, Warehouse
 from deedflow.warehouse.data_tests import run_data_tests
@@ -67,6 +70,25 @@ def resume(spark: SparkSession, options: Namespace) -> int:
     return _report(_load(spark, options).retry(options.retry))
 
 
+def follow(spark: SparkSession, options: Namespace) -> None:
+    """Stream the files that are new in a folder into the raw or the audit table, then stop."""
+    warehouse, now = _warehouse(spark, options), options.now
+
+    def staged(schema: StructType) -> DataFrame:
+        return spark.readStream.schema(schema).parquet(options.folder, recursiveFileLookup=True)
+
+    match options.feed:
+        case "archive":
+            job = loads.merge_archive(LandingFolder(spark, options.folder), warehouse.raw, now)
+        case "changes":
+            job = loads.merge_change_files(staged(RAW_SCHEMA), warehouse.raw, now)
+        case "annual":
+            job = loads.merge_annual_files(staged(RAW_SCHEMA), warehouse.raw, now)
+        case "audit":
+            job = loads.track_audit(staged(AUDIT_UPDATE_SCHEMA), warehouse.audit)
+    drain(spark, warehouse.root / f"checkpoints/{options.feed}", job)
+
+
 def build_marts(spark: SparkSession, options: Namespace) -> None:
     """Rebuild the marts from the raw table."""
     rebuild_marts(_warehouse(spark, options), options.now, options.audit_id)
@@ -150,6 +172,10 @@ def _parser() -> argparse.ArgumentParser:
     command(truncate, stored)
     command(unused_folders, stored)
 
+    stream = command(follow, stored)
+    stream.add_argument("feed", choices=("archive", "changes", "annual", "audit"))
+    stream.add_argument("folder", help="landing folder for `archive`, else a Parquet folder")
+
     report = command(query)
     report.add_argument("name", choices=sorted(all_queries()), metavar="NAME")
     report.add_argument("data")

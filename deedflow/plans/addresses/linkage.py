@@ -5,7 +5,8 @@ by expectation-maximisation how often each outcome occurs among true matches. Ne
 nearly every field, so, following Winkler (1993), each kind of near miss is a class of its own.
 
 Candidates grow linearly with the spellings: several rules each sort them into blocks, and every
-spelling is compared with the commonest spelling of each of its blocks.
+spelling is compared with the commonest spelling of each of its blocks. No block is cut off for its
+size, and two variants of one address are joined through the spelling that both are linked to.
 """
 
 import numpy as np
@@ -13,9 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedflow.functions.addresses import fold
+from deedflow.operators.components import with_components
 from deedflow.operators.joins import lookup
 from deedflow.operators.near_matches import MAX_EDITS
-from deedflow.plans.addresses.spellings import SPELLING, suggest_streets
+from deedflow.plans.addresses.spellings import SPELLING, suggest_spellings
 from deedflow.sources.inputs import control_table
 from deedflow.sources.scratch import store
 
@@ -75,6 +77,18 @@ def link_spellings(staging: DataFrame, threshold: float = 0.9) -> DataFrame:
     )
 
 
+def group_linked_spellings(staging: DataFrame, links: DataFrame) -> DataFrame:
+    """Every spelling with its `row_count` and a `property_id` that chains of links share."""
+
+    def label(prefix: str) -> Column:
+        return F.md5(F.to_json(F.array(*[prefix + name for name in SPELLING])))
+
+    spellings = staging.groupBy(*SPELLING).agg(F.count("*").alias("row_count"))
+    edges = links.where("linked").select(label("").alias("one"), label("other_").alias("other"))
+    labelled = spellings.withColumn("label", label(""))
+    return with_components(labelled, "label", edges, "property_id").drop("label")
+
+
 def _folded_spellings(staging: DataFrame) -> DataFrame:
     """Each distinct `spelling` with an `id`, its `count`, and a column per folded field."""
     counted = staging.groupBy(*SPELLING).count()
@@ -89,19 +103,29 @@ def _folded_spellings(staging: DataFrame) -> DataFrame:
 
 
 def _with_blocking_keys(spellings: DataFrame) -> DataFrame:
-    keys = ["town_city", "street"]
-    streets = (
-        spellings.where("street != '' AND town_city != ''")
-        .groupBy(*keys)
-        .agg(F.sum("count").alias("street_rows"))
+    """Add keys that typing errors leave alone: numbers, and the usual forms of names."""
+    house_number, flat_number = _number(F.col("paon")), _number(F.col("saon"))
+    streets = spellings.select("town_city", "street", "count")
+    named_houses = spellings.where(house_number == "").select(
+        F.explode(F.array("postcode", "street")), "paon", "count"
+    )
+    names = (
+        streets.union(named_houses)
+        .toDF("place", "name", "count")
+        .where("place != '' AND name != ''")
+        .groupBy("place", "name")
+        .agg(F.sum("count").alias("rows"))
     )
-    suggestions = suggest_streets(streets, "town_city").select(*keys, "suggested_street")
-    return lookup(spellings, store(suggestions), keys).withColumns(
+    usual = store(suggest_spellings(names).select("place", "name", "suggestion"))
+    for place, name in (("town_city", "street"), ("postcode", "paon"), ("street", "paon")):
+        spellings = lookup(spellings, usual.toDF(place, name, f"usual_in_{place}"), [place, name])
+    house_name = F.coalesce("usual_in_postcode", "usual_in_street", "paon")
+    return spellings.withColumns(
         {
-            "usual_street": F.coalesce("suggested_street", "street"),
-            "house_number": _number(F.col("paon")),
-            "house": F.coalesce(F.nullif(_number(F.col("paon")), F.lit("")), "paon"),
-            "flat": F.coalesce(F.nullif(_number(F.col("saon")), F.lit("")), "saon"),
+            "usual_street": F.coalesce("usual_in_town_city", "street"),
+            "house_number": house_number,
+            "house": F.coalesce(F.nullif(house_number, F.lit("")), house_name),
+            "flat": F.coalesce(F.nullif(flat_number, F.lit("")), "saon"),
         }
     )
 

@@ -66,6 +66,12 @@ def probabilistic_address_linkage(spark: SparkSession, data_dir: str) -> DataFra
     return linkage.link_spellings(_staging(spark, data_dir))
 
 
+def linked_properties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling of an address, with the property that the learnt links assign it to."""
+    staging = _staging(spark, data_dir)
+    return linkage.group_linked_spellings(staging, linkage.link_spellings(staging))
+
+
 def _staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean(read_input(spark, data_dir, "price_paid_raw"))
 

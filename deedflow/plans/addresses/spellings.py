@@ -15,44 +15,38 @@ SPELLING = (*ADDRESS, "street", "town_city")
 
 def street_variants(staging: DataFrame) -> DataFrame:
     """For streets that look misspelt, a commoner spelling of their postcode within two edits."""
-    streets = (
-        staging.where(has_postcode() & F.col("street").isNotNull())
-        .groupBy("postcode", ascii_upper("street").alias("street"))
-        .agg(F.count("*").alias("street_rows"))
+    located = staging.where(has_postcode() & F.col("street").isNotNull())
+    streets = located.groupBy("postcode", ascii_upper("street")).count()
+    return suggest_spellings(streets.toDF("place", "name", "rows")).toDF(
+        "postcode", "street", "suggested_street", "edits", "street_rows", "suggested_rows"
     )
-    return suggest_streets(streets, "postcode")
 
 
-def suggest_streets(streets: DataFrame, place: str) -> DataFrame:
-    """Given `street_rows` per `place` and `street`, the best commoner near-spelling of each street.
+def suggest_spellings(names: DataFrame) -> DataFrame:
+    """Given the `rows` of each `place` and `name`, the best commoner near-spelling of each name.
 
     The best has the most rows, then the fewest edits. A place's commonest spelling needs no
     suggestion and its rarest can be none, which leaves most places with nothing to compare.
     """
     extremes = (
-        streets.groupBy(place)
-        .agg(F.min("street_rows").alias("fewest"), F.max("street_rows").alias("most"))
+        names.groupBy("place")
+        .agg(F.min("rows").alias("fewest"), F.max("rows").alias("most"))
         .where("fewest < most")
     )
-    mixed = store(lookup(streets, extremes, [place], "inner"))
-    doubtful = mixed.where("street_rows < most").select(place, "street", "street_rows")
-    trusted = mixed.where("street_rows > fewest").selectExpr(
-        place, "street AS suggested_street", "street_rows AS suggested_rows"
+    mixed = store(lookup(names, extremes, ["place"], "inner"))
+    doubtful = mixed.where("rows < most").select("place", "name", "rows")
+    trusted = mixed.where("rows > fewest").selectExpr(
+        "place", "name AS suggestion", "rows AS suggested_rows"
     )
-    rank = F.struct((-F.col("suggested_rows")).alias("rarity"), "edits", "suggested_street")
+    rank = F.struct((-F.col("suggested_rows")).alias("rarity"), "edits", "suggestion")
     return (
-        near_matches(doubtful, trusted, [place], "street", "suggested_street")
-        .where("suggested_rows > street_rows")
-        .groupBy(place, "street", "street_rows")
+        near_matches(doubtful, trusted, ["place"], "name", "suggestion")
+        .where("suggested_rows > rows")
+        .groupBy("place", "name", "rows")
         .agg(F.min(rank).alias("best"))
-        .selectExpr(
-            place,
-            "street",
-            "best.suggested_street",
-            "best.edits",
-            "street_rows",
-            "-best.rarity AS suggested_rows",
-        )
+        .select("place", "name", "best.suggestion", "best.edits", "rows", "best.rarity")
+        .withColumn("suggested_rows", -F.col("rarity"))
+        .drop("rarity")
     )
 
 

@@ -6,7 +6,7 @@ from string import ascii_uppercase
 
 import pytest
 
-from deedflow.plans.addresses.linkage import link_spellings
+from deedflow.plans.addresses.linkage import group_linked_spellings, link_spellings
 from deedflow.plans.addresses.queries import address_clusters, probabilistic_address_linkage
 from deedflow.plans.addresses.spellings import SPELLING
 from deedflow.sources.inputs import control_table
@@ -60,14 +60,16 @@ def made_up_homes(pick):
         lambda home: {"postcode": pick.choice([None, home["postcode"][:-1] + "9"])},
         lambda home: {"town_city": pick.choice([None, mistyped(home["town_city"])])},
         lambda home: {"saon": home["saon"] and home["saon"].replace("FLAT", "APARTMENT")},
+        lambda home: {} if home["paon"].isdigit() else {"paon": mistyped(home["paon"])},
     ]
     streets, rows, owners = [f"{word(8)} ROAD" for _ in range(25)], [], defaultdict(set)
     for town in [word(9) for _ in range(6)]:
         for street in pick.sample(streets, 8):
             postcode = f"{word(3)} 1{word(2)}"
             for number in range(1, 13):
+                paon = str(number) if number % 3 else f"{word(7)} HOUSE"
                 for saon in [f"FLAT {flat}" for flat in range(1, 4)] if number % 4 == 0 else [None]:
-                    home = dict(zip(SPELLING, (postcode, str(number), saon, street, town)))
+                    home = dict(zip(SPELLING, (postcode, paon, saon, street, town)))
                     variant = dict(home)
                     for fault in pick.sample(faults, pick.choice([0, 1, 2, 2])):
                         variant |= fault(home)
@@ -80,7 +82,8 @@ def made_up_homes(pick):
 def test_linkage_finds_true_variants_that_fixed_rules_miss(spark):
     rows, owners = made_up_homes(random.Random(0))
     table = control_table(spark, rows, ", ".join(f"{name} STRING" for name in SPELLING))
-    links = link_spellings(table).where("linked").collect()
+    scored = link_spellings(table)
+    links = scored.where("linked").collect()
 
     right = [link for link in links if owners[link[:5]] & owners[link[5:10]]]
     variants = {spelling for spelling, homes in owners.items() if spelling not in homes}
@@ -94,6 +97,12 @@ def test_linkage_finds_true_variants_that_fixed_rules_miss(spark):
     assert len(found) >= 0.9 * len(variants)
     assert len(found & beyond_rules) >= 0.75 * len(beyond_rules) > 50
 
+    roots = components(map(str, owners), [(str(link[:5]), str(link[5:10])) for link in links])
+    grouped = group_linked_spellings(table, scored).collect()
+    assert_same_rows([row[:6] for row in grouped], [(*s, rows.count(s)) for s in owners])
+    labels = {(roots[str(row[:5])], row.property_id) for row in grouped}
+    assert len(labels) == len(set(roots.values())) == len({label for _, label in labels})
+
 
 def test_linkage_scores_awkward_spellings_and_marks_the_fixed_rule(spark, awkward_data):
     pairs = probabilistic_address_linkage(spark, awkward_data).collect()

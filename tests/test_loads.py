@@ -249,3 +249,14 @@ def test_command_line_loads_files_and_gates_on_the_current_version(spark, tmp_pa
     assert_same_rows(loaded_at, [(datetime(2026, 6, 1, 10),)])
     assert main(["test", *where]) == 0
     assert main(["test", *where, "--as-of", "2020-01-01"]) == 1
+
+
+def test_command_line_follows_a_folder_of_staged_changes(spark, tmp_path):
+    prefix, inbox = f"test_{uuid4().hex}_", tmp_path / "inbox"
+    follow = ["follow", "changes", str(inbox), "--warehouse", str(tmp_path), "--prefix", prefix]
+    for name, status in (("a", "A"), ("b", "C")):
+        rows = [sale(key, record_status=status, _source_file=name) for key in ("1", None)]
+        raw_rows(spark, *rows).write.parquet(str(inbox / name))
+        assert main(follow) == main(follow) == 0
+    raw = spark.table(f"{prefix}raw.price_paid_raw")
+    assert_same_rows(raw.select("transaction_id", "_source_file"), [("1", "b"), (None, "a")])
