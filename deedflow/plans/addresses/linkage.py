@@ -48,9 +48,18 @@ _BLOCKING_RULES = (
     (("postcode", "house"), ("flat",)),
     (("postcode", "house"), ()),
     (("postcode",), ("house_number", "flat")),
-    (("usual_street", "town_city", "house"), ("flat",)),
+    (("usual_street", "usual_town", "house"), ("flat",)),
+    (("usual_postcode", "street", "house"), ("flat",)),
     (("street", "house"), ("flat",)),
 )
+# Keys that hold a field's commonest near-spelling among the addresses that share a second field.
+_USUAL_FORMS = {
+    "usual_street": ("street", "town_city"),
+    "usual_town": ("town_city", "street"),
+    "usual_postcode": ("postcode", "street"),
+    "house_in_postcode": ("house_name", "postcode"),
+    "house_in_street": ("house_name", "street"),
+}
 
 
 def link_spellings(staging: DataFrame, threshold: float = 0.9) -> DataFrame:
@@ -105,24 +114,28 @@ def _folded_spellings(staging: DataFrame) -> DataFrame:
 def _with_blocking_keys(spellings: DataFrame) -> DataFrame:
     """Add keys that typing errors leave alone: numbers, and the usual forms of names."""
     house_number, flat_number = _number(F.col("paon")), _number(F.col("saon"))
-    streets = spellings.select("town_city", "street", "count")
-    named_houses = spellings.where(house_number == "").select(
-        F.explode(F.array("postcode", "street")), "paon", "count"
+    spellings = spellings.withColumn("house_name", F.when(house_number == "", F.col("paon")))
+    entries = ", ".join(
+        f"(('{usual}' AS usual, {place} AS value) AS place, {name} AS name)"
+        for usual, (name, place) in _USUAL_FORMS.items()
     )
     names = (
-        streets.union(named_houses)
-        .toDF("place", "name", "count")
-        .where("place != '' AND name != ''")
+        spellings.selectExpr("count", f"inline(array({entries}))")
+        .where("place.value != '' AND name != ''")
         .groupBy("place", "name")
         .agg(F.sum("count").alias("rows"))
     )
-    usual = store(suggest_spellings(names).select("place", "name", "suggestion"))
-    for place, name in (("town_city", "street"), ("postcode", "paon"), ("street", "paon")):
-        spellings = lookup(spellings, usual.toDF(place, name, f"usual_in_{place}"), [place, name])
-    house_name = F.coalesce("usual_in_postcode", "usual_in_street", "paon")
+    suggestions = store(suggest_spellings(names))
+    for usual, (name, place) in _USUAL_FORMS.items():
+        forms = suggestions.where(F.col("place.usual") == usual)
+        forms = forms.select("place.value", "name", "suggestion").toDF(place, name, usual)
+        spellings = lookup(spellings, forms, [place, name])
+    house_name = F.coalesce("house_in_postcode", "house_in_street", "paon")
     return spellings.withColumns(
         {
-            "usual_street": F.coalesce("usual_in_town_city", "street"),
+            "usual_street": F.coalesce("usual_street", "street"),
+            "usual_town": F.coalesce("usual_town", "town_city"),
+            "usual_postcode": F.coalesce("usual_postcode", "postcode"),
             "house_number": house_number,
             "house": F.coalesce(F.nullif(house_number, F.lit("")), house_name),
             "flat": F.coalesce(F.nullif(flat_number, F.lit("")), "saon"),
