@@ -5,18 +5,24 @@ from pyspark.sql import functions as F
 
 from deedflow.operators.joins import salted_lookup
 from deedflow.operators.merge import ADD, CHANGE, DELETE, ChangeBacklog
+from deedflow.operators.sequences import with_range_blocks, with_running_totals
 from deedflow.schemas import SALE_FIELDS, SALE_ID, SOURCE_FILE
 from deedflow.warehouse.raw import change_backlog
 
 
 def status_counts(changes: DataFrame) -> DataFrame:
-    """The rows of each file per uncleaned status, which is what the merge goes by."""
-    in_order = Window.partitionBy(SOURCE_FILE).orderBy(F.asc_nulls_last("record_status"))
-    return (
-        changes.groupBy(SOURCE_FILE, "record_status")
-        .agg(F.count("*").alias("record_count"))
-        .withColumn("sort_position", F.row_number().over(in_order))
+    """The rows of each file per uncleaned status, which is what the merge goes by.
+
+    A file with shifted fields can have as many statuses as rows, so they are numbered in blocks.
+    """
+    status = F.col("record_status")
+    counts = changes.groupBy(SOURCE_FILE, status).agg(F.count("*").alias("record_count"))
+    nulls_last = counts.withColumn("order", F.struct(status.isNull().alias("missing"), status))
+    blocked = with_range_blocks(nulls_last, [SOURCE_FILE, "order"], "block")
+    numbered = with_running_totals(
+        blocked, [SOURCE_FILE], "order", F.col("block"), {"sort_position": F.lit(1)}
     )
+    return numbered.select(*counts.columns, F.col("sort_position").cast("int"))
 
 
 def action_counts() -> list[Column]:

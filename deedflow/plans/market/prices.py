@@ -134,21 +134,16 @@ def daily_series(facts: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def _property_counts(sales: DataFrame) -> DataFrame:
-    """The distinct addresses at every level, without shuffling them once per level.
+    """The distinct addresses at every level.
 
-    With the towns of an address in order, it is new to a level wherever it shares too few leading
-    place names with the town before.
+    Every step aggregates before its shuffle, so a catch-all address that occurs under very many
+    place names is never gathered in one task.
     """
-    towns_in_order = Window.partitionBy(*ADDRESS).orderBy(*_PLACE)
-    new_from = F.when(F.row_number().over(towns_in_order) == 1, 0)
-    for depth, name in enumerate(_PLACE, start=1):
-        new_from = new_from.when(~F.col(name).eqNullSafe(F.lag(name).over(towns_in_order)), depth)
-    addresses = sales.select(*_PLACE, *ADDRESS).distinct().withColumn("new_from", new_from)
     return (
-        _at_all_levels(addresses.groupBy(*_PLACE, "new_from").count())
-        .where("depth >= new_from")
+        _at_all_levels(sales.select(*_PLACE, *ADDRESS).distinct())
+        .distinct()
         .groupBy("geo_level", *_PLACE)
-        .agg(F.sum("count").alias("property_count"))
+        .agg(F.count("*").alias("property_count"))
     )
 
 

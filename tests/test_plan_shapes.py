@@ -8,7 +8,9 @@ from deedflow.operators.medians import exact_medians
 from deedflow.operators.merge import ChangeBacklog
 from deedflow.plans import AS_OF
 from deedflow.plans.audit.queries import current_file_versions
+from deedflow.plans.changes.outcomes import status_counts
 from deedflow.plans.directory import all_queries
+from deedflow.plans.market.prices import geography_rollup
 from deedflow.plans.market.queries import top_sales_per_town
 from deedflow.plans.star.queries import fact_property_transactions, int_property_transactions
 from deedflow.plans.workspace import read_sales
@@ -108,3 +110,27 @@ def test_medians_scan_the_sales_once_and_only_the_columns_in_use(spark, small_da
 def test_top_rows_of_a_group_are_chosen_before_the_shuffle(spark, small_data, query):
     steps = final_plan(query(spark, small_data)).splitlines()
     assert any("WindowGroupLimit" in step and step.endswith("Partial") for step in steps)
+
+
+def test_statuses_of_one_file_are_numbered_across_blocks(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    changes = spark.range(3001).selectExpr(
+        "'shifted.csv' AS _source_file",
+        "if(id < 3000, lpad(string(id), 4, '0'), NULL) AS record_status",
+    )
+    positions = {row.record_status: row.sort_position for row in status_counts(changes).collect()}
+    assert positions == {f"{number:04}": number + 1 for number in range(3000)} | {None: 3001}
+
+
+def test_an_address_in_every_town_counts_once_per_place_without_a_window(spark):
+    sales = spark.range(600).selectExpr(
+        "string(id % 3) AS county",
+        "string(id % 30) AS district",
+        "string(id % 300) AS town_city",
+        *[f"string(NULL) AS {name}" for name in ("postcode", "paon", "saon")],
+        "CAST(id + 1 AS DECIMAL(38, 0)) AS price",
+    )
+    rollup = geography_rollup(sales)
+    assert [row.property_count for row in rollup.collect()] == [1] * (1 + 3 + 30 + 300)
+    windows = [step for step in final_plan(rollup).splitlines() if "Window" in step]
+    assert not any("postcode" in step for step in windows)
