@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from deedflow.functions.dates import in_utc, utc_now
+from deedflow.operators.checks import Check, ChecksFailed
 from deedflow.plans.directory import all_queries
 from deedflow.schemas import ANNUAL, AUDIT_UPDATE_SCHEMA, MONTHLY, RAW_SCHEMA
 from deedflow.session import build_session
@@ -19,7 +20,7 @@ from deedflow.streaming import loads
 from deedflow.streaming.sinks import drain
 from deedflow.warehouse.arrivals import delivery_of_file
 from deedflow.warehouse.catalog import AUDIT_TABLE, RAW_TABLE, Warehouse
-from deedflow.warehouse.data_tests import run_data_tests
+from deedflow.warehouse.data_tests import declared_tests, run_data_tests
 from deedflow.warehouse.loads import Load, LoadReport
 from deedflow.warehouse.marts import rebuild_marts
 
@@ -30,7 +31,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     spark = SparkSession.getActiveSession() or build_session()
-    return options.command(spark, options) or 0
+    try:
+        return options.command(spark, options) or 0
+    except ChecksFailed as failed:
+        print(f"FAILED data tests, so the marts were not published: {failed}")
+        return 1
 
 
 def setup(spark: SparkSession, options: Namespace) -> None:
@@ -91,7 +96,8 @@ def follow(spark: SparkSession, options: Namespace) -> None:
 
 def build_marts(spark: SparkSession, options: Namespace) -> None:
     """Rebuild the marts from the raw table."""
-    rebuild_marts(_warehouse(spark, options), options.now, options.audit_id)
+    warehouse = _warehouse(spark, options)
+    rebuild_marts(warehouse, options.now, options.audit_id, _required_tests(options))
 
 
 def test(spark: SparkSession, options: Namespace) -> int:
@@ -140,7 +146,11 @@ def _parser() -> argparse.ArgumentParser:
     stored.add_argument("--warehouse", required=True, help="root folder of the tables")
     stored.add_argument("--prefix", default="", help="start of the layers' database names")
     stored.add_argument("--now", type=_moment, default=utc_now(), help="time of the run, in UTC")
-    loading = argparse.ArgumentParser(add_help=False, parents=[stored])
+    publishing = argparse.ArgumentParser(add_help=False, parents=[stored])
+    publishing.add_argument(
+        "--require-tests", action="store_true", help="publish only marts that pass the data tests"
+    )
+    loading = argparse.ArgumentParser(add_help=False, parents=[publishing])
     loading.add_argument("--landing", required=True, help="folder that keeps the landed files")
     loading.add_argument("--crlf", action="store_true", help="the files have Windows line ends")
 
@@ -165,7 +175,7 @@ def _parser() -> argparse.ArgumentParser:
 
     ids = {"type": int, "nargs": "+", "default": [], "metavar": "AUDIT_ID"}
     command(resume, loading).add_argument("--retry", **ids)
-    command(build_marts, stored).add_argument("--audit-id", help="files to mark LOADED", **ids)
+    command(build_marts, publishing).add_argument("--audit-id", help="files to mark LOADED", **ids)
     command(test, stored).add_argument("--as-of", type=date.fromisoformat)
     command(back_up, stored).add_argument("label")
     command(restore, stored).add_argument("label")
@@ -193,7 +203,11 @@ def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
 
 def _load(spark: SparkSession, options: Namespace) -> Load:
     landing = LandingFolder(spark, options.landing, "\r\n" if options.crlf else "\n")
-    return Load(_warehouse(spark, options), landing, options.now)
+    return Load(_warehouse(spark, options), landing, options.now, _required_tests(options))
+
+
+def _required_tests(options: Namespace) -> list[Check]:
+    return declared_tests(options.now.date()) if options.require_tests else []
 
 
 def _report(report: LoadReport) -> int:

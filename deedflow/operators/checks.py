@@ -109,6 +109,10 @@ class Relationship(Check):
         return used.join(known, "value", "left_anti")
 
 
+class ChecksFailed(Exception):
+    """Data tests that were required to pass did not."""
+
+
 @dataclass(frozen=True)
 class CheckReport:
     """One row per test with its `failures`, and the tests that did not pass."""
@@ -120,6 +124,12 @@ class CheckReport:
     def passed(self) -> bool:
         return not self.failed
 
+    def require_passed(self) -> None:
+        """Raise `ChecksFailed`, naming every failed test, unless all passed."""
+        if self.failed:
+            names = (f"{check.name}({check.model}.{check.column})" for check in self.failed)
+            raise ChecksFailed(", ".join(names))
+
 
 def offending_values(models: Models, checks: Sequence[Check]) -> DataFrame:
     """One row per `model`, `test`, `column_name` and failing `value`, as text, with `row_count`.

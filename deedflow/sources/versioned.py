@@ -82,6 +82,10 @@ class VersionedTable:
         rows.select(*self.schema.names).write.parquet(folder, partitionBy=self.partition_by)
         return folder
 
+    def read_staged(self, folder: str) -> DataFrame:
+        """The rows of a staged folder, for inspecting them before they are published."""
+        return self._read([folder])
+
     def publish(self, folder: str, **notes: Any) -> None:
         """Make staged or already existing Parquet data the table's contents, without copying it."""
         last = self.current()

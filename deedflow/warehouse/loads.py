@@ -11,13 +11,14 @@ resume it. Because rows and outcomes are stored together, no file is ever merged
 """
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from deedflow.operators.checks import Check
 from deedflow.operators.merge import ADD, ChangeBacklog, unseen_rows
 from deedflow.schemas import (
     ANNUAL,
@@ -56,12 +57,22 @@ class Load:
     A delivery's content is its rows in `lines` or, without that table, the file at its `location`.
     A malformed or conflicting file fails on its own and is reported; later files still load. Any
     other error marks the files in hand FAILED and is raised.
+
+    New marts that fail one of the `required_tests` are such an error. They are not published, but
+    the merged rows stay in the raw table, where a later change file can correct them.
     """
 
-    def __init__(self, warehouse: Warehouse, landing: LandingFolder, now: datetime):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        landing: LandingFolder,
+        now: datetime,
+        required_tests: Sequence[Check] = (),
+    ):
         self.warehouse = warehouse
         self.landing = landing
         self.now = now
+        self.required_tests = required_tests
 
     def refresh_annual(
         self, deliveries: DataFrame, lines: DataFrame | None = None, year: int | None = None
@@ -130,7 +141,8 @@ class Load:
         """Rebuild the marts if they are behind, and return the paths that became LOADED."""
         staged = self._files(STAGED)
         if staged or not marts_are_current(self.warehouse):
-            rebuild_marts(self.warehouse, self.now, [file.audit_id for file in staged])
+            audit_ids = [file.audit_id for file in staged]
+            rebuild_marts(self.warehouse, self.now, audit_ids, self.required_tests)
         return [file.s3_path for file in staged]
 
     def registered_files(self) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedflow.functions.addresses import property_key
+from deedflow.operators.checks import Check, run_checks
 from deedflow.operators.joins import lookup, salted_lookup
 from deedflow.operators.merge import ChangeBacklog, replace_keys
 from deedflow.schemas import ADDRESS, LOADED
@@ -20,18 +21,28 @@ from deedflow.warehouse.catalog import Warehouse
 from deedflow.warehouse.raw import MergeOutcome, apply_change_files
 
 
-def rebuild_marts(warehouse: Warehouse, now: datetime, audit_ids: Sequence[int] = ()) -> None:
+def rebuild_marts(
+    warehouse: Warehouse,
+    now: datetime,
+    audit_ids: Sequence[int] = (),
+    required_tests: Sequence[Check] = (),
+) -> None:
     """Replace the three marts from the raw table, and mark the given files LOADED.
 
-    The marts are written side by side and published only when all three are complete. On an error
-    the files are marked FAILED, the old marts stay in force, and the error is raised.
+    The marts are written side by side and published only when all three are complete and pass the
+    `required_tests`. On an error the files are marked FAILED, the old marts stay in force, and the
+    error is raised.
     """
     try:
         raw_folders = warehouse.raw.current().folders
         rows = models.star_models(warehouse.raw.read())
         writes = [partial(table.stage, rows[name]) for name, table in warehouse.marts.items()]
-        for table, folder in zip(warehouse.marts.values(), run_together(warehouse.spark, *writes)):
-            table.publish(folder, built_from=raw_folders)
+        folders = dict(zip(warehouse.marts, run_together(warehouse.spark, *writes)))
+        if required_tests:
+            staged = {name: warehouse.marts[name].read_staged(folders[name]) for name in folders}
+            run_checks(rows | staged, required_tests).require_passed()
+        for name, table in warehouse.marts.items():
+            table.publish(folders[name], built_from=raw_folders)
     except Exception as error:
         record_failure(warehouse.audit, audit_ids, error, now)
         raise

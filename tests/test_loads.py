@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from deedflow.cli import main
+from deedflow.operators.checks import ChecksFailed
 from deedflow.plans.star.queries import warehouse_setup
 from deedflow.schemas import AUDIT_SCHEMA, RAW_SCHEMA
 from deedflow.sources.inputs import read_input
@@ -14,6 +15,7 @@ from deedflow.sources.landing import LandingFolder
 from deedflow.warehouse import loads, models
 from deedflow.warehouse.arrivals import CURRENT_CHECKSUM_PATH, CURRENT_PATH
 from deedflow.warehouse.catalog import Warehouse
+from deedflow.warehouse.data_tests import declared_tests
 from deedflow.warehouse.loads import Load, LoadReport
 from deedflow.warehouse.marts import rebuild_marts, refresh_facts
 from tests.compare import assert_same_rows
@@ -30,9 +32,9 @@ class Stop(BaseException):
 def start(spark, tmp_path):
     """Starts a run on the test's folders, with a catalog that knows nothing of earlier runs."""
 
-    def new_run():
+    def new_run(required_tests=()):
         warehouse = Warehouse(spark, str(tmp_path / "warehouse"), f"test_{uuid4().hex}_")
-        return Load(warehouse, LandingFolder(spark, str(tmp_path / "landing")), NOW)
+        return Load(warehouse, LandingFolder(spark, str(tmp_path / "landing")), NOW, required_tests)
 
     return new_run
 
@@ -260,3 +262,22 @@ def test_command_line_follows_a_folder_of_staged_changes(spark, tmp_path):
         assert main(follow) == main(follow) == 0
     raw = spark.table(f"{prefix}raw.price_paid_raw")
     assert_same_rows(raw.select("transaction_id", "_source_file"), [("1", "b"), (None, "a")])
+
+
+def test_required_tests_hold_back_the_marts_until_the_fault_is_corrected(spark, start):
+    deliveries, lines = downloads(
+        spark,
+        (2025, [sale("1"), sale("2", price="0")]),
+        (None, [sale("2", price="2", record_status="C")]),
+    )
+    load = start(declared_tests(NOW.date()))
+    with pytest.raises(ChecksFailed, match=r"^positive\(int_property_transactions.price\)$"):
+        load.refresh_annual(deliveries, lines)
+    assert statuses(load) == ["FAILED"]
+    assert facts(load).isEmpty()
+
+    load.refresh_monthly(deliveries, lines)
+    assert_same_rows(facts(load), [("1", 250000), ("2", 2)])
+    assert load.retry([1]) == LoadReport([ANNUAL_2025], {})
+    assert statuses(load) == ["LOADED", "LOADED"]
+    assert_same_rows(facts(load), [("1", 250000), ("2", 2)])
