@@ -22,7 +22,8 @@ def with_components(rows: DataFrame, node: str, edges: DataFrame, output: str) -
     links = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     links = scratch.store(links.where("high > low").distinct())
     while not _only_stars(links):
-        links = scratch.store(_small_star(_large_star(links)))
+        superseded, links = links, scratch.store(_small_star(_large_star(links)))
+        scratch.free(superseded)
     labelled = lookup(rows, links.toDF(node, "_root"), [node])
     return labelled.withColumn(output, F.coalesce("_root", node)).drop("_root")
 

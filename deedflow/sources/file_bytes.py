@@ -41,7 +41,7 @@ def copy_files(copies: DataFrame) -> None:
 
 def write_file(destination: str, chunks: Iterable[bytes]) -> None:
     """Write under a hidden name and then rename, so that a retried task does no harm."""
-    system, path = _resolve(destination)
+    system, path = resolve(destination)
     folder = posixpath.dirname(path)
     draft = f"{folder}/_{uuid4().hex}"
     system.create_dir(folder)
@@ -78,7 +78,7 @@ def _copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _chunks(location: str) -> Iterator[bytes]:
-    system, path = _resolve(location)
+    system, path = resolve(location)
     paths = [path]
     if system.get_file_info(path).type == fs.FileType.Directory:
         names = (info.base_name for info in system.get_file_info(fs.FileSelector(path)))
@@ -96,6 +96,6 @@ def _part_number(name: str) -> tuple[int, int]:
     return int(task), int(counter)
 
 
-def _resolve(location: str) -> tuple[fs.FileSystem, str]:
+def resolve(location: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system and path for a qualified Hadoop location."""
     return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", location), safe="/:@"))

@@ -49,11 +49,14 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. An existing file is an error."""
         draft = f"_{uuid4().hex}"
         stream = self._fs.create(self._new_path(self / draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, self / name)

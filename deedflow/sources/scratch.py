@@ -29,6 +29,7 @@ class Scratch(Folder):
 
     def __init__(self, spark: SparkSession):
         super().__init__(spark, f"{shared_folder(spark)}/deedflow-{uuid4().hex}")
+        self._stored: dict[DataFrame, str] = {}
 
     def __enter__(self) -> "Scratch":
         self.create()
@@ -48,7 +49,14 @@ class Scratch(Folder):
         """
         location = self.new_location()
         rows.write.parquet(location)
-        return rows.sparkSession.read.schema(rows.schema).parquet(location)
+        stored = rows.sparkSession.read.schema(rows.schema).parquet(location)
+        self._stored[stored] = location
+        return stored
+
+    def free(self, *tables: DataFrame) -> None:
+        """Remove tables that this folder's `store` returned and that nothing will read again."""
+        for table in tables:
+            self._fs.delete(self._new_path(self._stored.pop(table)), True)
 
 
 def store(rows: DataFrame) -> DataFrame:
