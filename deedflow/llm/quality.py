@@ -59,7 +59,7 @@ class QualityModel:
 
 
 def fit_quality(
-    docs: DataFrame, labels: DataFrame, pooling: float = 0.05, shrinkage: float = 0.05
+    docs: DataFrame, labels: DataFrame, pooling: float = 0.5, shrinkage: float = 0.01
 ) -> QualityModel:
     """Learn from all documents whose `doc_id` has a `quality` of 0 or 1 in `labels`.
 
