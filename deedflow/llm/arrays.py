@@ -35,6 +35,11 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return starts
 
 
+def run_offsets(values: np.ndarray) -> np.ndarray:
+    """The offsets of the runs of equal values."""
+    return np.append(np.flatnonzero(run_starts(values)), len(values))
+
+
 def reduce_rows(function: np.ufunc, values: np.ndarray, offsets: np.ndarray, dtype) -> np.ndarray:
     """Reduce the values of each row; a row without values gives zero."""
     filled = offsets[:-1] < offsets[1:]

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from deedflow.sources.inputs import input_path
 
-ROW_KEY_TYPE = "STRUCT<no_id: BOOLEAN, doc_id: BIGINT, text_hash: BIGINT>"
 SPANS_TYPE = "ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"
 
 

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from deedflow.llm.arrays import run_starts
+from deedflow.llm.arrays import run_offsets
 from deedflow.session import overridden
 from deedflow.sources.scratch import Scratch
 
-Columns = Mapping[str, pa.Array | np.ndarray | list]
+Columns = Mapping[str, pa.Array | np.ndarray | list] | pa.RecordBatch
 Batches = Iterable[pa.RecordBatch]
 
 CHUNK_BYTES = 1 << 20
@@ -88,8 +88,8 @@ def map_groups(
 
     def slices(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cuts = np.flatnonzero(run_starts(batch[group].to_numpy()))
-            yield from (batch[start:end] for start, end in pairwise([*cuts, len(batch)]))
+            for start, end in pairwise(run_offsets(batch[group].to_numpy())):
+                yield batch[start:end]
 
     def by_group(batches: Batches) -> Iterator[Columns]:
         for _, members in groupby(slices(batches), lambda part: part[group][0].as_py()):
@@ -101,8 +101,7 @@ def map_groups(
 def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> list[slice]:
     """Runs of texts that start within `size` bytes of each other. No text is ever cut."""
     lengths = pc.binary_length(texts).to_numpy().astype(np.int64)
-    cuts = np.flatnonzero(run_starts((np.cumsum(lengths) - lengths) // size))
-    return [slice(start, end) for start, end in pairwise([*cuts, len(texts)])]
+    return [slice(*run) for run in pairwise(run_offsets((np.cumsum(lengths) - lengths) // size))]
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -116,10 +115,18 @@ def store_step(scratch: Scratch, rows: DataFrame) -> DataFrame:
 
 
 def _as_batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
-    def typed(values, kind: pa.DataType) -> pa.Array:
-        return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
-
-    return pa.record_batch([typed(columns[field.name], field.type) for field in fields], fields)
+    """The columns in the order and types of `fields`; any that are missing are null."""
+    if isinstance(columns, pa.RecordBatch):
+        columns = dict(zip(columns.column_names, columns.columns))
+    missing = pa.nulls(len(next(iter(columns.values()))))
+
+    def typed(field: pa.Field) -> pa.Array:
+        values = columns.get(field.name, missing)
+        if isinstance(values, pa.Array):
+            return values.cast(field.type)
+        return pa.array(values, field.type)
+
+    return pa.record_batch([typed(field) for field in fields], schema=fields)
 
 
 def _ship_package(spark: SparkSession) -> None:
