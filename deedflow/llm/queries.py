@@ -11,12 +11,44 @@ from deedflow.llm.documents import is_held_out, read_table
 from deedflow.llm.exact_dedup import DigestIndex
 from deedflow.llm.language_id import fit_languages, identify_languages
 from deedflow.llm.licenses import BASE_NOTICES, scan_licenses
+from deedflow.llm.minhash import Similarity
+from deedflow.llm.near_dedup import find_near_duplicates
 from deedflow.llm.packing import pack
 from deedflow.llm.quality import fit_quality, score_quality
+from deedflow.llm.substring_dedup import remove_repeated_windows
+from deedflow.llm.suffix_dedup import remove_earlier_matches
 
 QUALITY_THRESHOLD = 0.3
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the runs of 35 words that occur more than once."""
+    return remove_repeated_windows(read_table(spark, data_dir), width=35).select(
+        "doc_id",
+        "n_words",
+        "n_removed",
+        F.sha2("kept_text", 256).alias("kept_sha256"),
+        F.size("removed").cast("long").alias("n_spans"),
+    )
+
+
+def earlier_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the runs of 50 bytes that an earlier one has too."""
+    return remove_earlier_matches(read_table(spark, data_dir), width=50).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, which share 80 percent of their pairs of words."""
+    found = find_near_duplicates(read_table(spark, data_dir), Similarity(shingle_words=2))
+    return found.select("doc_id", "n_shingles", "component_id", "kept")
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability of being good, learnt from the labels that are not held out."""
     docs = read_table(spark, data_dir)
