@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedflow.llm.documents import whole_text
-from deedflow.llm.tasks import Batches, Columns, map_batches, text_function
+from deedflow.llm.tasks import Batches, Columns, map_batches, ship_package, text_function
 from deedflow.llm.text_statistics import STATISTICS, text_statistics
 from deedflow.operators.joins import salted_lookup
 from deedflow.sources.scratch import Scratch
@@ -58,10 +58,16 @@ class QualityModel:
         return _logistic(self.slope * self.evidence(points) + self.intercept)
 
 
+def with_statistics(docs: DataFrame) -> DataFrame:
+    """Add the array `statistics`, all that the classifier sees. A null text counts as empty."""
+    measure = text_function(docs.sparkSession, _measure, "statistics ARRAY<DOUBLE>")
+    return docs.withColumn("statistics", measure(whole_text())["statistics"])
+
+
 def fit_quality(
-    docs: DataFrame, labels: DataFrame, pooling: float = 0.5, shrinkage: float = 0.01
+    measured: DataFrame, labels: DataFrame, pooling: float = 0.5, shrinkage: float = 0.01
 ) -> QualityModel:
-    """Learn from all documents whose `doc_id` has a `quality` of 0 or 1 in `labels`.
+    """Learn from all rows `with_statistics` whose `doc_id` has a `quality` of 0 or 1 in `labels`.
 
     `pooling` is the pooled covariance's part in that of a class, and `shrinkage` the diagonal's.
     Other labels, null ids and ids with conflicting labels are ignored. Unless both labels occur,
@@ -76,13 +82,10 @@ def fit_quality(
         .agg(F.min("quality").cast("int").alias("label"), F.max("quality").alias("highest"))
         .where("label = highest")
     )
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    with Scratch(docs.sparkSession) as scratch:
-        measure = text_function(docs.sparkSession, _measure, "point ARRAY<DOUBLE>")
-        points = scratch.store(texts.select("doc_id", measure("text")["point"].alias("point")))
-        examples = salted_lookup(points, agreed, ["doc_id"], "inner").select("label", "point")
-        examples = scratch.store(examples)
-
+    points = measured.select(F.col("doc_id").cast("long"), "statistics")
+    with Scratch(measured.sparkSession) as scratch:
+        examples = salted_lookup(points, agreed, ["doc_id"], "inner")
+        examples = scratch.store(examples.select("label", "statistics"))
         moments = _summed_moments(examples)
         poor, good = moments[:, 0, 0]
         if not (poor and good):
@@ -91,14 +94,15 @@ def fit_quality(
         return _calibrated(QualityModel(shrunken_classes(moments, pooling, shrinkage)), examples)
 
 
-def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Add `score`, the probability of label 1. A null text is scored like an empty one."""
+def score_quality(measured: DataFrame, model: QualityModel) -> DataFrame:
+    """Add `score`, the probability of label 1, to rows `with_statistics`."""
+    ship_package(measured.sparkSession)
 
-    def compute(texts: pa.Array) -> Columns:
-        return {"score": model.scores(text_statistics(texts))}
+    @F.arrow_udf("double")
+    def score(statistics: pa.Array) -> pa.Array:
+        return pa.array(model.scores(_points(statistics)))
 
-    scored = text_function(docs.sparkSession, compute, "score DOUBLE")(whole_text())
-    return docs.withColumn("score", scored["score"])
+    return measured.withColumn("score", score("statistics"))
 
 
 def shrunken_classes(moments: np.ndarray, pooling: float, shrinkage: float) -> tuple[Gaussian, ...]:
@@ -120,12 +124,16 @@ def shrunken_classes(moments: np.ndarray, pooling: float, shrinkage: float) -> t
 
 
 def _measure(texts: pa.Array) -> Columns:
-    return {"point": pa.FixedSizeListArray.from_arrays(text_statistics(texts).ravel(), _WIDTH)}
+    return {"statistics": pa.FixedSizeListArray.from_arrays(text_statistics(texts).ravel(), _WIDTH)}
+
+
+def _points(statistics: pa.Array) -> np.ndarray:
+    return statistics.flatten().to_numpy().reshape(-1, _WIDTH)
 
 
 def _examples(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for batch in batches:
-        yield batch["label"].to_numpy(), batch["point"].flatten().to_numpy().reshape(-1, _WIDTH)
+        yield batch["label"].to_numpy(), _points(batch["statistics"])
 
 
 def _summed_moments(examples: DataFrame) -> np.ndarray:

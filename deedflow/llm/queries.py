@@ -14,9 +14,10 @@ from deedflow.llm.licenses import BASE_NOTICES, scan_licenses
 from deedflow.llm.minhash import Similarity
 from deedflow.llm.near_dedup import find_near_duplicates
 from deedflow.llm.packing import pack
-from deedflow.llm.quality import fit_quality, score_quality
+from deedflow.llm.quality import fit_quality, score_quality, with_statistics
 from deedflow.llm.substring_dedup import remove_repeated_windows
 from deedflow.llm.suffix_dedup import remove_earlier_matches
+from deedflow.sources.scratch import store
 
 QUALITY_THRESHOLD = 0.3
 
@@ -51,9 +52,9 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability of being good, learnt from the labels that are not held out."""
-    docs = read_table(spark, data_dir)
-    model = fit_quality(docs, read_table(spark, data_dir, "labels").where(~is_held_out()))
-    return score_quality(docs, model).select(
+    measured = store(with_statistics(read_table(spark, data_dir)).select("doc_id", "statistics"))
+    model = fit_quality(measured, read_table(spark, data_dir, "labels").where(~is_held_out()))
+    return score_quality(measured, model).select(
         "doc_id",
         is_held_out().alias("held_out"),
         "score",

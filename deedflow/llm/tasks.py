@@ -43,7 +43,7 @@ def text_function(
     chunk_bytes: int = CHUNK_BYTES,
 ) -> Callable[..., Column]:
     """Turn `compute(texts, *others)` into a function of columns that returns a struct."""
-    _ship_package(spark)
+    ship_package(spark)
     result_type = StructType.fromDDL(schema)
     fields = to_arrow_schema(result_type)
 
@@ -65,7 +65,7 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Stream the batches of each partition through `compute`."""
-    _ship_package(rows.sparkSession)
+    ship_package(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -114,22 +114,7 @@ def store_step(scratch: Scratch, rows: DataFrame) -> DataFrame:
         return scratch.store(rows)
 
 
-def _as_batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
-    """The columns in the order and types of `fields`; any that are missing are null."""
-    if isinstance(columns, pa.RecordBatch):
-        columns = dict(zip(columns.column_names, columns.columns))
-    missing = pa.nulls(len(next(iter(columns.values()))))
-
-    def typed(field: pa.Field) -> pa.Array:
-        values = columns.get(field.name, missing)
-        if isinstance(values, pa.Array):
-            return values.cast(field.type)
-        return pa.array(values, field.type)
-
-    return pa.record_batch([typed(field) for field in fields], schema=fields)
-
-
-def _ship_package(spark: SparkSession) -> None:
+def ship_package(spark: SparkSession) -> None:
     """Let executors import this library, unless it was submitted as an archive already."""
     context, root = spark.sparkContext, Path(__file__).parents[1]
     with _SHIPPING:
@@ -143,3 +128,18 @@ def _ship_package(spark: SparkSession) -> None:
         scratch.create_file(name, content.getvalue())
         context.addPyFile(scratch / name)
         _shipped_to.add(context.applicationId)
+
+
+def _as_batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
+    """The columns in the order and types of `fields`; any that are missing are null."""
+    if isinstance(columns, pa.RecordBatch):
+        columns = dict(zip(columns.column_names, columns.columns))
+    missing = pa.nulls(len(next(iter(columns.values()))))
+
+    def typed(field: pa.Field) -> pa.Array:
+        values = columns.get(field.name, missing)
+        if isinstance(values, pa.Array):
+            return values.cast(field.type)
+        return pa.array(values, field.type)
+
+    return pa.record_batch([typed(field) for field in fields], schema=fields)

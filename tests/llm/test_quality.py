@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from deedflow.llm.quality import fit_quality, score_quality, shrunken_classes
+from deedflow.llm.quality import fit_quality, score_quality, shrunken_classes, with_statistics
 from deedflow.llm.text_statistics import STATISTICS, text_statistics
 from deedflow.sources.inputs import control_table
 from tests.llm.made_up import SYLLABLES, assert_other_columns_kept, documents, prose
@@ -50,7 +50,7 @@ def test_unlabelled_texts_are_classified_and_awkward_ones_scored(spark, awkward)
         texts.append((doc_id, text if truth[doc_id] else pick.choice(JUNK)(text.split())))
     known = [label for label in truth.items() if label[0] % 2]
     labels = control_table(spark, known + known[:9] + [(None, 1), (1000, None)], LABELS)
-    docs = documents(spark, texts + awkward)
+    docs = with_statistics(documents(spark, texts + awkward))
     rows = score_quality(docs, fit_quality(docs, labels)).collect()
 
     unseen = [row for row in rows if row.doc_id in truth and row.doc_id % 2 == 0]
@@ -64,7 +64,8 @@ def test_unlabelled_texts_are_classified_and_awkward_ones_scored(spark, awkward)
     ("labels", "score"), [([], 0.5), ([(1, 1), (2, 1), (3, 0), (3, 1), (4, 7)], 0.75)]
 )
 def test_without_both_labels_the_score_is_their_smoothed_share(spark, labels, score):
-    docs = documents(spark, [(1, "some words"), (2, None), (3, "disputed"), (4, "odd label")])
+    texts = [(1, "some words"), (2, None), (3, "disputed"), (4, "odd label")]
+    docs = with_statistics(documents(spark, texts))
     model = fit_quality(docs, control_table(spark, labels, LABELS))
     assert [row.score for row in score_quality(docs, model).collect()] == pytest.approx([score] * 4)
-    assert score_quality(documents(spark, []), model).collect() == []
+    assert score_quality(with_statistics(documents(spark, [])), model).collect() == []
