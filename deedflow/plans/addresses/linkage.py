@@ -4,9 +4,11 @@ The method is that of Fellegi and Sunter (1969): compare candidate pairs field b
 by expectation-maximisation how often each outcome occurs among true matches. Neighbours agree on
 nearly every field, so, following Winkler (1993), each kind of near miss is a class of its own.
 
-Candidates grow linearly with the spellings: several rules each sort them into blocks, and every
-spelling is compared with the commonest spelling of each of its blocks. No block is cut off for its
-size, and two variants of one address are joined through the spelling that both are linked to.
+Blocking rules choose the candidates. A rule that names a place, a house and a flat gathers the
+spellings of one dwelling, whose number does not grow with the country, and all of them are compared
+with each other. If such a block is crowded all the same, it is split by one field after the other,
+and its parts meet through their commonest spellings. Wider rules gather neighbours and namesakes.
+Comparing those with their block's commonest spelling supplies the near misses to learn from.
 """
 
 import numpy as np
@@ -28,6 +30,8 @@ _OUTCOMES = ("same", "similar", "missing", "different")
 _SHARED = (0.85, 0.05, 0.05, 0.05)
 _UNLIKE = (0.0, 0.01, 0.09, 0.9)
 _ALIKE = (0.0, 0.9, 0.01, 0.09)
+# The postcodes of two towns hardly ever look alike.
+_FAR_APART = (0.0, 0.001, 0.099, 0.9)
 
 # The classes of pairs and the fields that define them. The rates of those fields stay as they are,
 # or a class would drift into explaining true matches. All other rates and the sizes are learnt.
@@ -36,7 +40,7 @@ _CLASSES = {
     "neighbours": {"paon": _UNLIKE},
     "flats of one building": {"saon": _UNLIKE},
     "flats of neighbouring buildings": {"paon": _UNLIKE, "saon": _UNLIKE},
-    "namesake streets in two towns": {"postcode": _UNLIKE, "town_city": _UNLIKE},
+    "namesake streets in two towns": {"postcode": _FAR_APART, "town_city": _UNLIKE},
     "like-named streets in one town": {"postcode": _UNLIKE, "street": _ALIKE},
 }
 # The expected rates weigh as much as this many pairs, and so fade as the data grows.
@@ -44,14 +48,19 @@ _PRIOR_PAIRS = 20
 _MAX_STEPS = 200
 
 # For each blocking rule, the keys that must be present, and those that may be empty.
-_BLOCKING_RULES = (
+_DWELLING_RULES = (
     (("postcode", "house"), ("flat",)),
-    (("postcode", "house"), ()),
-    (("postcode",), ("house_number", "flat")),
+    (("outward_code", "usual_street", "house"), ("flat",)),
     (("usual_street", "usual_town", "house"), ("flat",)),
     (("usual_postcode", "street", "house"), ("flat",)),
+)
+_WIDE_RULES = (
+    (("postcode", "house"), ()),
+    (("postcode",), ("house_number", "flat")),
     (("street", "house"), ("flat",)),
 )
+# A dwelling's block with more spellings than this is split.
+CROWDED_BLOCK = 200
 # Keys that hold a field's commonest near-spelling among the addresses that share a second field.
 _USUAL_FORMS = {
     "usual_street": ("street", "town_city"),
@@ -131,8 +140,10 @@ def _with_blocking_keys(spellings: DataFrame) -> DataFrame:
         forms = forms.select("place.value", "name", "suggestion").toDF(place, name, usual)
         spellings = lookup(spellings, forms, [place, name])
     house_name = F.coalesce("house_in_postcode", "house_in_street", "paon")
+    first_half = fold(F.substring_index("spelling.postcode", " ", 1))
     return spellings.withColumns(
         {
+            "outward_code": F.regexp_replace(first_half, "(?<=..)[0-9][A-Z]{2}$", ""),
             "usual_street": F.coalesce("usual_street", "street"),
             "usual_town": F.coalesce("usual_town", "town_city"),
             "usual_postcode": F.coalesce("usual_postcode", "postcode"),
@@ -150,26 +161,44 @@ def _candidate_pairs(spellings: DataFrame) -> DataFrame:
         present = F.expr(" AND ".join(f"{name} != ''" for name in required))
         return F.when(present, F.xxhash64(F.lit(rule), *required, *optional))
 
-    blocks = F.array(*[block(rule, *keys) for rule, keys in enumerate(_BLOCKING_RULES)])
+    rules = enumerate(_DWELLING_RULES + _WIDE_RULES)
+    blocks = F.array(*[block(rule, *keys) for rule, keys in rules])
+    splits = F.array(*[F.xxhash64(*SPELLING[: count + 1]) for count in range(len(SPELLING))])
     # A fraction drawn from the text breaks ties in the same way in every run.
     standing = F.col("count") + F.xxhash64("spelling") / 2.0**64
-    members = (
+    members = _in_shared_blocks(
         _with_blocking_keys(spellings)
-        .select("id", standing.alias("standing"), F.explode(blocks).alias("block"))
+        .select("id", standing.alias("standing"), F.posexplode(blocks).alias("rule", "block"))
         .where("block IS NOT NULL")
     )
-    commonest = (
-        members.groupBy("block")
-        .agg(F.max_by("id", "standing").alias("other_id"), F.count("*").alias("members"))
-        .where("members > 1")
+    of_dwelling = F.col("rule") < len(_DWELLING_RULES)
+    parts = (
+        members.where(of_dwelling & (F.col("members") > CROWDED_BLOCK))
+        .join(spellings.select("id", splits.alias("splits")), "id")
+        .withColumn("split", F.explode("splits"))
+        .select("id", "standing", "rule", F.xxhash64("block", "split").alias("block"))
     )
-    paired = lookup(members, store(commonest), ["block"], "inner")
-    pairs = paired.where("id != other_id").select("id", "other_id").distinct()
+    members = members.unionByName(_in_shared_blocks(parts))
+
+    compact = members.where(of_dwelling & (F.col("members") <= CROWDED_BLOCK))
+    commoner = compact.selectExpr("block", "id AS other_id", "standing AS other_standing")
+    among = compact.drop("other_id").join(commoner, "block").where("standing < other_standing")
+    pairs = among.select("id", "other_id").union(members.select("id", "other_id"))
+    pairs = pairs.where("id != other_id").distinct()
     details = spellings.select("id", F.struct("spelling", *SPELLING))
     pairs = lookup(pairs, details.toDF("id", "one"), ["id"], "inner")
     return lookup(pairs, details.toDF("other_id", "other"), ["other_id"], "inner")
 
 
+def _in_shared_blocks(members: DataFrame) -> DataFrame:
+    """Those that are not alone, with their block's number of `members` and commonest `other_id`."""
+    members = store(members)
+    blocks = members.groupBy("block").agg(
+        F.max_by("id", "standing").alias("other_id"), F.count("*").alias("members")
+    )
+    return store(lookup(members, blocks.where("members > 1"), ["block"], "inner"))
+
+
 def _compare(pairs: DataFrame) -> DataFrame:
     same, similar, missing, different = range(len(_OUTCOMES))
 
