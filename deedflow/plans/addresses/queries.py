@@ -1,7 +1,10 @@
 """Address reports on the raw table and change files of a data folder."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from deedflow.plans import AS_OF
 from deedflow.plans.addresses import dimension, linkage, spellings, successions
 from deedflow.plans.workspace import table_of
 from deedflow.schemas import ADDRESS, SALE_ID, SOURCE_FILE
@@ -41,14 +44,14 @@ def dim_property_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_of(dimension.property_history(_staging(spark, data_dir))).read()
 
 
-def postcode_successions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The postcodes that homes have moved between, as when a street is recoded."""
-    return successions.postcode_moves(_staging(spark, data_dir))
+def postcode_successions(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """The postcodes that homes have moved between, and which of these moves recoded a street."""
+    return successions.postcode_moves(_staging(spark, data_dir), as_of)
 
 
-def district_successions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The districts that homes have moved between, as when two councils merge."""
-    return successions.district_moves(_staging(spark, data_dir))
+def district_successions(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """The districts that homes have moved between, and which of these were merged or renamed."""
+    return successions.district_moves(_staging(spark, data_dir), as_of)
 
 
 def street_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,2 @@
--- uses: stg_price_paid
-SELECT
-    old_district, new_district, count(*) AS moves,
-    count(*) / sum(count(*)) OVER (PARTITION BY old_district) AS resale_share,
-    min(date_of_transfer) AS first_seen_on
-FROM (
-    SELECT date_of_transfer, max(district) AS new_district, lag(max(district)) OVER (
-        PARTITION BY postcode, paon, saon ORDER BY date_of_transfer
-    ) AS old_district
-    FROM stg_price_paid
-    WHERE postcode != '' AND paon || district IS NOT NULL AND date_of_transfer IS NOT NULL
-    GROUP BY postcode, paon, saon, date_of_transfer
-)
-GROUP BY old_district, new_district
-QUALIFY old_district != new_district
+-- uses: districts_of_homes, moves = value_moves districts_of_homes district
+SELECT * FROM moves

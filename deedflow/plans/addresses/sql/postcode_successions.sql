@@ -1,15 +1,2 @@
--- uses: stg_price_paid
-SELECT
-    old_postcode, new_postcode, count(*) AS moves,
-    count(*) / sum(count(*)) OVER (PARTITION BY old_postcode) AS resale_share,
-    min(date_of_transfer) AS first_seen_on
-FROM (
-    SELECT date_of_transfer, max(postcode) AS new_postcode, lag(max(postcode)) OVER (
-        PARTITION BY paon, saon, street, town_city ORDER BY date_of_transfer
-    ) AS old_postcode
-    FROM stg_price_paid
-    WHERE postcode != '' AND paon || street || town_city IS NOT NULL AND date_of_transfer IS NOT NULL
-    GROUP BY paon, saon, street, town_city, date_of_transfer
-)
-GROUP BY old_postcode, new_postcode
-QUALIFY old_postcode != new_postcode
+-- uses: postcodes_of_homes, moves = value_moves postcodes_of_homes postcode
+SELECT * FROM moves

@@ -1,49 +1,93 @@
 """Postcodes and districts that took the place of others, as seen in homes that were sold again.
 
 A recoded postcode splits one home into two properties, and a merger breaks a district's price
-series. A pair that many homes bear out, and that takes much of the old value's resales, is such a
-succession; a pair seen once is more likely a typing error. All inputs are cleaned rows.
+series. Values and homes are compared without case, spaces and punctuation. A change from one value
+to another is a succession if several homes bear it out, few go the other way, and the old value
+has mostly gone out of use since. Other changes are typing errors. All inputs are cleaned rows.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from deedflow.functions.addresses import identifies_property
+from deedflow.functions.addresses import fold
+from deedflow.functions.dates import month_number
 from deedflow.operators.joins import lookup
-from deedflow.schemas import ADDRESS
 from deedflow.sources.scratch import store
 
+MIN_HOMES = 3
+# How many times more homes must go from the old value to the new one than back.
+MIN_LEAD = 4
 
-def postcode_moves(staging: DataFrame) -> DataFrame:
+
+def postcode_moves(staging: DataFrame, as_of: date) -> DataFrame:
     """The changes of postcode of homes known by their number, street and town."""
-    located = staging.where(identifies_property()).dropna(subset=["street", "town_city"])
-    return _moves(located, ["paon", "saon", "street", "town_city"], "postcode")
+    return _moves(staging, ["paon", "street", "town_city"], "postcode", as_of)
 
 
-def district_moves(staging: DataFrame) -> DataFrame:
+def district_moves(staging: DataFrame, as_of: date) -> DataFrame:
     """The changes of district of homes known by their address."""
-    return _moves(staging.where(identifies_property()), ADDRESS, "district")
+    return _moves(staging, ["postcode", "paon"], "district", as_of)
 
 
-def _moves(staging: DataFrame, home: Sequence[str], attribute: str) -> DataFrame:
-    """Per old and new value: the `moves`, their share of the old value's resales, and the first.
+def _moves(staging: DataFrame, building: Sequence[str], attribute: str, as_of: date) -> DataFrame:
+    """One row per old and new value, each in its commonest spelling, from sales up to `as_of`.
 
-    A home has one value per day, its greatest, so the calendar bounds its window.
+    `homes` made the change, the first on `first_seen_on`, and `homes_back` the opposite one.
+    `later_share` is its part of the resales that made it or kept the old value, counted from the
+    mean month of the change. `is_succession` is the verdict.
     """
-    old, new = f"old_{attribute}", f"new_{attribute}"
-    by_date = Window.partitionBy(*home).orderBy("date_of_transfer")
+    sales = staging.where(F.col("date_of_transfer") <= as_of).select(
+        *[fold(name).alias(name) for name in (*building, "saon")],
+        fold(attribute).alias("new"),
+        F.col(attribute).alias("spelling"),
+        F.col("date_of_transfer").alias("day"),
+    )
+    sales = sales.where(" AND ".join(f"{name} != ''" for name in (*building, "new")))
+
+    # A home has one value per day, its greatest, so the calendar bounds its window.
     resales = store(
-        staging.dropna(subset=["date_of_transfer", attribute])
-        .groupBy(*home, "date_of_transfer")
-        .agg(F.max(attribute).alias(new))
-        .withColumn(old, F.lag(new).over(by_date))
-        .where(F.col(old).isNotNull())
-        .groupBy(old, new)
-        .agg(F.count("*").alias("moves"), F.min("date_of_transfer").alias("first_seen_on"))
+        sales.groupBy(F.struct(*building, "saon").alias("home"), "day")
+        .agg(F.max("new").alias("new"))
+        .withColumn("old", F.lag("new").over(Window.partitionBy("home").orderBy("day")))
+        .where("old IS NOT NULL")
+        .withColumn("month", month_number("day"))
+    )
+    changes = store(
+        resales.where("old != new")
+        .groupBy("old", "new")
+        .agg(
+            F.count_distinct("home").alias("homes"),
+            F.min("day").alias("first_seen_on"),
+            F.floor(F.avg("month")).alias("mean_month"),
+        )
+    )
+
+    sides = changes.selectExpr("old", "new AS to", "mean_month", "explode(array(old, new)) AS new")
+    monthly = resales.groupBy("old", "new", "month").count()
+    shares = (
+        lookup(sides, monthly, ["old", "new"])
+        .where("month >= mean_month")
+        .groupBy("old", "to")
+        .agg(F.expr("sum(if(new = to, count, 0)) / sum(count)"))
+    )
+    judged = lookup(changes, shares.toDF("old", "new", "later_share"), ["old", "new"])
+    back = changes.selectExpr("new AS old", "old AS new", "homes AS homes_back")
+    judged = lookup(judged, back, ["old", "new"]).fillna({"homes_back": 0})
+
+    commonest = F.min(F.struct(-F.col("count"), "spelling"))["spelling"]
+    spellings = store(sales.groupBy("new", "spelling").count().groupBy("new").agg(commonest))
+    for end in ("old", "new"):
+        judged = lookup(judged, spellings.toDF(end, f"{end}_{attribute}"), [end])
+    return judged.selectExpr(
+        f"old_{attribute}",
+        f"new_{attribute}",
+        "homes",
+        "homes_back",
+        "first_seen_on",
+        "later_share",
+        f"homes >= greatest({MIN_HOMES}, {MIN_LEAD} * homes_back) AND later_share > 0.5"
+        " AS is_succession",
     )
-    totals = resales.groupBy(old).agg(F.sum("moves").alias("resales"))
-    share = (F.col("moves") / F.col("resales")).alias("resale_share")
-    moved = lookup(resales.where(F.col(old) != F.col(new)), totals, [old])
-    return moved.select(old, new, "moves", share, "first_seen_on")

@@ -1,17 +1,27 @@
 import random
 import re
 from collections import defaultdict
+from datetime import date
 from itertools import combinations
 from string import ascii_uppercase
 
 import pytest
 
+from deedflow.plans.addresses import linkage
 from deedflow.plans.addresses.linkage import group_linked_spellings, link_spellings
-from deedflow.plans.addresses.queries import address_clusters, probabilistic_address_linkage
+from deedflow.plans.addresses.queries import (
+    address_clusters,
+    district_successions,
+    postcode_successions,
+    probabilistic_address_linkage,
+)
 from deedflow.plans.addresses.spellings import SPELLING
 from deedflow.sources.inputs import control_table
 from tests.brute_force import components
 from tests.compare import assert_same_rows, expected_rows
+from tests.made_up import sale, write_tables
+
+SPELLINGS = ", ".join(f"{name} STRING" for name in SPELLING)
 
 
 def folded(spelling):
@@ -45,7 +55,7 @@ def test_clusters_equal_the_components_of_all_linked_pairs(spark, request, data)
     assert len(labels) == len(members) == len({label for _, label in labels} - {None})
 
 
-def made_up_homes(pick):
+def made_up_homes(pick, towns=6, streets_per_town=8, numbers=12):
     """Spellings of made-up homes, some deliberately corrupted, and the homes they stand for."""
 
     def word(letters):
@@ -63,10 +73,10 @@ def made_up_homes(pick):
         lambda home: {} if home["paon"].isdigit() else {"paon": mistyped(home["paon"])},
     ]
     streets, rows, owners = [f"{word(8)} ROAD" for _ in range(25)], [], defaultdict(set)
-    for town in [word(9) for _ in range(6)]:
-        for street in pick.sample(streets, 8):
+    for town in [word(9) for _ in range(towns)]:
+        for street in pick.sample(streets, streets_per_town):
             postcode = f"{word(3)} 1{word(2)}"
-            for number in range(1, 13):
+            for number in range(1, numbers + 1):
                 paon = str(number) if number % 3 else f"{word(7)} HOUSE"
                 for saon in [f"FLAT {flat}" for flat in range(1, 4)] if number % 4 == 0 else [None]:
                     home = dict(zip(SPELLING, (postcode, paon, saon, street, town)))
@@ -81,7 +91,7 @@ def made_up_homes(pick):
 
 def test_linkage_finds_true_variants_that_fixed_rules_miss(spark):
     rows, owners = made_up_homes(random.Random(0))
-    table = control_table(spark, rows, ", ".join(f"{name} STRING" for name in SPELLING))
+    table = control_table(spark, rows, SPELLINGS)
     scored = link_spellings(table)
     links = scored.where("linked").collect()
 
@@ -110,3 +120,57 @@ def test_linkage_scores_awkward_spellings_and_marks_the_fixed_rule(spark, awkwar
     for pair in pairs:
         assert 0 <= pair.match_probability <= 1
         assert pair.fixed_rule == linked_by_rule(folded(pair[:5]), folded(pair[5:10]))
+
+
+def test_commoner_namesakes_in_many_towns_hide_no_true_pair(spark):
+    rows, owners = made_up_homes(random.Random(0), towns=600, streets_per_town=1, numbers=4)
+    home = ("JJ1 1AA", "7", None, "JRUMP END", "JEDTON")
+    incomplete = ("JJ1", "7", None, "JRUMP END", None)
+    namesake = ("KK9 2BB", "7", None, "JRUMP END", "KELDBY")
+    table = control_table(spark, [*rows, incomplete, *[home] * 2, *[namesake] * 5], SPELLINGS)
+    links = {(row[:5], row[5:10]) for row in link_spellings(table).where("linked").collect()}
+
+    right = [one for one, other in links if owners.get(one, set()) & owners.get(other, set())]
+    variants = {spelling for spelling, homes in owners.items() if spelling not in homes}
+    assert [link for link in links if link[0][3] == "JRUMP END"] == [(incomplete, home)]
+    assert len(right) >= 0.98 * len(links)
+    assert len(set(right)) >= 0.9 * len(variants)
+
+
+@pytest.mark.parametrize(("crowded", "pairs"), [(6, 15), (3, 9)])
+def test_all_spellings_of_a_dwelling_meet_or_are_split_by_field(spark, monkeypatch, crowded, pairs):
+    monkeypatch.setattr(linkage, "CROWDED_BLOCK", crowded)
+    towns = ["ALTONBURY"] * 3 + ["ALTONBURRY"] * 2 + ["ALTONBRY"]
+    streets = ["LONG MEADOW ROAD"] * 4 + ["LONG MEDOW ROAD"]
+    rows = [("AB1 2CD", "7", None, street, town) for street in streets for town in towns]
+    table = control_table(spark, rows, SPELLINGS)
+    scored = link_spellings(table)
+    assert scored.count() == pairs
+    assert group_linked_spellings(table, scored).select("property_id").distinct().count() == 1
+
+
+def test_only_a_merger_and_a_recoded_street_are_marked_as_successions(spark, tmp_path):
+    # The sales of each street's homes. The last two streets are mistyped once and then right again.
+    streets = [
+        [(2016, "AA1 1AA", "OLD VALE"), (2022, "AA1 1AA", "UNITED"), (2219, "AA1 1AA", "OLD VALE")],
+        [(2016, "BB1 1BB", "EAST"), (2023, "BB9 9ZZ", "East")],
+        [(2016, "CC1 1CC", "EAST"), (2017, "CC1 1CC\t", ".")],
+        [(2016, "DD1 1DD", "WEST"), (2017, "DD1 1DX", "WEST"), (2018, "DD11DD", "WEST")],
+        [(2016, "EE1 1EE", "WEST"), (2017, "EE1 1EE", "WETS"), (2018, "EE1 1EE", "WEST")],
+    ]
+    sold = [(street, house, *each) for street in range(5) for each in streets[street] for house in "12345"]
+    sold += [(2, "1", 2024, "CC1 7CC", "EAST"), (2, "2", 2024, "CC1 1CC", "ESAT")]
+    names = ("street", "paon", "date_of_transfer", "postcode", "district")
+    sales = [
+        sale(None, **dict(zip(names, (f"STREET {street}", house, f"{year}-06-01", *values))))
+        for street, house, year, *values in sold
+    ]
+
+    data = write_tables(tmp_path, price_paid_raw=sales)
+    for query, planted in [
+        (district_successions, ("OLD VALE", "UNITED", 5, 0, date(2022, 6, 1), 1.0, True)),
+        (postcode_successions, ("BB1 1BB", "BB9 9ZZ", 5, 0, date(2023, 6, 1), 1.0, True)),
+    ]:
+        rows = query(spark, data).collect()
+        assert [tuple(row) for row in rows if row.is_succession] == [planted]
+        assert len(rows) == 4
