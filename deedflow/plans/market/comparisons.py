@@ -5,6 +5,7 @@ that holds much of the data is spread over many tasks.
 """
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -78,14 +79,20 @@ def comparables(sales: DataFrame, days: int = 365) -> DataFrame:
         # Spark would add up a sliding frame anew for every row.
         return total_until(measure, 1) - total_until(measure, days + 1)
 
+    # Running sums of whole prices could overflow, and those of doubles would lose small prices.
+    base = F.lit(Decimal(10**19))
+    low = F.col("price") % base
+    digits = {"low": low, "high": (F.col("price") - low) / base}
+    sums = [F.sum(part.cast("decimal(28,0)")).alias(name) for name, part in digits.items()]
+    value = recent("high").cast("double") * base + recent("low").cast("double")
     per_day = (
         kept.groupBy(*market, "date_of_transfer")
-        .agg(F.count("*").alias("sales"), F.sum("price").alias("value"))
+        .agg(F.count("*").alias("sales"), *sums)
         .select(
             *market,
             "date_of_transfer",
             recent("sales").alias("comparable_count"),
-            F.try_divide(recent("value").cast("double"), recent("sales")).alias("comparable_mean"),
+            F.try_divide(value, recent("sales")).alias("comparable_mean"),
         )
     )
     own = kept.select(SALE_ID, *market, "date_of_transfer", "price")

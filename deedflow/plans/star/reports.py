@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deedflow.functions.dates import day_attributes
 from deedflow.operators.checks import Models
 from deedflow.operators.joins import salted_lookup
 from deedflow.schemas import ADDRESS
@@ -13,13 +14,16 @@ def described_facts(star: Models, *attributes: str) -> DataFrame:
     """Every fact once, with its calendar day and the given attributes of its property.
 
     A plain join would repeat the facts of addresses that share a key, so the first of those
-    addresses describes them all. Days outside the calendar get nulls.
+    addresses describes them all. The calendar has a greatest length, so a day beyond its end is
+    described from the date itself.
     """
     first = F.min_by(F.struct(*attributes), F.struct(*ADDRESS)).alias("first")
     properties = star[DIM_PROPERTY].groupBy("property_key").agg(first)
     # The calendar's length is capped, which bounds the broadcast.
     days = F.broadcast(star[DIM_DATE].withColumnRenamed("date_day", "date_of_transfer"))
-    dated = star[FACT].join(days, "date_of_transfer", "left")
+    parts = day_attributes("date_of_transfer")
+    completed = {name: F.coalesce(name, part) for name, part in parts.items()}
+    dated = star[FACT].join(days, "date_of_transfer", "left").withColumns(completed)
     return salted_lookup(dated, properties.select("property_key", "first.*"), ["property_key"])
 
 
