@@ -14,9 +14,22 @@ from pyspark.sql import functions as F
 from deedflow.sources.scratch import store
 
 
-def id_block(unique_id: str) -> Column:
-    """Blocks of at most 65,536 rows, for groups ordered by a unique integer."""
-    return F.shiftright(unique_id, 16)
+def id_block(rows: DataFrame, unique_id: str) -> Column:
+    """A few equally large blocks per shuffle partition, for groups ordered by a unique integer.
+
+    The cuts are quantiles of the ids, so gaps between them do not matter. Rows find theirs by
+    binary search.
+    """
+    depth = (4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))).bit_length()
+    shares = ", ".join(f"{part / 2**depth}D" for part in range(1, 2**depth))
+    (cuts,) = rows.selectExpr(f"percentile_approx({unique_id}, array({shares}))").first()
+    if not cuts:
+        return F.lit(0)
+    return F.expr(f"""
+        aggregate(sequence({depth - 1}, 0), 0, (block, bit) -> block + shiftleft(
+            int({unique_id} > array({", ".join(map(str, cuts))})[block + shiftleft(1, bit) - 1]), bit
+        ))
+    """)
 
 
 def magnitude_block(number: str, width: float = 0.03) -> Column:

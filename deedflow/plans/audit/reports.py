@@ -57,7 +57,7 @@ def repeated_contents(audit: DataFrame) -> DataFrame:
         audit.select("audit_id", *_FEED, "file_checksum"),
         _FEED,
         ["audit_id"],
-        id_block("audit_id"),
+        id_block(audit, "audit_id"),
         ["file_checksum"],
     )
     return (
@@ -86,7 +86,7 @@ def unfinished_files(audit: DataFrame, updates: DataFrame) -> DataFrame:
         audit.select(*columns),
         _FEED,
         "audit_id",
-        id_block("audit_id"),
+        id_block(audit, "audit_id"),
         {"retry_position": (~loaded).cast("int"), "loaded": loaded.cast("int")},
     )
     failures = (

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedflow.functions.csv_records import is_well_formed
-from deedflow.operators.joins import lookup
-from deedflow.operators.sequences import id_block, with_running_totals
+from deedflow.operators.sequences import id_block
 from deedflow.sources.landing import Downloads, LandingFolder
 from deedflow.sources.scratch import Scratch, store
 from deedflow.warehouse.arrivals import gate_annual
@@ -69,17 +68,24 @@ def skipped_annual_versions(deliveries: DataFrame, lines: DataFrame, audit: Data
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """Every line that would get its file refused, with its line number and its file's counts.
 
-    The text of the good lines is dropped before the shuffle that numbers them.
+    Lines are counted in blocks. Only the ids of the blocks that hold a bad line are sorted.
     """
-    text = F.col("line_text")
-    marked = lines.withColumn("line_text", F.when(~is_well_formed(text), text))
-    numbered = with_running_totals(
-        marked, ["delivery_id"], "line_id", id_block("line_id"), {"line_number": F.lit(1)}
-    )
-    malformed = store(
-        numbered.where(text.isNotNull()).selectExpr(
-            "delivery_id", "line_number", "line_text", "line_number_total AS file_lines"
-        )
+    place, text = ["delivery_id", "block"], F.col("line_text")
+    marks = {"block": id_block(lines, "line_id"), "line_text": F.when(~is_well_formed(text), text)}
+    marked = store(lines.withColumns(marks))
+
+    whole_file = Window.partitionBy("delivery_id")
+    totals = {
+        "before": F.sum("lines").over(whole_file.orderBy("block")) - F.col("lines"),
+        "file_lines": F.sum("lines").over(whole_file),
+        "file_bad_lines": F.sum("bad").over(whole_file),
+    }
+    blocks = marked.groupBy(*place).agg(F.count("*").alias("lines"), F.count(text).alias("bad"))
+    bad_blocks = store(blocks.withColumns(totals).where("bad > 0"))
+    number = F.col("before") + F.row_number().over(Window.partitionBy(*place).orderBy("line_id"))
+    return (
+        marked.join(bad_blocks, place)
+        .withColumn("line_number", number)
+        .where(text.isNotNull())
+        .select("delivery_id", "line_number", "line_text", "file_lines", "file_bad_lines")
     )
-    per_file = malformed.groupBy("delivery_id").agg(F.count("*").alias("file_bad_lines"))
-    return lookup(malformed, per_file, ["delivery_id"])
