@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedflow.operators.bloom import blocks_for, build_filter, probe_filter
+from deedflow.sources.scratch import Scratch
 
 MAX_BROADCAST_BYTES = 64 << 20
 _BYTES_PER_ENTRY = 64
@@ -22,6 +23,8 @@ HOT_KEY_ROWS = 20_000
 _MAX_HOT_KEYS = 1000
 _SAMPLED_SHARE = 0.01
 
+_KEY_HASH = "_key_hash"
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows that are distinct, such as those of an aggregate, to a table.
@@ -81,10 +84,7 @@ def sparse_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Dat
     if _is_small(rows) or (size := table.count()) > _MAX_SCREENED_KEYS:
         return salted_lookup(rows, table, keys)
 
-    blocks = min(blocks_for(size), _MAX_SCREEN_BLOCKS)
-    hashed = _shared_hash(rows, table, keys).alias("_hash")
-    bloom = F.broadcast(build_filter(table.select(hashed), "_hash", blocks))
-    screened = probe_filter(rows.select("*", hashed), "_hash", bloom, blocks, "_passes")
+    screened = _screened(rows, table, keys, size)
     passed = screened.where("_passes").select(*rows.columns)
     unmatched = screened.where("NOT _passes").select(*rows.columns)
     joined = salted_lookup(passed, table, keys, keys_like=rows)
@@ -94,14 +94,31 @@ def sparse_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Dat
 def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """At least the rows whose non-null key is among `wanted`, found without a shuffle.
 
-    If the wanted keys are measured to fit a broadcast, all other rows are dropped. If not, none
-    are, and the caller goes on to aggregate them all, which no hot key can unbalance.
+    If the wanted keys are measured to fit a broadcast, all other rows are dropped, and otherwise
+    those that fail a Bloom filter. With too many keys even for that, none are, and the caller goes
+    on to aggregate them all, which no hot key can unbalance.
     """
     keys = wanted.select(key)
-    (size,) = keys.agg(F.sum(F.octet_length(F.col(key).cast("string")) + _BYTES_PER_ENTRY)).first()
-    if (size or 0) > MAX_BROADCAST_BYTES:
+    count, size = keys.agg(F.count(key), broadcast_bytes(key)).first()
+    if fits_broadcast(size or 0):
+        return rows.join(F.broadcast(keys), key, "left_semi")
+    if count > _MAX_SCREENED_KEYS:
         return rows
-    return rows.join(F.broadcast(keys), key, "left_semi")
+    return _screened(rows, keys, [key], count).where("_passes").select(*rows.columns)
+
+
+def broadcast_bytes(key: str) -> Column:
+    """Aggregates what a column of keys would weigh in a broadcast."""
+    return F.sum(F.octet_length(F.col(key).cast("string")) + _BYTES_PER_ENTRY)
+
+
+def fits_broadcast(size: int) -> bool:
+    return size <= MAX_BROADCAST_BYTES
+
+
+def stored_history(scratch: Scratch, history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A history that `latest_before` can consult again and again without shuffling it."""
+    return scratch.store_bucketed(history.withColumn(_KEY_HASH, F.xxhash64(*keys)), _KEY_HASH)
 
 
 def latest_before(
@@ -112,9 +129,12 @@ def latest_before(
     `history` has one row per key and day. Each key and day is answered once, however many rows ask
     for it, so the work per key is bounded by the calendar and no rows are paired up.
     """
-    values = [name for name in history.columns if name not in keys]
+    values = [name for name in history.columns if name not in (*keys, _KEY_HASH)]
+    hashed = _shared_hash(rows, history, keys).alias(_KEY_HASH)
+    if _KEY_HASH not in history.columns:
+        history = history.select("*", hashed)
     questions = rows.select(*keys, day).where(F.col(day).isNotNull()).distinct()
-    relevant = lookup(history, rows.select(*keys).distinct(), keys, "left_semi")
+    relevant = history.join(rows.select(hashed).distinct(), _KEY_HASH, "left_semi")
     entries = relevant.where(F.col(day).isNotNull()).select(
         *keys, day, F.struct(*values).alias("_entry")
     )
@@ -133,6 +153,14 @@ def latest_before(
     return salted_lookup(rows, answers, [*keys, day])
 
 
+def _screened(rows: DataFrame, table: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """The rows with `_passes`, false if their keys are surely not among those of so many rows."""
+    blocks = min(blocks_for(size), _MAX_SCREEN_BLOCKS)
+    hashed = _shared_hash(rows, table, keys).alias("_hash")
+    bloom = F.broadcast(build_filter(table.select(hashed), "_hash", blocks))
+    return probe_filter(rows.select("*", hashed), "_hash", bloom, blocks, "_passes")
+
+
 def _is_small(rows: DataFrame) -> bool:
     """Whether Spark's estimate of the rows' size is within the session's broadcast threshold."""
     threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()

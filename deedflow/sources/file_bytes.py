@@ -1,6 +1,6 @@
 """Tasks that stream the bytes of files through a fixed buffer, one file per row.
 
-A SHA-256 digest and a single output file are sequential by nature, so these two steps run in
+A SHA-256 digest and a single output file are sequential by nature, so these tasks run in
 parallel across files only. They neither parse nor sort, and unlike Spark's `binaryFile` source
 they hold no file in memory and have no size limit.
 """
@@ -9,6 +9,7 @@ import hashlib
 import posixpath
 import re
 import sys
+from collections import deque
 from collections.abc import Iterable, Iterator
 from urllib.parse import quote
 from uuid import uuid4
@@ -27,7 +28,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def measure_files(files: DataFrame) -> DataFrame:
     """Add `size_bytes`, `line_count` and the hex SHA-256 `file_checksum` of each `location`.
 
-    A location is a file, or a folder of numbered parts that form one file.
+    A location is a file, a folder of numbered parts that form one file, or null for no bytes. If
+    there is an array column `copies`, the bytes are written to those locations in the same pass.
     """
     added = "size_bytes BIGINT, line_count BIGINT, file_checksum STRING"
     return files.mapInArrow(_measure, f"{files.schema.toDDL()}, {added}")
@@ -41,27 +43,42 @@ def copy_files(copies: DataFrame) -> None:
 
 def write_file(destination: str, chunks: Iterable[bytes]) -> None:
     """Write under a hidden name and then rename, so that a retried task does no harm."""
+    deque(_written(destination, chunks), maxlen=0)
+
+
+def move_file(location: str, destination: str) -> None:
+    """Rename a file within its file system, replacing any file at the destination."""
     system, path = resolve(destination)
-    folder = posixpath.dirname(path)
-    draft = f"{folder}/_{uuid4().hex}"
-    system.create_dir(folder)
-    with system.open_output_stream(draft, compression=None) as stream:
+    system.create_dir(posixpath.dirname(path))
+    system.move(resolve(location)[1], path)
+
+
+def _written(destination: str, chunks: Iterable[bytes]) -> Iterator[bytes]:
+    """Pass the chunks on while writing them to a file."""
+    draft = f"{posixpath.dirname(destination)}/_{uuid4().hex}"
+    system, path = resolve(draft)
+    system.create_dir(posixpath.dirname(path))
+    with system.open_output_stream(path, compression=None) as stream:
         for chunk in chunks:
             stream.write(chunk)
-    system.move(draft, path)
+            yield chunk
+    move_file(draft, destination)
 
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        measures = zip(*map(_size_lines_and_checksum, batch["location"].to_pylist()))
+        measures = zip(*map(_size_lines_and_checksum, batch.to_pylist()))
         for name, values in zip(("size_bytes", "line_count", "file_checksum"), measures):
             batch = batch.append_column(name, pa.array(values))
         yield batch
 
 
-def _size_lines_and_checksum(location: str) -> tuple[int, int, str]:
+def _size_lines_and_checksum(file: dict) -> tuple[int, int, str]:
+    chunks = _chunks(file["location"])
+    for copy in file.get("copies", []):
+        chunks = _written(copy, chunks)
     digest, size, line_feeds, open_line = hashlib.sha256(), 0, 0, False
-    for chunk in _chunks(location):
+    for chunk in chunks:
         digest.update(chunk)
         size += len(chunk)
         line_feeds += chunk.count(b"\n")
@@ -72,12 +89,13 @@ def _size_lines_and_checksum(location: str) -> tuple[int, int, str]:
 def _copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for copy in batch.to_pylist():
-            chunks = _chunks(copy["location"]) if copy["location"] else []
-            write_file(copy["destination"], chunks)
+            write_file(copy["destination"], _chunks(copy["location"]))
         yield batch.select(["destination"])
 
 
-def _chunks(location: str) -> Iterator[bytes]:
+def _chunks(location: str | None) -> Iterator[bytes]:
+    if location is None:
+        return
     system, path = resolve(location)
     paths = [path]
     if system.get_file_info(path).type == fs.FileType.Directory:

@@ -48,6 +48,14 @@ class Folder:
         finally:
             stream.close()
 
+    def read_start(self, name: str, size: int) -> bytes:
+        """The first bytes of a file, at most so many."""
+        stream = self._fs.open(self._new_path(self / name))
+        try:
+            return bytes(stream.readNBytes(size))
+        finally:
+            stream.close()
+
     def create_text(self, name: str, text: str) -> None:
         self.create_file(name, text.encode())
 

@@ -21,14 +21,16 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 class Scratch(Folder):
-    """A new folder with a name of its own inside the shared folder.
+    """A new folder with a name of its own inside the shared folder, or hidden inside `parent`.
 
     Used in a `with` block, it is removed at the end. Otherwise it stays, for the DataFrames that
     still read from it.
     """
 
-    def __init__(self, spark: SparkSession):
-        super().__init__(spark, f"{shared_folder(spark)}/deedflow-{uuid4().hex}")
+    def __init__(self, spark: SparkSession, parent: Folder | None = None):
+        name = f"deedflow-{uuid4().hex}"
+        location = parent / f"_{name}" if parent else f"{shared_folder(spark)}/{name}"
+        super().__init__(spark, location)
         self._stored: dict[DataFrame, str] = {}
 
     def __enter__(self) -> "Scratch":
@@ -53,6 +55,17 @@ class Scratch(Folder):
         self._stored[stored] = location
         return stored
 
+    def store_bucketed(self, rows: DataFrame, column: str) -> DataFrame:
+        """Like `store`, in buckets that spare the rows a shuffle whenever they join on `column`."""
+        spark, name = rows.sparkSession, f"deedflow_{uuid4().hex}"
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        writer = rows.repartition(buckets, column).write.bucketBy(buckets, column).sortBy(column)
+        writer.saveAsTable(name, format="parquet", path=self.new_location())
+        stored = spark.table(name)
+        # The DataFrame keeps the layout, and the files of an external table outlast its name.
+        spark.sql(f"DROP TABLE {name}")
+        return stored
+
     def free(self, *tables: DataFrame) -> None:
         """Remove tables that this folder's `store` returned and that nothing will read again."""
         for table in tables:
