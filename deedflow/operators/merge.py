@@ -4,13 +4,19 @@ Keys compare exactly, need not be unique, and a null key matches nothing. Howeve
 there are, the table's keys are looked through once and its rows are rewritten at most once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deedflow.operators.joins import narrowed_to, salted_lookup, sparse_lookup
+from deedflow.operators.joins import (
+    broadcast_bytes,
+    fits_broadcast,
+    narrowed_to,
+    salted_lookup,
+    sparse_lookup,
+)
 from deedflow.sources.scratch import Scratch
 
 ADD, CHANGE, DELETE = "A", "C", "D"
@@ -62,6 +68,9 @@ class ChangeBacklog:
 
     `batch` and `action` name columns of `changes`, which the table may or may not have. A table
     column that `changes` lacks is null in inserted rows and keeps its value in overwritten ones.
+
+    `file` names a further column of the table that tells where each row is stored. `rewrite` can
+    then leave alone the files in which nothing changes.
     """
 
     def __init__(
@@ -72,33 +81,54 @@ class ChangeBacklog:
         key: str,
         batch: str,
         action: str,
+        file: str | None = None,
         scratch: Scratch | None = None,
     ):
-        self._table = table
+        self._scratch = scratch or Scratch(table.sparkSession)
+        self._table = table.drop(file) if file else table
         self._key = key
-        self._written = [name for name in table.columns if name in changes.columns]
+        self._written = [name for name in self._table.columns if name in changes.columns]
         self._changes = changes.select(
             *self._written, F.col(batch).alias("_batch"), F.col(action).alias("_action")
         )
-        self._ledger = (scratch or Scratch(table.sparkSession)).store(self._timelines())
+        if file:
+            found = narrowed_to(table, changes, key).groupBy(key, F.col(file).alias("_file"))
+            self._holders = self._scratch.store(found.agg(F.count("*").alias("_stored")))
+            stored = self._holders.groupBy(key).agg(F.sum("_stored").alias("_stored"))
+        else:
+            stored = _stored_counts(table, changes, key)
+        self._ledger = self._scratch.store(self._timelines(stored))
         self.rejected: list[Any] = self._find_rejected()
 
     def merged(self) -> DataFrame:
         """The table after all accepted batches."""
-        last = F.try_element_at("_applied", F.lit(-1))
-        additions = F.filter("_applied", lambda step: step.action == ADD)
-        outcomes = self._applied().select(
-            self._key,
-            last.action.eqNullSafe(DELETE).alias("_deleted"),
-            F.array_max(additions.batch).alias("_last_added_by"),
-            last.correction.alias("_correction"),
-        )
-        survives = "_deleted IS NULL OR (NOT _deleted AND _added_by <=> _last_added_by)"
-        return (
-            sparse_lookup(self._candidate_rows(), outcomes, [self._key])
-            .where(survives)
-            .selectExpr(*self._corrected_columns())
-        )
+        return self._merged(self._table)
+
+    def rewrite(self, read: Callable[[list[str]], DataFrame]) -> tuple[list[str], list[DataFrame]]:
+        """The files that hold a corrected or deleted key, and the parts that take their place.
+
+        `read` gives the rows of some files. Each is read in full width once and is not shuffled: a
+        part drops the changed keys from so many files as let those keys be broadcast. Corrected
+        and added rows come from the changes alone, which must have all of the table's columns.
+        """
+        if self._written != self._table.columns:
+            raise ValueError("rewriting files needs changes with all of the table's columns")
+        key = self._key
+        changed = self._applied().where("_stored > 0 AND size(_applied) > 0")
+        touched = self._scratch.store(self._holders.join(changed, key, "left_semi"))
+        weights = sorted(touched.groupBy("_file").agg(broadcast_bytes(key)).collect())
+
+        def untouched_rows(files: list[str], weight: int) -> DataFrame:
+            keys = touched.where(F.col("_file").between(files[0], files[-1])).select(key)
+            if fits_broadcast(weight):
+                return read(files).join(F.broadcast(keys), key, "left_anti")
+            return salted_lookup(read(files), keys, [key], "left_anti")
+
+        copies = touched.select(key, F.explode(F.sequence(F.lit(1), "_stored"))).select(key)
+        written = self._merged(copies)
+        parts = [untouched_rows(*group) for group in _broadcast_groups(weights)]
+        last = parts.pop().unionByName(written) if parts else written
+        return [file for file, _ in weights], [*parts, last]
 
     def versions(self, *, touched_only: bool = False) -> DataFrame:
         """Every version of every row that the table holds at some point during the backlog.
@@ -108,7 +138,8 @@ class ChangeBacklog:
         its `ending_action` and the row that replaces it as the struct `successor`.
         With `touched_only`, original rows that no batch changes are left out.
         """
-        rows = sparse_lookup(self._candidate_rows(), self._lives(), [self._key, "_added_by"])
+        candidates = self._with_additions(self._table)
+        rows = sparse_lookup(candidates, self._lives(), [self._key, "_added_by"])
         versions = rows.where("_arrived IS NOT FALSE").selectExpr(
             *self._corrected_columns(),
             "coalesce(version_no, 1) AS version_no",
@@ -129,7 +160,23 @@ class ChangeBacklog:
         """
         return self._matches(self._ledger, self.rejected)
 
-    def _timelines(self) -> DataFrame:
+    def _merged(self, stored: DataFrame) -> DataFrame:
+        last = F.try_element_at("_applied", F.lit(-1))
+        additions = F.filter("_applied", lambda step: step.action == ADD)
+        outcomes = self._applied().select(
+            self._key,
+            last.action.eqNullSafe(DELETE).alias("_deleted"),
+            F.array_max(additions.batch).alias("_last_added_by"),
+            last.correction.alias("_correction"),
+        )
+        survives = "_deleted IS NULL OR (NOT _deleted AND _added_by <=> _last_added_by)"
+        return (
+            sparse_lookup(self._with_additions(stored), outcomes, [self._key])
+            .where(survives)
+            .selectExpr(*self._corrected_columns())
+        )
+
+    def _timelines(self, stored: DataFrame) -> DataFrame:
         key, action = self._key, F.col("_action")
         correction = F.when(action == CHANGE, F.struct(*self._written))
         steps = (
@@ -150,7 +197,7 @@ class ChangeBacklog:
             F.max("ambiguous").alias("_ambiguous"),
         )
         return (
-            timelines.join(_stored_counts(self._table, self._changes, key), key, "left")
+            timelines.join(stored, key, "left")
             .where("_stored > 0 OR size(_timeline) > 1")
             .fillna({"_stored": 0})
         )
@@ -228,8 +275,8 @@ class ChangeBacklog:
             "get(_later, _age) AS _ending",
         )
 
-    def _candidate_rows(self) -> DataFrame:
-        """The stored rows, and the additions of accepted batches with their batch as `_added_by`.
+    def _with_additions(self, stored: DataFrame) -> DataFrame:
+        """Stored rows, and the additions of accepted batches with their batch as `_added_by`.
 
         Corrections are joined onto these rows rather than multiplied out, so a key with very many
         stored copies is overwritten by many tasks.
@@ -237,7 +284,7 @@ class ChangeBacklog:
         additions = self._changes.where(
             (F.col("_action") == ADD) & ~F.col("_batch").isin(self.rejected)
         )
-        return self._table.unionByName(
+        return stored.unionByName(
             additions.drop("_action").withColumnRenamed("_batch", "_added_by"),
             allowMissingColumns=True,
         )
@@ -257,6 +304,19 @@ def _stored_counts(table: DataFrame, incoming: DataFrame, key: str) -> DataFrame
     return narrowed_to(table, incoming, key).groupBy(key).agg(F.count("*").alias("_stored"))
 
 
+def _broadcast_groups(weights: Sequence[tuple[str, int]]) -> Iterator[tuple[list[str], int]]:
+    """Runs of files with their total weight, which fits a broadcast unless the run is one file."""
+    files, total = [], 0
+    for file, weight in weights:
+        if files and not fits_broadcast(total + weight):
+            yield files, total
+            files, total = [], 0
+        files.append(file)
+        total += weight
+    if files:
+        yield files, total
+
+
 def _with_copies(rejected: list[Any]) -> Column:
     """A timeline in which each step also has `copies`, the key's stored rows just before it."""
 

@@ -13,7 +13,6 @@ from deedflow.schemas import RAW_SCHEMA, SOURCE_FILE
 from deedflow.session import run_together
 from deedflow.sources.inputs import read_input
 from deedflow.warehouse import models
-from deedflow.warehouse.catalog import FACT_PARTITION
 from deedflow.warehouse.marts import refresh_facts, refresh_properties
 from deedflow.warehouse.raw import (
     apply_change_files,
@@ -117,7 +116,7 @@ def incremental_fact_refresh(
 ) -> DataFrame:
     """Store the fact table, carry the change files straight into it, and read it back."""
     transactions = models.enrich(models.clean(_raw(spark, data_dir)))
-    facts = table_of(models.sale_facts(transactions), FACT_PARTITION)
+    facts = table_of(models.sale_facts(transactions))
     refresh_facts(facts, _changes(spark, data_dir), now)
     return facts.read()
 

@@ -13,9 +13,10 @@ truncation copy no stored rows, and nothing is ever deleted. A table has one wri
 import json
 from collections import defaultdict
 from collections.abc import Collection
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from typing import Any
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,11 +32,16 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. Its notes record a job's progress in the same commit as the rows."""
+    """One state of a table. Its notes record a job's progress in the same commit as the rows.
+
+    Of a folder that has lost some files, the others are listed in its place. The generation rises
+    with every restore and truncation, after which progress that is kept elsewhere is void.
+    """
 
     number: int = 0
     folders: list[str] = field(default_factory=list)
     notes: dict[str, Any] = field(default_factory=dict)
+    generation: int = 0
 
 
 class VersionedTable:
@@ -62,6 +68,15 @@ class VersionedTable:
         """The current rows. Later writes do not affect the returned DataFrame."""
         return self._read(self.current().folders)
 
+    def read_with_files(self, column: str) -> DataFrame:
+        """The current rows of an unpartitioned table, with the URI of each one's file."""
+        folders = self.current().folders
+        uri = F.col("_metadata.file_path") if folders else F.lit("")
+        return self._read(folders).withColumn(column, uri)
+
+    def read_files(self, uris: Collection[str]) -> DataFrame:
+        return self._read([_location_of(uri) for uri in uris])
+
     def read_appended_since(self, version: Version) -> DataFrame:
         """The rows appended after `version`, provided the table was not replaced meanwhile."""
         return self._read([name for name in self.current().folders if name not in version.folders])
@@ -72,9 +87,9 @@ class VersionedTable:
 
     def unused_folders(self, backups: Collection["VersionedTable"] = ()) -> list[str]:
         """The folders written for this table that neither it nor its backups read any more."""
-        folders = (folder for table in (self, *backups) for folder in table.current().folders)
+        used = {folder for table in (self, *backups) for folder in table.current().folders}
         written = {self._data / name for name in self._data.names()}
-        return sorted(written - set(map(self._written_with, folders)))
+        return sorted(written - used - {location.rpartition("/")[0] for location in used})
 
     def stage(self, rows: DataFrame) -> str:
         """Write rows to a new folder that no reader sees until it is published."""
@@ -96,6 +111,17 @@ class VersionedTable:
         last = self.current()
         self._commit(last, [self.stage(rows)], last.notes | notes)
 
+    def replace_files(self, uris: Collection[str], parts: list[DataFrame], **notes: Any) -> None:
+        """Replace some files of an unpartitioned table by the parts' rows, and keep the others."""
+        last, replaced = self.current(), set(map(_location_of, uris))
+        affected = replaced | {file.rpartition("/")[0] for file in replaced}
+        whole = [folder for folder in last.folders if folder not in affected]
+        opened = self._read([folder for folder in last.folders if folder in affected]).inputFiles()
+        left = sorted(set(map(_location_of, opened)) - replaced)
+        if len(left) + len(replaced) != len(opened):
+            raise ValueError("only files that lie directly in the table's folders can be replaced")
+        self._commit(last, [*whole, *left, *map(self.stage, parts)], last.notes | notes)
+
     def replace_partitions(
         self, rows: DataFrame, values: Collection[int | None], **notes: Any
     ) -> None:
@@ -117,17 +143,25 @@ class VersionedTable:
         last = self.current()
         self._commit(last, last.folders, last.notes | notes)
 
+    def revert(self, version: Version) -> None:
+        """Return to the rows and notes of an earlier version."""
+        self._start_anew(version.folders, version.notes)
+
     def truncate(self) -> None:
         """Empty the table and forget its notes, keeping its columns."""
-        self._commit(self.current(), [], {})
+        self._start_anew([], {})
 
     def copy_from(self, other: "VersionedTable") -> None:
         """Take over another table's current rows and notes: a backup, or the restore of one."""
         source = other.current()
-        self._commit(self.current(), source.folders, source.notes)
+        self._start_anew(source.folders, source.notes)
+
+    def _start_anew(self, folders: list[str], notes: dict[str, Any]) -> None:
+        last = self.current()
+        self._commit(replace(last, generation=last.generation + 1), folders, notes)
 
     def _commit(self, last: Version, folders: list[str], notes: dict[str, Any]) -> None:
-        version = Version(last.number + 1, folders, notes)
+        version = Version(last.number + 1, folders, notes, last.generation)
         self._versions.create_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
 
     def _partitions_in(self, folders: list[str]) -> dict[int | None, str]:
@@ -136,7 +170,7 @@ class VersionedTable:
             folder = Folder(self.spark, location)
             is_partition = self._written_with(location) != location
             leaves += [location] if is_partition else [folder / name for name in folder.names()]
-        return {_partition_value(leaf): leaf for leaf in leaves}
+        return {partition_value(leaf): leaf for leaf in leaves}
 
     def _written_with(self, folder: str) -> str:
         """The folder of the write that a partition's folder belongs to; any other folder itself."""
@@ -159,6 +193,12 @@ class VersionedTable:
         return reduce(DataFrame.unionByName, scans).select(*self.schema.names)
 
 
-def _partition_value(folder: str) -> int | None:
+def _location_of(uri: str) -> str:
+    """A file's location in the form that `Folder` gives it."""
+    return unquote(uri).replace(":///", ":/", 1)
+
+
+def partition_value(folder: str) -> int | None:
+    """The value in the name or location of a partition."""
     text = folder.rpartition("=")[2]
     return None if text == _NULL_PARTITION else int(text)

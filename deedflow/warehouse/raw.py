@@ -1,8 +1,11 @@
 """Merging staged files, told apart and ordered by `_source_file`, into a stored raw table."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +13,7 @@ from pyspark.sql import functions as F
 from deedflow.functions.cleaning import upper_trim
 from deedflow.functions.dates import timestamp_literal
 from deedflow.operators.merge import ADD, CHANGE, DELETE, ChangeBacklog, replace_keys, unseen_rows
-from deedflow.schemas import LOADED_AT, SALE_FIELDS, SALE_ID, SOURCE_FILE
+from deedflow.schemas import ANNUAL, LOADED_AT, MONTHLY, SALE_FIELDS, SALE_ID, SOURCE_FILE
 from deedflow.sources.scratch import Scratch
 from deedflow.sources.versioned import VersionedTable
 
@@ -27,6 +30,16 @@ class MergeOutcome:
     rejected: list[str]
 
 
+class StagedFile(NamedTuple):
+    """What a table notes about a file that it has merged. The digest is one of all its rows."""
+
+    name: str
+    file_type: str
+    row_count: int
+    digest: str | None
+    rejected: bool = False
+
+
 def stamped(rows: DataFrame, now: datetime) -> DataFrame:
     """The rows with the run's time as `_loaded_at`."""
     return rows.withColumn(LOADED_AT, timestamp_literal(now))
@@ -44,17 +57,28 @@ def change_backlog(
     )
 
 
-def load_annual_files(table: VersionedTable, rows: DataFrame, now: datetime) -> MergeOutcome:
+def merged_files(table: VersionedTable) -> list[StagedFile]:
+    """The staged files that the table has been given, oldest first."""
+    return [StagedFile(*entry) for entry in table.current().notes.get("merged_files", [])]
+
+
+def load_annual_files(
+    table: VersionedTable, rows: DataFrame, now: datetime, *, skip_redelivered: bool = False
+) -> MergeOutcome:
     """Append the sales of annual files whose ids are not stored yet, whatever their status.
 
-    Stored rows are neither changed nor rewritten. Files that the table has seen are skipped.
+    Stored rows are neither changed nor rewritten. Loading a file again adds its rows without an id
+    again, unless it is skipped as redelivered for having the very same rows under the same name.
     """
-    seen, files = _new_files(table, rows)
+    earlier, files = merged_files(table), _staged_files(rows, ANNUAL, skip_redelivered)
+    if skip_redelivered:
+        files = [file for file in files if file not in earlier]
+    names = [file.name for file in files]
     if files:
-        incoming = stamped(rows.where(~F.col(SOURCE_FILE).isin(seen)), now)
+        incoming = stamped(rows.where(F.col(SOURCE_FILE).isin(names)), now)
         unseen = unseen_rows(table.read(), incoming, SALE_ID, SOURCE_FILE)
-        table.append(unseen, seen_files=seen + files)
-    return MergeOutcome(files, [])
+        table.append(unseen, merged_files=earlier + files)
+    return MergeOutcome(names, [])
 
 
 def apply_change_files(
@@ -62,27 +86,51 @@ def apply_change_files(
 ) -> MergeOutcome:
     """Apply add/change/delete files in order, all in one new version of the table.
 
-    The version also records which files it has seen, and which of them were rejected. A file is
-    therefore never applied twice, which would repeat its additions that lack an id.
-    Of a partitioned table, only the partitions that gain or lose a row are rewritten.
+    The version also records which files it has seen, and which of them were rejected. A file, whose
+    name holds its checksum, is therefore never applied twice.
     """
-    seen, files = _new_files(table, changes)
+    earlier, files = merged_files(table), _staged_files(changes, MONTHLY)
+    seen = {file.name for file in earlier}.intersection(file.name for file in files)
+    for name in sorted(seen):
+        log.warning("Skipped %s: the table has seen it before", name)
+    files = [file for file in files if file.name not in seen]
     if not files:
         return MergeOutcome([], [])
+
+    def notes(rejected: list[str]) -> dict[str, Any]:
+        judged = [file._replace(rejected=file.name in rejected) for file in files]
+        return {"merged_files": earlier + judged}
+
     incoming = stamped(changes.where(~F.col(SOURCE_FILE).isin(seen)), now)
+    rejected = merge_into(table, incoming, SOURCE_FILE, action, notes)
+    for name in rejected:
+        log.warning("Rejected %s: %s", name, CONFLICT)
+    return MergeOutcome([file.name for file in files if file.name not in rejected], rejected)
+
+
+def merge_into(
+    table: VersionedTable,
+    changes: DataFrame,
+    batch: str,
+    action: str,
+    notes: Callable[[list], dict[str, Any]],
+) -> list:
+    """Store the outcome of a `ChangeBacklog` with `notes` on its rejected batches; return those.
+
+    Only the files that hold a corrected or deleted id are rewritten, and additions are appended.
+    A partitioned table has one folder per partition, and rewrites those that gain or lose a row.
+    """
     with Scratch(table.spark) as scratch:
-        backlog = change_backlog(table.read(), incoming, action, scratch)
-        rejected = table.current().notes.get("rejected_files", []) + backlog.rejected
-        notes = {"seen_files": seen + files, "rejected_files": rejected}
+        judge = partial(ChangeBacklog, key=SALE_ID, batch=batch, action=action, scratch=scratch)
         if table.partition_by:
+            backlog = judge(table.read(), changes)
             touched = backlog.versions(touched_only=True).select(table.partition_by).distinct()
             values = [value for (value,) in touched.collect()]
-            table.replace_partitions(backlog.merged(), values, **notes)
+            table.replace_partitions(backlog.merged(), values, **notes(backlog.rejected))
         else:
-            table.replace(backlog.merged(), **notes)
-    for name in backlog.rejected:
-        log.warning("Rejected %s: %s", name, CONFLICT)
-    return MergeOutcome([name for name in files if name not in backlog.rejected], backlog.rejected)
+            backlog = judge(table.read_with_files("_file"), changes, file="_file")
+            table.replace_files(*backlog.rewrite(table.read_files), **notes(backlog.rejected))
+    return backlog.rejected
 
 
 def upsert_changes(table: VersionedTable, changes: DataFrame, now: datetime) -> None:
@@ -101,10 +149,8 @@ def upsert_changes(table: VersionedTable, changes: DataFrame, now: datetime) ->
         table.replace(replace_keys(table.read(), winners, [SALE_ID], F.col("action") == DELETE))
 
 
-def _new_files(table: VersionedTable, rows: DataFrame) -> tuple[list[str], list[str]]:
-    """The names of the files that the table has seen, and of the other files among the rows."""
-    seen = table.current().notes.get("seen_files", [])
-    names = {name for (name,) in rows.select(SOURCE_FILE).distinct().collect()}
-    for name in sorted(names.intersection(seen)):
-        log.warning("Skipped %s: the table has seen it before", name)
-    return seen, sorted(names - set(seen))
+def _staged_files(rows: DataFrame, file_type: str, with_digests: bool = False) -> list[StagedFile]:
+    """The files among the rows, by name. Digests cost a pass over all columns."""
+    digest = F.sum(F.xxhash64(*rows.columns).cast("decimal(28,0)")) if with_digests else F.lit(None)
+    files = rows.groupBy(SOURCE_FILE).agg(F.count("*"), digest.cast("string")).collect()
+    return [StagedFile(name, file_type, *measures) for name, *measures in sorted(files)]

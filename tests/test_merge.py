@@ -10,7 +10,13 @@ from deedflow.sources.inputs import control_table, read_input
 from deedflow.sources.versioned import VersionedTable
 from deedflow.warehouse import models
 from deedflow.warehouse.marts import refresh_facts, refresh_properties
-from deedflow.warehouse.raw import MergeOutcome, apply_change_files, change_backlog, upsert_changes
+from deedflow.warehouse.raw import (
+    MergeOutcome,
+    apply_change_files,
+    change_backlog,
+    load_annual_files,
+    upsert_changes,
+)
 from tests.compare import assert_same_rows
 from tests.made_up import NOW, raw_rows, sale
 
@@ -121,6 +127,41 @@ def test_a_stored_table_takes_each_file_once_and_reports_rejections(spark, tmp_p
     assert_same_rows(table.read().select("transaction_id", "_loaded_at"), [("1", NOW), (None, NOW)])
 
 
+def test_an_annual_file_is_applied_again_unless_it_is_only_redelivered(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), RAW_SCHEMA)
+    first, restaged = [sale("1"), sale(None)], [sale("2"), sale(None)]
+    for rows, expected in ((first, ["1", None]), (first, ["1", None]), (restaged, [*"12", None, None])):
+        load_annual_files(table, raw_rows(spark, *rows), NOW, skip_redelivered=True)
+        assert_same_rows(table.read().select("transaction_id"), zip(expected))
+    load_annual_files(table, raw_rows(spark, *restaged), NOW)
+    assert_same_rows(table.read().select("transaction_id"), zip([*"12", None, None, None]))
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_only_files_with_a_corrected_or_deleted_id_are_rewritten(
+    spark, request, settings, tmp_path, large
+):
+    if large:
+        request.getfixturevalue("as_if_large")
+    table = VersionedTable(spark, str(tmp_path / "100% a+b"), RAW_SCHEMA)
+    settings({"spark.sql.files.maxRecordsPerFile": "3"})
+    table.replace(raw_rows(spark, *map(sale, "012" + "334" + "456")).coalesce(1))
+    original = set(table.read().inputFiles())
+    assert len(original) == 3
+
+    def kept_files(name, *actions):
+        rows = [sale(key, record_status=status, _source_file=name) for status, key in actions]
+        apply_change_files(table, raw_rows(spark, *rows), NOW)
+        return len(original & set(table.read().inputFiles()))
+
+    assert kept_files("additions", "A7", "A1", "C9") == 3
+    assert kept_files("rejected", "C1", "D1", "D3") == 3
+    assert kept_files("correction", "C4", "D5") == 1
+    stored = sorted(row.transaction_id + row.record_status for row in table.read().collect())
+    assert stored == ["0A", "1A", "2A", "3A", "3A", "4C", "4C", "6A", "7A"]
+    assert table.unused_folders() == []
+
+
 def test_upserting_twice_changes_nothing(spark, tmp_path, awkward_data):
     table = VersionedTable(spark, str(tmp_path), RAW_SCHEMA)
     table.replace(read_input(spark, awkward_data, "price_paid_raw"))
