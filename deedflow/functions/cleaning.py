@@ -3,7 +3,7 @@
 They return SQL text, so that DataFrames and the catalog's views share one definition.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from deedflow.schemas import CODE_DOMAINS
 
@@ -38,6 +38,13 @@ def iso_date(column: str) -> str:
     return f"CASE WHEN {text} RLIKE r'{_ISO_DATE}' THEN try_cast(substr({text}, 1, 10) AS DATE) END"
 
 
+def date_in_formats(column: str, formats: Sequence[str]) -> str:
+    """`iso_date`, or else the date by the first of some Spark datetime patterns that fits."""
+    patterns = (pattern.replace("\\", "\\\\").replace("'", "\\'") for pattern in formats)
+    others = [f"try_to_date(trim({column}), '{pattern}')" for pattern in patterns]
+    return f"coalesce({', '.join([iso_date(column), *others])})"
+
+
 def upper_trim(column: str) -> str:
     """A code without surrounding spaces, in upper case. Only spaces leaves the empty string."""
     return f"upper(trim({column}))"

@@ -4,7 +4,6 @@ import posixpath
 from collections.abc import Sequence
 from functools import reduce
 from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from pyspark.sql.types import StructType
 from deedflow import schemas
 from deedflow.sources.folders import Folder
 from deedflow.sources.inputs import control_table
-from deedflow.sources.versioned import Version, VersionedTable
+from deedflow.sources.versioned import Version, VersionedTable, partition_value
 from deedflow.warehouse import models
 
 RAW_TABLE, AUDIT_TABLE = "price_paid_raw", "file_audit"
@@ -29,6 +28,16 @@ LAYER_OF = {
 }
 FACT_PARTITION = "transaction_year"
 
+TABLE_COMMENTS = {
+    RAW_TABLE: "Published sales as the files gave them, after all merged changes.",
+    AUDIT_TABLE: "One row per landed version of a file, with the state of its load.",
+    models.STAGING: "The raw sales, typed and tidied. Unreadable values are null.",
+    models.TRANSACTIONS: "The tidied sales with calendar parts and readable labels.",
+    models.DIM_PROPERTY: "One row per address, described by its latest sale.",
+    models.DIM_DATE: "One row per day from the first sale to the last.",
+    models.FACT: "One row per sale, with its property, date and price.",
+}
+
 COLUMN_COMMENTS = {
     "transaction_id": "Id that the publisher gave the sale. Not enforced to be unique.",
     "price": "Amount paid, in pounds.",
@@ -97,48 +106,55 @@ class CatalogTable(VersionedTable):
     def register(self) -> None:
         """Define the table if it is absent, and point it at the current version."""
         if not self.spark.catalog.tableExists(self.name):
-            self._define(self.name)
-            return
-        defined = self.spark.catalog.getTable(self.name)
-        if defined.tableType != "EXTERNAL":
-            # Dropping a managed table would delete its files.
+            self._define()
+        elif self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
+            # Dropping a managed table's partitions would delete its files.
             raise ValueError(f"{self.name} already exists and is not an external table")
-        if not self.partition_by:
-            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_quoted(self._location())}")
-        elif defined.description != self._version_label():
-            # The catalog holds the partitions' locations, so the definition is swapped as a whole.
-            successor = f"{self.name}_{uuid4().hex}"
-            self._define(successor)
-            self.spark.sql(f"DROP TABLE {self.name}")
-            self.spark.sql(f"ALTER TABLE {successor} RENAME TO {self.name}")
+        elif not self.partition_by:
+            self._alter(f"SET LOCATION {_quoted(self._location())}")
+        if self.partition_by:
+            self._register_partitions()
 
     def _commit(self, last: Version, folders: list[str], notes: dict[str, Any]) -> None:
         super()._commit(last, folders, notes)
         self.register()
 
-    def _define(self, name: str) -> None:
+    def _define(self) -> None:
         columns = ", ".join(
             f"{column.name} {column.dataType.simpleString()}"
             f" COMMENT {_quoted(COLUMN_COMMENTS[column.name])}"
             for column in self.schema
         )
-        location = _quoted(self._location())
-        table = f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {location}"
-        if not self.partition_by:
-            self.spark.sql(table)
-            return
-        label = _quoted(self._version_label())
-        self.spark.sql(f"{table} PARTITIONED BY ({self.partition_by}) COMMENT {label}")
-        partitions = " ".join(
-            f"PARTITION ({self.partition_by} = {'NULL' if value is None else value})"
-            f" LOCATION {_quoted(folder)}"
-            for value, folder in self.partitions().items()
+        layout = f"PARTITIONED BY ({self.partition_by})" if self.partition_by else ""
+        comment = TABLE_COMMENTS[self.name.rpartition(".")[2]]
+        self.spark.sql(
+            f"CREATE TABLE {self.name} ({columns}) USING parquet {layout}"
+            f" LOCATION {_quoted(self._location())} COMMENT {_quoted(comment)}"
         )
-        if partitions:
-            self.spark.sql(f"ALTER TABLE {name} ADD {partitions}")
 
-    def _version_label(self) -> str:
-        return f"Version {self.current().number} in {self._versions.location}"
+    def _register_partitions(self) -> None:
+        """Move, add and drop partitions in place, so that readers always find the table."""
+        label = f"{self.current().number} in {self._versions.location}"
+        if self.spark.sql(f"SHOW TBLPROPERTIES {self.name} ('version')").first().value == label:
+            return
+
+        def spec(value: int | None) -> str:
+            return f"PARTITION ({self.partition_by} = {'NULL' if value is None else value})"
+
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        defined, wanted = {partition_value(name) for (name,) in listed}, self.partitions()
+        for value in defined & wanted.keys():
+            self._alter(f"{spec(value)} SET LOCATION {_quoted(wanted[value])}")
+        if added := wanted.keys() - defined:
+            places = (f"{spec(value)} LOCATION {_quoted(wanted[value])}" for value in added)
+            self._alter(f"ADD {' '.join(places)}")
+        if dropped := defined - wanted.keys():
+            self._alter(f"DROP {', '.join(map(spec, dropped))}")
+        self._alter(f"SET TBLPROPERTIES ('version' = {_quoted(label)})")
+        self.spark.catalog.refreshTable(self.name)
+
+    def _alter(self, change: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} {change}")
 
     def _location(self) -> str:
         """The current folder, or a pattern for exactly the current folders.
@@ -161,12 +177,17 @@ class Warehouse:
     Opening a warehouse creates whichever layers, tables and views the catalog lacks and changes no
     rows. All state lies under the root, so a session without a metastore finds it again. Each layer
     is a database named by `prefix` and the layer, such as `mart` or `sales_mart`.
+
+    `date_formats` are further patterns by which the views, and marts built from now on, read dates.
     """
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
+    def __init__(
+        self, spark: SparkSession, root: str, prefix: str = "", date_formats: Sequence[str] = ()
+    ):
         self.spark = spark
         self.root = Folder(spark, root)
         self.prefix = prefix
+        self.date_formats = date_formats
         for layer in dict.fromkeys(name.lower() for name in LAYER_OF.values()):
             location = _quoted(self.root / layer)
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {prefix}{layer} LOCATION {location}")
@@ -179,7 +200,7 @@ class Warehouse:
             models.FACT: self._table(models.FACT, schemas.FACT_SCHEMA, FACT_PARTITION),
         }
         columns = schemas.RAW_SCHEMA.names
-        self._view(models.STAGING, models.cleaned_columns(columns), RAW_TABLE)
+        self._view(models.STAGING, models.cleaned_columns(columns, date_formats), RAW_TABLE)
         self._view(models.TRANSACTIONS, models.enriched_columns(columns), models.STAGING)
 
     def qualified(self, name: str) -> str:
@@ -270,7 +291,7 @@ class Warehouse:
 
     def _view(self, name: str, columns: list[str], source: str) -> None:
         self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.qualified(name)}"
+            f"CREATE OR REPLACE VIEW {self.qualified(name)} COMMENT {_quoted(TABLE_COMMENTS[name])}"
             f" AS SELECT {', '.join(columns)} FROM {self.qualified(source)}"
         )
 

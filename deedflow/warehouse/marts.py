@@ -30,12 +30,13 @@ def rebuild_marts(
     """Replace the three marts from the raw table, and mark the given files LOADED.
 
     The marts are written side by side and published only when all three are complete and pass the
-    `required_tests`. On an error the files are marked FAILED, the old marts stay in force, and the
-    error is raised.
+    `required_tests`. On an error the files are marked FAILED, any mart that was published already
+    is put back, and the error is raised.
     """
+    before = {name: table.current() for name, table in warehouse.marts.items()}
     try:
         raw_folders = warehouse.raw.current().folders
-        rows = models.star_models(warehouse.raw.read())
+        rows = models.star_models(warehouse.raw.read(), warehouse.date_formats)
         writes = [partial(table.stage, rows[name]) for name, table in warehouse.marts.items()]
         folders = dict(zip(warehouse.marts, run_together(warehouse.spark, *writes)))
         if required_tests:
@@ -44,6 +45,9 @@ def rebuild_marts(
         for name, table in warehouse.marts.items():
             table.publish(folders[name], built_from=raw_folders)
     except Exception as error:
+        for name, table in warehouse.marts.items():
+            if table.current() != before[name]:
+                table.revert(before[name])
         record_failure(warehouse.audit, audit_ids, error, now)
         raise
     loaded = [StatusChange(audit_id, LOADED) for audit_id in audit_ids]

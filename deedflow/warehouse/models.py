@@ -3,13 +3,22 @@
 raw --clean--> staging --enrich--> transactions --> dim_property, dim_date, fact
 """
 
+from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedflow.functions.addresses import property_key
-from deedflow.functions.cleaning import blank_to_null, iso_date, label, upper_trim, whole_number
+from deedflow.functions.cleaning import (
+    blank_to_null,
+    date_in_formats,
+    iso_date,
+    label,
+    upper_trim,
+    whole_number,
+)
 from deedflow.functions.dates import day_attributes
 from deedflow.schemas import (
     ADDRESS,
@@ -54,12 +63,10 @@ _DERIVED_FROM = {
 }
 
 
-def cleaned_columns(columns: list[str]) -> list[str]:
+def cleaned_columns(columns: list[str], date_formats: Sequence[str] = ()) -> list[str]:
     """The select list that cleans the raw fields among `columns` and passes the others on."""
-    return [
-        f"{CLEANING_RULES[name](name)} AS {name}" if name in CLEANING_RULES else name
-        for name in columns
-    ]
+    rules = CLEANING_RULES | {"date_of_transfer": partial(date_in_formats, formats=date_formats)}
+    return [f"{rules[name](name)} AS {name}" if name in rules else name for name in columns]
 
 
 def enriched_columns(columns: list[str]) -> list[str]:
@@ -67,9 +74,12 @@ def enriched_columns(columns: list[str]) -> list[str]:
     return [item for name in columns for item in (name, *_DERIVED_FROM.get(name, ()))]
 
 
-def clean(raw: DataFrame) -> DataFrame:
-    """Type and tidy raw rows. Unreadable prices and dates become null; no row is dropped."""
-    return raw.selectExpr(*cleaned_columns(raw.columns))
+def clean(raw: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
+    """Type and tidy raw rows. Unreadable prices and dates become null; no row is dropped.
+
+    Dates are yyyy-MM-dd, unless `date_formats` allows further patterns such as `dd/MM/yyyy`.
+    """
+    return raw.selectExpr(*cleaned_columns(raw.columns, date_formats))
 
 
 def enrich(staging: DataFrame) -> DataFrame:
@@ -126,9 +136,9 @@ def sale_facts(transactions: DataFrame, *also: str) -> DataFrame:
     return transactions.withColumn("property_key", property_key()).select(*FACT_SCHEMA.names, *also)
 
 
-def star_models(raw: DataFrame) -> dict[str, DataFrame]:
+def star_models(raw: DataFrame, date_formats: Sequence[str] = ()) -> dict[str, DataFrame]:
     """All five models by name, not stored."""
-    staging = clean(raw)
+    staging = clean(raw, date_formats)
     transactions = enrich(staging)
     return {
         STAGING: staging,
