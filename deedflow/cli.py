@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import re
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -18,7 +19,7 @@ from deedflow.sources.inputs import read_input
 from deedflow.sources.landing import LandingFolder
 from deedflow.streaming import loads
 from deedflow.streaming.sinks import drain
-from deedflow.warehouse.arrivals import delivery_of_file
+from deedflow.warehouse.arrivals import ANNUAL_PATH, delivery_of_file
 from deedflow.warehouse.catalog import AUDIT_TABLE, RAW_TABLE, Warehouse
 from deedflow.warehouse.data_tests import declared_tests, run_data_tests
 from deedflow.warehouse.loads import Load, LoadReport
@@ -75,23 +76,39 @@ def resume(spark: SparkSession, options: Namespace) -> int:
     return _report(_load(spark, options).retry(options.retry))
 
 
-def follow(spark: SparkSession, options: Namespace) -> None:
-    """Stream the files that are new in a folder into the raw or the audit table, then stop."""
-    warehouse, now = _warehouse(spark, options), options.now
+def reload(spark: SparkSession, options: Namespace) -> int:
+    """Load a landed file once more: the annual file of a year, or any file by its name."""
+    load = _load(spark, options)
+    if options.year is not None:
+        return _report(load.reload(ANNUAL_PATH % (options.year, options.year)))
+    (path, *_) = load.landing.paths(f"(.*/)?{re.escape(options.name)}") or [options.name]
+    return _report(load.reload(path))
+
+
+def follow(spark: SparkSession, options: Namespace) -> int:
+    """Stream the files that are new in a folder into the warehouse, audit them, and then stop."""
+    load = _load(spark, options)
+    warehouse, now = load.warehouse, options.now
+    table = warehouse.audit if options.feed == "audit" else warehouse.raw
 
     def staged(schema: StructType) -> DataFrame:
-        return spark.readStream.schema(schema).parquet(options.folder, recursiveFileLookup=True)
+        return spark.readStream.schema(schema).parquet(options.landing, recursiveFileLookup=True)
 
     match options.feed:
         case "archive":
-            job = loads.merge_archive(LandingFolder(spark, options.folder), warehouse.raw, now)
+            job = loads.merge_archive(load)
         case "changes":
-            job = loads.merge_change_files(staged(RAW_SCHEMA), warehouse.raw, now)
+            job = loads.merge_change_files(staged(RAW_SCHEMA), table, now)
         case "annual":
-            job = loads.merge_annual_files(staged(RAW_SCHEMA), warehouse.raw, now)
+            job = loads.merge_annual_files(staged(RAW_SCHEMA), table, now)
         case "audit":
-            job = loads.track_audit(staged(AUDIT_UPDATE_SCHEMA), warehouse.audit)
-    drain(spark, warehouse.root / f"checkpoints/{options.feed}", job)
+            job = loads.track_audit(staged(AUDIT_UPDATE_SCHEMA), table)
+    # After a restore or truncation the folder is read again, and the table knows what it lacks.
+    drain(spark, warehouse.root / f"checkpoints/{options.feed}-{table.current().generation}", job)
+    if options.feed == "audit":
+        return 0
+    rejected, report = load.audit_streamed(), load.resume()
+    return _report(LoadReport(report.loaded, rejected | report.failed))
 
 
 def build_marts(spark: SparkSession, options: Namespace) -> None:
@@ -146,13 +163,18 @@ def _parser() -> argparse.ArgumentParser:
     stored.add_argument("--warehouse", required=True, help="root folder of the tables")
     stored.add_argument("--prefix", default="", help="start of the layers' database names")
     stored.add_argument("--now", type=_moment, default=utc_now(), help="time of the run, in UTC")
+    stored.add_argument(
+        "--date-format", action="append", default=[], help="also read dates such as dd/MM/yyyy"
+    )
     publishing = argparse.ArgumentParser(add_help=False, parents=[stored])
     publishing.add_argument(
         "--require-tests", action="store_true", help="publish only marts that pass the data tests"
     )
-    loading = argparse.ArgumentParser(add_help=False, parents=[publishing])
+    reading = argparse.ArgumentParser(add_help=False, parents=[publishing])
+    reading.add_argument("--crlf", action="store_true", help="assume Windows line ends everywhere")
+    reading.add_argument("--strip-bom", action="store_true", help="drop a file's byte order mark")
+    loading = argparse.ArgumentParser(add_help=False, parents=[reading])
     loading.add_argument("--landing", required=True, help="folder that keeps the landed files")
-    loading.add_argument("--crlf", action="store_true", help="the files have Windows line ends")
 
     def command(run: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         name, summary = run.__name__.replace("_", "-"), run.__doc__
@@ -173,6 +195,10 @@ def _parser() -> argparse.ArgumentParser:
     which.add_argument("--only", type=str.upper, choices=(ANNUAL, MONTHLY))
     which.add_argument("--year", type=int, help="only the annual file of this year")
 
+    landed = command(reload, loading).add_mutually_exclusive_group(required=True)
+    landed.add_argument("--year", type=int)
+    landed.add_argument("--name", help="a file's name, or its path within the landing folder")
+
     ids = {"type": int, "nargs": "+", "default": [], "metavar": "AUDIT_ID"}
     command(resume, loading).add_argument("--retry", **ids)
     command(build_marts, publishing).add_argument("--audit-id", help="files to mark LOADED", **ids)
@@ -182,9 +208,11 @@ def _parser() -> argparse.ArgumentParser:
     command(truncate, stored)
     command(unused_folders, stored)
 
-    stream = command(follow, stored)
+    stream = command(follow, reading)
     stream.add_argument("feed", choices=("archive", "changes", "annual", "audit"))
-    stream.add_argument("folder", help="landing folder for `archive`, else a Parquet folder")
+    stream.add_argument(
+        "landing", metavar="folder", help="landing folder for `archive`, else a Parquet folder"
+    )
 
     report = command(query)
     report.add_argument("name", choices=sorted(all_queries()), metavar="NAME")
@@ -198,11 +226,12 @@ def _moment(text: str) -> datetime:
 
 
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
-    return Warehouse(spark, options.warehouse, options.prefix)
+    return Warehouse(spark, options.warehouse, options.prefix, options.date_format)
 
 
 def _load(spark: SparkSession, options: Namespace) -> Load:
-    landing = LandingFolder(spark, options.landing, "\r\n" if options.crlf else "\n")
+    line_end = "\r\n" if options.crlf else None
+    landing = LandingFolder(spark, options.landing, line_end, options.strip_bom)
     return Load(_warehouse(spark, options), landing, options.now, _required_tests(options))
 
 

@@ -30,8 +30,9 @@ def is_well_formed(line: Column) -> Column:
 
 def split_record(line: Column) -> Column:
     """The fields of a well-formed line as a struct of strings, without their quoting."""
-    schema = ", ".join(f"{name} STRING" for name in SALE_FIELDS)
-    return F.from_csv(line, schema, _QUOTING)
+    # An empty field goes first, or the parser would take a leading U+FEFF for a byte order mark.
+    schema = ", ".join(f"{name} STRING" for name in ("_empty", *SALE_FIELDS))
+    return F.from_csv(F.concat(F.lit(","), line), schema, _QUOTING)
 
 
 def null_if_token(field: Column) -> Column:

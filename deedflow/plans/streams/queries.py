@@ -7,18 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedflow.functions.dates import as_instant
+from deedflow.operators.joins import stored_history
 from deedflow.plans import AS_OF, RUN_TIME
 from deedflow.plans.ingest.files import DELIVERY_FOLDER, delivery_paths
-from deedflow.plans.workspace import empty_landing, empty_table, table_from_input
-from deedflow.schemas import LOADED_AT, MONTHLY, RAW_SCHEMA, SALE_FIELDS, SOURCE_FILE
-from deedflow.sources.csv_files import stream_lines
+from deedflow.plans.workspace import (
+    empty_landing,
+    empty_table,
+    table_from_input,
+    warehouse_from_inputs,
+)
+from deedflow.schemas import ADDRESS, LOADED_AT, MONTHLY, RAW_SCHEMA, SALE_FIELDS, SOURCE_FILE
+from deedflow.sources.csv_files import LINE_SCHEMA
 from deedflow.sources.inputs import read_input
 from deedflow.sources.landing import Downloads
 from deedflow.sources.scratch import Scratch
 from deedflow.streaming import changes, loads
 from deedflow.streaming.replay import INSTALMENTS, Replay, by_file, in_order_of
 from deedflow.streaming.sinks import append_batches, drain, to_parquet, upsert_into
-from deedflow.warehouse.arrivals import land_deliveries
+from deedflow.warehouse.loads import Load
 
 
 def stream_change_merge(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
@@ -31,16 +37,17 @@ def stream_change_merge(spark: SparkSession, data_dir: str, now: datetime = RUN_
 
 def stream_archive_merge(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
     """The stored raw table after a stream has followed the archive of the monthly downloads."""
-    raw = table_from_input(spark, data_dir, "price_paid_raw")
-    audit = table_from_input(spark, data_dir, "file_audit")
-    landing, checkpoint = empty_landing(spark), Scratch(spark).location
+    load = Load(warehouse_from_inputs(spark, data_dir), empty_landing(spark), now)
+    checkpoint = Scratch(spark).location
     lines = read_input(spark, data_dir, "delivery_lines")
     monthly = read_input(spark, data_dir, "file_deliveries").where(F.col("file_type") == MONTHLY)
-    instalment = in_order_of(F.unix_date(F.col("fetched_at").cast("date")), monthly)
+    instalment = in_order_of(F.unix_seconds(as_instant(F.col("fetched_at"))), monthly)
     for number in range(INSTALMENTS):
-        land_deliveries(audit, landing, monthly.where(instalment == number), lines, now)
-        drain(spark, checkpoint, loads.merge_archive(landing, raw, now))
-    return raw.read()
+        load.land(monthly.where(instalment == number), lines)
+        drain(spark, checkpoint, loads.merge_archive(load))
+    load.merge()
+    load.audit_merge()
+    return load.warehouse.raw.read()
 
 
 def stream_annual_merge(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
@@ -63,18 +70,17 @@ def stream_audit_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the downloads as they appear in a folder; per file, what was loaded and set aside."""
-    landing, tables = empty_landing(spark), Scratch(spark)
-    lines = stream_lines(landing, DELIVERY_FOLDER)
-    jobs = loads.ingest_lines(lines, tables / "rows", tables / "quarantine")
+    landing = empty_landing(spark)
+    rows, quarantine = empty_table(spark, RAW_SCHEMA), empty_table(spark, LINE_SCHEMA)
+    job = loads.ingest_files(landing, DELIVERY_FOLDER, rows, quarantine)
     with Scratch(spark) as scratch:
         downloads = Downloads.from_lines(read_input(spark, data_dir, "delivery_lines"), scratch)
         for first in range(INSTALMENTS):
             downloads.land(landing, delivery_paths(downloads.delivery_ids()[first::INSTALMENTS]))
-            drain(spark, scratch / "checkpoint", *jobs)
+            drain(spark, scratch / "checkpoint", job)
 
     nulls = " + ".join(f"int({name} IS NULL)" for name in SALE_FIELDS)
-    loaded = spark.read.schema(RAW_SCHEMA).parquet(tables / "rows")
-    quarantined = spark.read.schema(lines.schema).parquet(tables / "quarantine")
+    loaded, quarantined = rows.read(), quarantine.read()
     return (
         loaded.selectExpr(SOURCE_FILE, "true AS loaded", f"{nulls} AS nulls")
         .unionByName(quarantined.selectExpr(SOURCE_FILE, "false AS loaded", "0 AS nulls"))
@@ -109,7 +115,8 @@ def stream_distinct_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_early_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored pairs of an addition and a change or delete that followed it within 90 days."""
     replay = _replay_changes(spark, data_dir)
-    return _appended(replay, changes.early_corrections(replay.stream))
+    pairs = changes.early_corrections(replay.stream, salts=replay.state_partitions)
+    return _appended(replay, pairs)
 
 
 def stream_prior_sale(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +124,8 @@ def stream_prior_sale(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = _replay_changes(spark, data_dir)
     raw = read_input(spark, data_dir, "price_paid_raw")
     with Scratch(spark) as scratch:
-        enrich = partial(changes.with_prior_sales, history=scratch.store(changes.sale_history(raw)))
+        history = stored_history(scratch, changes.sale_history(raw), ADDRESS)
+        enrich = partial(changes.with_prior_sales, history=history)
         table = empty_table(spark, enrich(raw).schema)
         replay.run(append_batches(replay.stream, table, enrich))
     return table.read()

@@ -4,20 +4,29 @@ Files are read as lines, which Spark splits over as many tasks as their size cal
 """
 
 import logging
+from codecs import BOM_UTF8
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from deedflow.functions.csv_records import is_well_formed, null_if_token, split_record
 from deedflow.schemas import SALE_FIELDS, SOURCE_FILE
 from deedflow.sources.inputs import control_table
 from deedflow.sources.landing import LandingFolder
-from deedflow.sources.scratch import store
+from deedflow.sources.scratch import Scratch, store
 
 log = logging.getLogger(__name__)
 
+LINE_SCHEMA = StructType([StructField(name, StringType()) for name in ("line_text", SOURCE_FILE)])
+
+_LISTING_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+_FIRST_LINE_BYTES = 64 << 10
+
 
 class RefusedFilesError(ValueError):
     """Files that had to be read are missing or have malformed lines."""
@@ -40,72 +49,90 @@ class CsvScan:
 
 
 def scan_csv(
-    landing: LandingFolder, paths: Sequence[str] | None = None, *, skip_header: bool = False
+    landing: LandingFolder,
+    paths: Sequence[str] | None = None,
+    *,
+    skip_header: bool = False,
+    stage: Scratch | None = None,
 ) -> CsvScan:
     """Read the given files, or all CSV files, into the 16 fields and `_source_file`.
 
-    Every line is checked before any is parsed. A file that is missing or has a malformed line is
-    refused whole, and logged, so that half a file never reaches a merge.
+    A file that is missing or has a malformed line is refused whole, and logged, so that half a file
+    never reaches a merge. With a `stage`, one pass checks and parses the lines and stores the rows
+    there. Without it, the files are parsed whenever the rows are read.
     """
     paths = landing.paths(r".*\.csv") if paths is None else paths
-    missing = {path: "file not found" for path in paths if not landing.holds(path)}
-    for path, reason in missing.items():
-        log.warning("Refused %s: %s", path, reason)
-    present = sorted(set(paths) - set(missing))
-    scan = scan_lines(_read_lines(landing, present, skip_header))
-    accepted = {path: scan.row_counts.get(path, 0) for path in present if path not in scan.refused}
-    return CsvScan(scan.rows, accepted, missing | scan.refused)
-
-
-def scan_lines(lines: DataFrame) -> CsvScan:
-    """Like `scan_csv`, given all `line_text` of some files, each with its `_source_file`."""
-    row_counts, refused = {}, {}
-    per_file = lines.groupBy(SOURCE_FILE).agg(
-        F.count("*"), F.count_if(~is_well_formed(F.col("line_text")))
-    )
+    refused = {path: "file not found" for path in paths if not landing.holds(path)}
+    row_counts = dict.fromkeys(sorted(set(paths) - set(refused)), 0)
+    lines = read_lines(landing, list(row_counts), skip_header)
+    rows = parse_lines(lines.withColumn("malformed", ~is_well_formed(F.col("line_text"))))
+    if stage:
+        rows = stage.store(rows)
+
+    per_file = rows.groupBy(SOURCE_FILE).agg(F.count("*"), F.count_if("malformed"))
     for path, total, malformed in per_file.collect():
+        row_counts[path] = total
         if malformed:
-            refused[path] = f"{malformed} of {total} lines are malformed"
-            log.warning("Refused %s: %s", path, refused[path])
-        else:
-            row_counts[path] = total
-    accepted = lines.where(~F.col(SOURCE_FILE).isin(list(refused)))
-    return CsvScan(parse_lines(accepted), row_counts, refused)
+            refused[path] = f"{malformed} of {row_counts.pop(path)} lines are malformed"
+    for path, reason in refused.items():
+        log.warning("Refused %s: %s", path, reason)
+    accepted = rows.where(~F.col(SOURCE_FILE).isin(list(refused))).drop("malformed")
+    return CsvScan(accepted, row_counts, refused)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Turn well-formed `line_text` into the 16 fields, keeping `_source_file`."""
-    records = lines.select(split_record(F.col("line_text")).alias("record"), SOURCE_FILE)
+    """Turn well-formed `line_text` into the 16 fields, keeping the other columns."""
+    others = lines.drop("line_text").columns
+    records = lines.select(split_record(F.col("line_text")).alias("record"), *others)
     fields = [null_if_token(F.col(f"record.{name}")).alias(name) for name in SALE_FIELDS]
-    return records.select(*fields, SOURCE_FILE)
-
-
-def stream_lines(landing: LandingFolder, subfolder: str) -> DataFrame:
-    """The `line_text` and `_source_file` of each CSV file that appears under a subfolder."""
+    return records.select(*fields, *others)
+
+
+def read_lines(
+    landing: LandingFolder, paths: Sequence[str], skip_header: bool = False
+) -> DataFrame:
+    """The `line_text` and `_source_file` of some files, read in the manner of their folder."""
+    alike = defaultdict(list)
+    for path in paths:
+        start = landing.read_start(path, len(BOM_UTF8) if landing.line_end else _FIRST_LINE_BYTES)
+        found_end = "\r\n" if start.partition(b"\n")[0].endswith(b"\r") else "\n"
+        keeps_mark = start.startswith(BOM_UTF8) and not landing.strip_mark
+        alike[landing.line_end or found_end, keeps_mark].append(landing / path)
+
+    def read(locations: list[str], line_end: str, keeps_mark: bool) -> DataFrame:
+        text = landing.spark.read.text(locations, lineSep=line_end)
+        columns = [F.col("value").alias("line_text"), landing.relative_path().alias(SOURCE_FILE)]
+        if not (skip_header or keeps_mark):
+            return text.select(*columns)
+        lines, is_first = _with_first_lines(text, columns)
+        if skip_header:
+            return lines.where(~is_first).drop("position")
+        # Spark's text reader always drops the mark.
+        mark = F.when(is_first, BOM_UTF8.decode()).otherwise("")
+        return lines.withColumn("line_text", F.concat(mark, "line_text")).drop("position")
+
+    parts = [read(locations, *manner) for manner, locations in alike.items()]
+    return reduce(DataFrame.union, parts or [control_table(landing.spark, [], LINE_SCHEMA)])
+
+
+def stream_files(landing: LandingFolder, subfolder: str) -> DataFrame:
+    """The relative `path` and time `modified` of each CSV file that appears under a subfolder."""
     watched = LandingFolder(landing.spark, landing / subfolder)
-    text = landing.spark.readStream.text(
-        watched.location, lineSep=landing.line_end, pathGlobFilter="*.csv", recursiveFileLookup=True
+    reader = landing.spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
+    files = reader.load(watched.location, pathGlobFilter="*.csv", recursiveFileLookup=True)
+    return files.select(
+        landing.relative_path().alias("path"), F.col("modificationTime").alias("modified")
     )
-    return text.select(*_line_columns(landing))
 
 
-def _line_columns(landing: LandingFolder) -> list[Column]:
-    return [F.col("value").alias("line_text"), landing.relative_path().alias(SOURCE_FILE)]
+def _with_first_lines(text: DataFrame, columns: list[Column]) -> tuple[DataFrame, Column]:
+    """The stored lines with a `position`, and the condition that picks each file's first.
 
-
-def _read_lines(landing: LandingFolder, paths: Sequence[str], skip_header: bool) -> DataFrame:
-    if not paths:
-        return control_table(landing.spark, [], f"line_text STRING, {SOURCE_FILE} STRING")
-    text = landing.spark.read.text([landing / path for path in paths], lineSep=landing.line_end)
-    columns = _line_columns(landing)
-    if not skip_header:
-        return text.select(*columns)
-
-    # The header is the first row of the split that starts at byte 0. Row ids depend on how a scan
-    # is split, so they are stored once instead of being drawn again by each reader.
+    That is the first row of the split that starts at byte 0. Row ids depend on how a scan is split,
+    so they are stored once instead of being drawn again by each reader.
+    """
     position = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id())
     lines = store(text.select(*columns, position.alias("position")))
-    first_splits = lines.where(F.col("position").isNotNull())
-    headers = first_splits.groupBy(SOURCE_FILE).agg(F.min("position")).collect()
-    is_header = F.col("position").isin([first for _, first in headers])
-    return lines.where(F.col("position").isNull() | ~is_header).drop("position")
+    in_first_split = F.col("position").isNotNull()
+    firsts = lines.where(in_first_split).groupBy(SOURCE_FILE).agg(F.min("position")).collect()
+    return lines, in_first_split & F.col("position").isin([first for _, first in firsts])

@@ -17,12 +17,23 @@ EMPTY_FILE_CHECKSUM = hashlib.sha256().hexdigest()
 
 
 class LandingFolder(Folder):
-    """The folder in which published files are kept as received, and how their lines end."""
-
-    def __init__(self, spark: SparkSession, location: str, line_end: str = "\n"):
+    """The folder in which published files are kept as received, and how they are to be read.
+
+    Without a `line_end`, each file's is taken from its first line. A byte order mark is data like
+    any other character, unless `strip_mark` is set.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        line_end: str | None = "\n",
+        strip_mark: bool = False,
+    ):
         super().__init__(spark, location)
         self.spark = spark
         self.line_end = line_end
+        self.strip_mark = strip_mark
         self.create()
 
     def paths(self, pattern: str = ".*") -> list[str]:
@@ -72,10 +83,19 @@ class Downloads:
     def delivery_ids(self) -> list[int]:
         return sorted(self._locations)
 
-    def with_checksums(self, deliveries: DataFrame) -> DataFrame:
-        """Add each delivery's `file_checksum`. A delivery without bytes is an empty file."""
+    def with_checksums(
+        self, deliveries: DataFrame, copies: Mapping[int, list[str]] | None = None
+    ) -> DataFrame:
+        """Add each delivery's `file_checksum`. A delivery without bytes is an empty file.
+
+        Evaluating the result also writes each delivery to the locations that `copies` has for it.
+        """
+        copies = copies or {}
+        ids = sorted({*self._locations, *copies})
         files = control_table(
-            self._spark, self._locations.items(), "delivery_id BIGINT, location STRING"
+            self._spark,
+            [(each, self._locations.get(each), copies.get(each, [])) for each in ids],
+            "delivery_id BIGINT, location STRING, copies ARRAY<STRING>",
         )
         checksums = measure_files(files).select("delivery_id", "file_checksum")
         return deliveries.join(checksums, "delivery_id", "left").fillna(

@@ -1,22 +1,23 @@
 """Stateful transformations of a stream of change rows."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedflow.functions.addresses import identifies_property, property_key
 from deedflow.functions.cleaning import outside_domain
-from deedflow.functions.dates import as_instant
+from deedflow.functions.dates import seconds_between, timestamp_literal
 from deedflow.operators.joins import latest_before
 from deedflow.operators.merge import ADD, CHANGE, DELETE
 from deedflow.schemas import ADDRESS, CODE_DOMAINS, LOADED_AT, SALE_ID, SOURCE_FILE
 from deedflow.warehouse.models import clean, valid_sales
 
-# How far a row's load time may lie behind the newest one seen. Older rows would be dropped.
+# How far a row's load time may lie behind the newest one seen. `drain` reports older rows.
 LATENESS = "1 day"
-# Into how many parts the join state of one id is split. Changing it needs a new checkpoint.
-SALTS = 8
+
+# A first watermark lies at the start of 1970, so event time counts from before any valid load time.
+_EARLIEST = datetime.min
 
 
 def monthly_totals(changes: DataFrame, as_of: date) -> DataFrame:
@@ -73,13 +74,17 @@ def distinct_rows(changes: DataFrame, lateness: str = LATENESS) -> DataFrame:
 
 
 def early_corrections(
-    changes: DataFrame, days: int = 90, lateness: str = LATENESS, salts: int = SALTS
+    changes: DataFrame, days: int = 90, lateness: str = LATENESS, salts: int | None = None
 ) -> DataFrame:
     """Each addition paired with the changes and deletes of its id in the `days` after it.
 
     The additions of an id are spread over `salts` parts of the state, and the far fewer follow-ups
     visit all of them. The watermark expires an addition when its days are over.
+
+    The default is a salt per shuffle partition. The number must not change within a checkpoint, so
+    pass that checkpoint's `state_partitions` unless the session's setting is fixed.
     """
+    salts = salts or int(changes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     timed = _with_watermark(changes.where(F.col(SALE_ID).isNotNull()), lateness)
     additions = clean(_with_status(timed, ADD)).select(
         SALE_ID,
@@ -132,5 +137,6 @@ def _with_status(changes: DataFrame, *statuses: str) -> DataFrame:
 
 
 def _with_watermark(changes: DataFrame, lateness: str) -> DataFrame:
-    timed = changes.withColumn("event_time", as_instant(F.col(LOADED_AT)))
+    seconds = seconds_between(timestamp_literal(_EARLIEST), F.col(LOADED_AT)) + 1
+    timed = changes.withColumn("event_time", F.timestamp_seconds(seconds))
     return timed.withWatermark("event_time", lateness)

@@ -8,15 +8,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from deedflow.functions.csv_records import is_well_formed
 from deedflow.functions.dates import utc_now
-from deedflow.schemas import LOADED_AT
-from deedflow.sources.csv_files import parse_lines, scan_lines, stream_lines
+from deedflow.sources.csv_files import parse_lines, read_lines, stream_files
 from deedflow.sources.landing import LandingFolder
-from deedflow.sources.scratch import Scratch
 from deedflow.sources.versioned import VersionedTable
-from deedflow.streaming.sinks import fold_into, to_parquet
+from deedflow.streaming.sinks import append_once, fold_into
 from deedflow.warehouse.arrivals import ARCHIVE_FOLDER
 from deedflow.warehouse.audit import apply_folded, fold_updates
-from deedflow.warehouse.raw import apply_change_files, load_annual_files
+from deedflow.warehouse.loads import Load
+from deedflow.warehouse.raw import apply_change_files, load_annual_files, stamped
 
 
 def merge_change_files(
@@ -32,27 +31,30 @@ def merge_change_files(
     )
 
 
-def merge_archive(
-    landing: LandingFolder, raw: VersionedTable, now: datetime | None = None
-) -> DataStreamWriter:
-    """Like `merge_change_files`, straight from the CSV files that appear in the monthly archive.
+def merge_archive(load: Load) -> DataStreamWriter:
+    """Merge the CSV files that appear in the monthly archive, once per audit row and in their order.
 
-    Files that arrive together apply in order of their names. Malformed files are refused whole.
+    Files that nobody has registered are registered first. `load.resume()` then records the
+    outcomes and rebuilds the marts. It also merges content that has returned under its old path,
+    which no file stream can notice.
     """
 
-    def merge(lines: DataFrame, batch_id: int) -> None:
-        with Scratch(raw.spark) as scratch:
-            apply_change_files(raw, scratch.store(scan_lines(lines).rows), now or utc_now())
+    def merge(files: DataFrame, batch_id: int) -> None:
+        load.adopt(files)
+        load.merge()
 
-    return stream_lines(landing, ARCHIVE_FOLDER).writeStream.foreachBatch(merge)
+    return stream_files(load.landing, ARCHIVE_FOLDER).writeStream.foreachBatch(merge)
 
 
 def merge_annual_files(
     rows: DataFrame, raw: VersionedTable, now: datetime | None = None
 ) -> DataStreamWriter:
-    """Append the unseen sales of annual files, each of which must arrive whole."""
+    """Append the unseen sales of annual files, each of which must arrive whole.
+
+    A redelivered file does nothing, whereas one that was staged anew under its name is applied.
+    """
     return rows.writeStream.foreachBatch(
-        lambda batch, _: load_annual_files(raw, batch, now or utc_now())
+        lambda batch, _: load_annual_files(raw, batch, now or utc_now(), skip_redelivered=True)
     )
 
 
@@ -64,14 +66,15 @@ def track_audit(updates: DataFrame, audit: VersionedTable) -> DataStreamWriter:
     return fold_into(fold_updates(updates), audit, apply_folded)
 
 
-def ingest_lines(
-    lines: DataFrame, rows_location: str, quarantine_location: str
-) -> tuple[DataStreamWriter, DataStreamWriter]:
-    """Two jobs: one stores the well-formed lines as raw rows, the other the rest as they are."""
-    well_formed = is_well_formed(F.col("line_text"))
-    batch_time = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
-    rows = parse_lines(lines.where(well_formed)).withColumn(LOADED_AT, batch_time)
-    return (
-        to_parquet(rows, rows_location),
-        to_parquet(lines.where(~well_formed), quarantine_location),
-    )
+def ingest_files(
+    landing: LandingFolder, subfolder: str, rows: VersionedTable, quarantine: VersionedTable
+) -> DataStreamWriter:
+    """Store the well-formed lines of each new CSV file as raw rows, and the others as they are."""
+
+    def ingest(files: DataFrame, batch_id: int) -> None:
+        lines = read_lines(landing, [file.path for file in files.collect()])
+        well_formed = is_well_formed(F.col("line_text"))
+        append_once(rows, stamped(parse_lines(lines.where(well_formed)), utc_now()), batch_id)
+        append_once(quarantine, lines.where(~well_formed), batch_id)
+
+    return stream_files(landing, subfolder).writeStream.foreachBatch(ingest)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from deedflow.schemas import SOURCE_FILE
 from deedflow.sources.folders import Folder
-from deedflow.streaming.sinks import drain
+from deedflow.streaming.sinks import drain, state_partitions
 
 INSTALMENTS = 3
 
@@ -23,10 +23,15 @@ class Replay:
 
     def __init__(self, rows: DataFrame, instalment: Column, folder: str):
         spark = self._spark = rows.sparkSession
-        self._settings = _stream_settings(rows)
         self._waiting = Folder(spark, f"{folder}/waiting")
         self._inbox = Folder(spark, f"{folder}/inbox")
         self._checkpoint = f"{folder}/checkpoint"
+        self.state_partitions = state_partitions(spark, self._checkpoint, _useful_partitions(rows))
+        self._settings = {
+            "spark.sql.shuffle.partitions": str(self.state_partitions),
+            # Old state is expired with the next instalment rather than in a batch of its own.
+            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+        }
         self._inbox.create()
         if not self._waiting.holds("_SUCCESS"):
             numbered = rows.withColumn("instalment", instalment)
@@ -57,19 +62,14 @@ def in_order_of(number: Column, rows: DataFrame, instalments: int = INSTALMENTS)
     return _cuts_below(number, ends or [])
 
 
-def _stream_settings(rows: DataFrame) -> dict[str, str]:
+def _useful_partitions(rows: DataFrame) -> int:
     """Every batch commits every state partition, and adaptive execution cannot merge them.
 
-    So there are no more of them than the cores or the table's splits can fill, and old state is
-    expired with the next instalment rather than in a batch of its own.
+    So there are no more of them than the cores or the table's splits can fill.
     """
     spark = rows.sparkSession
     useful = max(spark.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
-    allowed = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return {
-        "spark.sql.shuffle.partitions": str(min(useful, allowed)),
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    }
+    return min(useful, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def _cuts_below(value: Column, cuts: Sequence[Any]) -> Column:

@@ -1,5 +1,6 @@
 """Exactly-once sinks, and running a job until it has caught up."""
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,23 +8,30 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from deedflow.operators.merge import replace_keys
 from deedflow.session import overridden
+from deedflow.sources.folders import Folder
 from deedflow.sources.scratch import Scratch
 from deedflow.sources.versioned import VersionedTable
 
+log = logging.getLogger(__name__)
+
+_KEEP_PROGRESS = {"spark.sql.streaming.numRecentProgressUpdates": "100000"}
+_PARTITIONS_FILE = "_state_partitions"
+
 
 def drain(
     spark: SparkSession,
     checkpoint: str,
     *jobs: DataStreamWriter,
     settings: Mapping[str, str] | None = None,
-) -> None:
+) -> int:
     """Run jobs side by side from their checkpoints over all input that has arrived, then stop.
 
     A stream copies the session's settings as it starts, so `settings` apply to these jobs alone.
+    Returns the number of rows that came too late for a watermark, and logs it unless it is 0.
     """
     running = []
     try:
-        with overridden(spark, settings or {}):
+        with overridden(spark, {**_KEEP_PROGRESS, **(settings or {})}):
             for index, job in enumerate(jobs):
                 job = job.option("checkpointLocation", f"{checkpoint}/{index}")
                 running.append(job.trigger(availableNow=True).start())
@@ -32,6 +40,23 @@ def drain(
     finally:
         for query in running:
             query.stop()
+    batches = (batch for query in running for batch in query.recentProgress)
+    late = sum(step.numRowsDroppedByWatermark for batch in batches for step in batch.stateOperators)
+    if late:
+        log.warning("The watermark of %s dropped %d late rows", checkpoint, late)
+    return late
+
+
+def state_partitions(spark: SparkSession, checkpoint: str, default: int | None = None) -> int:
+    """The number that the jobs of a checkpoint began with; for a new one, `default` or the session's.
+
+    Spark keeps its state in so many partitions for good, and salts have to stay as fixed.
+    """
+    folder = Folder(spark, checkpoint)
+    if not folder.holds(_PARTITIONS_FILE):
+        number = default or spark.conf.get("spark.sql.shuffle.partitions")
+        folder.create_text(_PARTITIONS_FILE, str(number))
+    return int(folder.read_text(_PARTITIONS_FILE))
 
 
 def to_parquet(rows: DataFrame, location: str) -> DataStreamWriter:
@@ -39,17 +64,20 @@ def to_parquet(rows: DataFrame, location: str) -> DataStreamWriter:
     return rows.writeStream.format("parquet").option("path", location)
 
 
+def append_once(table: VersionedTable, rows: DataFrame, batch_id: int) -> None:
+    """Inside `foreachBatch`, append rows together with a mark that spots a redelivered batch."""
+    mark = [table.spark.sparkContext.getLocalProperty("sql.streaming.queryId"), batch_id]
+    if table.current().notes.get("last_batch") != mark:
+        table.append(rows, last_batch=mark)
+
+
 def append_batches(
     rows: DataFrame, table: VersionedTable, transform: Callable[[DataFrame], DataFrame]
 ) -> DataStreamWriter:
-    """Append each batch's transformed rows, together with a mark that spots a redelivery."""
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        if table.current().notes.get("last_batch") != [stream_id, batch_id]:
-            table.append(transform(batch), last_batch=[stream_id, batch_id])
-
-    return rows.writeStream.foreachBatch(append)
+    """Append each batch's transformed rows exactly once."""
+    return rows.writeStream.foreachBatch(
+        lambda batch, batch_id: append_once(table, transform(batch), batch_id)
+    )
 
 
 def fold_into(

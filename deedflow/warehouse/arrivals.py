@@ -3,6 +3,7 @@
 The windows here run over the list of downloads, which has one row per file and not per sale.
 """
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 from typing import Any
 
@@ -10,13 +11,13 @@ from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deedflow.schemas import ANNUAL, DELIVERY_SCHEMA, MONTHLY
-from deedflow.sources.file_bytes import write_file
-from deedflow.sources.folders import qualified
+from deedflow.sources.file_bytes import measure_files, move_file, write_file
+from deedflow.sources.folders import Folder, qualified
 from deedflow.sources.inputs import control_table
 from deedflow.sources.landing import Downloads, LandingFolder
 from deedflow.sources.scratch import Scratch
 from deedflow.sources.versioned import VersionedTable
-from deedflow.warehouse.audit import landed_rows
+from deedflow.warehouse.audit import landed_rows, next_audit_id
 
 # The layout of the landing folder.
 ANNUAL_PATH = "annual/%d/pp-%d.csv"
@@ -26,6 +27,7 @@ CURRENT_PATH = "monthly/current/pp-monthly-update-new-version.csv"
 CURRENT_CHECKSUM_PATH = CURRENT_PATH + ".sha256"
 
 _ARRIVAL_ORDER = ("fetched_at", "delivery_id")
+_CURRENT_DRAFT = "current"
 
 
 def delivery_of_file(
@@ -106,12 +108,14 @@ def land_deliveries(
         gate_annual(deliveries, stored).unionByName(unsettled, allowMissingColumns=True)
     )
 
-    with Scratch(audit.spark) as scratch:
-        downloads = _contents(candidates.where(is_monthly | F.col("landed")), lines, scratch)
-        measured = _pinned(downloads.with_checksums(candidates))
+    # One pass hashes a download and writes it as a draft, which is renamed if it passes its gate.
+    with Scratch(audit.spark) as scratch, Scratch(audit.spark, parent=landing) as drafts:
+        wanted = candidates.where(is_monthly | F.col("landed"))
+        downloads = _contents(wanted, lines, scratch)
+        measured = _pinned(downloads.with_checksums(candidates, _drafts(wanted.collect(), drafts)))
         decisions = _pinned(_decide(measured, stored, notes.get("current_monthly_checksum")))
         new_files = sorted(decisions.where("landed").collect(), key=lambda file: file.audit_id)
-        progress = _write_files(downloads, landing, new_files) if new_files else {}
+        progress = _publish_drafts(drafts, landing, new_files)
 
     # A skipped download must not be judged again once the current version has moved on.
     if judged := _ids(candidates.where(is_monthly)):
@@ -124,6 +128,22 @@ def land_deliveries(
     return decisions
 
 
+def register_files(
+    audit: VersionedTable, landing: LandingFolder, paths: Sequence[str], now: datetime
+) -> None:
+    """Append a LANDED audit row, in the given order, for files that lie in the landing folder."""
+    if not paths:
+        return
+    first_id = next_audit_id(audit.read())
+    files = [
+        (audit_id, ANNUAL if path.startswith("annual/") else MONTHLY, path, landing / path)
+        for audit_id, path in enumerate(paths, start=first_id)
+    ]
+    schema = "audit_id BIGINT, file_type STRING, s3_path STRING, location STRING"
+    rows = landed_rows(measure_files(control_table(audit.spark, files, schema)), now)
+    audit.append(rows, first_own_id=audit.current().notes.get("first_own_id", first_id))
+
+
 def _decide(measured: DataFrame, audit: DataFrame, current_checksum: str | None) -> DataFrame:
     """Complete the gating now that checksums are known. Skipped annual files were never read."""
     annual = measured.where(F.col("file_type") == ANNUAL).withColumn(
@@ -132,14 +152,23 @@ def _decide(measured: DataFrame, audit: DataFrame, current_checksum: str | None)
     return with_audit_ids(annual.unionByName(gate_monthly(measured, current_checksum)), audit)
 
 
-def _write_files(downloads: Downloads, landing: LandingFolder, files: list[Row]) -> dict[str, Any]:
+def _drafts(deliveries: list[Row], drafts: Folder) -> dict[int, list[str]]:
+    """A draft for each delivery. The last monthly one has the current version, and gets two."""
+    copies = {file.delivery_id: [drafts / str(file.delivery_id)] for file in deliveries}
+    if monthly := [file for file in deliveries if file.file_type == MONTHLY]:
+        last = max(monthly, key=lambda file: (file.fetched_at, file.delivery_id))
+        copies[last.delivery_id].append(drafts / _CURRENT_DRAFT)
+    return copies
+
+
+def _publish_drafts(drafts: Folder, landing: LandingFolder, files: list[Row]) -> dict[str, Any]:
     """Land the files, and the last monthly one as the current copy too. Returns notes on that."""
-    copies = {file.s3_path: file.delivery_id for file in files}
+    for file in files:
+        move_file(drafts / str(file.delivery_id), landing / file.s3_path)
     current = next((file for file in reversed(files) if file.file_type == MONTHLY), None)
     if current is None:
-        downloads.land(landing, copies)
         return {}
-    downloads.land(landing, copies | {CURRENT_PATH: current.delivery_id})
+    move_file(drafts / _CURRENT_DRAFT, landing / CURRENT_PATH)
     write_file(landing / CURRENT_CHECKSUM_PATH, [current.file_checksum.encode()])
     return {"current_monthly_checksum": current.file_checksum}
 

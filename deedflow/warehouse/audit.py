@@ -24,6 +24,10 @@ class StatusChange(NamedTuple):
     error_message: str | None = None
 
 
+def next_audit_id(audit: DataFrame) -> int:
+    return (audit.agg(F.max("audit_id")).first()[0] or 0) + 1
+
+
 def landed_rows(files: DataFrame, now: datetime) -> DataFrame:
     """New audit rows for files with an `audit_id`, `file_type`, `file_checksum` and `s3_path`."""
     values = {
@@ -74,13 +78,17 @@ def apply_updates(audit: DataFrame, updates: DataFrame) -> DataFrame:
     return apply_folded(audit, fold_updates(updates))
 
 
+def with_statuses(audit: DataFrame, changes: Sequence[StatusChange], now: datetime) -> DataFrame:
+    """The audit rows after the status changes of one step of a run."""
+    rows = [(position, *change, now) for position, change in enumerate(changes)]
+    updates = control_table(audit.sparkSession, rows, AUDIT_UPDATE_SCHEMA)
+    return apply_updates(audit, updates.coalesce(1))
+
+
 def record_statuses(audit: VersionedTable, changes: Sequence[StatusChange], now: datetime) -> None:
     """Store the status changes of one step of a run, all in one version of the audit table."""
-    if not changes:
-        return
-    rows = [(position, *change, now) for position, change in enumerate(changes)]
-    updates = control_table(audit.spark, rows, AUDIT_UPDATE_SCHEMA)
-    audit.replace(apply_updates(audit.read(), updates.coalesce(1)))
+    if changes:
+        audit.replace(with_statuses(audit.read(), changes, now))
 
 
 def record_failure(

@@ -10,16 +10,18 @@ Each step finds its work in the stored tables alone, so running the load again i
 resume it. Because rows and outcomes are stored together, no file is ever merged twice.
 """
 
+import json
 import logging
+from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from deedflow.operators.checks import Check
-from deedflow.operators.merge import ADD, ChangeBacklog, unseen_rows
+from deedflow.operators.merge import ADD, unseen_rows
 from deedflow.schemas import (
     ANNUAL,
     FAILED,
@@ -34,11 +36,18 @@ from deedflow.sources.csv_files import CsvScan, scan_csv
 from deedflow.sources.inputs import control_table
 from deedflow.sources.landing import LandingFolder
 from deedflow.sources.scratch import Scratch
-from deedflow.warehouse.arrivals import land_deliveries
-from deedflow.warehouse.audit import StatusChange, record_failure, record_statuses
+from deedflow.warehouse.arrivals import land_deliveries, register_files
+from deedflow.warehouse.audit import (
+    StatusChange,
+    landed_rows,
+    next_audit_id,
+    record_failure,
+    record_statuses,
+    with_statuses,
+)
 from deedflow.warehouse.catalog import Warehouse
 from deedflow.warehouse.marts import marts_are_current, rebuild_marts
-from deedflow.warehouse.raw import CONFLICT, stamped
+from deedflow.warehouse.raw import CONFLICT, StagedFile, merge_into, merged_files, stamped
 
 log = logging.getLogger(__name__)
 
@@ -110,6 +119,39 @@ class Load:
         record_statuses(self.warehouse.audit, queued, self.now)
         return self.resume()
 
+    def reload(self, path: str) -> LoadReport:
+        """Load a file that lies in the landing folder once more, under a new audit id."""
+        if not self.landing.holds(path):
+            raise FileNotFoundError(self.landing / path)
+        register_files(self.warehouse.audit, self.landing, [path], self.now)
+        return self.resume()
+
+    def adopt(self, files: DataFrame) -> None:
+        """Register those archived files (`path`, `modified`) that were put there by someone else.
+
+        They are ordered by the day in their names, and within a day by when they were written.
+        """
+        known = self.warehouse.audit.read().select(F.col("s3_path").alias("path"))
+        day = F.substring_index("path", "_", 1)
+        new = files.join(known, "path", "left_anti").select(day, "modified", "path").collect()
+        paths = [file.path for file in sorted(new)]
+        register_files(self.warehouse.audit, self.landing, paths, self.now)
+
+    def audit_streamed(self) -> dict[str, str]:
+        """Register the staged files that streams have merged, as STAGED or, if rejected, FAILED.
+
+        Returns the reason for each failure.
+        """
+        audit = self.warehouse.audit
+        notes, merged = audit.current().notes, merged_files(self.warehouse.raw)
+        new = merged[notes.get("streamed_files", 0) :]
+        if new:
+            first_id = next_audit_id(audit.read())
+            rows = _streamed_rows(audit.spark, dict(enumerate(new, start=first_id)), self.now)
+            first_own_id = notes.get("first_own_id", first_id)
+            audit.append(rows, streamed_files=len(merged), first_own_id=first_own_id)
+        return {file.name: CONFLICT for file in new if file.rejected}
+
     def land(self, deliveries: DataFrame, lines: DataFrame | None = None) -> None:
         """Land and register the deliveries that are new."""
         land_deliveries(self.warehouse.audit, self.landing, deliveries, lines, self.now)
@@ -163,36 +205,48 @@ class Load:
 
     def _merge(self, files: list[Row], unaudited: list[StatusChange]) -> None:
         raw = self.warehouse.raw
-        scan = scan_csv(self.landing, [file.s3_path for file in files])
-        with_rows = [file for file in files if scan.row_counts.get(file.s3_path)]
 
-        def outcomes(rejected: Collection[int] = ()) -> list[StatusChange]:
-            return unaudited + [_outcome(file, scan, file.audit_id in rejected) for file in files]
+        def notes(rejected: Collection[int] = ()) -> dict[str, list[StatusChange]]:
+            new = [_outcome(file, scan, file.audit_id in rejected) for file in files]
+            return {"outcomes": unaudited + new}
 
-        if not with_rows:
-            raw.annotate(outcomes=outcomes())
-            return
-        with Scratch(raw.spark) as scratch:
-            staged = stamped(scratch.store(_with_actions(scan.rows, with_rows)), self.now)
-            if all(file.file_type == ANNUAL for file in with_rows):
-                unseen = unseen_rows(raw.read(), staged, SALE_ID, "audit_id")
-                raw.append(unseen, outcomes=outcomes())
-                return
-            backlog = ChangeBacklog(
-                raw.read(), staged, key=SALE_ID, batch="audit_id", action="action", scratch=scratch
-            )
-            raw.replace(backlog.merged(), outcomes=outcomes(backlog.rejected))
+        with Scratch(raw.spark) as stage:
+            scan = scan_csv(self.landing, [file.s3_path for file in files], stage=stage)
+            with_rows = [file for file in files if scan.row_counts.get(file.s3_path)]
+            staged = stamped(_with_actions(scan.rows, with_rows), self.now)
+            if not with_rows:
+                raw.annotate(**notes())
+            elif all(file.file_type == ANNUAL for file in with_rows):
+                raw.append(unseen_rows(raw.read(), staged, SALE_ID, "audit_id"), **notes())
+            else:
+                merge_into(raw, staged, "audit_id", "action", notes)
 
 
 def _with_actions(rows: DataFrame, files: list[Row]) -> DataFrame:
-    """Add each row's `audit_id` and `action`. All rows of an annual file are additions."""
-    listed = control_table(
-        rows.sparkSession,
-        [(file.s3_path, file.audit_id, file.file_type) for file in files],
-        f"{SOURCE_FILE} STRING, audit_id BIGINT, file_type STRING",
+    """Each row once per `audit_id` of its file, with its `action`; annual files only add."""
+    audit_ids = defaultdict(list)
+    for file in files:
+        audit_ids[file.s3_path].append(file.audit_id)
+    by_path = F.from_json(F.lit(json.dumps(audit_ids)), "MAP<STRING, ARRAY<BIGINT>>")
+    annual = F.col(SOURCE_FILE).isin([file.s3_path for file in files if file.file_type == ANNUAL])
+    return rows.select(
+        "*",
+        F.explode(by_path[F.col(SOURCE_FILE)]).alias("audit_id"),
+        F.when(annual, ADD).otherwise(F.col("record_status")).alias("action"),
     )
-    action = F.when(F.col("file_type") == ANNUAL, ADD).otherwise(F.col("record_status"))
-    return rows.join(listed, SOURCE_FILE).withColumn("action", action)
+
+
+def _streamed_rows(spark: SparkSession, files: dict[int, StagedFile], now: datetime) -> DataFrame:
+    """Audit rows, by id, for files that came as rows and so have no checksum."""
+    listed = [(audit_id, file.file_type, None, file.name) for audit_id, file in files.items()]
+    schema = "audit_id BIGINT, file_type STRING, file_checksum STRING, s3_path STRING"
+    outcomes = [
+        StatusChange(audit_id, FAILED, error_message=CONFLICT)
+        if file.rejected
+        else StatusChange(audit_id, STAGED, file.row_count)
+        for audit_id, file in files.items()
+    ]
+    return with_statuses(landed_rows(control_table(spark, listed, schema), now), outcomes, now)
 
 
 def _outcome(file: Row, scan: CsvScan, rejected: bool) -> StatusChange:

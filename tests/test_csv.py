@@ -88,7 +88,8 @@ def test_a_bad_or_missing_file_is_refused_whole(spark, folder, caplog):
 def test_windows_files_are_read_when_their_line_end_is_named(spark, folder):
     text = "".join(csv_line(sale(key)) + "\r\n" for key in "12")
     (folder / "windows.csv").write_bytes(text.encode("utf-8-sig"))
-    rows = scan_csv(LandingFolder(spark, str(folder), line_end="\r\n")).rows_or_raise()
+    landing = LandingFolder(spark, str(folder), line_end="\r\n", strip_mark=True)
+    rows = scan_csv(landing).rows_or_raise()
     assert_same_rows(rows.select("transaction_id", "record_status"), [("1", "A"), ("2", "A")])
 
 

@@ -1,6 +1,7 @@
 import hashlib
+import os
 import shutil
-from datetime import datetime
+from datetime import date, datetime
 from uuid import uuid4
 
 import pytest
@@ -14,7 +15,7 @@ from deedflow.sources.inputs import read_input
 from deedflow.sources.landing import LandingFolder
 from deedflow.warehouse import loads, models
 from deedflow.warehouse.arrivals import CURRENT_CHECKSUM_PATH, CURRENT_PATH
-from deedflow.warehouse.catalog import Warehouse
+from deedflow.warehouse.catalog import LAYER_OF, Warehouse
 from deedflow.warehouse.data_tests import declared_tests
 from deedflow.warehouse.loads import Load, LoadReport
 from deedflow.warehouse.marts import rebuild_marts, refresh_facts
@@ -263,6 +264,66 @@ def test_command_line_follows_a_folder_of_staged_changes(spark, tmp_path):
     raw = spark.table(f"{prefix}raw.price_paid_raw")
     assert_same_rows(raw.select("transaction_id", "_source_file"), [("1", "b"), (None, "a")])
 
+    conflict = sale("1", record_status="C", _source_file="c")
+    raw_rows(spark, conflict, conflict).write.parquet(str(inbox / "c"))
+    assert main(follow) == 1
+    audit = spark.table(f"{prefix}control.file_audit").select("s3_path", "status", "row_count")
+    assert_same_rows(audit, [("a", "LOADED", 2), ("b", "LOADED", 2), ("c", "FAILED", None)])
+    assert spark.table(f"{prefix}mart.{models.FACT}").count() == 2
+
+
+def test_command_line_finds_windows_line_ends_and_reloads_a_landed_file(spark, tmp_path):
+    prefix, download = f"test_{uuid4().hex}_", tmp_path / "download.csv"
+    where = ["--warehouse", str(tmp_path), "--prefix", prefix, "--landing", str(tmp_path / "in")]
+    line = csv_line(sale(None, date_of_transfer="30/01/2025")).replace('"', "")
+    download.write_bytes(f"{line}\r\n".encode())
+    assert main(["load-file", str(download), *where]) == 0
+    (name,) = spark.table(f"{prefix}control.file_audit").select("file_name").first()
+    assert main(["reload", "--name", name, "--date-format", "dd/MM/yyyy", *where]) == 0
+    loaded = spark.table(f"{prefix}mart.{models.FACT}").select("record_status", "date_of_transfer")
+    assert_same_rows(loaded, [("A", date(2025, 1, 30))] * 2)
+
+
+def test_following_an_archive_audits_builds_and_starts_over_after_a_restore(spark, tmp_path):
+    prefix, archive = f"test_{uuid4().hex}_", tmp_path / "landing/monthly/archive/2026"
+    where = ["--warehouse", str(tmp_path), "--prefix", prefix, "--now", NOW.isoformat()]
+    follow = ["follow", "archive", str(tmp_path / "landing"), *where]
+    archive.mkdir(parents=True)
+    lines = [csv_line(sale("1")), "not a record", csv_line(sale("1", record_status="C", price="7"))]
+    for second, (name, line) in enumerate(zip("zyx", lines)):
+        (archive / f"20260330_{name}.csv").write_text(line + "\n")
+        os.utime(archive / f"20260330_{name}.csv", (0, 1_800_000_000 + second))
+
+    def tables():
+        names = ("control.file_audit", "raw.price_paid_raw", f"mart.{models.FACT}")
+        return [sorted(spark.table(prefix + name).collect()) for name in names]
+
+    main(["back-up", "empty", *where])
+    assert (main(follow), main(follow)) == (1, 0)
+    audit, _, sales = once = tables()
+    assert [(file.file_name[9], file.status) for file in audit] == [
+        ("z", "LOADED"),
+        ("y", "FAILED"),
+        ("x", "LOADED"),
+    ]
+    assert [row.price for row in sales] == [7]
+    main(["restore", "empty", *where])
+    assert tables() == [[], [], []]
+    assert main(follow) == 1 and tables() == once
+
+
+def test_marts_are_put_back_if_the_last_one_cannot_be_published(spark, start, monkeypatch):
+    def refuse(folder, **notes):
+        raise OSError("catalog unreachable")
+
+    warehouse = start().warehouse
+    warehouse.raw.replace(raw_rows(spark, sale("1")))
+    monkeypatch.setattr(warehouse.marts[models.FACT], "publish", refuse)
+    with pytest.raises(OSError):
+        rebuild_marts(warehouse, NOW)
+    assert all(spark.table(warehouse.qualified(name)).isEmpty() for name in warehouse.marts)
+    assert all(spark.catalog.getTable(warehouse.qualified(name)).description for name in LAYER_OF)
+
 
 def test_required_tests_hold_back_the_marts_until_the_fault_is_corrected(spark, start):
     deliveries, lines = downloads(

@@ -3,17 +3,24 @@
 import pytest
 from pyspark.sql import functions as F
 
-from deedflow.operators.joins import lookup
+from deedflow.operators import joins
+from deedflow.operators.joins import latest_before, lookup, narrowed_to, stored_history
 from deedflow.operators.medians import exact_medians
 from deedflow.operators.merge import ChangeBacklog
+from deedflow.operators.sequences import id_block
 from deedflow.plans import AS_OF
 from deedflow.plans.audit.queries import current_file_versions
 from deedflow.plans.changes.outcomes import status_counts
 from deedflow.plans.directory import all_queries
+from deedflow.plans.ingest.files import malformed_lines
 from deedflow.plans.market.prices import geography_rollup
 from deedflow.plans.market.queries import top_sales_per_town
 from deedflow.plans.star.queries import fact_property_transactions, int_property_transactions
 from deedflow.plans.workspace import read_sales
+from deedflow.sources.csv_files import scan_csv
+from deedflow.sources.landing import LandingFolder
+from deedflow.sources.scratch import Scratch
+from deedflow.sources.versioned import VersionedTable
 from deedflow.warehouse.models import sale_facts
 from tests.compare import assert_matches_sql
 
@@ -67,10 +74,69 @@ def test_merge_spreads_exact_copies_and_shuffles_only_the_rows_it_touches(spark,
     assert sum(count for value, task, count in counts if value == "old" and task < 32) < 1000
 
 
+def test_keys_too_many_to_broadcast_still_screen_the_table(spark, as_if_large):
+    narrowed = narrowed_to(spark.range(200_000), spark.range(0, 200_000, 100), "id")
+    assert narrowed.where("id % 100 = 0").count() == 2000
+    assert narrowed.count() < 3000
+    assert "hashpartitioning(id" not in final_plan(narrowed)
+
+
+def test_a_rewrite_reads_each_touched_file_once_and_shuffles_none(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1500)
+    rows = spark.range(4000, numPartitions=4).selectExpr("id AS key", "'old' AS value")
+    table = VersionedTable(spark, str(tmp_path), rows.schema)
+    table.replace(rows)
+    keys = spark.range(0, 3000, 100)
+    changes = keys.selectExpr("id AS key", "'new' AS value", "0 AS batch", "'C' AS action")
+    names = {"key": "key", "batch": "batch", "action": "action", "file": "file"}
+    backlog = ChangeBacklog(table.read_with_files("file"), changes, **names)
+    files, parts = backlog.rewrite(table.read_files)
+
+    read = [file for part in parts for file in part.inputFiles() if tmp_path.name in file]
+    assert len(files) == len(read) == len(set(read)) == 3 and len(parts) == 2
+    assert "Exchange hashpartitioning" not in final_plan(parts[0])
+    for part in parts:
+        assert final_plan(part).count("ReadSchema: struct<key:bigint,value:string>") == 1
+    table.replace_files(files, parts)
+    assert dict(table.read().groupBy("value").count().collect()) == {"old": 3970, "new": 30}
+
+
+def test_a_stored_history_meets_each_batch_without_a_shuffle(spark, as_if_large):
+    sales = spark.range(1000).selectExpr("id % 100 AS key", "id AS day")
+    history = stored_history(Scratch(spark), sales, ["key"])
+    plan = final_plan(latest_before(sales.where("day > 995"), history, ["key"], "day", "prior"))
+    assert "Bucketed: true" in plan
+    assert plan.count("Exchange hashpartitioning(_key_hash") == 1
+
+
+def test_sparse_and_clustered_ids_give_a_few_even_blocks(spark):
+    ids = spark.range(20_000).selectExpr("if(id % 2 = 0, id, id * 10000000000) AS id")
+    blocks = ids.groupBy(id_block(ids, "id")).agg(F.min("id"), F.max("id"), F.count("*"))
+    _, firsts, lasts, sizes = zip(*sorted(blocks.collect()))
+    assert len(sizes) == 64 and max(sizes) < 2 * min(sizes)
+    assert all(last < first for last, first in zip(lasts, firsts[1:]))
+
+
+def test_only_blocks_with_a_malformed_line_are_sorted(spark):
+    text = "if(id = 7000, 'cut off', repeat(',', 15)) AS line_text"
+    lines = spark.range(20_000).selectExpr("id * 100000 AS line_id", "1L AS delivery_id", text)
+    report = malformed_lines(lines)
+    plan = final_plan(report)
+    assert report.collect() == [(1, 7001, "cut off", 20_000, 1)]
+    assert plan.index("Sort") < plan.index("Exchange") < plan.index("BroadcastHashJoin")
+
+
+def test_a_staged_scan_reads_the_text_once(spark, tmp_path):
+    (tmp_path / "file.csv").write_text("," * 15 + "\n")
+    rows = scan_csv(LandingFolder(spark, str(tmp_path)), stage=Scratch(spark)).rows
+    assert rows.count() == 1 and "FileScan text" not in final_plan(rows)
+
+
 @pytest.mark.parametrize(
     "name",
     [
         "annual_merge",
+        "monthly_merge",
         "monthly_upsert",
         "merge_rehearsal",
         "ignored_changes",
