@@ -17,10 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedflow.llm.documents import first_per, whole_text
-from deedflow.llm.tasks import Batches, Columns, map_groups, shuffle_partitions
+from deedflow.llm.tasks import Batches, Columns, map_groups, shuffle_partitions, store_step
 from deedflow.llm.tokens import ID_TYPE, with_token_ids
+from deedflow.operators.joins import lookup
 from deedflow.operators.sequences import with_range_blocks, with_running_totals
-from deedflow.sources.scratch import store
+from deedflow.sources.scratch import Scratch
 
 _PLACEMENT = "sequence_id BIGINT, offset BIGINT"
 
@@ -97,23 +98,25 @@ def pack(pieces: DataFrame, limits: Limits, pool_size: int = 2048) -> DataFrame:
     """Add a `sequence_id` and an `offset` in it to pieces with a `length` and `loss_tokens`.
 
     A hash of their columns deals the pieces into pools of about `pool_size`, which are packed apart
-    and so waste at most one partly filled sequence each. Repeated rows are each placed, and are
-    spread over the pools. Sequence ids are unique but not consecutive, and the same on every run.
-    Null counts as 0, and a piece that no sequence can hold is an error.
+    and so waste at most one partly filled sequence each. Sequence ids are unique, not consecutive.
+    Repeated rows are each placed. Very many of them are spread over the pools by their position,
+    which is the only way in which the order of the input can affect the result. Null counts as 0,
+    and a piece that no sequence can hold is an error.
     """
-    pieces = pieces.drop("sequence_id", "offset")
     demands = [F.coalesce(name, F.lit(0)).cast("long") for name in ("length", "loss_tokens")]
-    items = store(pieces.select(F.struct("*"), *demands).toDF("piece", "tokens", "loss_tokens"))
+    items = pieces.drop("sequence_id", "offset").select(F.struct("*"), *demands)
+    items = items.toDF("piece", "tokens", "loss_tokens")
+    hashable = [name for name, kind in items.select("piece.*").dtypes if "map<" not in kind]
+    draw = F.xxhash64(*[items.piece[name] for name in hashable])
+    scratch = Scratch(pieces.sparkSession)
+    items = store_step(scratch, items.withColumn("draw", draw))
     pools = max(math.ceil(items.count() / pool_size), 1)
 
-    copies = items.groupBy(*items.columns).count()
-    last_lot = F.expr(f"(count - 1) div {pool_size}")
-    dealt = (
-        copies.withColumn("lot", F.explode(F.sequence(F.lit(0), last_lot)))
-        .withColumn("count", F.least(F.col("count") - F.col("lot") * pool_size, F.lit(pool_size)))
-        .withColumn("draw", F.xxhash64("piece", "lot"))
-        .withColumn("pool", F.pmod("draw", F.lit(pools)))
-    )
+    repeated = items.groupBy("draw").count().where(F.col("count") > max(pool_size // 16, 1))
+    numbered = items.withColumn("position", F.monotonically_increasing_id())
+    dealt = lookup(numbered, scratch.store(repeated.hint("rebalance")), ["draw"])
+    spread = F.when(F.col("count").isNotNull(), F.col("position"))
+    dealt = dealt.withColumn("pool", F.pmod(F.xxhash64("draw", spread), F.lit(pools)))
     placed = map_groups(
         dealt,
         "pool",
@@ -171,7 +174,6 @@ def fill_bins(demands: np.ndarray, capacity: np.ndarray) -> Iterator[list[int]]:
 
 def _pack_pool(limits: Limits, batches: Batches) -> Iterator[Columns]:
     pool = pa.concat_batches(list(batches)).sort_by("draw")
-    pool = pool.take(np.repeat(np.arange(len(pool)), pool["count"].to_numpy()))
     tokens = pool["tokens"].to_numpy()
     demands = np.stack([tokens, np.ones_like(tokens), pool["loss_tokens"].to_numpy()])
     ids, offsets = pool["pool"].to_numpy() << 24, np.zeros_like(tokens)

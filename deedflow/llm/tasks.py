@@ -25,6 +25,8 @@ Batches = Iterable[pa.RecordBatch]
 CHUNK_BYTES = 1 << 20
 
 _STEP_SETTINGS = {
+    # A batch, and all that is made of it, is held in both the executor and its Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Once a step's table is written, its shuffle files only take up disk.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # A retried task may cut its rows into other chunks; readers must not mix the two attempts.
@@ -52,6 +54,7 @@ def text_function(
             _as_batch(compute(*[column[rows] for column in columns]), fields).to_struct_array()
             for rows in chunks(columns[0], chunk_bytes)
         ]
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays(parts)
 
     return F.arrow_udf(apply, result_type)
@@ -109,7 +112,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def store_step(scratch: Scratch, rows: DataFrame) -> DataFrame:
-    """Store the result of a step that shuffles much, and release its shuffle files."""
+    """Store the result of a step over whole texts, and release its shuffle files."""
     with overridden(rows.sparkSession, _STEP_SETTINGS):
         return scratch.store(rows)
 
