@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 GOLDEN = 0x9E3779B97F4A7C15
 MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
+_ROLLED_AT_ONCE = 1 << 15
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -78,17 +80,19 @@ def rolling_hashes(values: np.ndarray, width: int, base: int = GOLDEN) -> np.nda
 
     The window rolls by a difference of prefix sums, so the cost does not depend on its width.
     """
-    count = max(len(values) - width + 1, 0)
-    powers, inverses = _powers(base, 1 << len(values).bit_length())
-    sums = np.zeros(len(values) + 1, np.uint64)
-    np.multiply(values, powers[: len(values)], out=sums[1:])
-    np.cumsum(sums, out=sums)
-    hashes = sums[width : width + count] - sums[:count]
-    hashes *= inverses[:count]
+    hashes = np.empty(max(len(values) - width + 1, 0), np.uint64)
+    powers, inverses = _powers(base, _ROLLED_AT_ONCE + width)
+    for first in range(0, len(hashes), _ROLLED_AT_ONCE):
+        part = hashes[first : first + _ROLLED_AT_ONCE]
+        covered = values[first : first + len(part) + width - 1]
+        sums = np.zeros(len(covered) + 1, np.uint64)
+        np.cumsum(covered * powers[: len(covered)], out=sums[1:])
+        np.subtract(sums[width:], sums[:-width], out=part)
+        part *= inverses[: len(part)]
     return hashes
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=8)
 def _powers(base: int, count: int) -> list[np.ndarray]:
     return [np.cumprod(np.full(count, value, np.uint64)) for value in (base, pow(base, -1, 2**64))]
 

@@ -9,7 +9,7 @@ from deedflow.llm.words import Words
 from tests.llm import brute_force
 
 quick = settings(deadline=None, database=None, max_examples=60)
-texts = st.lists(st.text("ab é\t\n\x0b\x0c\r\x1c\x85 \0😀", max_size=12), max_size=8)
+texts = st.lists(st.text("ab é\t\n\x0b\x0c\r\x1c\x85\u00a0\0😀", max_size=12), max_size=8)
 
 
 @quick
@@ -44,6 +44,11 @@ def test_rolling_hashes_are_equal_exactly_for_equal_windows(values, width):
     assert len(set(zip(hashes, windows, strict=True))) == len(set(hashes)) == len(set(windows))
 
 
+def test_a_window_hashes_alike_wherever_it_stands_in_a_long_sequence():
+    hashes = arrays.rolling_hashes(np.tile(np.arange(7, dtype=np.uint8), 20_000), 35)
+    assert len(hashes) == 139_966 and (hashes[7:] == hashes[:-7]).all() and len(set(hashes)) == 7
+
+
 @quick
 @given(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 20))), st.integers(1, 4))
 def test_intervals_merge_into_maximal_ones(items, width):
