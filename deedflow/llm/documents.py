@@ -63,5 +63,6 @@ def first_per(rows: DataFrame, key: str, order: Column) -> DataFrame:
 
 def rows_with_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """One unchanged row of `docs` for each `row_key` in `keys`, the same one on every run."""
-    rows = first_per(wrapped(docs, row_key()), "row_key", F.to_json(F.col("row").dropFields("text")))
+    other_columns = F.to_json(F.col("row").dropFields("text"))
+    rows = first_per(wrapped(docs, row_key()), "row_key", other_columns)
     return unwrapped(rows.join(keys.select("row_key"), "row_key", "left_semi"))

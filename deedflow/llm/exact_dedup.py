@@ -80,7 +80,7 @@ class DigestIndex:
             F.count("*").alias("group_size"),
             F.min(F.struct(-F.col("length"), "row_key", "serial")).alias("best"),
         )
-        # Unless the groups are stored, Spark moves the anti-join below them and shuffles every copy.
+        # Unless they are stored, Spark moves the anti-join below them and shuffles every copy.
         groups = store(groups)
         fresh = self.unseen(groups).select("digest", "best.row_key.doc_id", F.lit(batch))
         fresh.write.insertInto(self.table)

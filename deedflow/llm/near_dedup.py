@@ -101,8 +101,10 @@ class _Linker:
     def groups(self, docs: DataFrame, nodes: DataFrame) -> DataFrame:
         """The `node`, `row_key` and connected `group` of every candidate."""
         members = nodes.select("node", F.explode("bands").alias("bucket"))
-        buckets = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("n"))
-        members = lookup(members, buckets.where("n > 1"), ["bucket"], "inner")
+        buckets = members.groupBy("bucket").agg(
+            F.min("node").alias("pivot"), F.count("*").alias("size")
+        )
+        members = lookup(members, buckets.where("size > 1"), ["bucket"], "inner")
         candidates = members.groupBy("node").agg(
             F.collect_list("bucket").alias("buckets"),
             F.slice(F.sort_array(F.collect_set("pivot")), 1, _PIVOTS).alias("pivots"),
@@ -133,7 +135,7 @@ class _Linker:
         return self._store(texts.join(candidates, "row_key").select("node", "bands", "text"))
 
     def _in_blocks(self, nodes: DataFrame, family: Column) -> DataFrame:
-        """Cut each family of nodes into as many `parts` as it needs, and name each node's `block`."""
+        """Cut each family into as many `parts` as it needs, and name each node's `block`."""
         nodes = nodes.drop("parts", "block").withColumn("family", family)
         parts = F.ceil(F.sum("weight") / self._block_bytes).alias("parts")
         nodes = lookup(nodes, nodes.groupBy("family").agg(parts), ["family"])
@@ -143,7 +145,7 @@ class _Linker:
         """Tiles in which all nodes meet that share a bucket but not a label.
 
         A large group has blocks of its own. A cell is the part of a bucket within one block. The
-        cells of a bucket's main group are only ever looked up, so they cost nothing among themselves.
+        cells of a bucket's main group are only ever looked up, and so never meet each other.
         """
         sized = self._in_blocks(labelled, F.col("label")).withColumn("large", F.col("parts") > 1)
         family = F.xxhash64("large", F.expr("if(large, label, pivots[0])"))
@@ -166,9 +168,9 @@ class _Linker:
             .groupBy(F.expr("array_sort(array(a.block, b.block)) AS blocks"))
             .agg(F.expr("array_distinct(flatten(collect_list(a.nodes || b.nodes))) AS nodes"))
         )
-        return tiles.select("blocks", F.inline("nodes")).selectExpr(
-            "xxhash64(blocks) AS tile", "node", "label", "if(blocks[0] = blocks[1], node, block) AS side"
-        )
+        seats = tiles.select("blocks", F.inline("nodes"))
+        side = "if(blocks[0] = blocks[1], node, block) AS side"
+        return seats.selectExpr("xxhash64(blocks) AS tile", "node", "label", side)
 
     def _links(self, seats: DataFrame, texts: DataFrame) -> DataFrame:
         """Confirmed edges between labels, from seats (`tile`, `node`, `label`, `side`)."""

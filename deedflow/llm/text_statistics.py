@@ -89,7 +89,7 @@ def _angle(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
 
 
 def _repeats(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each text, how many of its codes repeat an earlier one, and its commonest code's count."""
+    """For each text, how many codes repeat an earlier one, and the count of the commonest."""
     span = int(codes.max(initial=0)) + 1
     keys, frequencies = np.unique(owners_of(counts) * span + codes, return_counts=True)
     distinct = np.bincount(keys // span, minlength=len(counts))

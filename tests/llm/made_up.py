@@ -56,7 +56,7 @@ def awkward_texts(seed: int = 0) -> list[tuple[int | None, str | None]]:
     texts += [original] * 4 + [edited(pick, original, edits) for edits in (1, 2, 4, 7, 30)]
     texts += [original.upper(), original.replace(" ", "\t \r\n"), original[:200], original[150:]]
     texts += [None, None, "", " \t\n\x0b\x0c\r", "one", "ONE", "one two", "\0" * 70, "\0" * 49]
-    texts += ["ha " * 400, "é" * 60, "aé" + "é" * 40, "😀 a b c\x1fd\x85e " * 12]
+    texts += ["ha " * 400, "é" * 60, "aé" + "é" * 40, "😀 a\u00a0b\u2003c\x1fd\x85e " * 12]
     texts += [f"{twice} {prose(pick, 5)} {twice}", f"{prose(pick, 30_000)} {passage}"]
     ids = pick.sample(range(-20, 500), len(texts))
     repeated = prose(pick, 80)

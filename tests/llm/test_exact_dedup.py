@@ -10,7 +10,7 @@ def verdicts(rows):
 
 
 def test_the_longest_text_stays_then_the_smallest_id(spark):
-    texts = [(1, "ab"), (3, "a\tb"), (2, "a b"), (None, "ab\n"), (4, "a b"), (5, "AB")]
+    texts = [(1, "ab"), (3, "a\tb"), (2, "a b"), (None, "ab\n"), (4, "a\u00a0b"), (5, "AB")]
     texts += [(6, None), (7, ""), (8, "\x0b\x0c\r"), (9, "x" * 10**6), (9, "x" * 10**6)]
     rows = DigestIndex(spark).add(documents(spark, texts))
     assert verdicts(rows) == bag(

@@ -34,9 +34,9 @@ def test_peeling_recovers_exactly_the_differing_paragraphs(spark, awkward):
     for row in compared:
         old, new = (set(paragraph_digests((text or "").encode())) for text in (row.old, row.new))
         before, after = paragraphs(row.old), paragraphs(row.new)
-        either = (before | after).total()
+        both, either = (before & after).total(), (before | after).total()
         assert (row.change.removed, row.change.added) == (sorted(old - new), sorted(new - old))
-        assert row.change.likeness == pytest.approx((before & after).total() / either if either else 1)
+        assert row.change.likeness == pytest.approx(both / either if either else 1)
     assert len(compared) == len(rows)
     assert max(row.change.cells for row in compared) > 100 * CELLS
     assert_other_columns_kept(compared)

@@ -62,14 +62,15 @@ def test_unseen_texts_are_identified_and_an_unseen_language_is_rejected(spark, l
 
 
 def test_texts_without_letters_are_undetermined(spark, languages, awkward):
-    texts = [*awkward, (1, "12 + ½ = ²́"), (2, "Kalo, MITA... 7 ren!"), (2, "kalo mita ren")]
+    texts = [*awkward, (1, "12 + ½ = ²\u0301"), (2, "Kalo, MITA... 7 ren!"), (2, "kalo mita ren")]
     rows = identify_languages(documents(spark, texts), languages).collect()
     assert len(rows) == len(texts)
     for row in rows:
         if any(map(str.isalpha, row.text or "")):
             assert row.lang_pred in ("aa", "bb") and row.cross_entropy > 0
         else:
-            assert (row.lang_pred, row.score, row.cross_entropy, row.rejected) == ("und", 0, None, True)
+            assert (row.lang_pred, row.score, row.cross_entropy) == ("und", 0, None)
+            assert row.rejected
     assert rows[-1].cross_entropy == pytest.approx(rows[-2].cross_entropy)
     assert_other_columns_kept(rows)
 

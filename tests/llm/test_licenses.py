@@ -24,7 +24,10 @@ def test_matches_report_their_edits_and_their_span_in_the_original(spark):
         hits, text = rows[doc_id].notices, texts[doc_id]
         return [(hit.label, hit.edits, hit.word, text[hit.start : hit.end]) for hit in hits]
 
-    assert found(1) == [("gpl", 1, 3, "GNU  General\nPublic Licence"), ("mit", 0, 11, "MIT) License")]
+    assert found(1) == [
+        ("gpl", 1, 3, "GNU  General\nPublic Licence"),
+        ("mit", 0, 11, "MIT) License"),
+    ]
     assert found(2) == [
         ("cc-by", 0, 0, "CC BY"),
         ("cc-by-nc", 0, 0, "CC BY-NC"),

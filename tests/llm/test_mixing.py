@@ -54,7 +54,7 @@ def test_each_leaf_reads_a_prefix_of_its_seeded_epochs(spark, as_if_large):
 
     budgets = {(row.lang, row.source): row.leaf_budget for row in selected}
     streams = defaultdict(list)
-    draws = docs.selectExpr("doc_id", "text", "lang", "source", "explode(array(0L, 1L, 2L)) AS epoch")
+    draws = docs.selectExpr("*", "explode(array(0L, 1L, 2L)) AS epoch")
     order = "xxhash64(xxhash64(4, doc_id, coalesce(text, '')), epoch) AS place"
     for row in sorted(draws.selectExpr("*", order).collect(), key=lambda row: row[-2:]):
         streams[row.lang, row.source].append(row)
@@ -66,7 +66,8 @@ def test_each_leaf_reads_a_prefix_of_its_seeded_epochs(spark, as_if_large):
                 expected.append((row.doc_id, row.epoch, tokens, used))
                 left -= used
 
-    assert bag((row.doc_id, row.epoch, row.n_tokens, row.n_used) for row in selected) == bag(expected)
+    readings = [(row.doc_id, row.epoch, row.n_tokens, row.n_used) for row in selected]
+    assert bag(readings) == bag(expected)
     assert sum(row.n_used for row in selected) == sum(budgets.values()) == 9000
     assert {row.epoch for row in selected} == {0, 1, 2}
     assert_other_columns_kept(selected)

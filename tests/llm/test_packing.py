@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 from deedflow.llm import packing
 from deedflow.llm.packing import Limits
 from deedflow.llm.tokens import ID_TYPE, Encoder, tokenizer_file
-from tests.llm.made_up import assert_other_columns_kept, bag, documents, prose
+from tests.llm.made_up import assert_other_columns_kept, bag, documents
 
 END = 2
 
@@ -46,7 +46,7 @@ def checked_sequences(rows, limits):
 @pytest.mark.parametrize(("name", "by_word"), [("word_bpe_49k", True), ("byte_bpe_50k", False)])
 def test_remembered_words_give_the_ids_of_whole_texts(name, by_word):
     path, pick = tokenizer_file(f"{name}.json"), random.Random(0)
-    parts = [*"aeΣİß'sd1.́  \x1c\0 \t\n\x0b😀中", "<|endoftext|>", "'ll", "word"]
+    parts = [*"aeΣİß'sd1.\u0301\u00a0\u2003\x1c\0 \t\n\x0b😀中", "<|endoftext|>", "'ll", "word"]
     encoder, tokenizer = Encoder(Path(path).read_text("utf-8")), Tokenizer.from_file(path)
     assert encoder.word_by_word == by_word
     for _ in range(3):
@@ -62,7 +62,9 @@ def test_the_dot_product_pairs_items_that_complement_each_other():
         list(packing.fill_bins(demands, np.array([10, 5])))
 
 
-@pytest.mark.parametrize("limits", [Limits(500, 99, 500), Limits(500, 3, 500), Limits(500, 99, 150)])
+@pytest.mark.parametrize(
+    "limits", [Limits(500, 99, 500), Limits(500, 3, 500), Limits(500, 99, 150)]
+)
 def test_whichever_limit_binds_little_room_is_wasted(spark, limits):
     pick = random.Random(0)
     lengths = [pick.randint(1, 150) for _ in range(1500)]
@@ -100,7 +102,7 @@ def test_sequences_hold_every_id_of_every_document_once(spark, awkward, vocabula
     assert not expected
 
 
-def test_conversations_bear_loss_on_answers_and_are_cut_only_if_they_must(spark, vocabulary, encode):
+def test_only_answers_bear_loss_and_chats_are_cut_only_if_too_long(spark, vocabulary, encode):
     # These chat turns are made up for the test.
     chats = {
         1: [("user", "what is a lease"), ("assistant", "a contract"), (None, None)],
@@ -108,7 +110,8 @@ def test_conversations_bear_loss_on_answers_and_are_cut_only_if_they_must(spark,
         None: [("assistant", "one two three four five six seven eight nine ten")],
     }
     turns = [(chat, at, *turn) for chat, said in chats.items() for at, turn in enumerate(said)]
-    table = documents(spark, turns[::-1] + turns[:1], "conv_id INT, turn INT, role STRING, text STRING")
+    schema = "conv_id INT, turn INT, role STRING, text STRING"
+    table = documents(spark, turns[::-1] + turns[:1], schema)
     rows = packing.conversation_pieces(table, vocabulary, END, Limits(32, 4, 8)).collect()
 
     expected = []
