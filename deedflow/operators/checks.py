@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import reduce
 from operator import or_
@@ -134,16 +134,20 @@ class CheckReport:
 def offending_values(models: Models, checks: Sequence[Check]) -> DataFrame:
     """One row per `model`, `test`, `column_name` and failing `value`, as text, with `row_count`.
 
-    All row-level tests of a model share one scan, and only their failures are shuffled.
+    All row-level tests of a model share one scan, and only their failures are shuffled. Models that
+    are one and the same DataFrame share that scan, and the work for any test that they repeat.
     """
-    row_checks, parts = defaultdict(list), []
+    first_names, row_checks, others = {}, defaultdict(list), defaultdict(list)
     for check in checks:
+        model = first_names.setdefault(models[check.model], check.model)
         if isinstance(check, RowCheck):
-            row_checks[check.model].append(check)
+            row_checks[model].append(check)
         else:
-            values = check.offending_values(models)
-            parts.append(values.select(*_labels(check), F.col("value").cast("string"), "row_count"))
-    parts += [_row_failures(models[model], its_checks) for model, its_checks in row_checks.items()]
+            others[replace(check, model=model)].append(F.struct(*_labels(check)))
+    parts = [_row_failures(models[model], its_checks) for model, its_checks in row_checks.items()]
+    for check, labels in others.items():
+        columns = [F.inline(F.array(*labels)), F.col("value").cast("string"), "row_count"]
+        parts.append(check.offending_values(models).select(*columns))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -12,7 +12,7 @@ from deedflow.schemas import SALE_ID
 from deedflow.sources.inputs import input_path, read_input
 from deedflow.warehouse import models
 from deedflow.warehouse.catalog import AUDIT_TABLE, FACT_PARTITION, RAW_TABLE
-from deedflow.warehouse.data_tests import declared_tests, run_data_tests
+from deedflow.warehouse.data_tests import declared_tests, models_to_test, run_data_tests
 from deedflow.warehouse.marts import rebuild_marts
 
 
@@ -72,7 +72,7 @@ def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def data_test_suite(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Run the declared data tests over the five models, and count the failures of each."""
-    return run_data_tests(models.star_models(read_input(spark, data_dir, RAW_TABLE)), as_of).results
+    return run_data_tests(models_to_test(read_input(spark, data_dir, RAW_TABLE)), as_of).results
 
 
 def check_positive_price(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,5 +90,5 @@ def check_no_future(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
 
 def data_test_failures(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Every value that fails a declared data test, with its number of rows."""
-    star = models.star_models(read_input(spark, data_dir, RAW_TABLE))
+    star = models_to_test(read_input(spark, data_dir, RAW_TABLE))
     return offending_values(star, declared_tests(as_of))

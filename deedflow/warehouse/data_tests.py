@@ -2,6 +2,9 @@
 
 from datetime import date
 
+from pyspark.sql import DataFrame
+
+from deedflow.functions.addresses import property_key
 from deedflow.operators.checks import (
     AcceptedValues,
     Check,
@@ -15,7 +18,14 @@ from deedflow.operators.checks import (
     run_checks,
 )
 from deedflow.schemas import CODE_DOMAINS, SALE_ID
-from deedflow.warehouse.models import DIM_DATE, DIM_PROPERTY, FACT, STAGING, TRANSACTIONS
+from deedflow.warehouse.models import (
+    DIM_DATE,
+    DIM_PROPERTY,
+    FACT,
+    STAGING,
+    TRANSACTIONS,
+    star_models,
+)
 
 
 def declared_tests(as_of: date) -> list[Check]:
@@ -41,6 +51,13 @@ def declared_tests(as_of: date) -> list[Check]:
     ]
 
 
+def models_to_test(raw: DataFrame) -> Models:
+    """The unstored models. Those with a row per sale are one DataFrame, to be read together."""
+    star = star_models(raw)
+    sales = star[TRANSACTIONS].withColumn("property_key", property_key())
+    return star | dict.fromkeys((STAGING, TRANSACTIONS, FACT), sales)
+
+
 def run_data_tests(models: Models, as_of: date) -> CheckReport:
     """Run every declared test. The report's `passed` tells whether all of them did."""
     return run_checks(models, declared_tests(as_of))
