@@ -173,6 +173,7 @@ def _parser() -> argparse.ArgumentParser:
     reading = argparse.ArgumentParser(add_help=False, parents=[publishing])
     reading.add_argument("--crlf", action="store_true", help="assume Windows line ends everywhere")
     reading.add_argument("--strip-bom", action="store_true", help="drop a file's byte order mark")
+    reading.add_argument("--quoted-breaks", action="store_true", help="fields may hold line ends")
     loading = argparse.ArgumentParser(add_help=False, parents=[reading])
     loading.add_argument("--landing", required=True, help="folder that keeps the landed files")
 
@@ -230,8 +231,8 @@ def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
 
 
 def _load(spark: SparkSession, options: Namespace) -> Load:
-    line_end = "\r\n" if options.crlf else None
-    landing = LandingFolder(spark, options.landing, line_end, options.strip_bom)
+    manner = ("\r\n" if options.crlf else None, options.strip_bom, options.quoted_breaks)
+    landing = LandingFolder(spark, options.landing, *manner)
     return Load(_warehouse(spark, options), landing, options.now, _required_tests(options))
 
 

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from deedflow.functions.csv_records import is_well_formed, null_if_token, split_record
+from deedflow.operators.joins import lookup
+from deedflow.operators.sequences import with_running_totals
 from deedflow.schemas import SALE_FIELDS, SOURCE_FILE
 from deedflow.sources.inputs import control_table
 from deedflow.sources.landing import LandingFolder
@@ -23,6 +25,7 @@ from deedflow.sources.scratch import Scratch, store
 log = logging.getLogger(__name__)
 
 LINE_SCHEMA = StructType([StructField(name, StringType()) for name in ("line_text", SOURCE_FILE)])
+MAX_RECORD_LINES = 1000
 
 _LISTING_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _FIRST_LINE_BYTES = 64 << 10
@@ -102,14 +105,20 @@ def read_lines(
     def read(locations: list[str], line_end: str, keeps_mark: bool) -> DataFrame:
         text = landing.spark.read.text(locations, lineSep=line_end)
         columns = [F.col("value").alias("line_text"), landing.relative_path().alias(SOURCE_FILE)]
-        if not (skip_header or keeps_mark):
+        if not (skip_header or keeps_mark or landing.quoted_breaks):
             return text.select(*columns)
-        lines, is_first = _with_first_lines(text, columns)
+        # Row ids depend on how a scan is split, so they are stored instead of being drawn again.
+        split, position = F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
+        lines = store(text.select(*columns, split.alias("split"), position.alias("position")))
         if skip_header:
-            return lines.where(~is_first).drop("position")
-        # Spark's text reader always drops the mark.
-        mark = F.when(is_first, BOM_UTF8.decode()).otherwise("")
-        return lines.withColumn("line_text", F.concat(mark, "line_text")).drop("position")
+            lines = lines.where(~_is_first(lines))
+        elif keeps_mark:
+            # Spark's text reader always drops the mark.
+            mark = F.when(_is_first(lines), BOM_UTF8.decode()).otherwise("")
+            lines = lines.withColumn("line_text", F.concat(mark, "line_text"))
+        if landing.quoted_breaks:
+            lines = _joined_within_quotes(lines, line_end)
+        return lines.select(*LINE_SCHEMA.names)
 
     parts = [read(locations, *manner) for manner, locations in alike.items()]
     return reduce(DataFrame.union, parts or [control_table(landing.spark, [], LINE_SCHEMA)])
@@ -125,14 +134,26 @@ def stream_files(landing: LandingFolder, subfolder: str) -> DataFrame:
     )
 
 
-def _with_first_lines(text: DataFrame, columns: list[Column]) -> tuple[DataFrame, Column]:
-    """The stored lines with a `position`, and the condition that picks each file's first.
+def _is_first(lines: DataFrame) -> Column:
+    """Picks each file's first line: the first row of the split that starts at byte 0."""
+    firsts = lines.where("split = 0").groupBy(SOURCE_FILE).agg(F.min("position")).collect()
+    return F.col("position").isin([first for _, first in firsts])
 
-    That is the first row of the split that starts at byte 0. Row ids depend on how a scan is split,
-    so they are stored once instead of being drawn again by each reader.
+
+def _joined_within_quotes(lines: DataFrame, line_end: str) -> DataFrame:
+    """Join each line to the one before if an odd number of quotes precedes it in its file.
+
+    A stray quote would turn the rest of a file into one record. The lines of a record that long
+    stay apart instead, which leaves the first of them malformed.
     """
-    position = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id())
-    lines = store(text.select(*columns, position.alias("position")))
-    in_first_split = F.col("position").isNotNull()
-    firsts = lines.where(in_first_split).groupBy(SOURCE_FILE).agg(F.min("position")).collect()
-    return lines, in_first_split & F.col("position").isin([first for _, first in firsts])
+    quotes, record = F.regexp_count("line_text", F.lit('"')), [SOURCE_FILE, "record"]
+    opens_record = ((F.col("quotes") - quotes) % 2 == 0).cast("int")
+    for total in ({"quotes": quotes}, {"record": opens_record}):
+        lines = store(with_running_totals(lines, [SOURCE_FILE], "position", F.col("split"), total))
+    endless = lines.groupBy(*record).count().where(F.col("count") > MAX_RECORD_LINES)
+    in_order = F.sort_array(F.collect_list(F.struct("split", "position", "line_text")))
+    return (
+        lookup(lines, endless, record)
+        .groupBy(*record, F.when(F.col("count").isNotNull(), F.col("position")))
+        .agg(F.array_join(in_order["line_text"], line_end).alias("line_text"))
+    )

@@ -20,7 +20,8 @@ class LandingFolder(Folder):
     """The folder in which published files are kept as received, and how they are to be read.
 
     Without a `line_end`, each file's is taken from its first line. A byte order mark is data like
-    any other character, unless `strip_mark` is set.
+    any other character, unless `strip_mark` is set. `quoted_breaks` lets a quoted field hold line
+    ends, at the price of shuffling the lines.
     """
 
     def __init__(
@@ -29,11 +30,13 @@ class LandingFolder(Folder):
         location: str,
         line_end: str | None = "\n",
         strip_mark: bool = False,
+        quoted_breaks: bool = False,
     ):
         super().__init__(spark, location)
         self.spark = spark
         self.line_end = line_end
         self.strip_mark = strip_mark
+        self.quoted_breaks = quoted_breaks
         self.create()
 
     def paths(self, pattern: str = ".*") -> list[str]:

@@ -7,6 +7,7 @@ import pytest
 from deedflow.functions.csv_records import is_well_formed
 from deedflow.plans.ingest.files import save_deliveries
 from deedflow.schemas import DELIVERY_LINE_SCHEMA
+from deedflow.sources import csv_files
 from deedflow.sources.csv_files import RefusedFilesError, scan_csv
 from deedflow.sources.inputs import control_table
 from deedflow.sources.landing import LandingFolder
@@ -93,6 +94,18 @@ def test_windows_files_are_read_when_their_line_end_is_named(spark, folder):
     assert_same_rows(rows.select("transaction_id", "record_status"), [("1", "A"), ("2", "A")])
 
 
+def test_quoted_line_ends_are_joined_across_splits_on_request(spark, folder, settings, monkeypatch):
+    settings({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"})
+    monkeypatch.setattr(csv_files, "MAX_RECORD_LINES", 8)
+    streets = ['THE "OLD" LONG AND WINDING LANE,\n' * (at % 7) + "END" for at in range(20)]
+    records = [csv_line(sale(str(at), street=street)) for at, street in enumerate(streets)]
+    (folder / "whole.csv").write_text("\n".join(records))
+    (folder / "stray.csv").write_text("\n".join(['"', *[csv_line(sale("1"))] * 9]))
+    scan = scan_csv(LandingFolder(spark, str(folder), quoted_breaks=True))
+    assert_same_rows(scan.rows.selectExpr("int(transaction_id)", "street"), enumerate(streets))
+    assert scan.refused == {"stray.csv": "1 of 10 lines are malformed"}
+
+
 def test_only_the_first_line_is_skipped_when_a_file_is_split(spark, folder, settings):
     settings({"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "0"})
     for name in "ab":
