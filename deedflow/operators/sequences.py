@@ -25,11 +25,9 @@ def id_block(rows: DataFrame, unique_id: str) -> Column:
     (cuts,) = rows.selectExpr(f"percentile_approx({unique_id}, array({shares}))").first()
     if not cuts:
         return F.lit(0)
-    return F.expr(f"""
-        aggregate(sequence({depth - 1}, 0), 0, (block, bit) -> block + shiftleft(
-            int({unique_id} > array({", ".join(map(str, cuts))})[block + shiftleft(1, bit) - 1]), bit
-        ))
-    """)
+    cut = f"array({', '.join(map(str, cuts))})[below + shiftleft(1, bit) - 1]"
+    step = f"(below, bit) -> below + shiftleft(int({unique_id} > {cut}), bit)"
+    return F.expr(f"aggregate(sequence({depth - 1}, 0), 0, {step})")
 
 
 def magnitude_block(number: str, width: float = 0.03) -> Column:

@@ -32,7 +32,7 @@ def merge_change_files(
 
 
 def merge_archive(load: Load) -> DataStreamWriter:
-    """Merge the CSV files that appear in the monthly archive, once per audit row and in their order.
+    """Merge the CSV files that appear in the monthly archive, once per audit row, in audit order.
 
     Files that nobody has registered are registered first. `load.resume()` then records the
     outcomes and rebuilds the marts. It also merges content that has returned under its old path,

@@ -48,7 +48,7 @@ def drain(
 
 
 def state_partitions(spark: SparkSession, checkpoint: str, default: int | None = None) -> int:
-    """The number that the jobs of a checkpoint began with; for a new one, `default` or the session's.
+    """The number that a checkpoint began with; for a new one, `default` or the session's.
 
     Spark keeps its state in so many partitions for good, and salts have to stay as fixed.
     """

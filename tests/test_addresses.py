@@ -158,7 +158,7 @@ def test_only_a_merger_and_a_recoded_street_are_marked_as_successions(spark, tmp
         [(2016, "DD1 1DD", "WEST"), (2017, "DD1 1DX", "WEST"), (2018, "DD11DD", "WEST")],
         [(2016, "EE1 1EE", "WEST"), (2017, "EE1 1EE", "WETS"), (2018, "EE1 1EE", "WEST")],
     ]
-    sold = [(street, house, *each) for street in range(5) for each in streets[street] for house in "12345"]
+    sold = [(at, house, *each) for at in range(5) for each in streets[at] for house in "12345"]
     sold += [(2, "1", 2024, "CC1 7CC", "EAST"), (2, "2", 2024, "CC1 1CC", "ESAT")]
     names = ("street", "paon", "date_of_transfer", "postcode", "district")
     sales = [

@@ -130,7 +130,8 @@ def test_a_stored_table_takes_each_file_once_and_reports_rejections(spark, tmp_p
 def test_an_annual_file_is_applied_again_unless_it_is_only_redelivered(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), RAW_SCHEMA)
     first, restaged = [sale("1"), sale(None)], [sale("2"), sale(None)]
-    for rows, expected in ((first, ["1", None]), (first, ["1", None]), (restaged, [*"12", None, None])):
+    loads = [(first, ["1", None]), (first, ["1", None]), (restaged, [*"12", None, None])]
+    for rows, expected in loads:
         load_annual_files(table, raw_rows(spark, *rows), NOW, skip_redelivered=True)
         assert_same_rows(table.read().select("transaction_id"), zip(expected))
     load_annual_files(table, raw_rows(spark, *restaged), NOW)

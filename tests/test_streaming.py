@@ -8,12 +8,19 @@ from pyspark.sql import functions as F
 
 from deedflow.plans import AS_OF
 from deedflow.plans.workspace import empty_table, table_from_input
+from deedflow.schemas import RAW_SCHEMA
 from deedflow.sources.inputs import read_input
 from deedflow.streaming import changes, loads, replay
 from deedflow.streaming.replay import Replay, by_file
-from deedflow.streaming.sinks import append_batches, drain, to_parquet, upsert_into
+from deedflow.streaming.sinks import (
+    append_batches,
+    drain,
+    state_partitions,
+    to_parquet,
+    upsert_into,
+)
 from tests.compare import assert_matches_sql
-from tests.made_up import NOW
+from tests.made_up import NOW, raw_rows, sale
 
 AT_RANDOM = "pmod(xxhash64(monotonically_increasing_id()), 2)"
 # In order of load time, with the file of 8 March cut in two so that copies are parted.
@@ -101,6 +108,20 @@ def test_a_small_replay_has_few_state_partitions(spark, tmp_path, settings):
     assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
 
 
+def test_a_checkpoint_keeps_its_number_of_state_partitions(spark, tmp_path):
+    assert [state_partitions(spark, str(tmp_path), number) for number in (3, 5)] == [3, 3]
+
+
+def test_rows_behind_the_watermark_are_reported(spark, tmp_path, caplog):
+    inbox, late = str(tmp_path / "inbox"), []
+    for day in (20, 21, 1):
+        raw_rows(spark, sale("1", _loaded_at=NOW.replace(day=day))).write.parquet(inbox, "append")
+        rows = changes.distinct_rows(spark.readStream.schema(RAW_SCHEMA).parquet(inbox))
+        job, few = to_parquet(rows, str(tmp_path / "output")), {"spark.sql.shuffle.partitions": "1"}
+        late.append(drain(spark, str(tmp_path / "checkpoint"), job, settings=few))
+    assert late == [0, 0, 1] and "dropped 1 late rows" in caplog.text
+
+
 def test_a_replay_goes_on_where_its_job_failed(spark, tmp_path):
     seen = []
 

@@ -1,6 +1,7 @@
 """Reports on a few made-up rows, with results that were worked out by hand."""
 
 from datetime import date, datetime, timedelta
+from hashlib import sha256
 
 import pytest
 
@@ -58,7 +59,10 @@ def test_a_rehearsal_counts_pairs_and_tries_each_file_on_the_original(check):
     actions = [("A", "1"), ("A", "5"), ("A", "5"), ("A", None), ("C", "2"), ("C", "9"), ("D", "4")]
     changes = [change("a", *action) for action in (*actions, ("D", "4"), ("d", "1"))]
     changes += [change("b", "C", "3"), change("b", "D", "3"), change("b", "A", "5")]
-    expected = [("a", False, 6, 4, 3, 1, 2, 2, 8, 1, 2, 0), ("b", True, 6, 1, 1, 0, 1, 1, 6, 1, 1, 1)]
+    expected = [
+        ("a", False, 6, 4, 3, 1, 2, 2, 8, 1, 2, 0),
+        ("b", True, 6, 1, 1, 0, 1, 1, 6, 1, 1, 1),
+    ]
     check("merge_rehearsal", expected, price_paid_raw=stored, monthly_changes=changes)
 
 
@@ -154,9 +158,9 @@ def test_values_move_with_the_median_and_ties_take_price_then_district(check):
     # The levels of EAST are 150 in 2020 and 450 in 2025.
     stored = [sold("1", "2020-05-01", 100), sold("1", "2020-05-01", 200)]
     stored += [sold("1", "2020-05-01", 200, "WEST"), sold("1", "2020-05-01", 200, None)]
-    stored += [sold("2", "2025-12-31", 400), sold("2", "2026-01-01", 9), sold(None, "2025-01-01", 500)]
+    stored += [sold("2", "2025-12-31", 400), sold("2", "2026-01-01", 9)]
     stored += [sold("3", "2020-01-01", 70, "WEST"), sold("3", "2024-01-01", 0, "WEST")]
-    stored += [sold("4", "2026-01-01", 80)]
+    stored += [sold("4", "2026-01-01", 80), sold(None, "2025-01-01", 500)]
     expected = [
         ("AB1 2CD", "1", None, "EAST", date(2020, 5, 1), 200, 600.0),
         ("AB1 2CD", "2", None, "EAST", date(2025, 12, 31), 400, 400.0),
@@ -199,11 +203,11 @@ def test_no_load_time_is_too_early_for_a_stream(check, added_at):
 
 def test_all_readers_take_a_leading_byte_order_mark_for_data(check):
     quoted, bare = csv_line(sale("1")), "," * 15
-    tables = deliveries(["﻿" + quoted, quoted], ["﻿" + bare, "﻿" + bare, bare])
-    ids = ["﻿", "﻿", None]
+    tables = deliveries(["\ufeff" + quoted, quoted], ["\ufeff" + bare, "\ufeff" + bare, bare])
+    ids = ["\ufeff", "\ufeff", None]
     rows = [(key, *[None] * 15, "deliveries/1.csv", datetime(2027, 1, 1)) for key in ids]
     check("csv_scan", rows, **tables)
-    check("csv_malformed_lines", [(0, 1, "﻿" + quoted, 2, 1)], **tables)
+    check("csv_malformed_lines", [(0, 1, "\ufeff" + quoted, 2, 1)], **tables)
     counts = [("deliveries/0.csv", 1, 1, 2), ("deliveries/1.csv", 3, 0, 46)]
     check("stream_csv_ingest", counts, **tables)
 
@@ -225,3 +229,29 @@ def test_an_archive_stream_applies_files_of_one_day_in_order_of_arrival(spark, t
         assert_same_rows(result.selectExpr("transaction_id", "string(price)"), expected)
         stated = expected_rows(data, name, "SELECT transaction_id, price::TEXT FROM result")
         assert_same_rows(stated, expected)
+
+
+def test_skipped_annual_files_are_compared_with_the_one_that_was_kept(check):
+    def checksum(text):
+        return sha256(text.encode()).hexdigest()
+
+    # The three downloads of 2020 tie in time, so the smallest id lands. Download 3 is empty.
+    years = {2: 2020, 1: 2020, 3: 2020, 4: 2021, 5: 2022}
+    listed = [
+        {"delivery_id": at, "file_type": "ANNUAL", "file_year": year, "fetched_at": START}
+        for at, year in years.items()
+    ]
+    lines = [{"line_id": at, "delivery_id": at, "line_text": "x"} for at in (1, 2, 4, 5)]
+    registered = [(1, 2021, checksum("x\n")), (2, 2021, checksum("newer")), (3, 2022, None)]
+    audit = [
+        audited(at, "LOADED") | {"s3_path": f"annual/{year}/pp-{year}.csv", "file_checksum": kept}
+        for at, year, kept in registered
+    ]
+    expected = [
+        (2, "annual/2020/pp-2020.csv", checksum("x\n"), checksum("x\n"), False),
+        (3, "annual/2020/pp-2020.csv", checksum(""), checksum("x\n"), True),
+        (4, "annual/2021/pp-2021.csv", checksum("x\n"), checksum("newer"), True),
+        (5, "annual/2022/pp-2022.csv", checksum("x\n"), None, None),
+    ]
+    tables = {"file_deliveries": listed, "delivery_lines": lines, "file_audit": audit}
+    check("skipped_annual_versions", expected, **tables)
