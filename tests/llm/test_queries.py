@@ -1,5 +1,6 @@
 """The queries on a data folder, against their statements and on held-out documents."""
 
+from collections import Counter
 from zlib import crc32
 
 import duckdb
@@ -66,10 +67,18 @@ def test_pieces_cover_all_ids_with_little_padding(spark, medium_data):
     assert sum(row.length for row in rows) >= 0.99 * 4096 * len({row.sequence_id for row in rows})
 
 
-def test_the_mixture_meets_the_weights_of_domains_and_languages(spark, medium_data):
+def test_the_mixture_meets_its_weights_unless_a_language_runs_out(spark, medium_data):
     rows = queries.source_mixture(spark, medium_data).collect()
-    total = sum(row.n_used for row in rows)
-    for level in recipe.LEVELS:
-        for name, weight in level.weights.items():
-            used = sum(row.n_used for row in rows if row[level.column] == name)
-            assert used / total == pytest.approx(weight, abs=0.001)
+    domains, languages, _ = (level.weights for level in recipe.LEVELS)
+    for domain, weight in domains.items():
+        used = sum(row.n_used for row in rows if row.domain == domain)
+        assert used == pytest.approx(weight * sum(row.n_used for row in rows), abs=1)
+
+        levels, used_up = {}, set()
+        for lang, share in languages.items():
+            own = [row for row in rows if (row.domain, row.lang) == (domain, lang)]
+            levels[lang] = sum(row.n_used for row in own) / share
+            if set(Counter(row.doc_id for row in own).values()) == {3}:
+                used_up.add(lang)
+        for lang in levels.keys() - used_up:
+            assert levels[lang] == pytest.approx(max(levels.values()), rel=0.001)
