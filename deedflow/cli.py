@@ -107,8 +107,10 @@ def follow(spark: SparkSession, options: Namespace) -> int:
     drain(spark, warehouse.root / f"checkpoints/{options.feed}-{table.current().generation}", job)
     if options.feed == "audit":
         return 0
-    rejected, report = load.audit_streamed(), load.resume()
-    return _report(LoadReport(report.loaded, rejected | report.failed))
+    if options.feed == "archive":
+        return _report(load.resume())
+    rejected = load.audit_streamed()
+    return _report(LoadReport(load.publish(), rejected))
 
 
 def build_marts(spark: SparkSession, options: Namespace) -> None:

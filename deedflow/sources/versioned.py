@@ -15,6 +15,7 @@ from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
+from itertools import accumulate
 from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
@@ -114,12 +115,12 @@ class VersionedTable:
     def replace_files(self, uris: Collection[str], parts: list[DataFrame], **notes: Any) -> None:
         """Replace some files of an unpartitioned table by the parts' rows, and keep the others."""
         last, replaced = self.current(), set(map(_location_of, uris))
-        affected = replaced | {file.rpartition("/")[0] for file in replaced}
+        affected = {part for file in replaced for part in accumulate(file.split("/"), _joined)}
         whole = [folder for folder in last.folders if folder not in affected]
         opened = self._read([folder for folder in last.folders if folder in affected]).inputFiles()
         left = sorted(set(map(_location_of, opened)) - replaced)
         if len(left) + len(replaced) != len(opened):
-            raise ValueError("only files that lie directly in the table's folders can be replaced")
+            raise ValueError("a file to replace is not among those of the current version")
         self._commit(last, [*whole, *left, *map(self.stage, parts)], last.notes | notes)
 
     def replace_partitions(
@@ -193,6 +194,10 @@ class VersionedTable:
         return reduce(DataFrame.unionByName, scans).select(*self.schema.names)
 
 
+def _joined(folder: str, name: str) -> str:
+    return f"{folder}/{name}"
+
+
 def _location_of(uri: str) -> str:
     """A file's location in the form that `Folder` gives it."""
     return unquote(uri).replace(":///", ":/", 1)

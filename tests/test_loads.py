@@ -104,7 +104,7 @@ def test_a_skipped_download_stays_skipped_after_the_content_has_moved_on(spark,
     "owner, step",
     [
         ("audit", "append"),
-        ("raw", "replace"),
+        ("raw", "replace_files"),
         ("raw", "register"),
         ("audit", "register"),
         (models.FACT, "publish"),
@@ -150,7 +150,7 @@ def test_a_failed_build_keeps_the_old_marts_and_can_be_retried(spark, start, mon
 
 
 def test_a_failed_merge_is_recorded_raised_and_can_be_retried(spark, start, monkeypatch):
-    def unreachable(*args):
+    def unreachable(*args, **options):
         raise OSError("storage unreachable")
 
     load = start()
