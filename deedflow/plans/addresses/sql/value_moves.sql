@@ -21,6 +21,9 @@ changes AS (
         floor(avg(month_no)) AS mean_month
     FROM resales WHERE departed != arrived GROUP BY ALL
 ),
+periods AS (
+    SELECT folded, min(day) AS began, max(day) AS ended FROM kept GROUP BY folded HAVING began < ended
+),
 spellings AS (
     SELECT folded, spelling FROM kept GROUP BY folded, spelling
     QUALIFY row_number() OVER (PARTITION BY folded ORDER BY count(*) DESC, spelling) = 1
@@ -32,7 +35,11 @@ SELECT
     homes_back,
     first_seen_on,
     later_share,
-    homes >= 3 AND homes >= 4 * homes_back AND later_share > 0.5 AS is_succession
+    homes >= 3 AND homes >= 4 * homes_back AND later_share > 0.5 OR coalesce(
+        (SELECT ended FROM periods WHERE folded = departed)
+        < (SELECT began FROM periods WHERE folded = arrived),
+        false
+    ) AS is_succession
 FROM (
     SELECT
         *,

@@ -3,7 +3,10 @@
 A recoded postcode splits one home into two properties, and a merger breaks a district's price
 series. Values and homes are compared without case, spaces and punctuation. A change from one value
 to another is a succession if several homes bear it out, few go the other way, and the old value
-has mostly gone out of use since. Other changes are typing errors. All inputs are cleaned rows.
+has mostly gone out of use since. One home is enough if both values were in use for a while and the
+new one began only after the old had ended. Other changes cannot be told from typing errors.
+
+All inputs are cleaned rows.
 """
 
 from collections.abc import Sequence
@@ -77,17 +80,30 @@ def _moves(staging: DataFrame, building: Sequence[str], attribute: str, as_of: d
     back = changes.selectExpr("new AS old", "old AS new", "homes AS homes_back")
     judged = lookup(judged, back, ["old", "new"]).fillna({"homes_back": 0})
 
-    commonest = F.min(F.struct(-F.col("count"), "spelling"))["spelling"]
-    spellings = store(sales.groupBy("new", "spelling").count().groupBy("new").agg(commonest))
+    uses = store(_uses(sales))
     for end in ("old", "new"):
-        judged = lookup(judged, spellings.toDF(end, f"{end}_{attribute}"), [end])
+        judged = lookup(judged, uses.toDF(end, f"{end}_use"), [end])
+    borne_out = f"homes >= greatest({MIN_HOMES}, {MIN_LEAD} * homes_back) AND later_share > 0.5"
+    handed_over = """
+        old_use.first < old_use.last AND old_use.last < new_use.first
+        AND new_use.first < new_use.last
+    """
     return judged.selectExpr(
-        f"old_{attribute}",
-        f"new_{attribute}",
+        f"old_use.spelling AS old_{attribute}",
+        f"new_use.spelling AS new_{attribute}",
         "homes",
         "homes_back",
         "first_seen_on",
         "later_share",
-        f"homes >= greatest({MIN_HOMES}, {MIN_LEAD} * homes_back) AND later_share > 0.5"
-        " AS is_succession",
+        f"({borne_out}) OR ({handed_over}) AS is_succession",
+    )
+
+
+def _uses(sales: DataFrame) -> DataFrame:
+    """Each value with a struct of its commonest `spelling` and its `first` and `last` day."""
+    spellings = sales.groupBy("new", "spelling").agg(
+        F.count("*").alias("sales"), F.min("day").alias("first"), F.max("day").alias("last")
     )
+    commonest = F.min(F.struct(-F.col("sales"), "spelling"))["spelling"].alias("spelling")
+    days = [F.min("first").alias("first"), F.max("last").alias("last")]
+    return spellings.groupBy("new").agg(F.struct(commonest, *days))

@@ -149,7 +149,7 @@ def test_all_spellings_of_a_dwelling_meet_or_are_split_by_field(spark, monkeypat
     assert group_linked_spellings(table, scored).select("property_id").distinct().count() == 1
 
 
-def test_only_a_merger_and_a_recoded_street_are_marked_as_successions(spark, tmp_path):
+def test_only_a_merger_and_recoded_homes_are_marked_as_successions(spark, tmp_path):
     # The sales of each street's homes. The last two streets are mistyped once and then right again.
     streets = [
         [(2016, "AA1 1AA", "OLD VALE"), (2022, "AA1 1AA", "UNITED"), (2219, "AA1 1AA", "OLD VALE")],
@@ -160,6 +160,8 @@ def test_only_a_merger_and_a_recoded_street_are_marked_as_successions(spark, tmp
     ]
     sold = [(at, house, *each) for at in range(5) for each in streets[at] for house in "12345"]
     sold += [(2, "1", 2024, "CC1 7CC", "EAST"), (2, "2", 2024, "CC1 1CC", "ESAT")]
+    # A farm with a postcode of its own, which is replaced once and for all.
+    sold += [(5, "FARM", 2016 + at, f"FF1 {at // 2}FF", "EAST") for at in range(4)]
     names = ("street", "paon", "date_of_transfer", "postcode", "district")
     sales = [
         sale(None, **dict(zip(names, (f"STREET {street}", house, f"{year}-06-01", *values))))
@@ -167,10 +169,12 @@ def test_only_a_merger_and_a_recoded_street_are_marked_as_successions(spark, tmp
     ]
 
     data = write_tables(tmp_path, price_paid_raw=sales)
-    for query, planted in [
-        (district_successions, ("OLD VALE", "UNITED", 5, 0, date(2022, 6, 1), 1.0, True)),
-        (postcode_successions, ("BB1 1BB", "BB9 9ZZ", 5, 0, date(2023, 6, 1), 1.0, True)),
-    ]:
+    merger = ("OLD VALE", "UNITED", 5, 0, date(2022, 6, 1), 1.0, True)
+    street = ("BB1 1BB", "BB9 9ZZ", 5, 0, date(2023, 6, 1), 1.0, True)
+    farm = ("FF1 0FF", "FF1 1FF", 1, 0, date(2018, 6, 1), 1.0, True)
+    expected = {district_successions: [merger], postcode_successions: [street, farm]}
+    for query, planted in expected.items():
         rows = query(spark, data).collect()
-        assert [tuple(row) for row in rows if row.is_succession] == [planted]
-        assert len(rows) == 4
+        assert_same_rows([row for row in rows if row.is_succession], planted)
+        assert_same_rows(rows, expected_rows(data, query.__name__))
+        assert len(rows) == len(planted) + 3
