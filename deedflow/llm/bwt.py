@@ -4,12 +4,13 @@ This is the construction of Bauer, Cox and Rosone ("Lightweight Algorithms for C
 Inverting the BWT of String Collections", 2013), with the common prefixes of Cox et al.
 ("Lightweight LCP Construction for Very Large Collections of Strings", 2016).
 
-Step j inserts the last j symbols of every string among the shorter suffixes. It reads the previous
-Burrows-Wheeler transform and common prefixes once from front to back and writes the next ones, and
-only a block of them and a few numbers per string are in memory.
+Going through the columns from the last to the first, each step inserts one more symbol of every
+string that reaches so far. It reads the previous Burrows-Wheeler transform and common prefixes once
+from front to back and writes the next ones, a block at a time.
 """
 
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -18,14 +19,16 @@ import numpy as np
 from deedflow.llm.arrays import offsets_of
 from deedflow.sources.file_bytes import resolve
 
-MAX_WIDTH = 255
+MAX_LENGTH = 255
 
 _SYMBOLS = 256
 _BLOCK_ROWS = 1 << 17
+# The high byte is a row's symbol in the transform, and the low one its common prefix.
+_CELL = np.dtype("<u2")
 
 
 class SortedSuffixes(NamedTuple):
-    """For each suffix in sorted order, its string and start, and its prefix shared with the last."""
+    """For each suffix in order: its string, its start, and the prefix it shares with the last."""
 
     strings: np.ndarray
     starts: np.ndarray
@@ -40,13 +43,12 @@ class _Insertion(NamedTuple):
     changed_rows: np.ndarray
     changed_common: np.ndarray
 
-    def blocks(self, length: int, block_rows: int) -> Iterator[tuple[np.ndarray, "_Insertion"]]:
-        """For each block of the step, which of its rows are old, and its part of the insertion."""
-        size = len(self.rows) * (length + 1)
+    def blocks(self, size: int, block_rows: int) -> Iterator[tuple[np.ndarray, "_Insertion"]]:
+        """For each block of so many rows in all, which of them are old, and what it gets."""
         for first in range(0, size, block_rows):
             bounds = [first, min(first + block_rows, size)]
-            new = slice(*np.searchsorted(self.rows, bounds))
-            changed = slice(*np.searchsorted(self.changed_rows, bounds))
+            new = slice(*self.rows.searchsorted(bounds))
+            changed = slice(*self.changed_rows.searchsorted(bounds))
             rows, changed_rows = self.rows[new] - first, self.changed_rows[changed] - first
             is_old = np.ones(bounds[1] - first, bool)
             is_old[rows] = False
@@ -55,46 +57,51 @@ class _Insertion(NamedTuple):
 
 
 def sort_suffixes(
-    strings: np.ndarray, folder: str, shortest: int = 1, block_rows: int = _BLOCK_ROWS
+    data: np.ndarray,
+    offsets: np.ndarray,
+    folder: str,
+    shortest: int = 1,
+    block_rows: int = _BLOCK_ROWS,
 ) -> SortedSuffixes:
-    """Sort the suffixes of the rows of a byte matrix, and list those of `shortest` bytes or more.
+    """Sort the suffixes of the byte strings between `offsets`; list those of `shortest` or more.
 
-    Equal suffixes follow the order of their strings. The files of the steps are made in the
-    existing `folder` under names of their own, and each is removed once it has been read.
+    Of equal suffixes, that of the longer and then of the earlier string comes first. The steps'
+    files are made in the existing `folder` under names of their own, and removed once read.
     """
-    count, width = strings.shape
-    if not (count and 1 <= shortest <= width <= MAX_WIDTH):
-        raise ValueError(f"there must be strings, of {shortest} to {MAX_WIDTH} bytes")
-    everyone = np.arange(count)
-    insertion = _Insertion(everyone, everyone, everyone, np.zeros(count, np.uint8))
-    result = []
-    with _Tape(folder) as transform, _Tape(folder) as prefixes, _Tape(folder) as suffix_array:
-        for length in range(width + 1):
-            start, scan = width - length, _Scan(count)
-            preceding = np.ascontiguousarray(strings[:, start - 1])
-            for is_old, (rows, owners, changed, values) in insertion.blocks(length, block_rows):
-                common = prefixes.merged(is_old, rows, np.uint8(0))
-                common[changed] = values
-                if length >= shortest:
-                    names = (owners * width + start + 1).astype(np.uint32)
-                    names = suffix_array.merged(is_old, rows, names)
+    lengths = np.diff(offsets)
+    longest = lengths.max(initial=0)
+    if not 1 <= shortest <= longest <= MAX_LENGTH or max(len(lengths), block_rows) > 1 << 23:
+        raise ValueError(f"the longest string must have {shortest} to {MAX_LENGTH} bytes")
+
+    result, size, scan = [], 0, _Scan()
+    with _Tape(folder) as transform, _Tape(folder) as suffix_array:
+        for start in range(longest, -1, -1):
+            insertion, scan = scan.next_insertion(np.flatnonzero(lengths == start)), _Scan()
+            size += len(insertion.rows)
+            preceding = data.take(offsets[:-1] + start - 1, mode="clip")
+            names = (np.arange(len(lengths)) << 8 | start + 1) * (lengths - start >= shortest)
+            names = names.astype(np.uint32)
+
+            for is_old, (rows, strings, changed, common) in insertion.blocks(size, block_rows):
+                symbols = preceding.take(strings)
+                cells = transform.merged(is_old, rows, symbols.astype(_CELL) << 8)
+                cells.view(np.uint8)[2 * changed] = common
+                if start <= longest - shortest:
+                    suffixes = suffix_array.merged(is_old, rows, names.take(strings))
                     if not start:
-                        result.append((common, names))
+                        result.append((cells.astype(np.uint8), suffixes))
                         continue
-                    suffix_array.write(names)
-                symbols = transform.merged(is_old, rows, preceding.take(owners))
-                transform.write(symbols)
-                prefixes.write(common)
-                scan.read(symbols, common, is_old, rows, owners)
-            if start:
-                insertion = scan.next_insertion()
-            for tape in (transform, prefixes, suffix_array):
-                tape.turn()
-
-    common, names = map(np.concatenate, zip(*result))
-    listed = np.flatnonzero(names)
+                    suffix_array.write(suffixes)
+                transform.write(cells)
+                scan.read(cells, rows, strings, symbols)
+            transform.turn()
+            suffix_array.turn()
+
+    common, suffixes = map(np.concatenate, zip(*result))
+    listed = np.flatnonzero(suffixes)
     common = np.minimum.reduceat(common[: listed[-1] + 1], np.append(0, listed[:-1] + 1))
-    return SortedSuffixes(*np.divmod(names[listed].astype(np.int64) - 1, width), common)
+    suffixes = suffixes[listed].astype(np.int64)
+    return SortedSuffixes(suffixes >> 8, (suffixes & 0xFF) - 1, common)
 
 
 class _Tape:
@@ -144,60 +151,72 @@ class _Scan:
     If a new suffix has the r-th occurrence of symbol c in the transform, it becomes the r-th suffix
     that starts with c. With its neighbour there it shares c and the least common prefix between
     their two occurrences of c.
+
+    Plain integers sort much faster than records, so both kinds of record here are packed: a key is
+    (symbol: 8 bits, row: 23, is new: 1), and a finding (symbol, rank: 39, prefix: 8, is new: 1).
     """
 
-    def __init__(self, count: int):
-        self._count = count
+    def __init__(self):
         self._seen = np.zeros(_SYMBOLS, np.int64)
         self._least_since = np.full(_SYMBOLS, -1, np.int16)
-        self._last_was_new = np.zeros(_SYMBOLS, bool)
-        self._found: list[tuple[np.ndarray, ...]] = []
+        self._found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint8))]
 
     def read(
-        self,
-        symbols: np.ndarray,
-        common: np.ndarray,
-        is_old: np.ndarray,
-        rows: np.ndarray,
-        owners: np.ndarray,
+        self, cells: np.ndarray, rows: np.ndarray, strings: np.ndarray, symbols: np.ndarray
     ) -> None:
-        order = np.argsort(symbols, kind="stable")
-        firsts = np.searchsorted(symbols, np.arange(_SYMBOLS, dtype=np.uint8), sorter=order)
-        sizes = np.diff(firsts, append=len(order))
-        present = np.flatnonzero(sizes)
-        lasts = firsts[present] + sizes[present] - 1
-
-        is_new = ~is_old.take(order)
-        follows_new = np.roll(is_new, 1)
-        follows_new[firsts[present]] = self._last_was_new[present]
-        touched = np.flatnonzero(is_new | follows_new)
-        places = order.take(touched)
-        symbol = symbols.take(places).astype(np.intp)
-        rank = touched - firsts.take(symbol)
-        opens = np.flatnonzero(rank == 0)
-        since = order.take(touched - 1) + 1
+        """Take in a block whose `rows` are the new suffixes of `strings`, preceded by `symbols`."""
+        keys = np.left_shift(cells >> 8, 24, dtype=np.uint32)
+        keys |= _even_numbers(1 << len(keys).bit_length())[: len(keys)]
+        keys[rows] |= 1
+        keys.sort()
+        firsts = keys.searchsorted(np.arange(_SYMBOLS, dtype=np.uint32) << 24)
+        ends = np.append(firsts[1:], len(keys))
+        present = np.flatnonzero(firsts < ends)
+
+        is_new = (keys.astype(np.uint8) & 1).view(bool)
+        touched = is_new.copy()
+        touched[1:] |= is_new[:-1]
+        touched[firsts[present]] = True
+        touched = np.flatnonzero(touched)
+        opens = touched.searchsorted(firsts[present])
+        own, since = keys.take(touched), _row_after(keys.take(touched - 1))
         since[opens] = 0
 
-        padded = np.append(common, np.full(2, MAX_WIDTH, np.uint8))
-        least = _range_minima(padded, since, places + 1)
-        least[opens] = np.minimum(least[opens], self._least_since[symbol[opens]])
-        string_at = np.full(len(order), -1, np.int32)
-        string_at[rows] = owners
-        self._found.append((symbol, self._seen.take(symbol) + rank, least, string_at.take(places)))
+        common = np.full(len(cells) + 2, MAX_LENGTH, np.uint8)
+        common[:-2] = cells
+        least = _range_minima(common, since, _row_after(own))
+        least[opens] = np.minimum(least[opens], self._least_since[present])
+        origins = (np.arange(_SYMBOLS) << 39) + self._seen - firsts
+        findings = (origins.take(own >> 24) + touched) << 9 | (least + 1) << 1 | own & 1
+        self._found.append((findings, strings, symbols))
 
-        self._seen += sizes
-        self._last_was_new[present] = is_new[lasts]
+        self._seen += ends - firsts
         np.minimum(self._least_since, common.min(), out=self._least_since)
-        self._least_since[present] = _range_minima(padded, order[lasts] + 1, len(order) + 1)
-
-    def next_insertion(self) -> _Insertion:
-        symbol, rank, least, strings = map(np.concatenate, zip(*self._found))
-        order = np.argsort(symbol.astype(np.uint8), kind="stable")
-        rows = (self._count + offsets_of(self._seen).take(symbol) + rank).take(order)
-        strings = strings.take(order)
-        new = np.flatnonzero(strings >= 0)
-        common = (least.take(order) + 1).astype(np.uint8)
-        return _Insertion(rows.take(new), strings.take(new).astype(np.int64), rows, common)
+        after_last = _row_after(keys[ends[present] - 1])
+        self._least_since[present] = _range_minima(common, after_last, len(cells) + 1)
+
+    def next_insertion(self, joining: np.ndarray) -> _Insertion:
+        """The suffixes read, one symbol longer, after the empty ones of strings that join now."""
+        findings, strings, symbols = map(np.concatenate, zip(*self._found))
+        findings.sort()
+        empty = np.arange(len(strings), len(strings) + len(joining))
+        origins = len(strings) + len(joining) + offsets_of(self._seen)
+        rows = origins.take(findings >> 48) + (findings >> 9 & (1 << 39) - 1)
+        return _Insertion(
+            np.append(empty, rows.take(np.flatnonzero((findings & 1).astype(bool)))),
+            np.append(joining, strings.take(np.argsort(symbols, kind="stable"))),
+            rows,
+            (findings >> 1).astype(np.uint8),
+        )
+
+
+@cache
+def _even_numbers(count: int) -> np.ndarray:
+    return np.arange(0, 2 * count, 2, dtype=np.uint32)
+
+
+def _row_after(keys: np.ndarray) -> np.ndarray:
+    return (keys << 8 >> 9) + 1
 
 
 def _range_minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray | int) -> np.ndarray:

@@ -42,7 +42,7 @@ from deedflow.llm.arrays import (
     to_blobs,
     to_spans,
 )
-from deedflow.llm.bwt import MAX_WIDTH, sort_suffixes
+from deedflow.llm.bwt import MAX_LENGTH, sort_suffixes
 from deedflow.llm.documents import (
     SPANS_TYPE,
     first_per,
@@ -86,8 +86,8 @@ def remove_earlier_matches(docs: DataFrame, width: int = 50, crowded: int = 50_0
     Adds `n_bytes`, `n_removed`, the maximal `removed` spans of bytes (from 0, end exclusive) and
     `kept_bytes`, the rest, in which a character may be cut. For a null text that is empty.
     """
-    if not 1 <= width <= _piece_bytes(width) <= MAX_WIDTH:
-        raise ValueError(f"the width must be from 1 to {2 * MAX_WIDTH // 3}")
+    if not 1 <= width <= _piece_bytes(width) <= MAX_LENGTH:
+        raise ValueError(f"the width must be from 1 to {2 * MAX_LENGTH // 3}")
     spark = docs.sparkSession
     texts = docs.select(_digest(), _rank(), whole_text().alias("text"))
     texts = first_per(texts, "digest", F.col("rank"))
@@ -284,17 +284,10 @@ def _match_shard(width: int, folder: str, limit: int, batches: Batches) -> Itera
 
 def _earliest_ranks(width: int, strings: pa.Array, ranks: np.ndarray, folder: str) -> np.ndarray:
     """For each string and start, the smallest rank that has the window there."""
-    data, offsets = from_blobs(strings)
-    lengths = np.diff(offsets)
-    matrix = np.zeros((len(lengths), _piece_bytes(width)), np.uint8)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = data
-    owners, starts, common = sort_suffixes(matrix, folder, shortest=width)
-
-    unpadded = starts + width <= lengths[owners]
-    owners, starts = owners[unpadded], starts[unpadded]
-    equal = run_offsets(np.cumsum(common < width)[unpadded])
+    owners, starts, common = sort_suffixes(*from_blobs(strings), folder, shortest=width)
+    equal = np.append(np.flatnonzero(common < width), len(common))
     least = reduce_rows(np.minimum, ranks[owners], equal, np.int64)
-    earliest = np.full((len(lengths), _piece_windows(width)), _LAST_RANK)
+    earliest = np.full((len(strings), _piece_windows(width)), _LAST_RANK)
     earliest[owners, starts] = np.repeat(least, np.diff(equal))
     return earliest
 

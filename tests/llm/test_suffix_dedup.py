@@ -1,10 +1,12 @@
+import random
 from itertools import pairwise
 from os.path import commonprefix
 
-import numpy as np
+import pyarrow as pa
 import pytest
 
 from deedflow.llm import occurrences, suffix_dedup
+from deedflow.llm.arrays import from_blobs
 from deedflow.llm.bwt import sort_suffixes
 from deedflow.llm.suffix_dedup import remove_earlier_matches
 from tests.llm import brute_force
@@ -12,25 +14,29 @@ from tests.llm.made_up import assert_other_columns_kept, bag, documents
 
 
 def results(rows):
-    return bag((row.doc_id, row.n_bytes, row.n_removed, row.removed, row.kept_bytes) for row in rows)
+    columns = ("doc_id", "n_bytes", "n_removed", "removed", "kept_bytes")
+    return bag([row[name] for name in columns] for row in rows)
 
 
 @pytest.mark.parametrize(
-    ("count", "width", "alphabet", "shortest", "block_rows"),
-    [(1, 1, 2, 1, 4), (5, 6, 2, 1, 3), (40, 12, 3, 5, 17), (60, 9, 256, 1, 999), (3, 255, 1, 9, 64)],
+    ("count", "longest", "alphabet", "shortest", "block_rows"),
+    [(1, 1, 2, 1, 4), (5, 6, 2, 1, 3), (40, 12, 3, 5, 17), (60, 9, 256, 1, 99), (3, 255, 1, 9, 64)],
 )
 def test_suffixes_and_common_prefixes_equal_those_of_a_plain_sort(
-    tmp_path, count, width, alphabet, shortest, block_rows
+    tmp_path, count, longest, alphabet, shortest, block_rows
 ):
-    strings = np.random.default_rng(0).integers(0, alphabet, (count, width)).astype(np.uint8)
-    found = sort_suffixes(strings, tmp_path.as_uri(), shortest, block_rows)
+    pick = random.Random(0)
+    lengths = [pick.randint(0, longest) for _ in range(count - 1)] + [longest]
+    strings = [bytes(pick.choices(range(alphabet), k=length)) for length in lengths]
+    found = sort_suffixes(*from_blobs(pa.array(strings)), f"file:{tmp_path}", shortest, block_rows)
     expected = sorted(
-        (bytes(string[start:]), row, start)
-        for row, string in enumerate(strings)
-        for start in range(width - shortest + 1)
+        (string[start:], -len(string), number, start)
+        for number, string in enumerate(strings)
+        for start in range(len(string) - shortest + 1)
     )
-    assert list(zip(found.strings, found.starts)) == [suffix[1:] for suffix in expected]
-    assert found.common[1:].tolist() == [len(commonprefix([a[0], b[0]])) for a, b in pairwise(expected)]
+    common = [len(commonprefix([before[0], after[0]])) for before, after in pairwise(expected)]
+    assert list(zip(found.strings, found.starts)) == [suffix[2:] for suffix in expected]
+    assert found.common.tolist() == [0, *common]
     assert list(tmp_path.iterdir()) == []
 
 
