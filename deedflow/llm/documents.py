@@ -9,6 +9,9 @@ from deedflow.sources.inputs import input_path
 
 SPANS_TYPE = "ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"
 
+# The fields may be null, as in a stored key. A join would otherwise cast and then shuffle again.
+_ROW_KEY_TYPE = "STRUCT<no_id: BOOLEAN, doc_id: BIGINT, text_hash: BIGINT>"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(input_path(data_dir, name))
@@ -25,11 +28,8 @@ def is_held_out() -> Column:
 
 def row_key() -> Column:
     """A key that is never null, sorts by id with nulls last, and tells apart texts of one id."""
-    return F.struct(
-        F.col("doc_id").isNull().alias("no_id"),
-        F.col("doc_id").cast("long").alias("doc_id"),
-        F.xxhash64(whole_text()).alias("text_hash"),
-    ).alias("row_key")
+    key = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.xxhash64(whole_text()))
+    return key.cast(_ROW_KEY_TYPE).alias("row_key")
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
@@ -65,4 +65,5 @@ def rows_with_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """One unchanged row of `docs` for each `row_key` in `keys`, the same one on every run."""
     other_columns = F.to_json(F.col("row").dropFields("text"))
     rows = first_per(wrapped(docs, row_key()), "row_key", other_columns)
-    return unwrapped(rows.join(keys.select("row_key"), "row_key", "left_semi"))
+    # Spark could move a semi-join below the choice of the first rows, where keys may be hot.
+    return unwrapped(rows.join(keys.select("row_key").distinct(), "row_key"))

@@ -42,9 +42,11 @@ def test_new_digests_meet_the_index_without_shuffling_it(spark):
     assert plan.count("Exchange") == 1
 
 
-def test_kept_rows_are_unchanged(spark):
+def test_kept_rows_are_unchanged_and_shuffled_once(spark, as_if_large):
     texts = [(1, "a b"), (1, "a b"), (1, "c"), (2, "ab"), (None, None), (None, None)]
-    rows = drop_exact_duplicates(documents(spark, texts)).collect()
+    kept = drop_exact_duplicates(documents(spark, texts))
+    plan, rows = plan_of(kept), kept.collect()
+    assert plan.partition("LocalTableScan")[0].count("Exchange") == 1
     assert bag(row[:2] for row in rows) == bag([(1, "a b"), (1, "c"), (None, None)])
     assert_other_columns_kept(rows)
 
