@@ -3,6 +3,7 @@
 They return SQL text, so that DataFrames and the catalog's views share one definition.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 
 from deedflow.schemas import CODE_DOMAINS
@@ -12,6 +13,11 @@ _DECIMAL_NUMBER = r"^[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
 _TIME_OF_DAY = r"([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]++)?)?"
 _ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}" + rf"([ T]{_TIME_OF_DAY})?\z"
 
+# What each part of a date format stands for. Every part is as wide as its name.
+_DATE_PARTS = {"yyyy": "(?!0000)[0-9]{4}", "MMM": "[A-Za-z]{3}", "MM": "[0-9]{2}", "dd": "[0-9]{2}"}
+_DATE_SEPARATORS = " ,-./"
+_MONTHS = ("JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC")
+
 
 def whole_number(column: str) -> str:
     """A decimal number rounded to a whole one, halves away from zero; anything else is null.
@@ -38,10 +44,27 @@ def iso_date(column: str) -> str:
     return f"CASE WHEN {text} RLIKE r'{_ISO_DATE}' THEN try_cast(substr({text}, 1, 10) AS DATE) END"
 
 
+def date_in_format(column: str, date_format: str) -> str:
+    """Like `iso_date` for a format made of `dd`, `MM` or `MMM`, `yyyy` and separators.
+
+    Spark's own parser is not used, since it raises an error for text that its older one accepted.
+    """
+    tokens = re.findall("|".join([*_DATE_PARTS, "."]), date_format, re.DOTALL)
+    parts = sorted(token for token in tokens if token not in _DATE_SEPARATORS)
+    if parts not in (["MM", "dd", "yyyy"], ["MMM", "dd", "yyyy"]):
+        raise ValueError(f"{date_format!r} is not made of dd, MM or MMM, yyyy and separators")
+    text = f"trim({column})"
+    month, day, year = (f"substr({text}, {date_format.index(p) + 1}, {len(p)})" for p in parts)
+    if "MMM" in parts:
+        month = f"string(array_position(array{_MONTHS}, upper({month})))"
+    shape = "".join(_DATE_PARTS.get(token, re.escape(token)) for token in tokens)
+    date = f"try_cast(concat_ws('-', {year}, {month}, {day}) AS DATE)"
+    return rf"CASE WHEN {text} RLIKE r'^{shape}([ T]{_TIME_OF_DAY})?\z' THEN {date} END"
+
+
 def date_in_formats(column: str, formats: Sequence[str]) -> str:
-    """`iso_date`, or else the date by the first of some Spark datetime patterns that fits."""
-    patterns = (pattern.replace("\\", "\\\\").replace("'", "\\'") for pattern in formats)
-    others = [f"try_to_date(trim({column}), '{pattern}')" for pattern in patterns]
+    """`iso_date`, or else the date in the first of some further formats that fits."""
+    others = [date_in_format(column, date_format) for date_format in formats]
     return f"coalesce({', '.join([iso_date(column), *others])})"
 
 

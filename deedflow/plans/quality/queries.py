@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from deedflow.plans import AS_OF
-from deedflow.plans.quality import duplicates, profile, rules
+from deedflow.plans.quality import dates, duplicates, profile, rules
 from deedflow.plans.workspace import empty_table, table_of
 from deedflow.sources.inputs import read_input
 from deedflow.warehouse.models import clean, valid_sales
@@ -35,6 +35,11 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.profile_fields(_raw(spark, data_dir))
 
 
+def recover_sale_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dates that cleaning loses, read day first, month first or with the month's name."""
+    return dates.recover_dates(_raw(spark, data_dir))
+
+
 def raw_key_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table's rows set against its distinct ids."""
     return duplicates.key_summary(_raw(spark, data_dir))
