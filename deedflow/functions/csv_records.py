@@ -17,6 +17,8 @@ _ANY_RECORD = rf"{_FIELD}(?:,{_FIELD}){{{len(SALE_FIELDS) - 1}}}"
 # Nearly all lines quote every field and have no inner quotes, which is far quicker to match.
 _USUAL_RECORD = ",".join('"[^"]*"' for _ in SALE_FIELDS)
 _RECORD = rf"^(?:{_USUAL_RECORD}|{_ANY_RECORD})\z"
+# A line that was cut at its line feed may still have the carriage return before it.
+_SOME_FIELDS = rf"^{_FIELD}(?:,{_FIELD})*+\r?\z"
 
 
 def is_well_formed(line: Column) -> Column:
@@ -28,6 +30,21 @@ def is_well_formed(line: Column) -> Column:
     return line.rlike(_RECORD)
 
 
+def form_one_record(line: Column, starts_quoted: Column, ends_quoted: Column) -> Column:
+    """Aggregates whether lines that are cut inside quotes are well-formed once they are joined.
+
+    Each line is judged with its open quotes closed, so the lines need not be gathered for this.
+    """
+    before, after = (F.when(cut, '"').otherwise("") for cut in (starts_quoted, ends_quoted))
+    closed = F.concat(before, line, after)
+    separators = F.regexp_count(F.regexp_replace(closed, '"[^"]*"', ""), F.lit(","))
+    return (
+        F.bool_and(closed.rlike(_SOME_FIELDS))
+        & F.bool_or(~ends_quoted)
+        & (F.sum(separators) == len(SALE_FIELDS) - 1)
+    )
+
+
 def split_record(line: Column) -> Column:
     """The fields of a well-formed line as a struct of strings, without their quoting."""
     # An empty field goes first, or the parser would take a leading U+FEFF for a byte order mark.

@@ -10,12 +10,18 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
-from deedflow.functions.csv_records import is_well_formed, null_if_token, split_record
-from deedflow.operators.joins import lookup
+from deedflow.functions.csv_records import (
+    form_one_record,
+    is_well_formed,
+    null_if_token,
+    split_record,
+)
+from deedflow.operators.joins import salted_lookup
 from deedflow.operators.sequences import with_running_totals
 from deedflow.schemas import SALE_FIELDS, SOURCE_FILE
 from deedflow.sources.inputs import control_table
@@ -25,10 +31,9 @@ from deedflow.sources.scratch import Scratch, store
 log = logging.getLogger(__name__)
 
 LINE_SCHEMA = StructType([StructField(name, StringType()) for name in ("line_text", SOURCE_FILE)])
-MAX_RECORD_LINES = 1000
+NOT_FOUND = "file not found"
 
 _LISTING_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-_FIRST_LINE_BYTES = 64 << 10
 
 
 class RefusedFilesError(ValueError):
@@ -65,7 +70,7 @@ def scan_csv(
     there. Without it, the files are parsed whenever the rows are read.
     """
     paths = landing.paths(r".*\.csv") if paths is None else paths
-    refused = {path: "file not found" for path in paths if not landing.holds(path)}
+    refused = {path: NOT_FOUND for path in paths if not landing.holds(path)}
     row_counts = dict.fromkeys(sorted(set(paths) - set(refused)), 0)
     lines = read_lines(landing, list(row_counts), skip_header)
     rows = parse_lines(lines.withColumn("malformed", ~is_well_formed(F.col("line_text"))))
@@ -95,21 +100,24 @@ def read_lines(
     landing: LandingFolder, paths: Sequence[str], skip_header: bool = False
 ) -> DataFrame:
     """The `line_text` and `_source_file` of some files, read in the manner of their folder."""
-    alike = defaultdict(list)
+    line_end, alike = landing.line_end or "\n", defaultdict(list)
     for path in paths:
-        start = landing.read_start(path, len(BOM_UTF8) if landing.line_end else _FIRST_LINE_BYTES)
-        found_end = "\r\n" if start.partition(b"\n")[0].endswith(b"\r") else "\n"
-        keeps_mark = start.startswith(BOM_UTF8) and not landing.strip_mark
-        alike[landing.line_end or found_end, keeps_mark].append(landing / path)
+        keeps_mark = not landing.strip_mark and landing.read_start(path, len(BOM_UTF8)) == BOM_UTF8
+        ends_in_return = not landing.line_end and landing.read_end(path, 1) == b"\r"
+        alike[keeps_mark, ends_in_return].append(landing / path)
 
-    def read(locations: list[str], line_end: str, keeps_mark: bool) -> DataFrame:
+    def read(locations: list[str], keeps_mark: bool, ends_in_return: bool) -> DataFrame:
         text = landing.spark.read.text(locations, lineSep=line_end)
         columns = [F.col("value").alias("line_text"), landing.relative_path().alias(SOURCE_FILE)]
-        if not (skip_header or keeps_mark or landing.quoted_breaks):
+        if not (skip_header or keeps_mark or ends_in_return or landing.quoted_breaks):
             return text.select(*columns)
         # Row ids depend on how a scan is split, so they are stored instead of being drawn again.
         split, position = F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
         lines = store(text.select(*columns, split.alias("split"), position.alias("position")))
+        if ends_in_return:
+            # No line feed follows this carriage return, so it is data and has to outlast the strip.
+            spare = F.when(_is_last(lines), "\r").otherwise("")
+            lines = lines.withColumn("line_text", F.concat("line_text", spare))
         if skip_header:
             lines = lines.where(~_is_first(lines))
         elif keeps_mark:
@@ -121,13 +129,30 @@ def read_lines(
         return lines.select(*LINE_SCHEMA.names)
 
     parts = [read(locations, *manner) for manner, locations in alike.items()]
-    return reduce(DataFrame.union, parts or [control_table(landing.spark, [], LINE_SCHEMA)])
+    records = reduce(DataFrame.union, parts or [control_table(landing.spark, [], LINE_SCHEMA)])
+    if landing.line_end:
+        return records
+    return records.withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))
 
 
-def stream_files(landing: LandingFolder, subfolder: str) -> DataFrame:
-    """The relative `path` and time `modified` of each CSV file that appears under a subfolder."""
+def list_files(landing: LandingFolder, subfolder: str) -> DataFrame:
+    """The relative `path` and time `modified` of each CSV file under a subfolder."""
+    return _listing(landing.spark.read, landing, subfolder)
+
+
+def stream_files(landing: LandingFolder, subfolder: str, per_batch: int | None = None) -> DataFrame:
+    """`list_files` as a stream of the files that appear, at most `per_batch` at a time."""
+    reader = landing.spark.readStream
+    if per_batch:
+        reader = reader.option("maxFilesPerTrigger", per_batch)
+    return _listing(reader, landing, subfolder)
+
+
+def _listing(
+    reader: DataFrameReader | DataStreamReader, landing: LandingFolder, subfolder: str
+) -> DataFrame:
     watched = LandingFolder(landing.spark, landing / subfolder)
-    reader = landing.spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
+    reader = reader.format("binaryFile").schema(_LISTING_SCHEMA)
     files = reader.load(watched.location, pathGlobFilter="*.csv", recursiveFileLookup=True)
     return files.select(
         landing.relative_path().alias("path"), F.col("modificationTime").alias("modified")
@@ -140,20 +165,36 @@ def _is_first(lines: DataFrame) -> Column:
     return F.col("position").isin([first for _, first in firsts])
 
 
+def _is_last(lines: DataFrame) -> Column:
+    """Picks each file's last line."""
+    last = F.max_by("position", F.struct("split", "position"))
+    return F.col("position").isin([at for _, at in lines.groupBy(SOURCE_FILE).agg(last).collect()])
+
+
 def _joined_within_quotes(lines: DataFrame, line_end: str) -> DataFrame:
-    """Join each line to the one before if an odd number of quotes precedes it in its file.
+    """Join the lines of each record that has line ends inside its quotes, however many they are.
 
-    A stray quote would turn the rest of a file into one record. The lines of a record that long
-    stay apart instead, which leaves the first of them malformed.
+    The lines with an odd number of quotes open and close such records in turn. A stray quote would
+    turn the rest of a file into one, so lines are gathered only once they are known to form a
+    well-formed record. Otherwise they stay apart, which leaves the first of them malformed.
     """
-    quotes, record = F.regexp_count("line_text", F.lit('"')), [SOURCE_FILE, "record"]
-    opens_record = ((F.col("quotes") - quotes) % 2 == 0).cast("int")
-    for total in ({"quotes": quotes}, {"record": opens_record}):
-        lines = store(with_running_totals(lines, [SOURCE_FILE], "position", F.col("split"), total))
-    endless = lines.groupBy(*record).count().where(F.col("count") > MAX_RECORD_LINES)
+    text, record = F.col("line_text"), [SOURCE_FILE, "record"]
+    odd = (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2
+    counted = with_running_totals(lines, [SOURCE_FILE], "position", F.col("split"), {"turns": odd})
+    before = F.col("turns") - odd
+    starts_quoted, ends_quoted = before % 2 == 1, F.col("turns") % 2 == 1
+    number = F.when(starts_quoted | ends_quoted, F.shiftright(before, 1))
+    lines = store(counted.withColumn("record", number))
+
+    pieces = lines.where("record IS NOT NULL")
+    sound = form_one_record(text, starts_quoted, ends_quoted).alias("sound")
+    broken = store(pieces.groupBy(*record).agg(sound).where("NOT sound").drop("sound"))
     in_order = F.sort_array(F.collect_list(F.struct("split", "position", "line_text")))
-    return (
-        lookup(lines, endless, record)
-        .groupBy(*record, F.when(F.col("count").isNotNull(), F.col("position")))
+    joined = (
+        salted_lookup(pieces, broken, record, "left_anti")
+        .groupBy(*record)
         .agg(F.array_join(in_order["line_text"], line_end).alias("line_text"))
     )
+    apart = salted_lookup(pieces, broken, record, "left_semi")
+    parts = (lines.where("record IS NULL"), joined, apart)
+    return reduce(DataFrame.union, [part.select(*LINE_SCHEMA.names) for part in parts])

@@ -56,6 +56,16 @@ class Folder:
         finally:
             stream.close()
 
+    def read_end(self, name: str, size: int) -> bytes:
+        """The last bytes of a file, at most so many."""
+        path = self._new_path(self / name)
+        stream = self._fs.open(path)
+        try:
+            stream.seek(max(self._fs.getFileStatus(path).getLen() - size, 0))
+            return bytes(stream.readNBytes(size))
+        finally:
+            stream.close()
+
     def create_text(self, name: str, text: str) -> None:
         self.create_file(name, text.encode())
 

@@ -19,7 +19,7 @@ EMPTY_FILE_CHECKSUM = hashlib.sha256().hexdigest()
 class LandingFolder(Folder):
     """The folder in which published files are kept as received, and how they are to be read.
 
-    Without a `line_end`, each file's is taken from its first line. A byte order mark is data like
+    Without a `line_end`, both LF and CR LF end a record, in any mix. A byte order mark is data like
     any other character, unless `strip_mark` is set. `quoted_breaks` lets a quoted field hold line
     ends, at the price of shuffling the lines.
     """

@@ -7,7 +7,6 @@ import pytest
 from deedflow.functions.csv_records import is_well_formed
 from deedflow.plans.ingest.files import save_deliveries
 from deedflow.schemas import DELIVERY_LINE_SCHEMA
-from deedflow.sources import csv_files
 from deedflow.sources.csv_files import RefusedFilesError, scan_csv
 from deedflow.sources.inputs import control_table
 from deedflow.sources.landing import LandingFolder
@@ -94,10 +93,10 @@ def test_windows_files_are_read_when_their_line_end_is_named(spark, folder):
     assert_same_rows(rows.select("transaction_id", "record_status"), [("1", "A"), ("2", "A")])
 
 
-def test_quoted_line_ends_are_joined_across_splits_on_request(spark, folder, settings, monkeypatch):
+def test_quoted_line_ends_are_joined_across_splits_on_request(spark, folder, settings):
     settings({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"})
-    monkeypatch.setattr(csv_files, "MAX_RECORD_LINES", 8)
     streets = ['THE "OLD" LONG AND WINDING LANE,\n' * (at % 7) + "END" for at in range(20)]
+    streets.append("\n" * 2500)
     records = [csv_line(sale(str(at), street=street)) for at, street in enumerate(streets)]
     (folder / "whole.csv").write_text("\n".join(records))
     (folder / "stray.csv").write_text("\n".join(['"', *[csv_line(sale("1"))] * 9]))
@@ -106,6 +105,39 @@ def test_quoted_line_ends_are_joined_across_splits_on_request(spark, folder, set
     assert scan.refused == {"stray.csv": "1 of 10 lines are malformed"}
 
 
+def test_either_line_end_closes_a_record_and_both_are_data_inside_quotes(spark, folder):
+    def record(key, value, status="A"):
+        return ",".join([key, value, *[""] * 13, status])
+
+    files = {
+        "mixed": [
+            record("1", '"a\nb"') + "\r\n",
+            record("2", '"a\r\n""\n"""') + "\n",
+            record("3", "a\rb", "A\r") + "\r\n",
+            record("4", '"\n"', '"\r\n"') + "\r\n",
+        ],
+        "unended": [record("5", "a") + "\r\n", record("6", "a") + "\r"],
+        "unclosed": [record("7", "a", '"A') + "\n"],
+        "long": [record("8", '"a\n",b') + "\n"],
+        "inner quote": [record("9", 'a"\n"') + "\n"],
+        "gap": [record("10", "a") + "\r\n\r\n"],
+        "empty": [],
+    }
+    for name, records in files.items():
+        (folder / f"{name}.csv").write_bytes("".join(records).encode())
+    scan = scan_csv(LandingFolder(spark, str(folder), line_end=None, quoted_breaks=True))
+    expected = [
+        ("1", "a\nb", "A"),
+        ("2", 'a\r\n"\n"', "A"),
+        ("3", "a\rb", "A\r"),
+        ("4", "\n", "\r\n"),
+        ("5", "a", "A"),
+        ("6", "a", "A\r"),
+    ]
+    assert_same_rows(scan.rows.select("transaction_id", "price", "record_status"), expected)
+    assert set(scan.refused) == {"unclosed.csv", "long.csv", "inner quote.csv", "gap.csv"}
+
+
 def test_only_the_first_line_is_skipped_when_a_file_is_split(spark, folder, settings):
     settings({"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "0"})
     for name in "ab":
