@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from deedflow.operators.checks import NotFuture, Positive, offending_values
 from deedflow.plans import AS_OF, RUN_TIME
 from deedflow.plans.star.reports import quarterly_sales
-from deedflow.plans.workspace import empty_warehouse, table_of
+from deedflow.plans.workspace import empty_warehouse, table_of, warehouse_from_inputs
 from deedflow.schemas import SALE_ID
 from deedflow.sources.inputs import input_path, read_input
 from deedflow.warehouse import models
-from deedflow.warehouse.catalog import AUDIT_TABLE, FACT_PARTITION, RAW_TABLE
+from deedflow.warehouse.catalog import AUDIT_TABLE, FACT_PARTITION, RAW_TABLE, Warehouse
 from deedflow.warehouse.data_tests import declared_tests, models_to_test, run_data_tests
 from deedflow.warehouse.marts import rebuild_marts
 
@@ -66,10 +66,20 @@ def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     names = [RAW_TABLE, AUDIT_TABLE]
     warehouse.seed(*[read_input(spark, data_dir, name) for name in names])
     sizes = warehouse.summarise(names).selectExpr("model AS table_name", "row_count AS table_rows")
-    columns = warehouse.describe(names)
+    columns = warehouse.describe(names).drop("kind", "table_description")
+    columns = columns.withColumnRenamed("column_description", "comment")
     return columns.join(sizes, "table_name").select(*columns.columns, "table_rows")
 
 
+def data_dictionary(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
+    """The stored descriptions of all tables, views and columns, after a build and a rebuild."""
+    built = warehouse_from_inputs(spark, data_dir)
+    rebuild_marts(built, now)
+    reopened = Warehouse(spark, built.root.location, built.prefix)
+    rebuild_marts(reopened, now)
+    return reopened.describe().drop("ordinal_position")
+
+
 def data_test_suite(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Run the declared data tests over the five models, and count the failures of each."""
     return run_data_tests(models_to_test(read_input(spark, data_dir, RAW_TABLE)), as_of).results

@@ -7,6 +7,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.catalog import Table
 from pyspark.sql.types import StructType
 
 from deedflow import schemas
@@ -223,11 +224,11 @@ class Warehouse:
 
         def summary(name: str) -> DataFrame:
             rows = self.spark.table(self.qualified(name))
-            is_view = self.spark.catalog.getTable(self.qualified(name)).tableType == "VIEW"
+            stored = self.spark.catalog.getTable(self.qualified(name))
             return rows.agg(
                 F.lit(name).alias("model"),
                 F.lit(LAYER_OF[name]).alias("layer"),
-                F.lit("view" if is_view else "table").alias("kind"),
+                F.lit(_kind(stored)).alias("kind"),
                 F.count("*").alias("row_count"),
                 F.lit(len(rows.columns)).alias("column_count"),
             )
@@ -238,12 +239,14 @@ class Warehouse:
         """The data dictionary: one row per column, as the catalog's definitions have it."""
         rows = []
         for name in names:
+            stored = self.spark.catalog.getTable(self.qualified(name))
+            table = (LAYER_OF[name], name, _kind(stored), stored.description)
             for position, column in enumerate(self.spark.table(self.qualified(name)).schema, 1):
-                kind, comment = column.dataType.simpleString(), column.metadata.get("comment")
-                rows.append((LAYER_OF[name], name, position, column.name, kind, comment))
+                data_type, comment = column.dataType.simpleString(), column.metadata.get("comment")
+                rows.append((*table, position, column.name, data_type, comment))
         schema = (
-            "layer STRING, table_name STRING, ordinal_position INT,"
-            " column_name STRING, data_type STRING, comment STRING"
+            "layer STRING, table_name STRING, kind STRING, table_description STRING,"
+            " ordinal_position INT, column_name STRING, data_type STRING, column_description STRING"
         )
         return control_table(self.spark, rows, schema)
 
@@ -290,11 +293,18 @@ class Warehouse:
         return table
 
     def _view(self, name: str, columns: list[str], source: str) -> None:
+        aliases = (column.rpartition(" AS ")[2] for column in columns)
+        described = (f"{alias} COMMENT {_quoted(COLUMN_COMMENTS[alias])}" for alias in aliases)
         self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.qualified(name)} COMMENT {_quoted(TABLE_COMMENTS[name])}"
+            f"CREATE OR REPLACE VIEW {self.qualified(name)} ({', '.join(described)})"
+            f" COMMENT {_quoted(TABLE_COMMENTS[name])}"
             f" AS SELECT {', '.join(columns)} FROM {self.qualified(source)}"
         )
 
 
+def _kind(table: Table) -> str:
+    return "view" if table.tableType == "VIEW" else "table"
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -10,6 +10,8 @@ from tests.compare import assert_matches_sql, expected_rows
 
 QUERIES = all_queries()
 STATED = sorted(set(QUERIES) & set(sql_files()))
+# These list the columns of tables, which empty tables have too.
+DEFINITIONS = ("warehouse_setup", "data_dictionary")
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +50,6 @@ def test_awkward_tables_have_both_accepted_and_rejected_files(awkward_data):
     assert len(expected_rows(awkward_data, "resume_stopped_loads", errors)) == 3
 
 
-@pytest.mark.parametrize("name", sorted(set(QUERIES) - {*STATED, "warehouse_setup"}))
+@pytest.mark.parametrize("name", sorted(set(QUERIES) - {*STATED, *DEFINITIONS}))
 def test_other_queries_find_nothing_in_empty_tables(spark, empty_data, name):
     assert QUERIES[name](spark, empty_data).collect() == []
