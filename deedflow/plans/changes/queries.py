@@ -20,6 +20,7 @@ from deedflow.warehouse.raw import (
     load_annual_files,
     upsert_changes,
 )
+from deedflow.warehouse.restatement import restate_years
 
 
 def annual_merge(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
@@ -29,6 +30,13 @@ def annual_merge(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -
     return table.read()
 
 
+def annual_restatement(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
+    """The stored raw table after each annual file has replaced its whole year."""
+    table = table_from_input(spark, data_dir, "price_paid_raw")
+    restate_years(table, read_input(spark, data_dir, "annual_rows"), now)
+    return table.read()
+
+
 def monthly_merge(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
     """The stored raw table after all change files, applied in order of publication."""
     table = table_from_input(spark, data_dir, "price_paid_raw")

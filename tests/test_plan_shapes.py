@@ -136,6 +136,7 @@ def test_a_staged_scan_reads_the_text_once(spark, tmp_path):
     "name",
     [
         "annual_merge",
+        "annual_restatement",
         "monthly_merge",
         "monthly_upsert",
         "merge_rehearsal",
