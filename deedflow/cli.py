@@ -2,7 +2,6 @@
 
 import argparse
 import logging
-import re
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -18,12 +17,14 @@ from deedflow.session import build_session
 from deedflow.sources.inputs import read_input
 from deedflow.sources.landing import LandingFolder
 from deedflow.streaming import loads
+from deedflow.streaming.refresh import follow_archive
 from deedflow.streaming.sinks import drain
-from deedflow.warehouse.arrivals import ANNUAL_PATH, delivery_of_file
+from deedflow.warehouse.arrivals import delivery_of_file
 from deedflow.warehouse.catalog import AUDIT_TABLE, RAW_TABLE, Warehouse
 from deedflow.warehouse.data_tests import declared_tests, run_data_tests
 from deedflow.warehouse.loads import Load, LoadReport
 from deedflow.warehouse.marts import rebuild_marts
+from deedflow.warehouse.restatement import restate_years
 
 _SHOWN_ROWS = 200
 
@@ -80,14 +81,24 @@ def reload(spark: SparkSession, options: Namespace) -> int:
     """Load a landed file once more: the annual file of a year, or any file by its name."""
     load = _load(spark, options)
     if options.year is not None:
-        return _report(load.reload(ANNUAL_PATH % (options.year, options.year)))
-    (path, *_) = load.landing.paths(f"(.*/)?{re.escape(options.name)}") or [options.name]
-    return _report(load.reload(path))
+        return _report(load.reload_year(options.year))
+    return _report(load.reload_named(options.name))
+
+
+def restate(spark: SparkSession, options: Namespace) -> int:
+    """Replace whole years by the staged annual files of a data folder, and rebuild the marts."""
+    warehouse, rows = _warehouse(spark, options), read_input(spark, options.data, "annual_rows")
+    applied = restate_years(warehouse.raw, rows, options.now)
+    if applied:
+        rebuild_marts(warehouse, options.now, required_tests=_required_tests(options))
+    return _report(LoadReport(applied, {}))
 
 
 def follow(spark: SparkSession, options: Namespace) -> int:
     """Stream the files that are new in a folder into the warehouse, audit them, and then stop."""
     load = _load(spark, options)
+    if options.feed == "archive" and not options.together:
+        return _report(follow_archive(load))
     warehouse, now = load.warehouse, options.now
     table = warehouse.audit if options.feed == "audit" else warehouse.raw
 
@@ -202,6 +213,8 @@ def _parser() -> argparse.ArgumentParser:
     landed.add_argument("--year", type=int)
     landed.add_argument("--name", help="a file's name, or its path within the landing folder")
 
+    command(restate, publishing).add_argument("data")
+
     ids = {"type": int, "nargs": "+", "default": [], "metavar": "AUDIT_ID"}
     command(resume, loading).add_argument("--retry", **ids)
     command(build_marts, publishing).add_argument("--audit-id", help="files to mark LOADED", **ids)
@@ -216,6 +229,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument(
         "landing", metavar="folder", help="landing folder for `archive`, else a Parquet folder"
     )
+    stream.add_argument(
+        "--together", action="store_true", help="build the marts once for all archived files"
+    )
 
     report = command(query)
     report.add_argument("name", choices=sorted(all_queries()), metavar="NAME")

@@ -1,6 +1,6 @@
 """Landing and loading the downloads of a data folder."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -94,6 +94,26 @@ def reset_and_reload(spark: SparkSession, data_dir: str, now: datetime = RUN_TIM
     return warehouse.raw.read()
 
 
+def reload_landed_files(
+    spark: SparkSession, data_dir: str, now: datetime = RUN_TIME, year: int = 2025
+) -> DataFrame:
+    """Load all downloads, and a day later the first change file and one year's file once more.
+
+    Returns the stored raw table.
+    """
+    warehouse, landing = warehouse_from_inputs(spark, data_dir), empty_landing(spark)
+    load, downloads = Load(warehouse, landing, now), _downloads(spark, data_dir)
+    load.refresh_annual(*downloads)
+    load.refresh_monthly(*downloads)
+
+    again = Load(warehouse, landing, now + timedelta(days=1))
+    archived = load.registered_files().where(F.col("file_type") == MONTHLY)
+    if first := archived.orderBy("audit_id").first():
+        again.reload_named(first.file_name)
+    again.reload_year(year)
+    return warehouse.raw.read()
+
+
 def resume_stopped_loads(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
     """A recovery drill: load all downloads across two stops, and return the files' audit trail.
 

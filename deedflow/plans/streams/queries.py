@@ -3,7 +3,7 @@
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from deedflow.functions.dates import as_instant
@@ -18,13 +18,15 @@ from deedflow.plans.workspace import (
 )
 from deedflow.schemas import ADDRESS, LOADED_AT, MONTHLY, RAW_SCHEMA, SALE_FIELDS, SOURCE_FILE
 from deedflow.sources.csv_files import LINE_SCHEMA
-from deedflow.sources.inputs import read_input
+from deedflow.sources.inputs import control_table, read_input
 from deedflow.sources.landing import Downloads
 from deedflow.sources.scratch import Scratch
 from deedflow.streaming import changes, loads
+from deedflow.streaming.refresh import follow_archive
 from deedflow.streaming.replay import INSTALMENTS, Replay, by_file, in_order_of
 from deedflow.streaming.sinks import append_batches, drain, to_parquet, upsert_into
 from deedflow.warehouse.loads import Load
+from deedflow.warehouse.marts import mart_sizes, rebuild_marts
 
 
 def stream_change_merge(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
@@ -50,6 +52,27 @@ def stream_archive_merge(spark: SparkSession, data_dir: str, now: datetime = RUN
     return load.warehouse.raw.read()
 
 
+def stream_audited_refresh(
+    spark: SparkSession, data_dir: str, now: datetime = RUN_TIME
+) -> DataFrame:
+    """Follow the archive file by file; each one's audit row, and the marts' sizes just after it."""
+    warehouse = warehouse_from_inputs(spark, data_dir)
+    rebuild_marts(warehouse, now)
+    load = Load(warehouse, empty_landing(spark), now)
+    monthly = read_input(spark, data_dir, "file_deliveries").where(F.col("file_type") == MONTHLY)
+    load.land(monthly, read_input(spark, data_dir, "delivery_lines"))
+    sizes = []
+
+    def measure(file: Row) -> None:
+        sizes.append((file.audit_id, *mart_sizes(warehouse, file.s3_path)))
+
+    follow_archive(load, after_file=measure)
+    counts = ("audit_id", "fact_rows", "property_rows", "calendar_days", "file_facts")
+    measured = control_table(spark, sizes, ", ".join(f"{name} BIGINT" for name in counts))
+    audited = ("audit_id", "s3_path", "status", "row_count", "error_message")
+    return load.registered_files().select(*audited).join(measured, "audit_id")
+
+
 def stream_annual_merge(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
     """The rows that a stream of the annual files adds to the stored raw table."""
     raw = table_from_input(spark, data_dir, "price_paid_raw")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -91,6 +91,13 @@ def record_statuses(audit: VersionedTable, changes: Sequence[StatusChange], now:
         audit.replace(with_statuses(audit.read(), changes, now))
 
 
+def requeue(audit: VersionedTable, audit_id: int, now: datetime, **notes: Any) -> None:
+    """Put a file back to LANDED. It loses its row count, which is the sign of a finished merge."""
+    queued = with_statuses(audit.read(), [StatusChange(audit_id, LANDED)], now)
+    row_count = F.when(F.col("audit_id") != audit_id, F.col("row_count"))
+    audit.replace(queued.withColumn("row_count", row_count), **notes)
+
+
 def record_failure(
     audit: VersionedTable, audit_ids: Sequence[int], error: Exception, now: datetime
 ) -> None:

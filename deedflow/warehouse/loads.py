@@ -12,6 +12,7 @@ resume it. Because rows and outcomes are stored together, no file is ever merged
 
 import json
 import logging
+import re
 from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
@@ -32,17 +33,18 @@ from deedflow.schemas import (
     SOURCE_FILE,
     STAGED,
 )
-from deedflow.sources.csv_files import CsvScan, scan_csv
+from deedflow.sources.csv_files import NOT_FOUND, CsvScan, scan_csv
 from deedflow.sources.inputs import control_table
 from deedflow.sources.landing import LandingFolder
 from deedflow.sources.scratch import Scratch
-from deedflow.warehouse.arrivals import land_deliveries, register_files
+from deedflow.warehouse.arrivals import ANNUAL_PATH, ARCHIVE_FOLDER, land_deliveries, register_files
 from deedflow.warehouse.audit import (
     StatusChange,
     landed_rows,
     next_audit_id,
     record_failure,
     record_statuses,
+    requeue,
     with_statuses,
 )
 from deedflow.warehouse.catalog import Warehouse
@@ -99,9 +101,9 @@ class Load:
         self.land(deliveries, lines)
         return self.resume()
 
-    def resume(self) -> LoadReport:
-        """Finish the files that are already registered."""
-        self.merge()
+    def resume(self, up_to: int | None = None) -> LoadReport:
+        """Finish the files that are already registered, merging none with an id beyond `up_to`."""
+        self.merge(up_to)
         failed = self.audit_merge()
         return LoadReport(self.publish(), failed)
 
@@ -109,9 +111,7 @@ class Load:
         """Try FAILED files again. Those that failed after their merge only need the marts."""
         failed = [file for file in self._files(FAILED) if file.audit_id in audit_ids]
         unmerged = {file.audit_id for file in failed if file.row_count is None}
-        if unmerged:
-            kept = [known for known in self._outcomes().values() if known.audit_id not in unmerged]
-            self.warehouse.raw.annotate(outcomes=kept)
+        self._forget_outcomes(unmerged)
         queued = [
             StatusChange(file.audit_id, LANDED if file.audit_id in unmerged else STAGED)
             for file in failed
@@ -119,11 +119,34 @@ class Load:
         record_statuses(self.warehouse.audit, queued, self.now)
         return self.resume()
 
+    def reload_year(self, year: int) -> LoadReport:
+        """`reload` the annual file of a year."""
+        return self.reload(ANNUAL_PATH % (year, year))
+
+    def reload_named(self, name: str) -> LoadReport:
+        """`reload` an archived or annual file, given its name or its path in the landing folder."""
+        paths = self.landing.paths(f"({ARCHIVE_FOLDER}|annual)/(.*/)?{re.escape(name)}")
+        return self.reload(paths[0] if paths else name)
+
     def reload(self, path: str) -> LoadReport:
-        """Load a file that lies in the landing folder once more, under a new audit id."""
+        """Merge a landed file once more, past its gate and whatever its status, and publish it.
+
+        It meets the table as it stands, so old corrections overwrite newer ones, deleted sales can
+        return and additions without an id are inserted again. The file's newest audit row records
+        the outcome; a file without one is registered. A missing file is reported as failed.
+        """
         if not self.landing.holds(path):
-            raise FileNotFoundError(self.landing / path)
-        register_files(self.warehouse.audit, self.landing, [path], self.now)
+            log.warning("Cannot reload %s: %s", path, NOT_FOUND)
+            return LoadReport([], {path: NOT_FOUND})
+        audit = self.warehouse.audit
+        of_file = (F.col("s3_path") == path) & (F.col("source_name") == FEED_SOURCE)
+        (audit_id,) = audit.read().where(of_file).agg(F.max("audit_id")).first()
+        if audit_id is None:
+            register_files(audit, self.landing, [path], self.now)
+        else:
+            self._forget_outcomes({audit_id})
+            reloaded = {*audit.current().notes.get("reloaded_ids", []), audit_id}
+            requeue(audit, audit_id, self.now, reloaded_ids=sorted(reloaded))
         return self.resume()
 
     def adopt(self, files: DataFrame) -> None:
@@ -156,10 +179,11 @@ class Load:
         """Land and register the deliveries that are new."""
         land_deliveries(self.warehouse.audit, self.landing, deliveries, lines, self.now)
 
-    def merge(self) -> None:
-        """Merge the LANDED files whose outcome the raw table does not hold yet."""
+    def merge(self, up_to: int | None = None) -> None:
+        """Merge the LANDED files, up to an audit id, whose outcome the raw table does not hold."""
         landed, known = self._files(LANDED), self._outcomes()
-        waiting = [file for file in landed if file.audit_id not in known]
+        due = [file for file in landed if up_to is None or file.audit_id <= up_to]
+        waiting = [file for file in due if file.audit_id not in known]
         if not waiting:
             return
         unaudited = [known[file.audit_id] for file in landed if file.audit_id in known]
@@ -188,21 +212,30 @@ class Load:
         return [file.s3_path for file in staged]
 
     def registered_files(self) -> DataFrame:
-        """The audit rows of the files landed here, without rows taken over from elsewhere."""
+        """The audit rows of the files landed or reloaded here, without others taken over."""
         audit = self.warehouse.audit
-        first_id = F.lit(audit.current().notes.get("first_own_id"))
-        return audit.read().where(
-            (F.col("audit_id") >= first_id) & (F.col("source_name") == FEED_SOURCE)
-        )
+        notes, audit_id = audit.current().notes, F.col("audit_id")
+        own = (audit_id >= notes.get("first_own_id")) | audit_id.isin(notes.get("reloaded_ids", []))
+        return audit.read().where(own & (F.col("source_name") == FEED_SOURCE))
+
+    def unfinished_files(self) -> list[Row]:
+        """The `audit_id` and `s3_path` of the files that are LANDED or STAGED, in order."""
+        return self._files(LANDED, STAGED)
 
-    def _files(self, status: str) -> list[Row]:
-        files = self.registered_files().where(F.col("status") == status)
+    def _files(self, *statuses: str) -> list[Row]:
+        files = self.registered_files().where(F.col("status").isin(*statuses))
         return sorted(files.select("audit_id", "file_type", "s3_path", "row_count").collect())
 
     def _outcomes(self) -> dict[int, StatusChange]:
         outcomes = self.warehouse.raw.current().notes.get("outcomes", [])
         return {audit_id: StatusChange(audit_id, *rest) for audit_id, *rest in outcomes}
 
+    def _forget_outcomes(self, audit_ids: set[int]) -> None:
+        known = self._outcomes()
+        if audit_ids & known.keys():
+            kept = [outcome for outcome in known.values() if outcome.audit_id not in audit_ids]
+            self.warehouse.raw.annotate(outcomes=kept)
+
     def _merge(self, files: list[Row], unaudited: list[StatusChange]) -> None:
         raw = self.warehouse.raw
 

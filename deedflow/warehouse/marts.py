@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from deedflow.functions.addresses import property_key
 from deedflow.operators.checks import Check, run_checks
 from deedflow.operators.joins import lookup, salted_lookup
 from deedflow.operators.merge import ChangeBacklog, replace_keys
-from deedflow.schemas import ADDRESS, LOADED
+from deedflow.schemas import ADDRESS, LOADED, SOURCE_FILE
 from deedflow.session import run_together
 from deedflow.sources.scratch import Scratch
 from deedflow.sources.versioned import VersionedTable
@@ -62,6 +62,16 @@ def marts_are_current(warehouse: Warehouse) -> bool:
     )
 
 
+def mart_sizes(warehouse: Warehouse, path: str) -> tuple[int, int, int, int]:
+    """The stored facts, properties and calendar days, and the facts that came from one file."""
+    marts = {name: table.read() for name, table in warehouse.marts.items()}
+    tagged = [rows.withColumn("mart", F.lit(name)) for name, rows in marts.items()]
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
+    names = (models.FACT, models.DIM_PROPERTY, models.DIM_DATE)
+    sizes = [F.count_if(F.col("mart") == name) for name in names]
+    return tuple(rows.agg(*sizes, F.count_if(F.col(SOURCE_FILE) == path)).first())
+
+
 def refresh_facts(facts: VersionedTable, changes: DataFrame, now: datetime) -> MergeOutcome:
     """Carry staged change files into a stored fact table without reading the raw table.
 

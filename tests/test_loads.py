@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from deedflow.cli import main
-from deedflow.operators.checks import ChecksFailed
-from deedflow.plans.star.queries import warehouse_setup
+from deedflow.operators.checks import ChecksFailed, Positive
+from deedflow.plans.star.queries import data_dictionary, warehouse_setup
 from deedflow.schemas import AUDIT_SCHEMA, RAW_SCHEMA
-from deedflow.sources.inputs import read_input
+from deedflow.sources.inputs import control_table, read_input
 from deedflow.sources.landing import LandingFolder
+from deedflow.streaming.refresh import follow_archive
 from deedflow.warehouse import loads, models
 from deedflow.warehouse.arrivals import CURRENT_CHECKSUM_PATH, CURRENT_PATH
 from deedflow.warehouse.catalog import LAYER_OF, Warehouse
@@ -224,6 +225,17 @@ def test_setup_describes_every_column_and_seeds_only_once(spark, start, awkward_
     assert_same_rows(reopened.raw.read(), raw)
 
 
+def test_every_table_view_and_column_keeps_its_description_through_a_rebuild(spark, awkward_data):
+    columns = data_dictionary(spark, awkward_data).collect()
+    tables = {(row.layer, row.table_name, row.kind, row.table_description) for row in columns}
+    types = {(row.table_name, row.column_name): row.data_type for row in columns}
+    views = {name for _, name, kind, _ in tables if kind == "view"}
+    assert len(columns) == len(types) == 105 and all(all(row) for row in columns)
+    assert len(tables) == len({description for *_, description in tables}) == 7
+    assert views == {models.STAGING, models.TRANSACTIONS}
+    assert types[models.STAGING, "price"] == types[models.FACT, "price"] == "decimal(38,0)"
+
+
 def test_a_managed_table_of_the_same_name_is_left_alone(spark, tmp_path):
     prefix = f"test_{uuid4().hex}_"
     spark.sql(f"CREATE DATABASE {prefix}mart")
@@ -342,3 +354,56 @@ def test_required_tests_hold_back_the_marts_until_the_fault_is_corrected(spark,
     assert load.retry([1]) == LoadReport([ANNUAL_2025], {})
     assert statuses(load) == ["LOADED", "LOADED"]
     assert_same_rows(facts(load), [("1", 250000), ("2", 2)])
+
+
+def test_a_reload_overwrites_newer_changes_under_the_same_audit_row(spark, start):
+    first = [sale("1", price="2", record_status="C"), sale(None, price="5")]
+    second = [sale("1", price="3", record_status="C"), sale("2", record_status="D")]
+    load = start()
+    files = downloads(spark, (2025, [sale("1"), sale("2")]), (None, first), (None, second))
+    archived = load.run(*files).loaded[1]
+
+    assert load.reload_year(2024) == LoadReport([], {"annual/2024/pp-2024.csv": "file not found"})
+    assert load.reload_named(archived.rpartition("/")[2]) == LoadReport([archived], {})
+    assert load.reload_year(2025) == LoadReport([ANNUAL_2025], {})
+    assert_same_rows(facts(load), [("1", 2), ("2", 250000), (None, 5), (None, 5)])
+    assert statuses(load) == ["LOADED"] * 3
+
+
+def test_a_failed_reload_of_a_file_that_was_taken_over_is_merged_on_retry(spark, start, tmp_path):
+    load, path = start(), tmp_path / "landing" / ANNUAL_2025
+    file = (7, "LAND_REGISTRY", path.name, "ANNUAL", None, ANNUAL_2025)
+    audit = control_table(spark, [(*file, "LOADED", 1, None, NOW, NOW, NOW)], AUDIT_SCHEMA)
+    load.warehouse.audit.replace(audit)
+    path.parent.mkdir(parents=True)
+    path.write_text("not a record\n")
+    assert load.reload_year(2025).failed == {ANNUAL_2025: "1 of 1 lines are malformed"}
+    assert statuses(load) == ["FAILED"]
+
+    path.write_text(csv_line(sale("1")) + "\n")
+    assert load.retry([7]) == LoadReport([ANNUAL_2025], {})
+    assert_same_rows(facts(load), [("1", 250000)])
+
+
+def test_following_publishes_each_file_and_goes_on_after_a_model_error_and_a_stop(spark, start):
+    prices = (("A", "1"), ("C", "0"), ("C", "3"))
+    files = [(None, [sale("1", record_status=status, price=price)]) for status, price in prices]
+    load, published = start(), []
+    load.land(*downloads(spark, *files))
+
+    def stop(file):
+        raise OSError("stopped")
+
+    with pytest.raises(Exception, match="stopped"):
+        follow_archive(load, stop)
+    assert statuses(load) == ["LOADED", "LANDED", "LANDED"]
+
+    load = start([Positive(models.TRANSACTIONS, "price")])
+    report = follow_archive(load, lambda file: published.append(facts(load).first().price))
+    assert (published, len(report.loaded), len(report.failed)) == ([1, 3], 1, 1)
+    assert statuses(load) == ["LOADED", "FAILED", "LOADED"]
+
+    tables = (load.warehouse.raw, load.warehouse.audit, *load.warehouse.marts.values())
+    versions = [table.current() for table in tables]
+    assert follow_archive(load) == LoadReport([], {})
+    assert [table.current() for table in tables] == versions
