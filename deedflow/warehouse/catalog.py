@@ -179,7 +179,7 @@ class Warehouse:
     rows. All state lies under the root, so a session without a metastore finds it again. Each layer
     is a database named by `prefix` and the layer, such as `mart` or `sales_mart`.
 
-    `date_formats` are further patterns by which the views, and marts built from now on, read dates.
+    `date_formats` are further formats in which the views, and marts built from now on, read dates.
     """
 
     def __init__(

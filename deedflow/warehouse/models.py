@@ -77,7 +77,7 @@ def enriched_columns(columns: list[str]) -> list[str]:
 def clean(raw: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """Type and tidy raw rows. Unreadable prices and dates become null; no row is dropped.
 
-    Dates are yyyy-MM-dd, unless `date_formats` allows further patterns such as `dd/MM/yyyy`.
+    Dates are yyyy-MM-dd, unless `date_formats` allows further formats such as `dd/MM/yyyy`.
     """
     return raw.selectExpr(*cleaned_columns(raw.columns, date_formats))
 
