@@ -324,6 +324,18 @@ def test_following_an_archive_audits_builds_and_starts_over_after_a_restore(spar
     assert main(follow) == 1 and tables() == once
 
 
+def test_following_a_backlog_together_builds_the_marts_once(spark, tmp_path):
+    prefix, archive = f"test_{uuid4().hex}_", tmp_path / "landing/monthly/archive/2026"
+    archive.mkdir(parents=True)
+    for day, status in enumerate("AC", start=1):
+        line = csv_line(sale("1", record_status=status, price=str(day)))
+        (archive / f"2026030{day}_changes.csv").write_text(line + "\n")
+    where = ["--warehouse", str(tmp_path), "--prefix", prefix]
+    assert main(["follow", "archive", str(tmp_path / "landing"), "--together", *where]) == 0
+    stored = Warehouse(spark, str(tmp_path), prefix).marts[models.FACT]
+    assert (stored.current().number, stored.read().first().price) == (1, 2)
+
+
 def test_marts_are_put_back_if_the_last_one_cannot_be_published(spark, start, monkeypatch):
     def refuse(folder, **notes):
         raise OSError("catalog unreachable")
