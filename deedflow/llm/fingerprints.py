@@ -75,13 +75,18 @@ def compare_versions(
 
 
 def paragraph_digests(text: bytes) -> list[int]:
-    """A signed 64-bit digest for each paragraph; every repetition has one of its own."""
+    """A signed 64-bit digest for each paragraph; every repetition has one of its own.
+
+    A digest that stood twice in a table could never be peeled, so any that collide count once.
+    """
     counts = Counter(filter(None, map(bytes.strip, text.split(b"\n"))))
-    return [
-        xxh3_64_intdigest(paragraph, repetition) - 2**63
+    # As the hash's seed, a repetition's number would cancel the differences between short lines.
+    numbered = (
+        b"%b\n%d" % (paragraph, repetition) if repetition else paragraph
         for paragraph, count in counts.items()
         for repetition in range(count)
-    ]
+    )
+    return [digest - 2**63 for digest in dict.fromkeys(map(xxh3_64_intdigest, numbered))]
 
 
 def _validated(cells: int) -> int:

@@ -3,6 +3,7 @@ from collections import Counter
 
 import pytest
 
+from deedflow.llm import fingerprints
 from deedflow.llm.fingerprints import (
     CELLS,
     compare_fingerprints,
@@ -42,6 +43,23 @@ def test_peeling_recovers_exactly_the_differing_paragraphs(spark, awkward):
     assert_other_columns_kept(compared)
 
 
+def test_repetitions_of_short_lines_are_told_from_other_lines(spark):
+    column = "\n".join(f"{number:0{width}}" for width in range(1, 18) for number in range(200))
+    assert len(set(paragraph_digests(f"{column}\n".encode() * 20))) == 17 * 200 * 20
+
+    pairs = [(0, "100\n100", "100\n107"), (1, "100\n100\n107", "x")]
+    compared = compare_versions(documents(spark, pairs, VERSIONS), "old", "new", "change")
+    changes = {row.doc_id: row.change for row in compared.collect()}
+    assert changes[0].likeness == pytest.approx(1 / 3)
+    assert changes[0].added == paragraph_digests(b"107")
+    assert (changes[1].likeness, len(changes[1].removed)) == (0, 3)
+
+
+def test_paragraphs_whose_digests_collide_count_once(monkeypatch):
+    monkeypatch.setattr(fingerprints, "xxh3_64_intdigest", len)
+    assert paragraph_digests(b"one\ntwo\nthree") == paragraph_digests(b"one\nthree")
+
+
 def test_stored_fingerprints_reveal_a_small_edit_of_a_long_text(spark):
     texts = [numbered(range(9000)), numbered(range(1, 9002)), numbered(range(500)), "", None]
     texts.append(texts[0])
