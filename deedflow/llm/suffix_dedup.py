@@ -7,9 +7,11 @@ that equal windows always lie in the same shard:
 1. A window's anchor is the least hash of its substrings of about half its width, and a piece is a
    run of windows with one anchor. Copies of a text are first reduced to the earliest.
 2. Anchors are counted. A piece whose anchor occurs once shares no window, and is done.
-3. The other pieces are dealt into shards by anchor. Those of a crowded anchor are dealt window by
+3. Of the equal pieces in a chunk of texts only the earliest go on, and the later ones are removed.
+   So a passage costs a shard one piece per chunk, however many of its documents have it.
+4. Those pieces are dealt into shards by anchor. Those of a crowded anchor are dealt window by
    window instead, so no shard outgrows its task.
-4. Each shard sorts the suffixes of its distinct pieces (see `bwt`). A run of common prefixes as
+5. Each shard sorts the suffixes of its distinct pieces (see `bwt`). A run of common prefixes as
    long as a window lists all occurrences of that window, and so shows its earliest document.
 
 Hashes only decide where a window is looked at. Whether it repeats is decided on its bytes.
@@ -73,6 +75,7 @@ _SHARD_PIECES = 1 << 15
 _SHARDS_PER_TASK = 4
 _PIECE = np.dtype([("text", "<i8"), ("rank", "<i8"), ("start", "<u4"), ("windows", "u1")])
 _PIECES = "shard BIGINT, data BINARY, text BINARY, rank BINARY, start BINARY, windows BINARY"
+_MATCHES = "number BIGINT, spans ARRAY<BIGINT>"
 _SCHEMA = f"n_bytes BIGINT, n_removed BIGINT, removed {SPANS_TYPE}, kept_bytes BINARY"
 
 
@@ -133,10 +136,10 @@ def _matched_spans(
     pieces = map_batches(
         sharing.select("number", "rank", "text", "counts"),
         partial(_deal_pieces, width, crowded, shards),
-        _PIECES,
+        f"{_PIECES}, {_MATCHES}",
     )
     match = partial(_match_shard, width, folder, 4 * _SHARD_PIECES)
-    found = map_groups(pieces, "shard", match, "number BIGINT, spans ARRAY<BIGINT>", tasks)
+    found = map_groups(pieces, "shard", match, _MATCHES, tasks)
     return found.groupBy("number").agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
 
@@ -206,37 +209,68 @@ def _load(width: int, crowded: int, counts: pa.Array) -> Columns:
     return {"load": reduce_rows(np.add, pieces, offsets, np.int64)}
 
 
+class _Chunk:
+    """Texts with a `number` and a `rank`, and the pieces that runs of their windows stand for."""
+
+    def __init__(self, width: int, texts: pa.RecordBatch):
+        self.data, self.offsets = from_blobs(texts["text"])
+        self._width, size = width, _piece_bytes(width)
+        self._numbers, self._ranks = texts["number"].to_numpy(), texts["rank"].to_numpy()
+        self._following = sliding_window_view(np.append(self.data, np.zeros(size, np.uint8)), size)
+
+    def strings(self, runs: _Runs) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of the pieces in a row, and their offsets."""
+        lengths = runs.windows + self._width - 1
+        inside = np.arange(self._following.shape[1]) < lengths[:, None]
+        return self._following[runs.starts][inside], offsets_of(lengths)
+
+    def pieces(self, runs: _Runs) -> np.ndarray:
+        starts = runs.starts - self.offsets[runs.owners]
+        fields = [self._numbers[runs.owners], self._ranks[runs.owners], starts, runs.windows]
+        return np.rec.fromarrays(fields, dtype=_PIECE)
+
+    def window_hashes(self, starts: np.ndarray) -> np.ndarray:
+        multipliers = mix(np.arange(1, self._width + 1, dtype=np.uint64))
+        return self._following[starts, : self._width] @ multipliers
+
+    def later_copies(self, runs: _Runs) -> np.ndarray:
+        """Whether each piece was found, byte for byte, in an earlier one of these texts."""
+        order = np.argsort(runs.anchors)
+        sizes = np.diff(run_offsets(runs.anchors[order]))
+        suspects, later = order[np.repeat(sizes > 1, sizes)], np.zeros(len(order), bool)
+        for first in range(0, len(suspects), _DEALT_PIECES):
+            chosen = suspects[first : first + _DEALT_PIECES]
+            some = runs.at(chosen)
+            later[chosen] = _Shard.of([(to_blobs(*self.strings(some)), self.pieces(some))]).later()
+        return later
+
+
 def _deal_pieces(width: int, crowded: int, shards: int, batches: Batches) -> Iterator[Columns]:
-    size = _piece_bytes(width)
-    multipliers = mix(np.arange(1, width + 1, dtype=np.uint64))
     for part in (batch[rows] for batch in batches for rows in chunks(batch["text"], 2 << 20)):
-        data, offsets = from_blobs(part["text"])
-        counts, _ = from_blobs(part["counts"], COUNT_TYPE)
-        shared = _runs(width, data, offsets).at(counts > 1)
-        is_crowded = counts[counts > 1] >= crowded
-        crowded_anchors = np.unique(shared.anchors[is_crowded])
-        shared = shared.split(np.where(is_crowded, 1, size))
-        following = sliding_window_view(np.append(data, np.zeros(size, np.uint8)), size)
+        chunk, (counts, _) = _Chunk(width, part), from_blobs(part["counts"], COUNT_TYPE)
+        shared = _runs(width, chunk.data, chunk.offsets).at(counts > 1)
+        is_crowded, later = counts[counts > 1] >= crowded, chunk.later_copies(shared)
+
+        # What is settled already passes through shards of its own, which have negative numbers.
+        settled = _whole_spans(width, chunk.pieces(shared.at(later)))
+        passage = mix(settled["number"].astype(np.uint64)) % (16 * shards)
+        yield {"shard": -1 - passage.astype(np.int64), **settled}
 
+        crowded_anchors = np.unique(shared.anchors[is_crowded])
+        shared = shared.at(~later).split(np.where(is_crowded[~later], 1, _piece_windows(width)))
         for first in range(0, len(shared.starts), _DEALT_PIECES):
             runs = shared.at(slice(first, first + _DEALT_PIECES))
             routes, alone = runs.anchors.copy(), np.isin(runs.anchors, crowded_anchors)
-            routes[alone] = following[runs.starts[alone], :width] @ multipliers
+            routes[alone] = chunk.window_hashes(runs.starts[alone])
             dealt = mix(routes) % shards
             order = np.argsort(dealt, kind="stable")
             runs, dealt = runs.at(order), dealt[order]
-            groups, lengths = run_offsets(dealt), runs.windows + width - 1
-            content = following[runs.starts][np.arange(size) < lengths[:, None]]
-            fields = {
-                "text": part["number"].to_numpy()[runs.owners],
-                "rank": part["rank"].to_numpy()[runs.owners],
-                "start": runs.starts - offsets[runs.owners],
-                "windows": runs.windows,
-            }
+            groups, pieces = run_offsets(dealt), chunk.pieces(runs)
+            content, offsets = chunk.strings(runs)
             yield {
                 "shard": dealt[groups[:-1]],
-                "data": to_blobs(content, offsets_of(lengths)[groups]),
-                **{name: to_blobs(fields[name].astype(_PIECE[name]), groups) for name in fields},
+                "data": to_blobs(content, offsets[groups]),
+                **{name: to_blobs(pieces[name], groups) for name in _PIECE.names},
             }
 
 
@@ -256,10 +290,17 @@ class _Shard(NamedTuple):
         np.minimum.at(ranks, codes, np.ascontiguousarray(pieces["rank"]))
         return cls(encoded.dictionary, ranks, pieces, codes)
 
+    def later(self) -> np.ndarray:
+        """Whether each piece is a copy of one with a smaller rank."""
+        return self.pieces["rank"] > self.ranks[self.codes]
+
 
 def _match_shard(width: int, folder: str, limit: int, batches: Batches) -> Iterator[Columns]:
     held, unsettled = [], 0
     for batch in batches:
+        if batch["spans"][0].is_valid:
+            yield batch
+            continue
         pieces = np.rec.fromarrays(
             [from_blobs(batch[name], _PIECE[name])[0] for name in _PIECE.names], dtype=_PIECE
         )
@@ -268,11 +309,12 @@ def _match_shard(width: int, folder: str, limit: int, batches: Batches) -> Itera
         unsettled += len(pieces)
         if unsettled > limit:
             # Only a string with very many copies swells a shard, and its later ones need not wait.
-            strings, ranks, pieces, codes = _Shard.of(held)
-            waits = pieces["rank"] == ranks[codes]
-            later, starts = pieces[~waits], pieces["start"][~waits].astype(np.int64)
-            yield _spans(later["text"], starts, starts + later["windows"] + width - 1)
-            held, unsettled = [(strings.take(codes[waits]), pieces[waits])], 0
+            shard = _Shard.of(held)
+            waits = ~shard.later()
+            yield _whole_spans(width, shard.pieces[~waits])
+            held, unsettled = [(shard.strings.take(shard.codes[waits]), shard.pieces[waits])], 0
+    if not held:
+        return
 
     strings, ranks, pieces, codes = _Shard.of(held)
     earliest = _earliest_ranks(width, strings, ranks, folder)
@@ -292,6 +334,11 @@ def _earliest_ranks(width: int, strings: pa.Array, ranks: np.ndarray, folder: st
     return earliest
 
 
+def _whole_spans(width: int, pieces: np.ndarray) -> Columns:
+    starts = pieces["start"].astype(np.int64)
+    return _spans(pieces["text"], starts, starts + pieces["windows"] + width - 1)
+
+
 def _spans(texts: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Columns:
     """A row for each text, with the start and end of a span in the halves of one integer."""
     numbers, owners = np.unique(texts, return_inverse=True)

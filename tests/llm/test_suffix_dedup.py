@@ -2,15 +2,16 @@ import random
 from itertools import pairwise
 from os.path import commonprefix
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from deedflow.llm import occurrences, suffix_dedup
-from deedflow.llm.arrays import from_blobs
+from deedflow.llm.arrays import from_blobs, offsets_of, to_blobs
 from deedflow.llm.bwt import sort_suffixes
 from deedflow.llm.suffix_dedup import remove_earlier_matches
 from tests.llm import brute_force
-from tests.llm.made_up import assert_other_columns_kept, bag, documents
+from tests.llm.made_up import assert_other_columns_kept, bag, documents, prose
 
 
 def results(rows):
@@ -71,6 +72,25 @@ def test_crowded_anchors_and_overfull_shards_change_nothing(
     assert results(rows) == bag(brute_force.earlier_matches(short, 16))
 
 
+@pytest.mark.parametrize("crowded", [2, 50_000])
+def test_a_passage_in_every_text_of_a_chunk_is_dealt_once(crowded):
+    passage = prose(random.Random(0), 60)
+
+    def dealt(copies):
+        texts, numbers = pa.array([passage] * copies), np.arange(copies)
+        offsets = offsets_of(suffix_dedup._anchors(50, texts).sizes)
+        counts = to_blobs(np.full(offsets[-1], 2, occurrences.COUNT_TYPE), offsets)
+        columns = {"number": numbers, "rank": -numbers, "text": texts, "counts": counts}
+        settled, *parts = suffix_dedup._deal_pieces(50, crowded, 4, [pa.record_batch(columns)])
+        return settled, sum(len(from_blobs(part["data"])[0]) for part in parts)
+
+    settled, size = dealt(1000)
+    assert size == dealt(1)[1]
+    assert settled["number"].tolist() == list(range(999))
+    assert settled["spans"].to_pylist() == [[len(passage.encode())]] * 999
+    assert np.unique(settled["shard"], return_counts=True)[1].max() < 50
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_earlier_matches(documents(spark, [])).collect() == []
     with pytest.raises(ValueError):
