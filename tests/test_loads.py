@@ -11,6 +11,8 @@ from deedflow.cli import main
 from deedflow.operators.checks import ChecksFailed, Positive
 from deedflow.plans.star.queries import data_dictionary, warehouse_setup
 from deedflow.schemas import AUDIT_SCHEMA, RAW_SCHEMA
+from deedflow.sources import landing
+from deedflow.sources.file_bytes import measure_files
 from deedflow.sources.inputs import control_table, read_input
 from deedflow.sources.landing import LandingFolder
 from deedflow.streaming.refresh import follow_archive
@@ -53,6 +55,29 @@ def files_under(folder):
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
 
+def test_one_pass_both_hashes_and_lands_a_download(spark, start, tmp_path, monkeypatch):
+    passes = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            passes.add(len(batch))
+            yield batch
+
+    def measure_and_count(files):
+        return measure_files(files.mapInArrow(counted, files.schema))
+
+    monkeypatch.setattr(landing, "measure_files", measure_and_count)
+    monkeypatch.setattr(landing, "copy_files", lambda copies: pytest.fail("a second pass"))
+    load = start()
+    load.land(*downloads(spark, (2025, [sale("1")]), (None, [sale("2")]), (None, [sale("3")])))
+
+    files = load.registered_files().collect()
+    assert passes.value == len(files) == 3
+    for file in files:
+        content = (tmp_path / "landing" / file.s3_path).read_bytes()
+        assert hashlib.sha256(content).hexdigest() == file.file_checksum
+
+
 def test_annual_then_monthly_load_and_a_second_run_that_does_nothing(spark, start, tmp_path):
     changes = [
         sale("1", price="1", record_status="A"),
