@@ -94,8 +94,11 @@ class VersionedTable:
 
     def stage(self, rows: DataFrame) -> str:
         """Write rows to a new folder that no reader sees until it is published."""
-        folder = self._data / uuid4().hex
-        rows.select(*self.schema.names).write.parquet(folder, partitionBy=self.partition_by)
+        folder, rows = self._data / uuid4().hex, rows.select(*self.schema.names)
+        if self.partition_by:
+            # Each task would leave a file in every partition. Spark splits large ones by size.
+            rows = rows.hint("rebalance", self.partition_by)
+        rows.write.parquet(folder, partitionBy=self.partition_by)
         return folder
 
     def read_staged(self, folder: str) -> DataFrame:

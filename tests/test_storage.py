@@ -1,3 +1,4 @@
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -50,6 +51,16 @@ def test_a_backup_outlasts_appends_and_truncation(spark, new_table):
     assert (ids(table.read()), table.current().notes) == ([0, 1], {"step": "first"})
 
 
+def test_a_partition_has_files_by_its_size_and_not_by_the_tasks(spark, tmp_path, settings):
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"})
+    rows = spark.range(0, 100_000, 1, 8).selectExpr("id", "int(least(id % 1000, 2)) AS year")
+    table = VersionedTable(spark, str(tmp_path), rows.schema, partition_by="year")
+    table.replace(rows)
+    files = Counter(Path(uri).parent.name for uri in table.read().inputFiles())
+    assert files["year=0"] == files["year=1"] == 1 < files["year=2"]
+    assert ids(table.read()) == list(range(100_000))
+
+
 def test_a_writer_that_was_overtaken_fails(spark, new_table, monkeypatch):
     slow, quick = new_table("t"), new_table("t")
 
