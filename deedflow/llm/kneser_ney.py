@@ -13,6 +13,8 @@ import numpy as np
 from deedflow.llm.arrays import GOLDEN, mix
 
 ALPHABET_SIZE = sys.maxunicode + 1
+DISCOUNT_RANGE = (0.1, 0.9)
+USUAL_DISCOUNT = 0.75
 
 
 class HashArray(NamedTuple):
@@ -22,6 +24,8 @@ class HashArray(NamedTuple):
     values: np.ndarray
 
     def get(self, hashes: np.ndarray, default: float) -> np.ndarray:
+        if not len(self.hashes):
+            return np.full(len(hashes), default, self.values.dtype)
         places = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
         return np.where(self.hashes[places] == hashes, self.values[places], default)
 
@@ -43,9 +47,10 @@ def estimate(grams: np.ndarray, counts: np.ndarray) -> Model:
     """
     orders = []
     while grams.shape[1]:
-        hashes, first, members = np.unique(_hashes(grams), return_index=True, return_inverse=True)
+        hashes = gram_hashes(grams)
+        hashes, first, members = np.unique(hashes, return_index=True, return_inverse=True)
         grams, counts = grams[first], np.bincount(members, counts)
-        contexts, context_of = np.unique(_hashes(grams[:, :-1]), return_inverse=True)
+        contexts, context_of = np.unique(gram_hashes(grams[:, :-1]), return_inverse=True)
         totals, discount = np.bincount(context_of, counts), _discount(counts)
         discounted = (counts - discount) / totals[context_of]
         left_over = discount * np.bincount(context_of) / totals
@@ -62,8 +67,8 @@ def estimate(grams: np.ndarray, counts: np.ndarray) -> Model:
 def probabilities(models: Sequence[Model], grams: np.ndarray) -> Iterator[np.ndarray]:
     """For each model, the probability of every n-gram's last character after its other ones."""
     tails = [grams[:, -length:] for length in range(1, grams.shape[1] + 1)]
-    keys = [np.unique(_hashes(tail), return_inverse=True) for tail in tails]
-    contexts = [np.unique(_hashes(tail[:, :-1]), return_inverse=True) for tail in tails]
+    keys = [np.unique(gram_hashes(tail), return_inverse=True) for tail in tails]
+    contexts = [np.unique(gram_hashes(tail[:, :-1]), return_inverse=True) for tail in tails]
     for model in models:
         probability = np.full(len(grams), 1 / ALPHABET_SIZE)
         for order, (key, key_of), (context, context_of) in zip(model, keys, contexts, strict=True):
@@ -72,7 +77,14 @@ def probabilities(models: Sequence[Model], grams: np.ndarray) -> Iterator[np.nda
         yield probability
 
 
-def _hashes(grams: np.ndarray) -> np.ndarray:
+def consulted_hashes(grams: np.ndarray) -> np.ndarray:
+    """The distinct hashes that `probabilities` looks up for these n-grams."""
+    tails = [grams[:, -length:] for length in range(1, grams.shape[1] + 1)]
+    parts = [part for tail in tails for part in (tail, tail[:, :-1])]
+    return np.unique(np.concatenate([gram_hashes(part) for part in parts]))
+
+
+def gram_hashes(grams: np.ndarray) -> np.ndarray:
     hashes = np.full(len(grams), GOLDEN, np.uint64)
     for column in grams.T:
         hashes = mix(hashes + column.astype(np.uint64))
@@ -80,6 +92,6 @@ def _hashes(grams: np.ndarray) -> np.ndarray:
 
 
 def _discount(counts: np.ndarray) -> float:
-    """Ney's estimate, kept away from the extremes that tiny or pruned counts would give."""
+    """Ney's estimate, kept away from the extremes that tiny counts would give."""
     once, twice = np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
-    return float(np.clip(once / (once + 2 * twice), 0.1, 0.9)) if once else 0.75
+    return float(np.clip(once / (once + 2 * twice), *DISCOUNT_RANGE)) if once else USUAL_DISCOUNT

@@ -14,10 +14,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedflow.llm import kneser_ney
+from deedflow.llm import kneser_ney, model_shards
 from deedflow.llm.arrays import (
     from_blobs,
     offsets_of,
@@ -27,12 +27,23 @@ from deedflow.llm.arrays import (
     to_blobs,
 )
 from deedflow.llm.documents import unwrapped, whole_text, wrapped
-from deedflow.llm.tasks import Batches, Columns, chunks, fields_of, map_batches, text_function
+from deedflow.llm.tasks import (
+    Batches,
+    Columns,
+    chunks,
+    fields_of,
+    map_batches,
+    map_groups,
+    store_step,
+    text_function,
+)
 from deedflow.llm.words import as_strings
-from deedflow.operators.joins import lookup
+from deedflow.operators.joins import fits_broadcast, lookup, salted_lookup
 from deedflow.sources.scratch import Scratch
 
 UNDETERMINED = "und"
+# About so many bytes of text consult sharded models together.
+BLOCK_BYTES = 8 << 20
 
 _SPACE = ord(" ")
 _CALIBRATION_FOLDS = 8
@@ -41,6 +52,8 @@ _MIN_CALIBRATION_TEXTS = 50
 _STEADY_LENGTH = 1000
 _EXCESS_STEP = 0.001
 _FLUSHED_GRAMS = 500_000
+# What a collected count weighs beside its language and n-gram: its number and two offsets.
+_COUNT_BYTES = 16
 _COUNTS = "lang STRING, gram BINARY, calibrates BOOLEAN, count BIGINT"
 _PREDICTION = """
     lang_pred STRING, score DOUBLE, cross_entropy DOUBLE, n_symbols BIGINT, rejected BOOLEAN
@@ -52,18 +65,16 @@ class LanguageModels:
     """Models by language, their usual cross-entropy, and the excess at which a text is rejected."""
 
     order: int
-    models: dict[str, kneser_ney.Model]
+    models: dict[str, kneser_ney.Model] | model_shards.ShardedModels
     usual_entropy: dict[str, float] = field(default_factory=dict)
     max_excess: float = math.inf
 
 
-def fit_languages(
-    docs: DataFrame, order: int = 4, max_grams: int = 1_000_000, rejection_rate: float = 0.002
-) -> LanguageModels:
+def fit_languages(docs: DataFrame, order: int = 4, rejection_rate: float = 0.002) -> LanguageModels:
     """Learn from the whole `text` of every row that has a `lang` and a letter.
 
-    Spark counts the n-grams. Each language then keeps its commonest ones, up to an equal share of
-    `max_grams`, which bounds what is collected and broadcast.
+    The models hold every n-gram. They are kept in memory if they are measured to fit a broadcast,
+    and otherwise Spark estimates them and keeps them in shards. The results are the same.
 
     Rejection is calibrated on an eighth of the texts, scored by models that have not seen them, so
     that about `rejection_rate` of texts like these are rejected. With fewer than 50 such texts, or
@@ -82,13 +93,13 @@ def fit_languages(
             .groupBy("lang", "gram")
             .agg(F.sum("count").alias("all"), F.expr("sum(if(calibrates, 0, count)) AS trial"))
         )
-        kept = _commonest(scratch.store(counts), max_grams).toArrow()
-        trial = LanguageModels(order, _estimated(kept, "trial", order))
-        scored = identify_languages(labelled.where("calibrates"), trial)
+        counts = store_step(scratch, counts)
+        trial = LanguageModels(order, _models(counts, "trial", order, scratch))
+        scored = _identified(labelled.where("calibrates"), trial, scratch)
         scored = scratch.store(scored.select("lang", "lang_pred", "cross_entropy", "n_symbols"))
         known = scored.where(F.col("lang").isin(*trial.models) & (F.col("n_symbols") > 0))
         calibrated = _calibrated(trial, known, rejection_rate)
-    return replace(calibrated, models=_estimated(kept, "all", order))
+        return replace(calibrated, models=_models(counts, "all", order, Scratch(docs.sparkSession)))
 
 
 def identify_languages(docs: DataFrame, languages: LanguageModels) -> DataFrame:
@@ -99,11 +110,7 @@ def identify_languages(docs: DataFrame, languages: LanguageModels) -> DataFrame:
     unlikely even in that language. A null text, one without a letter, and any text when nothing was
     learnt are `und`: rejected, with score 0 and no cross-entropy.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(languages)
-    predict = text_function(
-        docs.sparkSession, lambda texts: _predict(shared.value, texts), _PREDICTION
-    )
-    return docs.withColumns(fields_of(predict(whole_text()), _PREDICTION))
+    return _identified(docs, languages, Scratch(docs.sparkSession))
 
 
 def drop_unidentified(docs: DataFrame, languages: LanguageModels) -> DataFrame:
@@ -190,29 +197,87 @@ def _chunk_counts(order: int, batches: Batches) -> Iterator[pa.Table]:
                 yield pa.table(columns)
 
 
-def _commonest(counts: DataFrame, max_grams: int) -> DataFrame:
-    """Prune by a histogram of counts, whose ties a hash splits, so that nothing is sorted."""
-    total, languages = counts.agg(F.count("*"), F.count_distinct("lang")).first()
-    if total <= max_grams:
-        return counts
-    banded = counts.withColumn(
-        "band", F.floor(8 * F.log2("all")) * 256 + F.pmod(F.xxhash64("gram"), F.lit(256))
-    )
-    above = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("band")))
-    bands = banded.groupBy("lang", "band").count().withColumn("above", above)
-    kept = bands.where(F.col("above") <= max_grams // languages)
-    return lookup(banded, kept, ["lang", "band"], "left_semi").drop("band")
+def _models(
+    counts: DataFrame, count: str, order: int, scratch: Scratch
+) -> dict[str, kneser_ney.Model] | model_shards.ShardedModels:
+    counts = counts.select("lang", "gram", F.col(count).alias("count")).where("count > 0")
+    size = F.sum(F.octet_length("lang") + F.octet_length("gram") + _COUNT_BYTES)
+    if fits_broadcast(counts.agg(size).first()[0] or 0):
+        models = _estimated(counts.toArrow(), order)
+        arrays = [array for model in models.values() for level in model for array in level]
+        if fits_broadcast(sum(hashes.nbytes + values.nbytes for hashes, values in arrays)):
+            return models
+    return model_shards.estimate(counts, order, scratch)
 
 
-def _estimated(counts: pa.Table, column: str, order: int) -> dict[str, kneser_ney.Model]:
-    counts, models = counts.filter(pc.greater(counts[column], 0)), {}
+def _estimated(counts: pa.Table, order: int) -> dict[str, kneser_ney.Model]:
+    models = {}
     for lang in sorted(pc.unique(counts["lang"]).to_pylist()):
         own = counts.filter(pc.equal(counts["lang"], lang))
         grams, _ = from_blobs(own["gram"].combine_chunks(), np.uint32)
-        models[lang] = kneser_ney.estimate(grams.reshape(-1, order), own[column].to_numpy())
+        models[lang] = kneser_ney.estimate(grams.reshape(-1, order), own["count"].to_numpy())
     return models
 
 
+def _identified(docs: DataFrame, languages: LanguageModels, scratch: Scratch) -> DataFrame:
+    if isinstance(languages.models, model_shards.ShardedModels):
+        return _identified_by_shards(docs, languages, scratch)
+    shared = docs.sparkSession.sparkContext.broadcast(languages)
+    predict = text_function(
+        docs.sparkSession, lambda texts: _predict(shared.value, texts), _PREDICTION
+    )
+    return docs.withColumns(fields_of(predict(whole_text()), _PREDICTION))
+
+
+def _identified_by_shards(
+    docs: DataFrame, languages: LanguageModels, scratch: Scratch
+) -> DataFrame:
+    """Score the texts in blocks, each by its excerpt of the models, and join the results back."""
+    models, digest = languages.models, F.unhex(F.sha2(whole_text(), 256))
+    texts = docs.select(whole_text().alias("text"))
+    blocks = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES + 1
+    texts = map_batches(texts, _without_copies, "text STRING").withColumns(
+        {"block": F.pmod(F.xxhash64("text"), F.lit(blocks)).cast("int"), "_text_digest": digest}
+    )
+    ask = partial(_ask_for_block, languages.order, models.shards)
+    predict = partial(_predict_block, replace(languages, models={}), models.names)
+    with Scratch(docs.sparkSession) as steps:
+        asked = map_groups(texts.drop("_text_digest"), "block", ask, model_shards.QUESTIONS, blocks)
+        answers = store_step(steps, model_shards.answers(models, asked))
+        rows = answers.unionByName(texts, allowMissingColumns=True)
+        schema = f"_text_digest BINARY, {_PREDICTION}"
+        found = map_groups(rows, "block", predict, schema, blocks, order_by=["_text_digest"])
+        found = found.dropDuplicates(["_text_digest"])
+        found = store_step(scratch, found.select("_text_digest", F.struct("*").alias("_predicted")))
+    joined = salted_lookup(docs.withColumn("_text_digest", digest), found, ["_text_digest"])
+    predicted = joined.withColumns(fields_of(F.col("_predicted"), _PREDICTION))
+    return predicted.drop("_text_digest", "_predicted")
+
+
+def _without_copies(batches: Batches) -> Iterator[Columns]:
+    """Each batch sends on a text only once, so that its copies do not crowd one block."""
+    return ({"text": batch["text"].unique()} for batch in batches)
+
+
+def _ask_for_block(order: int, shards: int, batches: Batches) -> Iterator[Columns]:
+    hashes = np.empty(0, np.uint64)
+    for batch in batches:
+        block, texts = batch["block"][0].as_py(), batch["text"]
+        for rows in chunks(texts):
+            grams = _grams(texts[rows], order).distinct
+            hashes = np.union1d(hashes, kneser_ney.consulted_hashes(grams))
+    yield model_shards.questions(block, hashes, shards)
+
+
+def _predict_block(limits: LanguageModels, names: list[str], batches: Batches) -> Iterator[Columns]:
+    entries, texts = model_shards.leading_entries(batches)
+    languages = replace(limits, models=model_shards.excerpts(entries, names, limits.order))
+    for batch in texts:
+        for rows in chunks(batch["text"]):
+            predicted = _predict(languages, batch["text"][rows])
+            yield {"_text_digest": batch["_text_digest"][rows], **predicted}
+
+
 def _excess(entropy, usual, length):
     """Bits per character above the usual, discounted for short texts; of columns or of arrays."""
     return (entropy - usual) * (length / (length + _STEADY_LENGTH)) ** 0.5

@@ -2,7 +2,7 @@
 
 import io
 import zipfile
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import groupby, pairwise
 from pathlib import Path
 from threading import Lock
@@ -83,10 +83,12 @@ def map_groups(
     compute: Callable[[Batches], Iterable[Columns]],
     schema: str,
     tasks: int,
+    order_by: Sequence[str] = (),
 ) -> DataFrame:
     """Stream the batches of each value of the integer column `group` through `compute`.
 
     The caller names the number of tasks, since their work is not in proportion to their bytes.
+    A group's rows arrive sorted by the columns `order_by`, with nulls first.
     """
 
     def slices(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -98,7 +100,8 @@ def map_groups(
         for _, members in groupby(slices(batches), lambda part: part[group][0].as_py()):
             yield from compute(members)
 
-    return map_batches(rows.repartition(tasks, group).sortWithinPartitions(group), by_group, schema)
+    dealt = rows.repartition(tasks, group).sortWithinPartitions(group, *order_by)
+    return map_batches(dealt, by_group, schema)
 
 
 def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> list[slice]:

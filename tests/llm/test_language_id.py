@@ -4,8 +4,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from deedflow.llm import kneser_ney
+from deedflow.llm import kneser_ney, language_id, model_shards
 from deedflow.llm.language_id import drop_unidentified, fit_languages, identify_languages
+from deedflow.operators import joins
 from tests.llm import brute_force
 from tests.llm.made_up import TEXTS, assert_other_columns_kept, documents, prose
 
@@ -82,11 +83,36 @@ def test_rejected_rows_go_and_the_others_stay_unchanged(spark, languages):
     assert [(row.doc_id, row.text, row.score) for row in rows] == [(1, good, "own")] * 2
 
 
-def test_pruned_models_stay_within_their_bound_and_still_tell_languages_apart(spark):
+def test_models_of_few_texts_tell_languages_apart(spark):
     docs = documents(spark, labelled(4, 80), LABELLED)
-    pruned = fit_languages(docs, max_grams=200)
-    assert all(90 <= len(model[-1].discounted.hashes) <= 100 for model in pruned.models.values())
-    assert identify_languages(docs, pruned).where("lang != lang_pred OR rejected").isEmpty()
+    found = identify_languages(docs, fit_languages(docs))
+    assert found.where("lang != lang_pred OR rejected").isEmpty()
+
+
+def test_a_large_alphabet_keeps_all_of_over_a_million_grams(spark):
+    # Random ideographs, made up for the test.
+    pick, alphabet = random.Random(5), [chr(0x4E00 + at) for at in range(200)]
+    texts = ["".join(pick.choices(alphabet, k=110_000)) for _ in range(10)]
+    grams = {padded[at : at + 4] for padded in map("   {} ".format, texts) for at in range(110_001)}
+    fitted = fit_languages(documents(spark, [(1, text, "zz") for text in texts], LABELLED))
+    assert len(fitted.models["zz"][-1].discounted.hashes) == len(grams) > 1_000_000
+
+
+def test_sharded_models_give_the_same_results_as_broadcast_ones(spark, awkward, monkeypatch):
+    docs = documents(spark, [*labelled(6, 3), (3, "ωψχ φυτ", "rare")], LABELLED)
+    unseen = [(at, text) for at, text, _ in labelled(7, 60, ("aa", "bb", "cc"))]
+    texts = documents(spark, [*awkward, *unseen, *unseen[:5], (1, "ωψχ")])
+    whole = fit_languages(docs)
+    expected = identify_languages(texts, whole).collect()
+
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(language_id, "BLOCK_BYTES", 10_000)
+    sharded = fit_languages(docs)
+    assert isinstance(sharded.models, model_shards.ShardedModels)
+    assert (sharded.usual_entropy, sharded.max_excess) == (whole.usual_entropy, whole.max_excess)
+    found = identify_languages(texts, sharded).collect()
+    assert sorted(map(repr, found)) == sorted(map(repr, expected))
+    assert identify_languages(documents(spark, [(1, "12")]), sharded).first().lang_pred == "und"
 
 
 def test_without_training_texts_everything_is_undetermined(spark):
