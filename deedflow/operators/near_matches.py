@@ -54,6 +54,22 @@ def near_matches(
     return pairs.withColumn("edits", edits).where("edits >= 0").distinct()
 
 
+def near_pairs(texts: DataFrame, group: str, text: str, other: str) -> DataFrame:
+    """`near_matches` among the texts of each group: every pair once, the greater one as `other`.
+
+    In a small group, comparing all pairs finds the same and costs less than indexing.
+    """
+    texts = store(texts.select(group, text).distinct())
+    texts = store(lookup(texts, texts.groupBy(group).count().where("count > 1"), [group], "inner"))
+    is_small = F.col("count") <= MAX_BUCKET_TEXTS
+    few, many = (texts.where(size).drop("count") for size in (is_small, ~is_small))
+    pairs = few.join(few.toDF(group, other), group).where(F.levenshtein(text, other, MAX_EDITS) > 0)
+    if not many.isEmpty():
+        indexed = near_matches(many, many.toDF(group, other), [group], text, other)
+        pairs = pairs.unionByName(indexed.drop("edits"))
+    return pairs.where(F.col(text) < F.col(other))
+
+
 def _with_remainders(rows: DataFrame, text: str, growth: Sequence[int]) -> DataFrame:
     """One row per way to cut out two segments, each of which may have grown by any of `growth`."""
     ways = ", ".join(

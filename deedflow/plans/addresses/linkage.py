@@ -9,6 +9,9 @@ spellings of one dwelling, whose number does not grow with the country, and all
 with each other. If such a block is crowded all the same, it is split by one field after the other,
 and its parts meet through their commonest spellings. Wider rules gather neighbours and namesakes.
 Comparing those with their block's commonest spelling supplies the near misses to learn from.
+
+Names need no usual form to meet. Every two house names of one place that are within two edits count
+as one more building, and every two such flat names of one building as one more dwelling.
 """
 
 import numpy as np
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 from deedflow.functions.addresses import fold
 from deedflow.operators.components import with_components
 from deedflow.operators.joins import lookup
-from deedflow.operators.near_matches import MAX_EDITS
+from deedflow.operators.near_matches import MAX_EDITS, near_pairs
 from deedflow.plans.addresses.spellings import SPELLING, suggest_spellings
 from deedflow.sources.inputs import control_table
 from deedflow.sources.scratch import store
@@ -59,6 +62,8 @@ _WIDE_RULES = (
     (("postcode",), ("house_number", "flat")),
     (("street", "house"), ("flat",)),
 )
+# The number of the rule that gathers a dwelling's spellings by their alike names.
+_ALIKE_RULE = -1
 # A dwelling's block with more spellings than this is split.
 CROWDED_BLOCK = 200
 # Keys that hold a field's commonest near-spelling among the addresses that share a second field.
@@ -124,6 +129,7 @@ def _with_blocking_keys(spellings: DataFrame) -> DataFrame:
     """Add keys that typing errors leave alone: numbers, and the usual forms of names."""
     house_number, flat_number = _number(F.col("paon")), _number(F.col("saon"))
     spellings = spellings.withColumn("house_name", F.when(house_number == "", F.col("paon")))
+    spellings = spellings.withColumn("flat_name", F.when(flat_number == "", F.col("saon")))
     entries = ", ".join(
         f"(('{usual}' AS usual, {place} AS value) AS place, {name} AS name)"
         for usual, (name, place) in _USUAL_FORMS.items()
@@ -156,21 +162,15 @@ def _with_blocking_keys(spellings: DataFrame) -> DataFrame:
 
 def _candidate_pairs(spellings: DataFrame) -> DataFrame:
     """Pairs of structs `one` and `other`. Until the last step, only numbers are shuffled."""
-
-    def block(rule: int, required: tuple[str, ...], optional: tuple[str, ...]) -> Column:
-        present = F.expr(" AND ".join(f"{name} != ''" for name in required))
-        return F.when(present, F.xxhash64(F.lit(rule), *required, *optional))
-
     rules = enumerate(_DWELLING_RULES + _WIDE_RULES)
-    blocks = F.array(*[block(rule, *keys) for rule, keys in rules])
+    blocks = F.array(*[_block(rule, *keys) for rule, keys in rules])
     splits = F.array(*[F.xxhash64(*SPELLING[: count + 1]) for count in range(len(SPELLING))])
     # A fraction drawn from the text breaks ties in the same way in every run.
     standing = F.col("count") + F.xxhash64("spelling") / 2.0**64
-    members = _in_shared_blocks(
-        _with_blocking_keys(spellings)
-        .select("id", standing.alias("standing"), F.posexplode(blocks).alias("rule", "block"))
-        .where("block IS NOT NULL")
-    )
+    keyed = store(_with_blocking_keys(spellings).withColumn("standing", standing).drop("spelling"))
+    members = keyed.select("id", "standing", F.posexplode(blocks).alias("rule", "block"))
+    members = members.where("block IS NOT NULL").unionByName(_blocks_of_alike_names(keyed))
+    members = _in_shared_blocks(members)
     of_dwelling = F.col("rule") < len(_DWELLING_RULES)
     parts = (
         members.where(of_dwelling & (F.col("members") > CROWDED_BLOCK))
@@ -190,6 +190,35 @@ def _candidate_pairs(spellings: DataFrame) -> DataFrame:
     return lookup(pairs, details.toDF("other_id", "other"), ["other_id"], "inner")
 
 
+def _block(rule: int, required: tuple[str, ...], optional: tuple[str, ...] = ()) -> Column:
+    present = F.expr(" AND ".join(f"{name} != ''" for name in required))
+    return F.when(present, F.xxhash64(F.lit(rule), *required, *optional))
+
+
+def _blocks_of_alike_names(keyed: DataFrame) -> DataFrame:
+    """Gather the spellings of a place whose houses, and flats, have one number or alike names."""
+    places = [
+        _block(rule, tuple(key for key in required if key != "house"))
+        for rule, (required, _) in enumerate(_DWELLING_RULES)
+    ]
+    members = keyed.where("house != ''").withColumn("block", F.explode(F.array(*places)))
+    members = members.where("block IS NOT NULL")
+    for unit in ("house", "flat"):
+        members = _divided_by(members, unit)
+    return members.select("id", "standing", F.lit(_ALIKE_RULE).alias("rule"), "block")
+
+
+def _divided_by(members: DataFrame, unit: str) -> DataFrame:
+    """Divide each `block` into one per number or name of a unit, and one per two alike names."""
+    members = members.withColumn("name", F.col(f"{unit}_name"))
+    pairs = near_pairs(members.where("name != ''"), "block", "name", "other")
+    shared = pairs.select("block", F.array("name", "other").alias("names"))
+    shared = store(shared.withColumn("name", F.explode("names")))
+    own = members.withColumn("names", F.array(F.coalesce("name", unit)))
+    divided = own.unionByName(members.join(shared, ["block", "name"]))
+    return divided.withColumn("block", F.xxhash64("block", "names")).drop("name", "names")
+
+
 def _in_shared_blocks(members: DataFrame) -> DataFrame:
     """Those that are not alone, with their block's number of `members` and commonest `other_id`."""
     members = store(members)

@@ -7,6 +7,7 @@ from string import ascii_uppercase
 
 import pytest
 
+from deedflow.operators import near_matches
 from deedflow.plans.addresses import linkage
 from deedflow.plans.addresses.linkage import group_linked_spellings, link_spellings
 from deedflow.plans.addresses.queries import (
@@ -137,6 +138,36 @@ def test_commoner_namesakes_in_many_towns_hide_no_true_pair(spark):
     assert len(set(right)) >= 0.9 * len(variants)
 
 
+def test_alike_names_are_compared_beside_a_commoner_neighbour(spark):
+    # Made-up homes, each with a deliberately misspelt twin that was sold just as often.
+    def home(postcode, paon, saon=None):
+        return (postcode, paon, saon, f"{postcode[:2] * 3} LANE", "ALTONBURY")
+
+    twins = [
+        {home("AB1 2CD", "7", "GARDEN FLAT"), home("AB1 2CD", "7", "GARDN FLAT")},
+        {home("EF3 4GH", "ROSE COTTAGE"), home("EF3 4GH", "ROSE COTAGE")},
+        {home("JK5 6LM", "ELM COURT", "BASEMENT"), home("JK5 6LM", "ELM CORT", "BASEMNT")},
+        {home("NP7 8QR", "THE GRANARY"), (None, *home("NP7 8QR", "THE GRANRY")[1:])},
+    ]
+    neighbours = [home("AB1 2CD", "7", "TOP FLOOR"), home("EF3 4GH", "MILL HOUSE")]
+    rows, owners = made_up_homes(random.Random(0))
+    rows += [*set().union(*twins), *neighbours * 5]
+    pairs = link_spellings(control_table(spark, rows, SPELLINGS)).collect()
+    added = {frozenset([pair[:5], pair[5:10]]): pair for pair in pairs if pair[:5] not in owners}
+    likely = {names for names, pair in added.items() if pair.match_probability > 0.5}
+    assert likely == set(map(frozenset, twins))
+    assert all(added[names].linked for names in likely if len({name[1] for name in names}) == 2)
+
+
+@pytest.mark.parametrize("small_group", [2, 100])
+def test_near_pairs_are_the_same_in_small_and_large_groups(spark, monkeypatch, small_group):
+    monkeypatch.setattr(near_matches, "MAX_BUCKET_TEXTS", small_group)
+    names = [(1, "OAK"), (1, "OAK"), (1, "OAKS"), (1, "OAKSEY"), (1, "MILL"), (2, "OAKS")]
+    table = control_table(spark, names, "place INT, name STRING")
+    pairs = near_matches.near_pairs(table, "place", "name", "other")
+    assert_same_rows(pairs, [(1, "OAK", "OAKS"), (1, "OAKS", "OAKSEY")])
+
+
 @pytest.mark.parametrize(("crowded", "pairs"), [(6, 15), (3, 9)])
 def test_all_spellings_of_a_dwelling_meet_or_are_split_by_field(spark, monkeypatch, crowded, pairs):
     monkeypatch.setattr(linkage, "CROWDED_BLOCK", crowded)
