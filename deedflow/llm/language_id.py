@@ -8,7 +8,8 @@ import math
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
-from functools import cache, partial
+from functools import cache, partial, reduce
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -47,14 +48,13 @@ BLOCK_BYTES = 8 << 20
 
 _SPACE = ord(" ")
 _CALIBRATION_FOLDS = 8
-_MIN_CALIBRATION_TEXTS = 50
 # Below about so many characters, chance outweighs style in a text's cross-entropy.
 _STEADY_LENGTH = 1000
 _EXCESS_STEP = 0.001
 _FLUSHED_GRAMS = 500_000
 # What a collected count weighs beside its language and n-gram: its number and two offsets.
 _COUNT_BYTES = 16
-_COUNTS = "lang STRING, gram BINARY, calibrates BOOLEAN, count BIGINT"
+_COUNTS = "lang STRING, gram BINARY, fold TINYINT, count BIGINT"
 _PREDICTION = """
     lang_pred STRING, score DOUBLE, cross_entropy DOUBLE, n_symbols BIGINT, rejected BOOLEAN
 """
@@ -76,30 +76,36 @@ def fit_languages(docs: DataFrame, order: int = 4, rejection_rate: float = 0.002
     The models hold every n-gram. They are kept in memory if they are measured to fit a broadcast,
     and otherwise Spark estimates them and keeps them in shards. The results are the same.
 
-    Rejection is calibrated on an eighth of the texts, scored by models that have not seen them, so
-    that about `rejection_rate` of texts like these are rejected. With fewer than 50 such texts, or
-    none in a language, only texts without letters are.
+    Rejection is calibrated on all texts, so that about `rejection_rate` of texts like these are
+    rejected. Each eighth in turn is scored by models of the others. A language that no text is then
+    taken for gets the usual cross-entropy of all texts. If no language has texts in two eighths,
+    there is nothing to calibrate on, and only texts without letters are rejected.
     """
     if order < 2 or not 0 <= rejection_rate < 1:
         raise ValueError("the order must be at least 2, and the rejection rate from 0 to below 1")
     labelled = docs.where(F.col("lang").isNotNull()).select(
         F.col("lang").cast("string"),
         whole_text().alias("text"),
-        (F.xxhash64(whole_text()) % _CALIBRATION_FOLDS == 0).alias("calibrates"),
+        F.pmod(F.xxhash64(whole_text()), F.lit(_CALIBRATION_FOLDS)).cast("tinyint").alias("fold"),
     )
+    folds = range(_CALIBRATION_FOLDS)
+    others = [F.expr(f"sum(if(fold = {fold}, 0, count)) AS without_{fold}") for fold in folds]
     with Scratch(docs.sparkSession) as scratch:
         counts = (
             map_batches(labelled, partial(_count_grams, order), _COUNTS)
             .groupBy("lang", "gram")
-            .agg(F.sum("count").alias("all"), F.expr("sum(if(calibrates, 0, count)) AS trial"))
+            .agg(F.sum("count").alias("all"), *others)
         )
         counts = store_step(scratch, counts)
-        trial = LanguageModels(order, _models(counts, "trial", order, scratch))
-        scored = _identified(labelled.where("calibrates"), trial, scratch)
-        scored = scratch.store(scored.select("lang", "lang_pred", "cross_entropy", "n_symbols"))
-        known = scored.where(F.col("lang").isin(*trial.models) & (F.col("n_symbols") > 0))
-        calibrated = _calibrated(trial, known, rejection_rate)
-        return replace(calibrated, models=_models(counts, "all", order, Scratch(docs.sparkSession)))
+        filled = counts.agg(*[F.bool_or(F.col(f"without_{fold}") < F.col("all")) for fold in folds])
+        scored = [
+            _scored_unseen(labelled, counts, fold, order, scratch)
+            for fold in compress(folds, filled.first())
+        ]
+        languages = LanguageModels(order, _models(counts, "all", order, Scratch(docs.sparkSession)))
+        if not scored:
+            return languages
+        return _calibrated(languages, reduce(DataFrame.union, scored), rejection_rate)
 
 
 def identify_languages(docs: DataFrame, languages: LanguageModels) -> DataFrame:
@@ -164,7 +170,7 @@ def _grams(texts: pa.Array, order: int) -> _Grams:
 
 def _count_grams(order: int, batches: Batches) -> Iterator[Columns]:
     """Counts are summed within the task, and passed on whenever they grow large."""
-    keys, pending = ["lang", "gram", "calibrates"], []
+    keys, pending = ["lang", "gram", "fold"], []
 
     def summed() -> pa.Table:
         sums = pa.concat_tables(pending).group_by(keys, use_threads=False)
@@ -182,16 +188,16 @@ def _count_grams(order: int, batches: Batches) -> Iterator[Columns]:
 
 def _chunk_counts(order: int, batches: Batches) -> Iterator[pa.Table]:
     for batch in batches:
-        classes = pa.table(batch).group_by(["lang", "calibrates"], use_threads=False).aggregate([])
-        for lang, calibrates in zip(classes["lang"], classes["calibrates"]):
-            same = pc.and_(pc.equal(batch["lang"], lang), pc.equal(batch["calibrates"], calibrates))
+        classes = pa.table(batch).group_by(["lang", "fold"], use_threads=False).aggregate([])
+        for lang, fold in zip(classes["lang"], classes["fold"]):
+            same = pc.and_(pc.equal(batch["lang"], lang), pc.equal(batch["fold"], fold))
             texts = batch["text"].filter(same)
             for rows in chunks(texts):
                 distinct, codes, _ = _grams(texts[rows], order)
                 columns = {
                     "lang": pa.repeat(lang, len(distinct)),
                     "gram": to_blobs(distinct.ravel(), np.arange(len(distinct) + 1) * order),
-                    "calibrates": pa.repeat(calibrates, len(distinct)),
+                    "fold": pa.repeat(fold, len(distinct)),
                     "count": np.bincount(codes),
                 }
                 yield pa.table(columns)
@@ -283,16 +289,31 @@ def _excess(entropy, usual, length):
     return (entropy - usual) * (length / (length + _STEADY_LENGTH)) ** 0.5
 
 
-def _calibrated(trial: LanguageModels, scored: DataFrame, rejection_rate: float) -> LanguageModels:
+def _scored_unseen(
+    labelled: DataFrame, counts: DataFrame, fold: int, order: int, scratch: Scratch
+) -> DataFrame:
+    """The texts of one fold, as scored by models of the other folds that know their language."""
+    with Scratch(labelled.sparkSession) as steps:
+        trial = LanguageModels(order, _models(counts, f"without_{fold}", order, steps))
+        unseen = labelled.where((F.col("fold") == fold) & F.col("lang").isin(*trial.models))
+        scored = _identified(unseen, trial, steps).select("lang_pred", "cross_entropy", "n_symbols")
+        return store_step(scratch, scored).where("n_symbols > 0")
+
+
+def _calibrated(
+    languages: LanguageModels, scored: DataFrame, rejection_rate: float
+) -> LanguageModels:
     bits = F.sum(F.round(F.col("cross_entropy") * F.col("n_symbols")).cast("long"))
-    usual = scored.groupBy("lang_pred").agg((bits / F.sum("n_symbols")).alias("usual"))
+    usual = scored.rollup("lang_pred").agg((bits / F.sum("n_symbols")).alias("usual"))
+    entropies = dict(usual.collect())
+    if (pooled := entropies.get(None)) is None:
+        return languages
     excess = _excess(F.col("cross_entropy"), F.col("usual"), F.col("n_symbols"))
     steps = lookup(scored, usual, ["lang_pred"]).groupBy(F.ceil(excess / _EXCESS_STEP)).count()
-    steps, texts = np.array(sorted(steps.collect())).reshape(-1, 2).T
-    if texts.sum() < _MIN_CALIBRATION_TEXTS:
-        return trial
+    steps, texts = np.array(sorted(steps.collect())).T
     limit = steps[np.searchsorted(np.cumsum(texts), (1 - rejection_rate) * texts.sum())]
-    return replace(trial, usual_entropy=dict(usual.collect()), max_excess=limit * _EXCESS_STEP)
+    usual_entropy = {name: entropies.get(name, pooled) for name in languages.models}
+    return replace(languages, usual_entropy=usual_entropy, max_excess=limit * _EXCESS_STEP)
 
 
 def _predict(languages: LanguageModels, texts: pa.Array) -> Columns:

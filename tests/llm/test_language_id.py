@@ -89,6 +89,16 @@ def test_models_of_few_texts_tell_languages_apart(spark):
     assert found.where("lang != lang_pred OR rejected").isEmpty()
 
 
+def test_few_texts_and_a_language_of_one_text_still_reject(spark):
+    rare = "ωψχ φυτ " * 20
+    docs = documents(spark, [*labelled(8, 40), (40, rare, "rare")], LABELLED)
+    texts = [(0, prose(random.Random(9), 200, "cc")), (1, "τχωυ ψφ χτυω " * 50), (2, rare)]
+    found = identify_languages(documents(spark, texts), fit_languages(docs))
+    foreign, jumbled, known = found.orderBy("doc_id").select("lang_pred", "rejected").collect()
+    assert foreign.rejected
+    assert (jumbled, known) == (("rare", True), ("rare", False))
+
+
 def test_a_large_alphabet_keeps_all_of_over_a_million_grams(spark):
     # Random ideographs, made up for the test.
     pick, alphabet = random.Random(5), [chr(0x4E00 + at) for at in range(200)]
