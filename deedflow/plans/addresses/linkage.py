@@ -6,9 +6,9 @@ nearly every field, so, following Winkler (1993), each kind of near miss is a cl
 
 Blocking rules choose the candidates. A rule that names a place, a house and a flat gathers the
 spellings of one dwelling, whose number does not grow with the country, and all of them are compared
-with each other. If such a block is crowded all the same, it is split by one field after the other,
-and its parts meet through their commonest spellings. Wider rules gather neighbours and namesakes.
-Comparing those with their block's commonest spelling supplies the near misses to learn from.
+with each other. If such a block is crowded all the same, its pairs are dealt to tasks in tiles.
+Wider rules gather neighbours and namesakes. Comparing those with their block's commonest spelling
+supplies the near misses to learn from.
 
 Names need no usual form to meet. Every two house names of one place that are within two edits count
 as one more building, and every two such flat names of one building as one more dwelling.
@@ -64,7 +64,7 @@ _WIDE_RULES = (
 )
 # The number of the rule that gathers a dwelling's spellings by their alike names.
 _ALIKE_RULE = -1
-# A dwelling's block with more spellings than this is split.
+# A dwelling's block with more spellings than this is compared in tiles of about so many a side.
 CROWDED_BLOCK = 200
 # Keys that hold a field's commonest near-spelling among the addresses that share a second field.
 _USUAL_FORMS = {
@@ -164,25 +164,25 @@ def _candidate_pairs(spellings: DataFrame) -> DataFrame:
     """Pairs of structs `one` and `other`. Until the last step, only numbers are shuffled."""
     rules = enumerate(_DWELLING_RULES + _WIDE_RULES)
     blocks = F.array(*[_block(rule, *keys) for rule, keys in rules])
-    splits = F.array(*[F.xxhash64(*SPELLING[: count + 1]) for count in range(len(SPELLING))])
     # A fraction drawn from the text breaks ties in the same way in every run.
     standing = F.col("count") + F.xxhash64("spelling") / 2.0**64
     keyed = store(_with_blocking_keys(spellings).withColumn("standing", standing).drop("spelling"))
     members = keyed.select("id", "standing", F.posexplode(blocks).alias("rule", "block"))
     members = members.where("block IS NOT NULL").unionByName(_blocks_of_alike_names(keyed))
     members = _in_shared_blocks(members)
-    of_dwelling = F.col("rule") < len(_DWELLING_RULES)
-    parts = (
-        members.where(of_dwelling & (F.col("members") > CROWDED_BLOCK))
-        .join(spellings.select("id", splits.alias("splits")), "id")
-        .withColumn("split", F.explode("splits"))
-        .select("id", "standing", "rule", F.xxhash64("block", "split").alias("block"))
-    )
-    members = members.unionByName(_in_shared_blocks(parts))
 
-    compact = members.where(of_dwelling & (F.col("members") <= CROWDED_BLOCK))
-    commoner = compact.selectExpr("block", "id AS other_id", "standing AS other_standing")
-    among = compact.drop("other_id").join(commoner, "block").where("standing < other_standing")
+    tiles = F.ceil(F.col("members") / CROWDED_BLOCK)
+    tiled = members.where(F.col("rule") < len(_DWELLING_RULES)).select(
+        "block",
+        "id",
+        "standing",
+        F.pmod(F.xxhash64("id"), tiles).alias("tile"),
+        F.explode(F.sequence(F.lit(0), tiles - 1)).alias("other_tile"),
+    )
+    commoner = tiled.toDF("block", "other_id", "other_standing", "other_tile", "tile")
+    # A broadcast would leave all tiles of a block in one task.
+    among = tiled.join(commoner.hint("merge"), ["block", "tile", "other_tile"])
+    among = among.where("standing < other_standing")
     pairs = among.select("id", "other_id").union(members.select("id", "other_id"))
     pairs = pairs.where("id != other_id").distinct()
     details = spellings.select("id", F.struct("spelling", *SPELLING))

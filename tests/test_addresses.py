@@ -168,15 +168,15 @@ def test_near_pairs_are_the_same_in_small_and_large_groups(spark, monkeypatch, s
     assert_same_rows(pairs, [(1, "OAK", "OAKS"), (1, "OAKS", "OAKSEY")])
 
 
-@pytest.mark.parametrize(("crowded", "pairs"), [(6, 15), (3, 9)])
-def test_all_spellings_of_a_dwelling_meet_or_are_split_by_field(spark, monkeypatch, crowded, pairs):
+@pytest.mark.parametrize("crowded", [6, 3])
+def test_all_spellings_of_a_dwelling_meet_however_crowded(spark, monkeypatch, crowded):
     monkeypatch.setattr(linkage, "CROWDED_BLOCK", crowded)
     towns = ["ALTONBURY"] * 3 + ["ALTONBURRY"] * 2 + ["ALTONBRY"]
     streets = ["LONG MEADOW ROAD"] * 4 + ["LONG MEDOW ROAD"]
     rows = [("AB1 2CD", "7", None, street, town) for street in streets for town in towns]
     table = control_table(spark, rows, SPELLINGS)
     scored = link_spellings(table)
-    assert scored.count() == pairs
+    assert scored.count() == 15
     assert group_linked_spellings(table, scored).select("property_id").distinct().count() == 1
 
 
