@@ -32,12 +32,13 @@ def probe_filter(
 ) -> DataFrame:
     """Add `output`, false for keys that are surely absent. `rows` should hold each key once."""
     all_set = " AND ".join(f"({word} & {bit}) != 0" for word, bit in _bits().items())
-    probed = rows.withColumns(_hashes(key, blocks)).join(bloom, "block", "left")
+    hashed = rows.withColumns(_hashes(key, blocks, "_block"))
+    probed = hashed.join(bloom.withColumnRenamed("block", "_block"), "_block", "left")
     return probed.select(*rows.columns, F.expr(f"coalesce({all_set}, false)").alias(output))
 
 
-def _hashes(key: str, blocks: int) -> dict[str, Column]:
-    return {"block": F.pmod(F.xxhash64(key), F.lit(blocks)), "_bits": F.xxhash64(F.lit(1), key)}
+def _hashes(key: str, blocks: int, block: str = "block") -> dict[str, Column]:
+    return {block: F.pmod(F.xxhash64(key), F.lit(blocks)), "_bits": F.xxhash64(F.lit(1), key)}
 
 
 def _bits() -> dict[str, str]:

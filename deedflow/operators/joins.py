@@ -107,6 +107,18 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return _screened(rows, keys, [key], count).where("_passes").select(*rows.columns)
 
 
+def split_by_keys(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys may be in a stored table, and all others, without shuffling either.
+
+    A Bloom filter decides, so the first part also holds a few keys that the table lacks. Given the
+    same table, a key falls on the same side in whichever rows it occurs.
+    """
+    screened = _screened(rows, table, keys, table.count())
+    return tuple(screened.where(side).select(*rows.columns) for side in ("_passes", "NOT _passes"))
+
+
 def broadcast_bytes(key: str) -> Column:
     """Aggregates what a column of keys would weigh in a broadcast."""
     return F.sum(F.octet_length(F.col(key).cast("string")) + _BYTES_PER_ENTRY)

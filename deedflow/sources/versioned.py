@@ -29,6 +29,8 @@ from deedflow.sources.inputs import control_table
 
 # What Spark puts in the name of a partition whose value is null.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Ids and keys are hex text, which Zstandard halves and Snappy cannot shrink.
+_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 
 @dataclass(frozen=True)
@@ -65,9 +67,9 @@ class VersionedTable:
         names = self._versions.names()
         return Version(**json.loads(self._versions.read_text(names[-1]))) if names else Version()
 
-    def read(self) -> DataFrame:
-        """The current rows. Later writes do not affect the returned DataFrame."""
-        return self._read(self.current().folders)
+    def read(self, version: Version | None = None) -> DataFrame:
+        """The rows of a version, or the current ones. Later writes do not affect the result."""
+        return self._read((version or self.current()).folders)
 
     def read_with_files(self, column: str) -> DataFrame:
         """The current rows of an unpartitioned table, with the URI of each one's file."""
@@ -98,17 +100,25 @@ class VersionedTable:
         if self.partition_by:
             # Each task would leave a file in every partition. Spark splits large ones by size.
             rows = rows.hint("rebalance", self.partition_by)
-        rows.write.parquet(folder, partitionBy=self.partition_by)
+        self._write(rows, folder)
         return folder
 
-    def read_staged(self, folder: str) -> DataFrame:
-        """The rows of a staged folder, for inspecting them before they are published."""
-        return self._read([folder])
+    def stage_partitions(self, rows: DataFrame, values: Collection[int | None]) -> list[str]:
+        """Stage the rows' partitions with the given values; return them after the other ones."""
+        column = F.col(self.partition_by)
+        kept = [folder for value, folder in self.partitions().items() if value not in values]
+        chosen = column.isin([value for value in values if value is not None])
+        staged = self.stage(rows.where(chosen | column.isNull() if None in values else chosen))
+        return [*kept, *self._partitions_in([staged]).values()]
 
-    def publish(self, folder: str, **notes: Any) -> None:
+    def read_staged(self, *folders: str) -> DataFrame:
+        """The rows of staged folders, for inspecting them before they are published."""
+        return self._read(list(folders))
+
+    def publish(self, *folders: str, **notes: Any) -> None:
         """Make staged or already existing Parquet data the table's contents, without copying it."""
         last = self.current()
-        self._commit(last, [qualified(self.spark, folder)], last.notes | notes)
+        self._commit(last, [qualified(self.spark, name) for name in folders], last.notes | notes)
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Replace all rows. The new rows may be computed from the current ones."""
@@ -130,11 +140,8 @@ class VersionedTable:
         self, rows: DataFrame, values: Collection[int | None], **notes: Any
     ) -> None:
         """Replace the partitions with the given values by those of `rows`, and keep the others."""
-        last, column = self.current(), F.col(self.partition_by)
-        kept = [folder for value, folder in self.partitions().items() if value not in values]
-        chosen = column.isin([value for value in values if value is not None])
-        staged = self.stage(rows.where(chosen | column.isNull() if None in values else chosen))
-        self._commit(last, [*kept, *self._partitions_in([staged]).values()], last.notes | notes)
+        last = self.current()
+        self._commit(last, self.stage_partitions(rows, values), last.notes | notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         if self.partition_by:
@@ -160,6 +167,9 @@ class VersionedTable:
         source = other.current()
         self._start_anew(source.folders, source.notes)
 
+    def _write(self, rows: DataFrame, location: str) -> None:
+        rows.write.options(**_COMPRESSION).parquet(location, partitionBy=self.partition_by)
+
     def _start_anew(self, folders: list[str], notes: dict[str, Any]) -> None:
         last = self.current()
         self._commit(replace(last, generation=last.generation + 1), folders, notes)

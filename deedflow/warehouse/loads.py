@@ -48,7 +48,7 @@ from deedflow.warehouse.audit import (
     with_statuses,
 )
 from deedflow.warehouse.catalog import Warehouse
-from deedflow.warehouse.marts import marts_are_current, rebuild_marts
+from deedflow.warehouse.marts import Revision, marts_are_current, rebuild_marts
 from deedflow.warehouse.raw import CONFLICT, StagedFile, merge_into, merged_files, stamped
 
 log = logging.getLogger(__name__)
@@ -103,9 +103,10 @@ class Load:
 
     def resume(self, up_to: int | None = None) -> LoadReport:
         """Finish the files that are already registered, merging none with an id beyond `up_to`."""
-        self.merge(up_to)
-        failed = self.audit_merge()
-        return LoadReport(self.publish(), failed)
+        with Scratch(self.warehouse.spark) as stage:
+            revision = self._merge_due(up_to, stage)
+            failed = self.audit_merge()
+            return LoadReport(self.publish(revision), failed)
 
     def retry(self, audit_ids: Collection[int]) -> LoadReport:
         """Try FAILED files again. Those that failed after their merge only need the marts."""
@@ -181,19 +182,8 @@ class Load:
 
     def merge(self, up_to: int | None = None) -> None:
         """Merge the LANDED files, up to an audit id, whose outcome the raw table does not hold."""
-        landed, known = self._files(LANDED), self._outcomes()
-        due = [file for file in landed if up_to is None or file.audit_id <= up_to]
-        waiting = [file for file in due if file.audit_id not in known]
-        if not waiting:
-            return
-        unaudited = [known[file.audit_id] for file in landed if file.audit_id in known]
-        try:
-            self._merge(waiting, unaudited)
-        except Exception as error:
-            stored = self._outcomes()
-            unmerged = [file.audit_id for file in waiting if file.audit_id not in stored]
-            record_failure(self.warehouse.audit, unmerged, error, self.now)
-            raise
+        with Scratch(self.warehouse.spark) as stage:
+            self._merge_due(up_to, stage)
 
     def audit_merge(self) -> dict[str, str]:
         """Move merged files on to STAGED or FAILED, and return the reason for each failure."""
@@ -203,12 +193,12 @@ class Load:
         reasons = {file.s3_path: known[file.audit_id].error_message for file in merged}
         return {path: reason for path, reason in reasons.items() if reason}
 
-    def publish(self) -> list[str]:
+    def publish(self, revision: Revision | None = None) -> list[str]:
         """Rebuild the marts if they are behind, and return the paths that became LOADED."""
         staged = self._files(STAGED)
         if staged or not marts_are_current(self.warehouse):
             audit_ids = [file.audit_id for file in staged]
-            rebuild_marts(self.warehouse, self.now, audit_ids, self.required_tests)
+            rebuild_marts(self.warehouse, self.now, audit_ids, self.required_tests, revision)
         return [file.s3_path for file in staged]
 
     def registered_files(self) -> DataFrame:
@@ -236,23 +226,39 @@ class Load:
             kept = [outcome for outcome in known.values() if outcome.audit_id not in audit_ids]
             self.warehouse.raw.annotate(outcomes=kept)
 
-    def _merge(self, files: list[Row], unaudited: list[StatusChange]) -> None:
+    def _merge_due(self, up_to: int | None, stage: Scratch) -> Revision | None:
+        landed, known = self._files(LANDED), self._outcomes()
+        due = [file for file in landed if up_to is None or file.audit_id <= up_to]
+        waiting = [file for file in due if file.audit_id not in known]
+        if not waiting:
+            return None
+        unaudited = [known[file.audit_id] for file in landed if file.audit_id in known]
+        try:
+            return self._merge(waiting, unaudited, stage)
+        except Exception as error:
+            stored = self._outcomes()
+            unmerged = [file.audit_id for file in waiting if file.audit_id not in stored]
+            record_failure(self.warehouse.audit, unmerged, error, self.now)
+            raise
+
+    def _merge(self, files: list[Row], unaudited: list[StatusChange], stage: Scratch) -> Revision:
         raw = self.warehouse.raw
+        before = raw.current()
 
         def notes(rejected: Collection[int] = ()) -> dict[str, list[StatusChange]]:
             new = [_outcome(file, scan, file.audit_id in rejected) for file in files]
             return {"outcomes": unaudited + new}
 
-        with Scratch(raw.spark) as stage:
-            scan = scan_csv(self.landing, [file.s3_path for file in files], stage=stage)
-            with_rows = [file for file in files if scan.row_counts.get(file.s3_path)]
-            staged = stamped(_with_actions(scan.rows, with_rows), self.now)
-            if not with_rows:
-                raw.annotate(**notes())
-            elif all(file.file_type == ANNUAL for file in with_rows):
-                raw.append(unseen_rows(raw.read(), staged, SALE_ID, "audit_id"), **notes())
-            else:
-                merge_into(raw, staged, "audit_id", "action", notes)
+        scan = scan_csv(self.landing, [file.s3_path for file in files], stage=stage)
+        with_rows = [file for file in files if scan.row_counts.get(file.s3_path)]
+        staged = stamped(_with_actions(scan.rows, with_rows), self.now)
+        if not with_rows:
+            raw.annotate(**notes())
+        elif all(file.file_type == ANNUAL for file in with_rows):
+            raw.append(unseen_rows(raw.read(), staged, SALE_ID, "audit_id"), **notes())
+        else:
+            merge_into(raw, staged, "audit_id", "action", notes)
+        return Revision(before, scan.rows)
 
 
 def _with_actions(rows: DataFrame, files: list[Row]) -> DataFrame:

@@ -1,6 +1,7 @@
-"""Rebuilding the marts in full, and keeping them in step with change files."""
+"""Rebuilding the marts from the raw table, and keeping them in step with change files."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 from functools import partial, reduce
 
@@ -9,41 +10,58 @@ from pyspark.sql import functions as F
 
 from deedflow.functions.addresses import property_key
 from deedflow.operators.checks import Check, run_checks
-from deedflow.operators.joins import lookup, salted_lookup
+from deedflow.operators.joins import lookup, salted_lookup, split_by_keys
 from deedflow.operators.merge import ChangeBacklog, replace_keys
-from deedflow.schemas import ADDRESS, LOADED, SOURCE_FILE
+from deedflow.schemas import ADDRESS, LOADED, SALE_ID, SOURCE_FILE
 from deedflow.session import run_together
 from deedflow.sources.scratch import Scratch
-from deedflow.sources.versioned import VersionedTable
+from deedflow.sources.versioned import Version, VersionedTable
 from deedflow.warehouse import models
 from deedflow.warehouse.audit import StatusChange, record_failure, record_statuses
-from deedflow.warehouse.catalog import Warehouse
+from deedflow.warehouse.catalog import FACT_PARTITION, Warehouse
 from deedflow.warehouse.raw import MergeOutcome, apply_change_files
 
+# Files beyond this share of the raw table's rows leave too little of the marts worth keeping.
+MAX_REVISED_SHARE = 0.2
+
+
+@dataclass(frozen=True)
+class Revision:
+    """The raw table's latest merge: the version `before` it, and the `rows` of the merged files."""
+
+    before: Version
+    rows: DataFrame
+
 
 def rebuild_marts(
     warehouse: Warehouse,
     now: datetime,
     audit_ids: Sequence[int] = (),
     required_tests: Sequence[Check] = (),
+    revision: Revision | None = None,
 ) -> None:
     """Replace the three marts from the raw table, and mark the given files LOADED.
 
     The marts are written side by side and published only when all three are complete and pass the
     `required_tests`. On an error the files are marked FAILED, any mart that was published already
     is put back, and the error is raised.
+
+    Marts that lack nothing but the `revision` pass on the rows that it cannot have changed, and
+    only the others are derived anew. The result is the same as without it.
     """
     before = {name: table.current() for name, table in warehouse.marts.items()}
     try:
         raw_folders = warehouse.raw.current().folders
         rows = models.star_models(warehouse.raw.read(), warehouse.date_formats)
-        writes = [partial(table.stage, rows[name]) for name, table in warehouse.marts.items()]
-        folders = dict(zip(warehouse.marts, run_together(warehouse.spark, *writes)))
+        if revision and _can_revise(warehouse, revision):
+            folders = _stage_revised(warehouse, rows, revision)
+        else:
+            folders = _stage_whole(warehouse, rows)
         if required_tests:
-            staged = {name: warehouse.marts[name].read_staged(folders[name]) for name in folders}
+            staged = {name: warehouse.marts[name].read_staged(*folders[name]) for name in folders}
             run_checks(rows | staged, required_tests).require_passed()
         for name, table in warehouse.marts.items():
-            table.publish(folders[name], built_from=raw_folders)
+            table.publish(*folders[name], **_build_notes(warehouse, raw_folders, folders[name]))
     except Exception as error:
         for name, table in warehouse.marts.items():
             if table.current() != before[name]:
@@ -110,3 +128,65 @@ def refresh_properties(dimension: VersionedTable, backlog: ChangeBacklog) -> Dat
         rows_before.alias("rows_before"),
         rows_after.alias("rows_after"),
     )
+
+
+def _build_notes(warehouse: Warehouse, raw_folders: list[str], folders: list[str]) -> dict:
+    """What a mart was built from, how its dates were read, and where the build left its rows."""
+    formats = list(warehouse.date_formats)
+    return {"built_from": raw_folders, "date_formats": formats, "built_into": folders}
+
+
+def _can_revise(warehouse: Warehouse, revision: Revision) -> bool:
+    """Whether the marts are just what a build before the revision would give, and it is small."""
+    for table in warehouse.marts.values():
+        version = table.current()
+        expected = _build_notes(warehouse, revision.before.folders, version.folders)
+        if any(version.notes.get(name) != value for name, value in expected.items()):
+            return False
+    return revision.rows.count() <= MAX_REVISED_SHARE * warehouse.raw.read().count()
+
+
+def _stage_whole(warehouse: Warehouse, rows: dict[str, DataFrame]) -> dict[str, list[str]]:
+    writes = [partial(table.stage, rows[name]) for name, table in warehouse.marts.items()]
+    folders = run_together(warehouse.spark, *writes)
+    return {name: [folder] for name, folder in zip(warehouse.marts, folders)}
+
+
+def _stage_revised(
+    warehouse: Warehouse, rows: dict[str, DataFrame], revision: Revision
+) -> dict[str, list[str]]:
+    """The folders of marts in which the properties that a revision touches are derived anew.
+
+    All other rows are copied without a shuffle, and years without a touched sale keep their files.
+    """
+    marts, key = warehouse.marts, ["property_key"]
+    if marts_are_current(warehouse):
+        return {name: table.current().folders for name, table in marts.items()}
+    with Scratch(warehouse.spark) as scratch:
+        touched = scratch.store(_touched_sales(warehouse, revision))
+        years = [year for (year,) in touched.select(FACT_PARTITION).distinct().collect()]
+        their_rows, _ = split_by_keys(models.with_property_key(warehouse.raw.read()), touched, key)
+        sales = models.clean(scratch.store(their_rows.drop(*key)), warehouse.date_formats)
+
+        def revised(name: str, new_rows: DataFrame) -> DataFrame:
+            return split_by_keys(marts[name].read(), touched, key)[1].unionByName(new_rows)
+
+        facts = revised(models.FACT, models.sale_facts(models.enrich(sales)))
+        properties = revised(models.DIM_PROPERTY, models.property_dimension(sales))
+        of_facts, of_properties, of_days = run_together(
+            warehouse.spark,
+            partial(marts[models.FACT].stage_partitions, facts, years),
+            partial(marts[models.DIM_PROPERTY].stage, properties),
+            partial(marts[models.DIM_DATE].stage, rows[models.DIM_DATE]),
+        )
+    return {models.FACT: of_facts, models.DIM_PROPERTY: [of_properties], models.DIM_DATE: [of_days]}
+
+
+def _touched_sales(warehouse: Warehouse, revision: Revision) -> DataFrame:
+    """The property key and year of at least every sale that a revision wrote or removed."""
+    raw, columns = warehouse.raw, [*ADDRESS, "date_of_transfer"]
+    stored = raw.read(revision.before).where(F.col(SALE_ID).isNotNull())
+    named, _ = split_by_keys(stored, revision.rows, [SALE_ID])
+    sales = named.select(*columns).unionByName(revision.rows.select(*columns))
+    transactions = models.enrich(models.clean(sales, warehouse.date_formats))
+    return transactions.select(property_key().alias("property_key"), FACT_PARTITION)

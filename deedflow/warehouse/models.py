@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedflow.functions.addresses import property_key
+from deedflow.functions.addresses import property_key, surrogate_key
 from deedflow.functions.cleaning import (
     blank_to_null,
     date_in_formats,
@@ -87,6 +87,13 @@ def enrich(staging: DataFrame) -> DataFrame:
     return staging.selectExpr(*enriched_columns(staging.columns))
 
 
+def with_property_key(raw: DataFrame) -> DataFrame:
+    """Raw rows as they are, with the key of their cleaned address."""
+    address = {f"_clean_{name}": F.expr(CLEANING_RULES[name](name)) for name in ADDRESS}
+    key = surrogate_key(*address).alias("property_key")
+    return raw.withColumns(address).select(*raw.columns, key)
+
+
 def valid_sales(raw: DataFrame, as_of: date) -> DataFrame:
     """The enriched rows fit for market analysis: a price above 0, and a date up to `as_of`."""
     parsed = ("price", "date_of_transfer")

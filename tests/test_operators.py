@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from deedflow.operators.bloom import blocks_for, build_filter, probe_filter
 from deedflow.operators.components import with_components
-from deedflow.operators.joins import latest_before, lookup, salted_lookup
+from deedflow.operators.joins import latest_before, lookup, salted_lookup, split_by_keys
 from deedflow.operators.medians import exact_medians
 from deedflow.operators.near_matches import near_matches
 from deedflow.operators.period_effects import period_effects
@@ -160,3 +160,11 @@ def test_nested_means_lean_on_the_level_above(spark):
     asked = control_table(spark, [("t", "a", 0.0), ("t", "new", 0.0), (None, None, 1.0)], schema)
     expected = [("t", "a", 17 / 3), ("t", "new", 4.0), (None, None, 1.0)]
     assert_same_rows(means.refine(asked), expected)
+
+
+def test_splitting_by_keys_loses_no_row_and_alters_no_column(spark):
+    rows = spark.range(3000).selectExpr("nullif(id % 1000, 0) AS key", "id AS block")
+    wanted = rows.where("block < 10")
+    likely, others = split_by_keys(rows, wanted, ["key"])
+    assert_same_rows(likely.union(others), rows)
+    assert others.where("key IS NULL OR key < 10").isEmpty() and likely.count() < 60
