@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from deedflow.functions.addresses import property_key
 from deedflow.operators.checks import Check, run_checks
-from deedflow.operators.joins import lookup, salted_lookup, split_by_keys
-from deedflow.operators.merge import ChangeBacklog, replace_keys
+from deedflow.operators.joins import lookup, split_by_keys
+from deedflow.operators.merge import ChangeBacklog
 from deedflow.schemas import ADDRESS, LOADED, SALE_ID, SOURCE_FILE
 from deedflow.session import run_together
 from deedflow.sources.scratch import Scratch
@@ -112,16 +112,17 @@ def refresh_properties(dimension: VersionedTable, backlog: ChangeBacklog) -> Dat
     versions = backlog.versions(touched_only=True).select(*ADDRESS, "began_by", "ended_by")
     touched = scratch.store(models.clean(versions).groupBy(*ADDRESS).agg(gain.alias("gain")))
 
-    their_sales = salted_lookup(models.clean(backlog.merged()), touched, ADDRESS, "left_semi")
-    refreshed = scratch.store(
-        lookup(touched, models.describe_properties(their_sales), ADDRESS).fillna({"row_count": 0})
-    )
-    rows_after = F.col("row_count")
-    dimension.replace(replace_keys(dimension.read(), refreshed, ADDRESS, deleted=rows_after == 0))
+    # An address that is taken for touched by chance is so on both sides, and comes back unchanged.
+    their_sales, _ = split_by_keys(models.clean(backlog.merged()), touched, ADDRESS)
+    _, untouched = split_by_keys(dimension.read(), touched, ADDRESS)
+    refreshed = scratch.store(models.describe_properties(their_sales))
+    dimension.replace(untouched.unionByName(refreshed.select(*untouched.columns)))
 
+    moved = lookup(touched.where("gain != 0"), refreshed.select(*ADDRESS, "row_count"), ADDRESS)
+    rows_after = F.coalesce("row_count", F.lit(0))
     rows_before = rows_after - F.col("gain")
     action = F.when(rows_before == 0, "added").when(rows_after == 0, "removed").otherwise("kept")
-    return refreshed.where("gain != 0").select(
+    return moved.select(
         *ADDRESS,
         property_key().alias("property_key"),
         action.alias("action"),
