@@ -7,12 +7,17 @@ texts that share a remainder, three fifths of their characters, are ever compare
 
 Many texts can share a remainder, as the numbered streets of one estate do. Those go through a finer
 and costlier index instead: what remains when any two single characters are deleted.
+
+An index multiplies the rows to shuffle, whereas a glance at their characters tells most pairs apart.
+So a text starts with its whole group as its bucket, then tries three segments, and gets to the five
+only through buckets that are crowded each time.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations, product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedflow.operators.joins import lookup
@@ -20,7 +25,8 @@ from deedflow.sources.scratch import store
 
 MAX_EDITS = 2
 MAX_BUCKET_TEXTS = 100
-_SEGMENTS = 5
+# The segments of each index in turn, and how many times MAX_BUCKET_TEXTS its buckets may hold.
+_INDEXES = ((0, 20), (3, 20), (5, 1))
 
 
 def near_matches(
@@ -29,29 +35,38 @@ def near_matches(
     """Pairs of rows of one group whose texts are at most two edits apart, with their `edits`.
 
     An edit inserts, deletes or replaces one code point. The rows of each side are distinct, and
-    the sides share no column names but `group`. `right` is read more than once.
+    the sides share no column names but `group`. Both are read more than once.
     """
     bucket = [*group, "_remainder"]
-    asked = _with_remainders(left, left_text, growth=(-1, 0, 1))
-    indexed = _with_remainders(right, right_text, growth=(0,))
-    crowded = store(indexed.groupBy(*bucket).count().where(F.col("count") > MAX_BUCKET_TEXTS))
+    left = left.withColumn("_left_set", _character_set(left_text))
+    right = right.withColumn("_right_set", _character_set(right_text))
 
     def candidates(some: DataFrame, others: DataFrame) -> DataFrame:
         # Remainders multiply the rows behind the back of Spark's estimate, so never broadcast.
         return some.join(others.hint("merge"), bucket).drop("_remainder")
 
-    def refined(rows: DataFrame, text: str) -> DataFrame:
-        in_crowds = lookup(rows, crowded, bucket, "left_semi").drop("_remainder").distinct()
-        return _with_deletions(in_crowds, text)
-
-    if crowded.isEmpty():
-        pairs = candidates(asked, indexed)
+    found = []
+    for segments, room in _INDEXES:
+        asked = _with_remainders(left, left_text, segments, growth=(-1, 0, 1))
+        indexed = _with_remainders(right, right_text, segments, growth=(0,))
+        sizes = indexed.groupBy(*bucket).count()
+        crowded = store(sizes.where(F.col("count") > room * MAX_BUCKET_TEXTS))
+        if crowded.isEmpty():
+            found.append(candidates(asked, indexed))
+            break
+        sides = (asked, indexed)
+        found.append(candidates(*[lookup(side, crowded, bucket, "left_anti") for side in sides]))
+        in_crowds = (lookup(side, crowded, bucket, "left_semi") for side in sides)
+        left, right = (store(side.drop("_remainder").distinct()) for side in in_crowds)
     else:
-        pairs = candidates(asked, lookup(indexed, crowded, bucket, "left_anti")).unionByName(
-            candidates(refined(asked, left_text), refined(indexed, right_text))
-        )
-    edits = F.levenshtein(left_text, right_text, MAX_EDITS)
-    return pairs.withColumn("edits", edits).where("edits >= 0").distinct()
+        asked, indexed = _with_deletions(left, left_text), _with_deletions(right, right_text)
+        found.append(candidates(asked, indexed))
+
+    # An edit takes at most one character out of a text's set, and brings at most one into it.
+    unshared = "greatest(bit_count(_left_set & ~_right_set), bit_count(_right_set & ~_left_set))"
+    edits = F.when(F.expr(unshared) <= MAX_EDITS, F.levenshtein(left_text, right_text, MAX_EDITS))
+    pairs = reduce(DataFrame.unionByName, found).withColumn("edits", edits)
+    return pairs.where("edits >= 0").drop("_left_set", "_right_set").distinct()
 
 
 def near_pairs(texts: DataFrame, group: str, text: str, other: str) -> DataFrame:
@@ -70,12 +85,24 @@ def near_pairs(texts: DataFrame, group: str, text: str, other: str) -> DataFrame
     return pairs.where(F.col(text) < F.col(other))
 
 
-def _with_remainders(rows: DataFrame, text: str, growth: Sequence[int]) -> DataFrame:
-    """One row per way to cut out two segments, each of which may have grown by any of `growth`."""
+def _character_set(text: str) -> Column:
+    """The characters of a text as the bits of a long, by their code points modulo 64."""
+    add = "(bits, letter) -> bits | shiftleft(1L, ascii(letter) & 63)"
+    return F.expr(f"aggregate(split(`{text}`, ''), 0L, {add})")
+
+
+def _with_remainders(rows: DataFrame, text: str, segments: int, growth: Sequence[int]) -> DataFrame:
+    """One row per way to cut out two segments, each of which may have grown by any of `growth`.
+
+    Of two adjacent segments only the joint growth matters. Without segments, nothing remains.
+    """
+    if not segments:
+        return rows.withColumn("_remainder", F.lit(0))
     ways = ", ".join(
         f"({first}, {second}, {first_grew}, {second_grew})"
-        for first, second in combinations(range(_SEGMENTS), 2)
+        for first, second in combinations(range(segments), 2)
         for first_grew, second_grew in product(growth, repeat=2)
+        if second > first + 1 or first_grew - second_grew in (0, 1)
     )
     cuts = _on_all_cores(rows).selectExpr(
         "*",
@@ -85,7 +112,7 @@ def _with_remainders(rows: DataFrame, text: str, growth: Sequence[int]) -> DataF
     original_length = "(_length - _first_grew - _second_grew)"
 
     def start(segment: str) -> str:
-        return f"int({original_length} * ({segment}) DIV {_SEGMENTS})"
+        return f"int({original_length} * ({segment}) DIV {segments})"
 
     first_end, second_end = start("_first + 1"), start("_second + 1")
     remainder = f"""xxhash64(

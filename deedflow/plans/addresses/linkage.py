@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from deedflow.functions.addresses import fold
 from deedflow.operators.components import with_components
-from deedflow.operators.joins import lookup
+from deedflow.operators.joins import lookup, split_by_keys
 from deedflow.operators.near_matches import MAX_EDITS, near_pairs
 from deedflow.plans.addresses.spellings import SPELLING, suggest_spellings
 from deedflow.sources.inputs import control_table
@@ -108,8 +108,11 @@ def group_linked_spellings(staging: DataFrame, links: DataFrame) -> DataFrame:
 
     spellings = staging.groupBy(*SPELLING).agg(F.count("*").alias("row_count"))
     edges = links.where("linked").select(label("").alias("one"), label("other_").alias("other"))
-    labelled = spellings.withColumn("label", label(""))
-    return with_components(labelled, "label", edges, "property_id").drop("label")
+    edges = store(edges)
+    ends = edges.select(F.explode(F.array("one", "other")).alias("label"))
+    linked, alone = split_by_keys(spellings.withColumn("label", label("")), ends, ["label"])
+    grouped = with_components(linked, "label", edges, "property_id").drop("label")
+    return grouped.unionByName(alone.withColumnRenamed("label", "property_id"))
 
 
 def _folded_spellings(staging: DataFrame) -> DataFrame:
