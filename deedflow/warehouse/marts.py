@@ -186,8 +186,11 @@ def _stage_revised(
 def _touched_sales(warehouse: Warehouse, revision: Revision) -> DataFrame:
     """The property key and year of at least every sale that a revision wrote or removed."""
     raw, columns = warehouse.raw, [*ADDRESS, "date_of_transfer"]
-    stored = raw.read(revision.before).where(F.col(SALE_ID).isNotNull())
-    named, _ = split_by_keys(stored, revision.rows, [SALE_ID])
-    sales = named.select(*columns).unionByName(revision.rows.select(*columns))
+    if set(revision.before.folders) <= set(raw.current().folders):
+        sales = raw.read_appended_since(revision.before)
+    else:
+        stored = raw.read(revision.before).where(F.col(SALE_ID).isNotNull())
+        named, _ = split_by_keys(stored, revision.rows, [SALE_ID])
+        sales = named.select(*columns).unionByName(revision.rows.select(*columns))
     transactions = models.enrich(models.clean(sales, warehouse.date_formats))
     return transactions.select(property_key().alias("property_key"), FACT_PARTITION)

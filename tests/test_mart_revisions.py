@@ -56,3 +56,12 @@ def test_marts_that_read_dates_otherwise_pass_on_no_rows(spark, load):
     load.warehouse.date_formats = ["dd/MM/yyyy"]
     load.run(*downloads(spark, (2025, [sale("new")])))
     assert_as_if_built_anew(load.warehouse)
+
+
+def test_reloading_a_year_rewrites_only_the_facts_of_years_that_gain_a_sale(spark, load):
+    facts = load.warehouse.marts[models.FACT]
+    before = facts.partitions()
+    load.run(*downloads(spark, (2025, [sale("old 1"), sale("new"), sale(None, paon="1A")])))
+    assert len(load.reload_year(2025).loaded) == 1
+    assert_as_if_built_anew(load.warehouse)
+    assert [year for year, folder in facts.partitions().items() if folder != before[year]] == [2025]
