@@ -144,10 +144,14 @@ def _with_blocking_keys(spellings: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("rows"))
     )
     suggestions = store(suggest_spellings(names))
+    uses = spellings.selectExpr("id", f"inline(array({entries}))")
+    unusual, _ = split_by_keys(uses, suggestions, ["place", "name"])
+    doubtful, others = split_by_keys(spellings, store(unusual.select("id")), ["id"])
     for usual, (name, place) in _USUAL_FORMS.items():
         forms = suggestions.where(F.col("place.usual") == usual)
         forms = forms.select("place.value", "name", "suggestion").toDF(place, name, usual)
-        spellings = lookup(spellings, forms, [place, name])
+        doubtful = lookup(doubtful, forms, [place, name])
+    spellings = doubtful.unionByName(others, allowMissingColumns=True)
     house_name = F.coalesce("house_in_postcode", "house_in_street", "paon")
     first_half = fold(F.substring_index("spelling.postcode", " ", 1))
     return spellings.withColumns(
@@ -187,10 +191,11 @@ def _candidate_pairs(spellings: DataFrame) -> DataFrame:
     among = tiled.join(commoner.hint("merge"), ["block", "tile", "other_tile"])
     among = among.where("standing < other_standing")
     pairs = among.select("id", "other_id").union(members.select("id", "other_id"))
-    pairs = pairs.where("id != other_id").distinct()
+    pairs = store(pairs.where("id != other_id").distinct())
     details = spellings.select("id", F.struct("spelling", *SPELLING))
-    pairs = lookup(pairs, details.toDF("id", "one"), ["id"], "inner")
-    return lookup(pairs, details.toDF("other_id", "other"), ["other_id"], "inner")
+    ones, _ = split_by_keys(details.toDF("id", "one"), pairs, ["id"])
+    others, _ = split_by_keys(details.toDF("other_id", "other"), pairs, ["other_id"])
+    return lookup(lookup(pairs, ones, ["id"], "inner"), others, ["other_id"], "inner")
 
 
 def _block(rule: int, required: tuple[str, ...], optional: tuple[str, ...] = ()) -> Column:
@@ -206,25 +211,34 @@ def _blocks_of_alike_names(keyed: DataFrame) -> DataFrame:
     ]
     members = keyed.where("house != ''").withColumn("block", F.explode(F.array(*places)))
     members = members.where("block IS NOT NULL")
+    members = members.withColumn("by_name", F.col("house_name").isNotNull())
     for unit in ("house", "flat"):
         members = _divided_by(members, unit)
-    return members.select("id", "standing", F.lit(_ALIKE_RULE).alias("rule"), "block")
+    # The block of one flat in a numbered house is that of a dwelling rule over again.
+    members = members.where("by_name")
+    return store(members.select("id", "standing", F.lit(_ALIKE_RULE).alias("rule"), "block"))
 
 
 def _divided_by(members: DataFrame, unit: str) -> DataFrame:
     """Divide each `block` into one per number or name of a unit, and one per two alike names."""
     members = members.withColumn("name", F.col(f"{unit}_name"))
-    pairs = near_pairs(members.where("name != ''"), "block", "name", "other")
+    named = members.where("name != ''")
+    pairs = near_pairs(named, "block", "name", "other")
     shared = pairs.select("block", F.array("name", "other").alias("names"))
     shared = store(shared.withColumn("name", F.explode("names")))
     own = members.withColumn("names", F.array(F.coalesce("name", unit)))
-    divided = own.unionByName(members.join(shared, ["block", "name"]))
+    alike = named.join(shared, ["block", "name"]).withColumn("by_name", F.lit(True))
+    divided = own.unionByName(alike)
     return divided.withColumn("block", F.xxhash64("block", "names")).drop("name", "names")
 
 
 def _in_shared_blocks(members: DataFrame) -> DataFrame:
     """Those that are not alone, with their block's number of `members` and commonest `other_id`."""
-    members = store(members)
+    # Nearly all are alone, and shuffling five bytes of each block's hash is enough to show that.
+    members = members.withColumn("mark", F.shiftrightunsigned("block", 24))
+    marks = members.select("mark").repartition("mark").groupBy("mark").count()
+    members, _ = split_by_keys(members, store(marks.where("count > 1").select("mark")), ["mark"])
+    members = store(members.drop("mark"))
     blocks = members.groupBy("block").agg(
         F.max_by("id", "standing").alias("other_id"), F.count("*").alias("members")
     )

@@ -3,6 +3,7 @@
 import pytest
 
 from deedflow.operators import near_matches
+from deedflow.plans.addresses.linkage import link_spellings
 from deedflow.sources.scratch import store
 from tests.shuffles import shuffled_rows
 
@@ -15,3 +16,15 @@ def test_only_crowded_groups_are_indexed_and_coarsely_at_first(spark, names, row
     pairs, shuffled = shuffled_rows(spark, lambda: near_matches.near_matches(*sides).collect())
     assert [pair.edits for pair in pairs] == [2] * names
     assert shuffled < rows_per_name * names
+
+
+def test_spellings_without_a_candidate_are_shuffled_once_per_rule(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    # Only the first and the last spelling share a place.
+    places = [f"md5(string(id % 2000)) AS {name}" for name in ("postcode", "street")]
+    others = ["'7' AS paon", "string(NULL) AS saon", "md5(string(id)) AS town_city"]
+    spellings = store(spark.range(2001).selectExpr(*places, *others))
+    pairs, shuffled = shuffled_rows(spark, lambda: link_spellings(spellings).collect())
+    assert [pair.fixed_rule for pair in pairs] == [True]
+    # Seven rules, and ten rows to count each spelling and to find the usual forms of its names.
+    assert shuffled < 18 * 2001
