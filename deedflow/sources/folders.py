@@ -41,6 +41,10 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._root))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def file_sizes(self, name: str) -> list[int]:
+        """The bytes of each file directly inside a subfolder."""
+        return [status.getLen() for status in self._fs.listStatus(self._new_path(self / name))]
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._new_path(self / name))
         try:

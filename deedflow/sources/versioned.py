@@ -24,13 +24,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from deedflow.session import overridden
 from deedflow.sources.folders import Folder, qualified
 from deedflow.sources.inputs import control_table
+from deedflow.sources.scratch import Scratch
 
 # What Spark puts in the name of a partition whose value is null.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Ids and keys are hex text, which Zstandard halves and Snappy cannot shrink.
 _COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+# A task that may keep a file open per partition need not sort its rows.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
+SMALL_FILE_BYTES = 256 << 10
 
 
 @dataclass(frozen=True)
@@ -98,9 +103,9 @@ class VersionedTable:
         """Write rows to a new folder that no reader sees until it is published."""
         folder, rows = self._data / uuid4().hex, rows.select(*self.schema.names)
         if self.partition_by:
-            # Each task would leave a file in every partition. Spark splits large ones by size.
-            rows = rows.hint("rebalance", self.partition_by)
-        self._write(rows, folder)
+            self._write_partitions(rows, Folder(self.spark, folder))
+        else:
+            self._write(rows, folder)
         return folder
 
     def stage_partitions(self, rows: DataFrame, values: Collection[int | None]) -> list[str]:
@@ -170,6 +175,20 @@ class VersionedTable:
     def _write(self, rows: DataFrame, location: str) -> None:
         rows.write.options(**_COMPRESSION).parquet(location, partitionBy=self.partition_by)
 
+    def _write_partitions(self, rows: DataFrame, folder: Folder) -> None:
+        """Write rows from the tasks that have them, and shuffle only partitions of small files."""
+        with Scratch(self.spark, self._data) as scratch:
+            draft = Folder(self.spark, scratch.new_location())
+            with overridden(rows.sparkSession, _OPEN_FILES):
+                self._write(rows, draft.location)
+            scattered = [name for name in draft.names() if _is_scattered(draft.file_sizes(name))]
+            if scattered:
+                few_rows = self._read([draft / name for name in scattered])
+                self._write(few_rows.hint("rebalance", self.partition_by), folder.location)
+            folder.create()
+            for name in set(draft.names()).difference(scattered):
+                draft.move(name, folder / name)
+
     def _start_anew(self, folders: list[str], notes: dict[str, Any]) -> None:
         last = self.current()
         self._commit(replace(last, generation=last.generation + 1), folders, notes)
@@ -207,6 +226,10 @@ class VersionedTable:
         return reduce(DataFrame.unionByName, scans).select(*self.schema.names)
 
 
+def _is_scattered(file_sizes: list[int]) -> bool:
+    return len(file_sizes) > 1 and sum(file_sizes) < len(file_sizes) * SMALL_FILE_BYTES
+
+
 def _joined(folder: str, name: str) -> str:
     return f"{folder}/{name}"
 

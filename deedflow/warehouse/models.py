@@ -147,10 +147,12 @@ def star_models(raw: DataFrame, date_formats: Sequence[str] = ()) -> dict[str, D
     """All five models by name, not stored."""
     staging = clean(raw, date_formats)
     transactions = enrich(staging)
+    # Many sales share a day, so each way of writing it is parsed only once.
+    days = clean(raw.select("date_of_transfer").distinct(), date_formats)
     return {
         STAGING: staging,
         TRANSACTIONS: transactions,
         DIM_PROPERTY: property_dimension(staging),
-        DIM_DATE: date_dimension(staging),
+        DIM_DATE: date_dimension(days),
         FACT: sale_facts(transactions),
     }
