@@ -145,8 +145,8 @@ def _alphabet() -> tuple[np.ndarray, np.ndarray]:
     return folded, letters
 
 
-def _grams(texts: pa.Array, order: int) -> _Grams:
-    """Each text starts after `order - 1` spaces and ends in one; without a letter it is empty."""
+def _symbols(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The texts as they are read, their offsets, and whether each has a letter."""
     folded, letters = _alphabet()
     padded = [f"{' ' * (order - 1)}{text} " for text in as_strings(texts)]
     offsets = offsets_of(np.fromiter(map(len, padded), np.int64))
@@ -157,8 +157,12 @@ def _grams(texts: pa.Array, order: int) -> _Grams:
     in_word = symbols != _SPACE
     kept = ~outside(offsets[:-1], offsets[:-1] + order - 1, len(symbols)) | in_word
     kept[1:] |= in_word[:-1]
-    symbols, offsets = symbols[kept], offsets_of(reduce_rows(np.add, kept, offsets, np.int64))
+    return symbols[kept], offsets_of(reduce_rows(np.add, kept, offsets, np.int64)), has_letter
 
+
+def _grams(texts: pa.Array, order: int) -> _Grams:
+    """Each text starts after `order - 1` spaces and ends in one; without a letter it is empty."""
+    symbols, offsets, has_letter = _symbols(texts, order)
     lengths = (np.diff(offsets) - order + 1) * has_letter
     starts = np.flatnonzero(outside(offsets[:-1] + lengths, offsets[1:], len(symbols)))
     encoded = pa.array(rolling_hashes(symbols, order).take(starts)).dictionary_encode()
@@ -169,21 +173,25 @@ def _grams(texts: pa.Array, order: int) -> _Grams:
 
 
 def _count_grams(order: int, batches: Batches) -> Iterator[Columns]:
-    """Counts are summed within the task, and passed on whenever they grow large."""
-    keys, pending = ["lang", "gram", "fold"], []
-
-    def summed() -> pa.Table:
-        sums = pa.concat_tables(pending).group_by(keys, use_threads=False)
-        return sums.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
-
-    for counts in _chunk_counts(order, batches):
-        pending.append(counts)
-        if sum(map(len, pending)) > 2 * _FLUSHED_GRAMS:
-            pending = [summed()]
-            if len(pending[0]) > _FLUSHED_GRAMS:
-                yield from pending.pop().to_batches()
-    if pending:
-        yield from summed().to_batches()
+    """Counts are summed within the task, and passed on whenever they grow large.
+
+    Summing takes many times the memory of the counts, so each language and fold is summed apart.
+    """
+    keys, held = ["lang", "gram", "fold"], {}
+
+    def flushed() -> Iterator[Columns]:
+        while held:
+            yield from held.popitem()[1].to_batches()
+
+    for counts in filter(len, _chunk_counts(order, batches)):
+        own = counts["lang"][0].as_py(), counts["fold"][0].as_py()
+        if own in held:
+            sums = pa.concat_tables([held[own], counts]).group_by(keys, use_threads=False)
+            counts = sums.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
+        held[own] = counts
+        if sum(map(len, held.values())) > _FLUSHED_GRAMS:
+            yield from flushed()
+    yield from flushed()
 
 
 def _chunk_counts(order: int, batches: Batches) -> Iterator[pa.Table]:

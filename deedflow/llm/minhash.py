@@ -55,13 +55,20 @@ def hashed_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.nda
 
 
 def exact_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Like `hashed_sets`, but with small numbers that are equal only for equal shingles."""
+    """Like `hashed_sets`, but with small numbers that are equal only for equal shingles.
+
+    A shingle's words are the digits of its number, which is renumbered before it could overflow.
+    That takes a fraction of the memory of a hash table of the shingles.
+    """
     words = Words.of(pc.ascii_lower(texts))
     values, starts, sizes = _padded(words.vocabulary()[1] + 1, words.counts, shingle_words)
-    shingles = values.take(starts[:, None] + np.arange(shingle_words))
-    kind = pa.binary(shingle_words * values.itemsize)
-    keys = pa.Array.from_buffers(kind, len(starts), [None, pa.py_buffer(shingles.ravel())])
-    return _distinct(keys.dictionary_encode().indices.to_numpy().astype(np.intp), sizes)
+    shingles, base = np.zeros(len(starts), np.int64), int(values.max(initial=0)) + 1
+    for word in range(shingle_words):
+        if (int(shingles.max(initial=0)) + 1) * base > 2**63:
+            shingles = np.unique(shingles, return_inverse=True)[1]
+        shingles *= base
+        shingles += values[word:].take(starts)
+    return _distinct(np.unique(shingles, return_inverse=True)[1], sizes)
 
 
 def signatures(hashes: np.ndarray, offsets: np.ndarray, permutations: int, seed: int) -> np.ndarray:

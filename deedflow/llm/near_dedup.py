@@ -62,7 +62,7 @@ def find_near_duplicates(
     sign = text_function(docs.sparkSession, partial(_sign, similarity), _SIGNATURE, _SIGNED_BYTES)
     weight = (F.octet_length(whole_text()).cast("long") + _ROW_BYTES).alias("weight")
     signed = docs.select(row_key(), weight, sign(whole_text()).alias("signature"))
-    signed = scratch.store(signed.select("row_key", "weight", "signature.*"))
+    signed = store_step(scratch, signed.select("row_key", "weight", "signature.*"))
 
     with Scratch(docs.sparkSession) as steps:
         nodes = first_per(signed.where("n_shingles > 0"), "set_digest", F.col("row_key"))
@@ -174,13 +174,14 @@ class _Linker:
 
     def _links(self, seats: DataFrame, texts: DataFrame) -> DataFrame:
         """Confirmed edges between labels, from seats (`tile`, `node`, `label`, `side`)."""
-        return map_groups(
+        links = map_groups(
             seats.join(texts, "node"),
             "tile",
             partial(_compare_tile, self._similarity),
             "label BIGINT, joined_to BIGINT",
             shuffle_partitions(seats.sparkSession),
         )
+        return self._store(links)
 
 
 def _sign(similarity: Similarity, texts: pa.Array) -> Columns:

@@ -72,7 +72,9 @@ def map_batches(
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(batches: Batches) -> Iterator[pa.RecordBatch]:
-        return filter(len, (_as_batch(columns, fields) for columns in compute(batches)))
+        yield from filter(len, (_as_batch(columns, fields) for columns in compute(batches)))
+        # The worker outlives the task, and would carry what Arrow has freed into later stages.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(apply, schema)
 

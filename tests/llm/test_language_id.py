@@ -2,6 +2,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from deedflow.llm import kneser_ney, language_id, model_shards
@@ -9,6 +10,7 @@ from deedflow.llm.language_id import drop_unidentified, fit_languages, identify_
 from deedflow.operators import joins
 from tests.llm import brute_force
 from tests.llm.made_up import TEXTS, assert_other_columns_kept, documents, prose
+from tests.llm.memory import with_peak_megabytes
 
 LABELLED = f"{TEXTS}, lang STRING"
 
@@ -129,3 +131,23 @@ def test_without_training_texts_everything_is_undetermined(spark):
     nothing = fit_languages(documents(spark, [], LABELLED))
     assert identify_languages(documents(spark, [(1, "kalo")]), nothing).first().lang_pred == "und"
     assert identify_languages(documents(spark, []), nothing).collect() == []
+
+
+def counted_by_language_and_fold(batches):
+    totals = Counter()
+    for counts in language_id._count_grams(4, batches):
+        sums = pa.table(counts).group_by(["lang", "fold"], use_threads=False)
+        for row in sums.aggregate([("count", "sum")]).to_pylist():
+            totals[row["lang"], row["fold"]] += row["count_sum"]
+    return totals
+
+
+def test_a_task_counts_a_million_distinct_grams_in_little_memory():
+    pick, classes = random.Random(0), [(lang, fold) for lang in "abcd" for fold in range(8)]
+    # Made-up texts of random letters, in which hardly any n-gram repeats.
+    texts = ["".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=9999)) for _ in range(128)]
+    rows = [(*own, text) for own, text in zip(4 * classes, texts, strict=True)]
+    batches = pa.table(list(map(pa.array, zip(*rows))), ["lang", "fold", "text"]).to_batches(32)
+    totals, peak = with_peak_megabytes(counted_by_language_and_fold, batches)
+    assert totals == dict.fromkeys(classes, 40_000)
+    assert peak < 50

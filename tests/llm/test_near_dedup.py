@@ -2,11 +2,15 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from deedflow.llm.minhash import Similarity, connect, signatures
+from deedflow.llm.minhash import Similarity, connect, exact_sets, signatures
 from deedflow.llm.near_dedup import drop_near_duplicates, find_near_duplicates
+from deedflow.sources.scratch import Scratch
 from tests.llm import brute_force
 from tests.llm.made_up import assert_other_columns_kept, bag, documents, edited, prose
+from tests.llm.memory import with_peak_megabytes
+from tests.llm.plans import plan_of
 
 
 def test_min_max_signatures_estimate_similarity_without_bias():
@@ -62,3 +66,46 @@ def test_exactly_one_row_of_each_group_stays(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert find_near_duplicates(documents(spark, [])).collect() == []
+
+
+@pytest.mark.parametrize("width", [1, 2, 5, 9, 30])
+def test_shingles_have_equal_numbers_only_if_their_words_are_equal(width):
+    pick = random.Random(0)
+    # With 255 words a digit fills a byte, so an overflow would drop the first words altogether.
+    original = [f"w{number}" for number in range(255)]
+    texts = [original, [], original[:1], original[:3]] + [
+        [pick.choice(original) if pick.random() < 0.03 else word for word in original]
+        for _ in range(6)
+    ]
+    numbers, offsets = exact_sets(pa.array(map(" ".join, texts)), width)
+    found = [set(own) for own in np.split(numbers, offsets[1:-1])]
+    expected = [
+        {tuple(text[at : at + width]) for at in range(max(len(text) - width + 1, bool(text)))}
+        for text in texts
+    ]
+    shared = [[len(one & other) for one in sets for other in sets] for sets in (found, expected)]
+    assert shared[0] == shared[1]
+
+
+def test_the_sets_of_a_full_tile_take_little_memory():
+    pick = random.Random(0)
+    texts = pa.array([prose(pick, 1000) for _ in range(550)])
+    (_, offsets), peak = with_peak_megabytes(exact_sets, texts, 5)
+    assert np.diff(offsets).tolist() == [996] * 550
+    assert peak < 80
+
+
+def test_texts_reach_python_in_bounded_batches_whatever_the_session_says(
+    spark, settings, monkeypatch
+):
+    setting, store, limits = "spark.sql.execution.arrow.maxBytesPerBatch", Scratch.store, []
+
+    def recording(scratch, rows):
+        if "Arrow" in plan_of(rows):
+            limits.append(spark.conf.get(setting))
+        return store(scratch, rows)
+
+    settings({setting: "1g"})
+    monkeypatch.setattr(Scratch, "store", recording)
+    find_near_duplicates(documents(spark, [(1, "a b c"), (2, "d e f")]))
+    assert set(limits) == {"8m"}
