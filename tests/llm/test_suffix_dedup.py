@@ -1,4 +1,5 @@
 import random
+import sys
 from itertools import pairwise
 from os.path import commonprefix
 
@@ -41,6 +42,27 @@ def test_suffixes_and_common_prefixes_equal_those_of_a_plain_sort(
     assert list(tmp_path.iterdir()) == []
 
 
+def test_the_transform_is_not_sorted_by_comparisons_again_for_every_column(tmp_path):
+    pick, sorted_sizes = random.Random(0), []
+    strings = [bytes(pick.choices(b"abcd", k=74)) for _ in range(500)]
+
+    def record(frame, event, function):
+        # NumPy compares the values that it sorts unless they have at most 16 bits.
+        if event == "c_call" and function.__qualname__ in ("ndarray.sort", "ndarray.argsort"):
+            sorted_sizes.append(function.__self__.size * (function.__self__.itemsize > 2))
+
+    data, offsets = from_blobs(pa.array(strings))
+    profiler = sys.getprofile()
+    sys.setprofile(record)
+    try:
+        found = sort_suffixes(data, offsets, f"file:{tmp_path}")
+    finally:
+        sys.setprofile(profiler)
+    suffixes = [strings[number][start:] for number, start in zip(found.strings, found.starts)]
+    assert suffixes == sorted(string[start:] for string in strings for start in range(74))
+    assert sorted_sizes and sum(sorted_sizes) < 3 * len(data)
+
+
 def test_only_smaller_ids_remove_and_matches_never_cross_documents(spark):
     texts = [(5, "abcdabcd"), (6, "efg"), (7, "xbcdaycdefg"), (7, "aycd"), (2, "é1"), (9, "aé1éé")]
     assert results(remove_earlier_matches(documents(spark, texts), 3).collect()) == bag(
